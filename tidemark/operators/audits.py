@@ -204,7 +204,7 @@ def distorted_pointers(
 
 def coverage_gaps(tables: Mapping[str, DataFrame], calendar: Calendar) -> DataFrame:
     """Per table, each unbroken stretch of calendar days without a snapshot."""
-    inside = f"snapshotdate BETWEEN {literal(calendar.start)} AND {literal(calendar.end)}"
+    inside = calendar.contains("snapshotdate")
     covered = {
         name: rows.where(inside).selectExpr("collect_set(snapshotdate) AS covered")
         for name, rows in tables.items()

@@ -100,12 +100,6 @@ class Calendar:
     def between(cls, start: date, end: date) -> Calendar:
         return cls(start, (end - start).days + 1)
 
-    @classmethod
-    def covering(cls, rows: DataFrame, day: str) -> Calendar:
-        """The shortest calendar that holds every value of the date expression ``day``."""
-        start, end = rows.selectExpr(f"min({day})", f"max({day})").first()
-        return cls.between(start, end) if start else cls(date(1970, 1, 1), 0)
-
     @property
     def end(self) -> date:
         return self.start + timedelta(self.days - 1)
@@ -128,23 +122,36 @@ class Calendar:
     def grains(self) -> dict[str, Schedule]:
         return {"daily": self.daily, "weekly": self.weekly, "monthly": self.monthly}
 
+    def contains(self, day: str) -> str:
+        return f"{day} BETWEEN {literal(self.start)} AND {literal(self.end)}"
+
     def dimension(self, spark: SparkSession) -> DataFrame:
         """The date dimension: one row per day, with ISO week numbers and Sunday as day '0'."""
-        days = spark.range(self.days, numPartitions=1)
-        return days.selectExpr(f"date_add({literal(self.start)}, int(id)) AS as_of").selectExpr(
-            "as_of",
-            "smallint(year(as_of)) AS year",
-            "smallint(month(as_of)) AS month",
-            "monthname(as_of) AS month_name",
-            "smallint(dayofmonth(as_of)) AS day_of_month",
-            "string(dayofweek(as_of) - 1) AS day_of_week",
-            "dayname(as_of) AS day_name",
-            "smallint(weekofyear(as_of)) AS week_of_year",
-            "smallint(dayofyear(as_of)) AS day_of_year",
-            f"smallint({is_month_end('as_of')}) AS month_lastday",
-            f"smallint({is_week_end('as_of')}) AS week_lastday",
-            "smallint(weekday(as_of) = 0) AS week_firstday",
-        )
+        offsets = spark.range(self.days, numPartitions=1)
+        return _with_attributes(offsets.selectExpr(f"date_add({literal(self.start)}, int(id)) as_of"))
+
+
+def dimension_covering(rows: DataFrame, day: str) -> DataFrame:
+    """The date dimension from the first to the last value of the date expression ``day``."""
+    span = rows.selectExpr(f"sequence(min({day}), max({day})) AS days")
+    return _with_attributes(span.selectExpr("explode(days) AS as_of"))
+
+
+def _with_attributes(days: DataFrame) -> DataFrame:
+    return days.selectExpr(
+        "as_of",
+        "smallint(year(as_of)) AS year",
+        "smallint(month(as_of)) AS month",
+        "monthname(as_of) AS month_name",
+        "smallint(dayofmonth(as_of)) AS day_of_month",
+        "string(dayofweek(as_of) - 1) AS day_of_week",
+        "dayname(as_of) AS day_name",
+        "smallint(weekofyear(as_of)) AS week_of_year",
+        "smallint(dayofyear(as_of)) AS day_of_year",
+        f"smallint({is_month_end('as_of')}) AS month_lastday",
+        f"smallint({is_week_end('as_of')}) AS week_lastday",
+        "smallint(weekday(as_of) = 0) AS week_firstday",
+    )
 
 
 def summarize_calendar(dimension: DataFrame) -> DataFrame:

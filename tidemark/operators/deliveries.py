@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.sql import all_present, named, stack, struct
 from tidemark.functions.times import whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
+from tidemark.operators.joins import lookup_join
 from tidemark.operators.ordered import number_rows
 from tidemark.operators.snapshots import log_versions, with_hash_key
 from tidemark.operators.summaries import labelled
@@ -25,7 +26,7 @@ def winning_lines(
     line = [spec.business_key, spec.row_id]
     candidates = delivery.groupBy(*line).agg(*named(row=f"max({struct(spec.load_time, *payload)})"))
     stored = (
-        log.join(delivery.selectExpr(*line), line, "left_semi")
+        lookup_join(log, delivery.select(line).distinct(), line, "left_semi")
         .groupBy(*line)
         .agg(*named(stored_rows="count(*)", stored_load=f"max({spec.load_time})"))
     )
@@ -48,17 +49,18 @@ def new_versions(
     Back-dated versions get new ordinals too, so stored pointers never change their meaning.
     """
     key, name = spec.hash_key, spec.business_key
-    content = [spec.load_time, *satellite.payload]
+    instant, content = [key, spec.load_time], [spec.load_time, *satellite.payload]
     delivered = with_hash_key(log_versions(delivery, satellite.payload, spec), spec)
-    stored = satellite.rows.selectExpr(key, *content, "true AS stored")
+    rivals = lookup_join(satellite.rows, delivered.select(instant).distinct(), instant, "left_semi")
     fresh = (
-        stack([delivered.selectExpr(key, *content, name), stored])
+        stack([delivered.select(key, *content, name), rivals.selectExpr(key, *content, "true stored")])
         .groupBy(key, *content)
         .agg(*named(stored="count(stored) > 0", **{name: f"min({name})"}))
         .where("NOT stored")
         .drop("stored")
     )
-    numbered = number_rows(fresh, [key], content, after=highest_ordinals(satellite.rows, key))
+    highest = highest_ordinals(satellite.rows, key)
+    numbered = number_rows(fresh, [key], content, after=highest, drawn_from=delivered)
     return numbered.selectExpr(key, "sequence_number", name, *content)
 
 

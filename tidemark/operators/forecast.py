@@ -16,6 +16,10 @@ from tidemark.session import collect_bounded
 # Days further than this many robust standard deviations from the trend count as one-off bursts.
 _BURST_DEVIATIONS = 4
 _MAD_TO_DEVIATION = 1.4826
+# Backtests hold out this many of the last known days.
+_BACKTEST_DAYS = (10, 20, 30)
+# An unproven trend may lead away from the baseline by this share of the present size, on average.
+_UNPROVEN_LEEWAY = 0.02
 
 
 def forecast_sizes(
@@ -30,18 +34,21 @@ def forecast_sizes(
 
     Spark reduces the log to one size per day. The prediction extends a linear trend in daily
     growth, learned from the ``history`` days up to ``last_known`` and nothing later. The baseline
-    repeats the mean growth of the last ``baseline_days``.
+    repeats the mean growth of the last ``baseline_days``. Unless backtests prove the trend, the
+    prediction is drawn towards the baseline until it cannot be worse by more than 2 % of the size.
     """
-    past = max(history, baseline_days)
+    past = max(history, baseline_days + max(_BACKTEST_DAYS))
     days = Calendar.between(last_known - timedelta(past), last_known + timedelta(horizon)).daily
     by_day = dict(collect_bounded(loaded_by_date(log, spec.load_time, days, into="size")))
     sizes = np.array([by_day[day] for day in days])
     known, actual = sizes[: past + 1], sizes[past + 1 :]
 
-    mean_growth = (known[-1] - known[-1 - baseline_days]) / baseline_days
-    baseline = known[-1] + np.arange(1, horizon + 1) * mean_growth
-    growth = np.trim_zeros(np.diff(known[-1 - history :]), "f")
-    predicted = known[-1] + np.cumsum(_extend_trend(growth, horizon))
+    baseline = _baseline(known, horizon, baseline_days)
+    departure = _trend(known, horizon) - baseline
+    leeway, mean_departure = _UNPROVEN_LEEWAY * known[-1], np.abs(departure).mean()
+    if mean_departure > leeway and not _trend_is_proven(known, baseline_days):
+        departure *= leeway / mean_departure
+    predicted = np.maximum.accumulate(np.maximum(baseline + departure, known[-1]))
     return literal_rows(
         log.sparkSession,
         zip(days.dates[past + 1 :], actual.tolist(), baseline.tolist(), predicted.tolist()),
@@ -60,19 +67,37 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _extend_trend(growth: np.ndarray, horizon: int) -> np.ndarray:
-    """Daily growth for the coming days, never negative.
+def _baseline(sizes: np.ndarray, horizon: int, days: int) -> np.ndarray:
+    return sizes[-1] + np.arange(1, horizon + 1) * ((sizes[-1] - sizes[-1 - days]) / days)
+
+
+def _trend(sizes: np.ndarray, horizon: int) -> np.ndarray:
+    """The coming sizes if daily growth goes on along its line, but never falls below zero.
 
     A line through medians locates the trend, bursts are clipped to a band around it, and least
     squares on the clipped days restores the mean that medians of counts fall short of.
     """
+    growth = np.trim_zeros(np.diff(sizes), "f")
     if len(growth) < 2:
-        return np.zeros(horizon)
-    day = np.arange(len(growth))
-    half = len(growth) // 2
+        return np.full(horizon, float(sizes[-1]))
+    day, half = np.arange(len(growth)), len(growth) // 2
     slope = np.median(growth[half:] - growth[:-half]) / half
     rough = slope * day + np.median(growth - slope * day)
-    spread = max(_MAD_TO_DEVIATION * np.median(np.abs(growth - rough)), 1.0)
-    band = _BURST_DEVIATIONS * spread
+    band = _BURST_DEVIATIONS * max(_MAD_TO_DEVIATION * np.median(np.abs(growth - rough)), 1.0)
     line = np.polynomial.Polynomial.fit(day, np.clip(growth, rough - band, rough + band), deg=1)
-    return np.maximum(line(len(growth) + np.arange(horizon)), 0.0)
+    return sizes[-1] + np.cumsum(np.maximum(line(len(growth) + np.arange(horizon)), 0.0))
+
+
+def _trend_is_proven(sizes: np.ndarray, baseline_days: int) -> bool:
+    """Whether the trend, tried on the last known days, never lost and once won by a wide margin."""
+    # Counts scatter by about their square root, so a gain of a few times that may still be luck.
+    luck = _BURST_DEVIATIONS * np.sqrt(sizes[-1])
+    proven = False
+    for days in _BACKTEST_DAYS:
+        before, after = sizes[:-days], sizes[-days:]
+        error = np.abs(_trend(before, days) - after).mean()
+        gain = np.abs(_baseline(before, days, baseline_days) - after).mean() - error
+        if gain <= -1:
+            return False
+        proven = proven or gain > max(error, luck)
+    return proven

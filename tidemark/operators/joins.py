@@ -40,27 +40,30 @@ def multiplying_join(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
     make a billion rows in one task. So keys with a large *output* are found from a sample and
     spread over lanes: the key's largest side is dealt out, and the others are copied to each lane.
     """
-    sides = [side.where(all_present(*keys)) for side in sides]
-    heavy = _heavy_keys(sides, keys)
-    if heavy:
+    marked = f"{fingerprint(*keys)} AS _fingerprint"
+    sides = [side.where(all_present(*keys)).selectExpr("*", marked) for side in sides]
+    keys = ["_fingerprint", *keys]
+    if heavy := _heavy_keys(sides):
         lanes = literal_rows(
             sides[0].sparkSession, heavy, _fingerprint="bigint", _dealt="int", _lanes="int"
         )
-        sides = [_in_lanes(side, index, lanes, keys) for index, side in enumerate(sides)]
-        keys = ["_fingerprint", *keys, "_lane"]
-    joined, *others = sides
+        sides = [_in_lanes(side, index, lanes) for index, side in enumerate(sides)]
+        keys.append("_lane")
+    first, *others = sides
+    # A stated partition count stops Spark from merging partitions by their size before the join.
+    joined = first.repartition(shuffle_partitions(first.sparkSession), *keys)
     for side in others:
-        joined = joined.join(side, list(keys))
+        joined = joined.join(side, keys)
     return joined.drop("_fingerprint", "_lane")
 
 
-def _heavy_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[tuple[int, int, int]]:
+def _heavy_keys(sides: Sequence[DataFrame]) -> list[tuple[int, int, int]]:
     """Fingerprint, largest side and number of lanes of each key with an oversized output."""
     spark = sides[0].sparkSession
     lane_rows, most_lanes = min_slice_rows(spark), 4 * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLES_PER_LANE / lane_rows)
     sample = stack(
-        side.sample(fraction, seed=index).selectExpr(f"{fingerprint(*keys)} key", f"{index} side")
+        side.sample(fraction, seed=index).selectExpr("_fingerprint AS key", f"{index} AS side")
         for index, side in enumerate(sides)
     )
     # One sampled row says nothing about size, so only further ones are scaled up.
@@ -81,15 +84,14 @@ def _heavy_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[tuple[i
     ]
 
 
-def _in_lanes(side: DataFrame, index: int, lanes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_lanes(side: DataFrame, index: int, lanes: DataFrame) -> DataFrame:
     # The partition id parts identical rows, and a retried task deals them out the same way.
     dealt = f"int(pmod({fingerprint(*side.columns, 'spark_partition_id()')}, _lanes))"
     choices = f"""CASE WHEN _lanes IS NULL THEN array(0)
                        WHEN _dealt = {index} THEN array({dealt})
                        ELSE sequence(0, _lanes - 1) END"""
     return (
-        side.selectExpr("*", f"{fingerprint(*keys)} AS _fingerprint")
-        .join(F.broadcast(lanes), "_fingerprint", "left")  # At most MAX_SPREAD_KEYS rows.
+        side.join(F.broadcast(lanes), "_fingerprint", "left")  # At most MAX_SPREAD_KEYS rows.
         .selectExpr("*", f"{choices} AS _choices")
-        .selectExpr(*side.columns, "_fingerprint", "explode(_choices) AS _lane")
+        .selectExpr(*side.columns, "explode(_choices) AS _lane")
     )

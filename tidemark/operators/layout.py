@@ -11,10 +11,22 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import fingerprint
 from tidemark.operators.ordered import shuffle_partitions
 
+# How many times more files than necessary are accepted to save a shuffle.
+_TOLERATED_FILE_FACTOR = 8
 
-def by_date(rows: DataFrame) -> DataFrame:
-    """Bring each date's rows together; Spark splits large dates and packs small ones."""
-    return rows.hint("rebalance", "snapshotdate")
+
+def by_date(scan: DataFrame) -> DataFrame:
+    """Stored rows, ready to be written by date without leaving a file per task and date.
+
+    Tables that grew run by run are in that shape already and are not shuffled. Otherwise, or if
+    the scan is too small to occupy the cluster, Spark regroups the dates into tasks of even size.
+    """
+    if scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+        files = scan.selectExpr("spark_partition_id() AS task", "snapshotdate").distinct()
+        needed = "count(DISTINCT task) + count(DISTINCT snapshotdate)"
+        if files.selectExpr(f"count(*) <= {_TOLERATED_FILE_FACTOR} * ({needed})").first()[0]:
+            return scan
+    return scan.hint("rebalance", "snapshotdate")
 
 
 def across_dates(rows: DataFrame, date_count: int, key: str) -> DataFrame:

@@ -9,20 +9,20 @@ The sample decides only where the cuts fall, never the result.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import fingerprint
-from tidemark.functions.sql import is_among, literal, named, rank_among, struct
+from tidemark.functions.sql import is_among, literal, named, rank_among, stack, struct
 
 MIN_SLICE_ROWS_SETTING = "spark.tidemark.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 32_768
 MAX_SLICES = 8_192
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 _SAMPLES_PER_SLICE = 16
 _MAX_SAMPLES = 2 * MAX_SLICES * _SAMPLES_PER_SLICE
 _FULL_PRECISION = (
@@ -76,9 +76,12 @@ class GroupOrder:
         """Count and sample ``rows`` to place the cuts. The plan suits anything derived from them."""
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
         total = rows.count()
-        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+        partitions = shuffle_partitions(spark)
+        slices = min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
         slice_rows = max(min_slice_rows(spark), total // slices)
-        if total <= 2 * slice_rows:
+        # A group below half of an average task's rows hardly delays the task that it falls to.
+        harmless_rows = max(2 * slice_rows, total // (2 * partitions))
+        if total <= harmless_rows:
             return cls(keys, order)
 
         group = fingerprint(*keys)
@@ -96,7 +99,7 @@ class GroupOrder:
         oversized, cuts = [], []
         for group_id, members in groupby(sample, key=lambda row: row.g):
             sampled = [row.place for row in members]
-            if len(sampled) > 2 * stride:
+            if len(sampled) > harmless_rows * fraction:
                 oversized.append(group_id)
                 cuts += sampled[stride::stride]
         if not oversized:
@@ -114,6 +117,15 @@ class GroupOrder:
             heavy_ties=any(low == high for low, high in pairwise(cuts)),
         )
 
+    def led_by(self, is_leader: str) -> GroupOrder:
+        """This order with certain rows moved to the front of their group."""
+        first_slice = f"if({self.is_oversized or 'false'}, 0, NULL)"
+        return replace(
+            self,
+            order=(f"NOT ({is_leader})", *self.order),
+            slice_number=f"if({is_leader}, {first_slice}, {self.slice_number})",
+        )
+
     def running_total(self, rows: DataFrame, weight: str, into: str) -> DataFrame:
         """Add the sum of a non-null ``weight`` over the group's rows up to this one."""
         scan = _Scan(
@@ -232,30 +244,29 @@ def number_rows(
     keys: Sequence[str],
     order: Sequence[str],
     after: DataFrame | None = None,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add a ``sequence_number`` that runs 1..n within each group.
 
     Ties in ``order`` are settled by the remaining columns from left to right, so only identical
     rows tie, and neither input order nor a retried task can change the result. ``after`` holds at
-    most one ``sequence_number`` per group, from which that group's numbers continue.
+    most one ``sequence_number`` per group, from which that group's numbers continue. If ``rows``
+    are costly to compute, the cuts can be planned on the table they are ``drawn_from``.
     """
-    order = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     columns = rows.columns
-    weighted = rows.selectExpr("*", "1L AS _copies")
-    if after is not None:
+    order = [*order, *(name for name in columns if name not in (*keys, *order))]
+    plan = GroupOrder.plan(rows if drawn_from is None else drawn_from, keys, order)
+    weighted = collapse_copies(rows) if plan.heavy_ties else rows.selectExpr("*", "1L AS _copies")
+    if after is None:
+        numbered = plan.running_total(weighted, "_copies", into="_last")
+    else:
         # A group's start value leads it as one heavy row, which spares a join on the bare key.
-        order = ["_is_row", *order]
-        weighted = weighted.selectExpr("*", "true AS _is_row")
-    plan = GroupOrder.plan(weighted, keys, order)
-
-    if plan.heavy_ties:
-        weighted = collapse_copies(weighted.drop("_copies"))
-    if after is not None:
-        starts = after.selectExpr(*keys, "sequence_number AS _copies", "false AS _is_row")
-        weighted = weighted.unionByName(starts, allowMissingColumns=True)
-    numbered = plan.running_total(weighted, "_copies", into="_last")
-    if after is not None:
-        numbered = numbered.where("_is_row")
+        starts = after.selectExpr(*keys, "sequence_number AS _copies", "true AS _is_start")
+        numbered = (
+            plan.led_by("_is_start IS NOT NULL")
+            .running_total(stack([weighted, starts]), "_copies", into="_last")
+            .where("_is_start IS NULL")
+        )
 
     if plan.heavy_ties:
         number = "_last - _copies + _copy AS sequence_number"

@@ -10,12 +10,18 @@ from tidemark.functions.sql import named, stack
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
 from tidemark.operators.asof import loaded_by_date
 from tidemark.operators.calendar import Schedule
-from tidemark.operators.mart_sizes import resolvable_ordinals, side_by_side, weighted_mart
+from tidemark.operators.joins import lookup_join
+from tidemark.operators.mart_sizes import (
+    by_load_second,
+    resolvable_ordinals,
+    side_by_side,
+    weighted_mart,
+)
 from tidemark.operators.snapshots import log_versions
 from tidemark.operators.summaries import one_row
 
-# Steps between neighbouring snapshots whose membership bits share one 64-bit word.
-_STEPS_PER_WORD = 62
+# Snapshots whose presence bits share one 64-bit word.
+_SLOTS_PER_WORD = 62
 
 
 def row_counts(**tables: DataFrame) -> DataFrame:
@@ -87,32 +93,83 @@ def compare_marts(
 
 
 def change_feed(pit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
-    """The pointers 'added' and 'removed' from each stored snapshot to the next.
+    """The pointers 'added' and 'removed' from each stored snapshot to the next."""
+    pointer, schedule = [spec.business_key, spec.row_id, spec.load_time], Schedule.stored_in(pit)
+    changes = _entries_and_exits(pit, pointer, schedule).where("slot > 0")
+    return changes.selectExpr(
+        f"get({schedule.array}, slot) AS snapshotdate",
+        f"get({schedule.array}, slot - 1) AS previous_date",
+        *pointer,
+        "if(enters, 'added', 'removed') AS pointer_change",
+    )
+
+
+def pointer_lifetimes(pit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
+    """Each pointer once per unbroken run of stored snapshots that hold it.
+
+    This says which pointers every snapshot holds in about the size of a single one.
+    """
+    pointer, schedule = [spec.business_key, spec.row_id, spec.load_time], Schedule.stored_in(pit)
+    exit_slot = f"lead(slot, 1, {len(schedule)}) OVER (PARTITION BY {', '.join(pointer)} ORDER BY slot)"
+    runs = _entries_and_exits(pit, pointer, schedule).selectExpr("*", f"{exit_slot} AS exit_slot")
+    return runs.where("enters").selectExpr(
+        *pointer,
+        f"get({schedule.array}, slot) AS first_snapshotdate",
+        f"get({schedule.array}, exit_slot - 1) AS last_snapshotdate",
+        "bigint(exit_slot - slot) AS snapshot_count",
+    )
+
+
+def stale_snapshots(pit: DataFrame, delivery: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
+    """The stored snapshots that lack lines of a delivery which were loaded by their date.
 
-    A pointer's presence in the snapshots is folded into bits before the shuffle, so that snapshots
-    which mostly repeat each other are not shuffled once each, let alone joined in pairs.
+    These are the dates worth rebuilding once the delivery is in the log.
     """
-    pointer = [spec.business_key, spec.row_id, spec.load_time]
+    pointer = [spec.business_key, spec.load_time, spec.row_id]
     schedule = Schedule.stored_in(pit)
-    slot = schedule.slot_of("snapshotdate")
-    # A snapshot on the border of two words is the last bit of one and the first of the next.
-    words = f"sequence(greatest(slot - 1, 0) DIV {_STEPS_PER_WORD}, slot DIV {_STEPS_PER_WORD})"
+    delivered = by_load_second(delivery, [spec.row_id], spec).where(schedule.reaches(spec.load_time))
+    seconds = [spec.business_key, spec.load_time]
+    held = lookup_join(
+        by_load_second(pit, [spec.row_id, "snapshotdate"], spec),
+        delivered.select(seconds).distinct(),
+        seconds,
+        "left_semi",
+    )
+    due = schedule.dates_from(schedule.first_slot(spec.load_time))
+    return (
+        stack([held, delivered.selectExpr("*", "true AS delivered")])
+        .groupBy(*pointer)
+        .agg(*named(holders="collect_set(snapshotdate)", delivered="bool_or(delivered)"))
+        .where("delivered")
+        .selectExpr(f"explode(array_except({due}, holders)) AS snapshotdate", spec.business_key)
+        .groupBy("snapshotdate")
+        .agg(*named(missing_lines="count(*)", entity_count=f"count(DISTINCT {spec.business_key})"))
+    )
+
+
+def _entries_and_exits(pit: DataFrame, pointer: Sequence[str], schedule: Schedule) -> DataFrame:
+    """Each ``slot`` at which a pointer ``enters`` the snapshots, or else leaves them.
+
+    A pointer's presence is folded into bits before the shuffle, so snapshots that mostly repeat
+    each other are not shuffled once each, let alone joined in pairs. Bit 0 of a word repeats the
+    last snapshot of the word before it.
+    """
+    words = f"sequence(slot DIV {_SLOTS_PER_WORD}, (slot + 1) DIV {_SLOTS_PER_WORD})"
     presence = (
         pit.where("snapshotdate IS NOT NULL")
-        .selectExpr(*pointer, f"{slot} AS slot")
+        .selectExpr(*pointer, f"{schedule.slot_of('snapshotdate')} AS slot")
         .selectExpr("*", f"explode({words}) AS word")
         .groupBy(*pointer, "word")
-        .agg(*named(bits=f"bit_or(shiftleft(1L, int(slot - word * {_STEPS_PER_WORD})))"))
+        .agg(*named(bits=f"bit_or(shiftleft(1L, int(slot + 1 - word * {_SLOTS_PER_WORD})))"))
     )
-    steps = f"sequence(1, {max(min(len(schedule) - 1, _STEPS_PER_WORD), 1)})"
+    positions = f"sequence(1, {max(min(len(schedule), _SLOTS_PER_WORD), 1)})"
     return (
-        presence.selectExpr("*", f"explode({steps}) AS step")
-        .selectExpr("*", f"int(word * {_STEPS_PER_WORD} + step) AS slot")
-        .where(f"slot < {len(schedule)} AND getbit(bits, step) != getbit(bits, step - 1)")
+        presence.selectExpr("*", f"explode({positions}) AS position")
+        .where("getbit(bits, position) != getbit(bits, position - 1)")
         .selectExpr(
-            f"get({schedule.array}, slot) AS snapshotdate",
-            f"get({schedule.array}, slot - 1) AS previous_date",
             *pointer,
-            "if(getbit(bits, step) = 1, 'added', 'removed') AS pointer_change",
+            f"int(word * {_SLOTS_PER_WORD} + position - 1) AS slot",
+            "getbit(bits, position) = 1 AS enters",
         )
+        .where(f"slot < {len(schedule)}")
     )

@@ -29,8 +29,7 @@ def calendar_report(
 
     ``distinct`` names further counts of distinct values, each of one payload column.
     """
-    inside = f"snapshotdate BETWEEN {literal(calendar.start)} AND {literal(calendar.end)}"
-    pointers = pit.where(inside).selectExpr(
+    pointers = pit.where(calendar.contains("snapshotdate")).selectExpr(
         "snapshotdate", spec.hash_key, spec.business_key, spec.load_time
     )
     mart = weighted_mart(pointers, [log.showing(*by, *distinct.values()) for log in logs], spec)

@@ -5,18 +5,22 @@ For one pointer per entity, to the version active on the date, see :mod:`tidemar
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tidemark.functions.keys import hash_key
-from tidemark.functions.sql import literal
+from tidemark.functions.sql import literal, stack
 from tidemark.functions.times import whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec
 from tidemark.operators.calendar import Schedule
 from tidemark.operators.ordered import nulls_last, number_rows
 
+_DATES_PER_TASK = 5
+_MAX_DATE_SHARES = 32
+
 
 def with_hash_key(rows: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
     """``rows`` led by the hash of their business key, in place of any stored one."""
@@ -68,12 +72,18 @@ def past_snapshots(
 ) -> DataFrame:
     """The snapshot each date would have had: pointers to the rows loaded by the end of that day.
 
-    A later snapshot only extends an earlier one, so the log is read and numbered once for all.
+    A later snapshot only extends an earlier one, so one numbering of the log serves them all.
     """
     visible = pointers(log.where(schedule.reaches(spec.load_time)), numbered, spec)
     slotted = visible.selectExpr("*", f"{schedule.first_slot(spec.load_time)} AS _slot")
-    dates = f"explode({schedule.dates_from('_slot')}) AS snapshotdate"
-    return slotted.selectExpr(*visible.columns, dates)
+    # Each share of the dates gets tasks of its own, so none multiplies its rows by all the dates.
+    share = max(_DATES_PER_TASK, math.ceil(len(schedule) / _MAX_DATE_SHARES))
+    shares = []
+    for first in range(0, max(len(schedule), 1), share):
+        dates = schedule.dates_from(f"greatest(_slot, {first})", until=str(first + share))
+        rows = slotted.where(Schedule(schedule.dates[: first + share]).reaches(spec.load_time))
+        shares.append(rows.selectExpr(*visible.columns, f"explode({dates}) AS snapshotdate"))
+    return stack(shares)
 
 
 def renumber(snopit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:

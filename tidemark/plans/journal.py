@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import literal_rows
 from tidemark.sources.schemas import RUNS
-from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.warehouse import Warehouse, new_batch_id
 
 JOURNAL_TABLE = "snapshot_runs"
 
@@ -24,14 +24,16 @@ def read_runs(warehouse: Warehouse) -> DataFrame:
 
 
 @contextmanager
-def attempt(warehouse: Warehouse, table: str, day: date) -> Iterator[None]:
+def attempt(warehouse: Warehouse, table: str, *days: date) -> Iterator[None]:
     """Journal the enclosed load as 'running', then 'ok' or 'failed'. A killed one stays 'running'."""
-    run_id, started_at = uuid.uuid4().int >> 65, datetime.now(UTC)
+    batch_id, started_at = new_batch_id(), datetime.now(UTC)
+    runs = [(secrets.randbits(63), table, day, started_at) for day in days]
 
     def record(status: str, finished_at: datetime | None) -> None:
-        entry = (run_id, table, day, started_at, finished_at, status)
-        rows = literal_rows(warehouse.spark, [entry], **RUNS.types)
-        warehouse.batches(JOURNAL_TABLE).append(rows, batch_id=f"run_{run_id}")
+        if runs:
+            entries = [(*run, finished_at, status, batch_id) for run in runs]
+            rows = literal_rows(warehouse.spark, entries, **RUNS.types, batch_id="string")
+            warehouse.batches(JOURNAL_TABLE).overwrite(rows.coalesce(1))
 
     record("running", None)
     try:

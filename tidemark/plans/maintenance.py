@@ -15,6 +15,7 @@ from tidemark.operators import layout, sketches
 from tidemark.operators.calendar import Schedule
 from tidemark.operators.periods import RetentionPolicy
 from tidemark.operators.summaries import labelled, refresh_status
+from tidemark.plans import journal
 from tidemark.plans.loads import Family
 from tidemark.session import collect_bounded, together
 from tidemark.sources.warehouse import SnapshotTable, Warehouse
@@ -44,7 +45,8 @@ def refresh_snapshots(
     daily, requested = family.table(warehouse), set(requested)
     missing = set(scheduled) - requested - daily.partitions()
     if missing or requested:
-        daily.overwrite(family.past_snapshots(log, Schedule(missing | requested)), requested)
+        with journal.attempt(warehouse, daily.name, *missing):
+            daily.overwrite(family.past_snapshots(log, Schedule(missing | requested)), requested)
     logger.info("%s: %d dates built, %d rebuilt", daily.name, len(missing), len(requested))
     return missing
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tidemark.functions.keys import fingerprint, hash_key
-from tidemark.functions.sql import literal
+from tidemark.functions.sql import is_among, literal
 from tidemark.functions.times import whole_seconds
 from tidemark.operators.ordered import GroupOrder
 from tidemark.operators.snapshots import load_order
@@ -21,6 +23,7 @@ from tidemark.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_HASH_KEY = "dv_hashkey_hub_account"
 _SHOWN = ", ".join(["log_file_row_id", *NETWORK_PAYLOAD, *LOGIN_PAYLOAD])
 _switching_schema = threading.Lock()
 
@@ -64,22 +67,39 @@ class Marts:
     def view(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.schema}.{name}")
 
-    def logs_as_of(self, day: date) -> DataFrame:
-        """Call the published function. Spark finds table functions in the current schema only."""
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL with the marts as current schema, the only place Spark seeks table functions."""
         with _current_schema(self.spark, self.schema):
-            return self.spark.sql(f"SELECT * FROM logs_as_of({literal(day)})")
+            return self.spark.sql(statement)
+
+    def logs_as_of(self, day: date) -> DataFrame:
+        return self.sql(f"SELECT * FROM logs_as_of({literal(day)})")
 
     def objects(self, day: date) -> dict[str, DataFrame]:
         """Each published object queried by name, the function for ``day``."""
         views = {name: self.view(name) for name in ("mart_pit", "mart_snopit")}
         return views | {"logs_as_of": self.logs_as_of(day)}
 
-    def show(self, day: date, rows: int = 10) -> dict[str, list[Row]]:
-        """Prove that every object answers, by logging and returning a few of its rows."""
+    def show(self, pit: DataFrame, day: date, rows: int = 10) -> dict[str, list[Row]]:
+        """Prove that every object answers, by logging and returning a few of its rows.
+
+        A bare limit would still shuffle all tables. So some small entities from the head of
+        ``pit`` are looked up first, and the whole object is read only if they have too few rows.
+        """
+        head = Counter(pit.select(_HASH_KEY, "log_file_name").dropna().take(100 * rows))
+        small = [entity for entity, _ in head.most_common()[-2 * rows :]]
+        by_name = is_among("log_file_name", (name for _, name in small))
+        lookups = {"mart_snopit": is_among(_HASH_KEY, (key for key, _ in small))}
+
+        def sample(name: str, mart: DataFrame) -> list[Row]:
+            found = mart.where(lookups.get(name, by_name)).take(rows)
+            if len(found) < rows:
+                found = mart.take(rows)
+            logger.info("%s.%s:\n%s", self.schema, name, "\n".join(map(str, found)) or "no rows")
+            return found
+
         objects = self.objects(day)
-        samples = together(self.spark, *(mart.limit(rows).collect for mart in objects.values()))
-        for name, sample in zip(objects, samples, strict=True):
-            logger.info("%s.%s:\n%s", self.schema, name, "\n".join(map(str, sample)) or "no rows")
+        samples = together(self.spark, *(partial(sample, *item) for item in objects.items()))
         return dict(zip(objects, samples, strict=True))
 
     def _publish_view(self, name: str, query: str) -> None:

@@ -144,5 +144,16 @@ def snapshot_delta(spark: SparkSession, folder: str) -> DataFrame:
     return readable(reconcile.change_feed(Inputs(spark, folder).read("pit_daily")))
 
 
+def pointer_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """The PIT's history in compact form: each pointer with the runs of snapshots that hold it."""
+    return readable(reconcile.pointer_lifetimes(Inputs(spark, folder).read("pit_daily")))
+
+
+def stale_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The PIT snapshots that lack back-dated lines of the inbox and so need rebuilding."""
+    inputs = Inputs(spark, folder)
+    return reconcile.stale_snapshots(inputs.read("pit_daily"), inputs.read("log_inbox"))
+
+
 def _history(snapshots: DataFrame, key: str | None) -> DataFrame:
     return readable(summaries.entity_history(snapshots, None if key is None else bytes.fromhex(key)))

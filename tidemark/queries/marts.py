@@ -73,7 +73,7 @@ def mart_publish(spark: SparkSession, folder: str, day: date = SAMPLE_DATE) -> D
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
     published = Marts.over_inputs(warehouse, inputs)
     published.publish(warehouse.link(inputs, "pit_daily"), warehouse.link(inputs, "snopit_daily"))
-    published.show(day)
+    published.show(inputs.read("pit_daily"), day)
     objects = {
         name: rows.withColumnRenamed("as_of", "snapshotdate")
         for name, rows in published.objects(day).items()

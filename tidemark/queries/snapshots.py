@@ -7,8 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.sql import stack
+from tidemark.functions.times import utc_day
 from tidemark.operators import layout, periods, snapshots, summaries
-from tidemark.operators.calendar import Calendar
+from tidemark.operators.calendar import Calendar, dimension_covering, summarize_calendar
 from tidemark.plans import loads
 from tidemark.plans.build import Build
 from tidemark.plans.maintenance import refresh_snapshots
@@ -22,6 +24,18 @@ _POINTER = ("log_file_name", "log_file_row_id", "load_ltz")
 _FISCAL_LABELS = ("fiscal_year", "fiscal_quarter", "fiscal_period")
 
 
+def calendar_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """A date dimension wide enough for every load and snapshot, so that none drops out of a join."""
+    inputs = Inputs(spark, folder)
+    loaded = inputs.read("game_logs").selectExpr(f"{utc_day('load_ltz')} AS snapshotdate")
+    return dimension_covering(stack([loaded, *inputs.daily_tables().values()]), "snapshotdate")
+
+
+def calendar_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The range of :func:`calendar_dim` and its numbers of month ends, week ends and week starts."""
+    return summarize_calendar(calendar_dim(spark, folder))
+
+
 def hash_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every log row with the hash key of its account."""
     return readable(snapshots.with_hash_key(Inputs(spark, folder).read("game_logs")))
@@ -121,6 +135,13 @@ def fiscal_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return readable(closing, *_FISCAL_LABELS, "snapshotdate", _HASH_KEY, *_POINTER)
 
 
+def fiscal_month_snapshots(spark: SparkSession, folder: str, first_month: int = 4) -> DataFrame:
+    """The calendar's month-end PIT snapshots, labelled for a fiscal year from ``first_month``."""
+    months = periods.monthly_fiscal_periods(CALENDAR.dimension(spark), first_month)
+    closing = periods.at_fiscal_ends(Inputs(spark, folder).read("pit_daily"), months)
+    return readable(closing, *_FISCAL_LABELS, "snapshotdate", _HASH_KEY, *_POINTER)
+
+
 def _daily_load(inputs: Inputs, family: loads.Family, day: date, more: Sequence[str]) -> DataFrame:
     warehouse = Warehouse(inputs.spark)
     loads.adopt(warehouse, inputs.by_name(family.table(warehouse).name))

@@ -23,6 +23,7 @@ SCHEMAS = {
     "fiscal_periods": schemas.FISCAL_PERIODS,
 }
 
+DAILY_TABLES = ("pit_daily", "snopit_daily")
 LOG_TABLES = ("game_logs", "game_logs_copy")
 SATELLITE_TABLES = ("sat_network", "sat_login")
 NETWORK_PAYLOAD = ("datetime_iso8601", "ip_address")
@@ -61,7 +62,7 @@ class Inputs:
         return {table: self.read(table) for table in tables}
 
     def daily_tables(self) -> dict[str, DataFrame]:
-        return self.by_name("pit_daily", "snopit_daily")
+        return self.by_name(*DAILY_TABLES)
 
     def logs(self) -> list[Satellite]:
         """The log and its copy, which store neither hash keys nor ordinals."""

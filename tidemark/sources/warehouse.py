@@ -11,7 +11,9 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DEFINITION_NOTE = "_definition.sql"
 _RETIRED_NOTE = "_RETIRED"
 
+_scratch_schemas: list[str] = []
+
 
 class Warehouse:
     """A catalog schema and the folder that holds its tables.
@@ -42,10 +46,12 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, schema: str | None = None):
+        if schema and not location:
+            raise ValueError("only a warehouse with a location can be given a schema name")
         self.spark = spark
-        self.schema = schema or f"tidemark_{uuid.uuid4().hex}"
-        self.lasting = location is not None
-        self.location = Folder(spark, location).uri if location else scratch_folder(spark, "tables")
+        self.lasting = bool(location)
+        self.location = Folder(spark, location or scratch_folder(spark, "tables")).uri
+        self.schema = schema or f"tidemark_{uuid.uuid5(uuid.NAMESPACE_URL, self.location).hex}"
         self.creating = threading.Lock()
         self.create_schema(self.schema, self.location)
         if self.lasting:
@@ -53,6 +59,8 @@ class Warehouse:
 
     def create_schema(self, name: str, location: str) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+        if not self.lasting:
+            _scratch_schemas.append(name)
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -65,8 +73,14 @@ class Warehouse:
         """The table of that name, partitioned by the write that brought each row."""
         return BatchTable(self, name)
 
+    def over(self, folder: str) -> Inputs:
+        """The input tables of ``folder``, except that the warehouse's own tables come first."""
+        return _Overlay(self.spark, folder, self)
+
     def link(self, inputs: Inputs, name: str) -> str:
-        """Give an input table a catalog name that views can read, and return that name."""
+        """A catalog name that views can read: the warehouse's own table, or else the input's."""
+        if self.spark.catalog.tableExists(f"{self.schema}.{name}"):
+            return f"{self.schema}.{name}"
         table, location = f"{self.schema}.input_{name}", Folder(self.spark, inputs.path(name)).uri
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
@@ -94,6 +108,26 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {self.schema}.{name} ADD {clauses}")
 
 
+@dataclass(frozen=True)
+class _Overlay(Inputs):
+    warehouse: Warehouse
+
+    def read(self, table: str) -> DataFrame:
+        own = PartitionedTable(self.warehouse, table)
+        return own.read().select(SCHEMAS[table].names) if own.exists() else super().read(table)
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, drop the scratch warehouses made inside, so that no catalog fills up with them."""
+    earlier = len(_scratch_schemas)
+    try:
+        yield
+    finally:
+        while len(_scratch_schemas) > earlier:
+            spark.sql(f"DROP SCHEMA IF EXISTS {_scratch_schemas.pop()} CASCADE")
+
+
 class PartitionedTable:
     """A warehouse table with one partition column, created by its first write."""
 
@@ -195,7 +229,7 @@ class SnapshotTable(PartitionedTable):
         """Add rows dated ``day`` to whatever that date already holds."""
         if day in self.partitions():
             snapshot = self.read([day]).unionByName(snapshot)
-        self._write(snapshot)
+        self.overwrite(snapshot)
 
 
 class BatchTable(PartitionedTable):

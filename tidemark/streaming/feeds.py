@@ -6,27 +6,33 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.keys import fingerprint
 from tidemark.sources.inputs import SCHEMAS, Inputs
 from tidemark.sources.schemas import TableSchema
 from tidemark.sources.scratch import scratch_folder
 
+MAX_FILES_PER_BATCH = 10_000
+
 
 def watch(
     spark: SparkSession, folder: str, schema: TableSchema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of every Parquet file that lands in or below ``folder``."""
-    reader = spark.readStream.schema(schema.ddl).option("recursiveFileLookup", True)
+    """The rows of every Parquet file that lands in ``folder``."""
+    reader = spark.readStream.schema(schema.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
 def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about ``batches`` batches, in no particular order."""
-    spark, schema = inputs.spark, SCHEMAS[table]
-    landing = scratch_folder(spark, "landing")
-    delivery = f"pmod({fingerprint(*schema.names)}, {batches}) AS delivery"
-    inputs.read(table).selectExpr("*", delivery).write.partitionBy("delivery").parquet(landing)
-    files = spark.read.schema(schema.ddl).parquet(landing).inputFiles()
-    return watch(spark, landing, schema, math.ceil(len(files) / batches))
+    """A whole stored table as a stream of about ``batches`` batches, or more if it is large.
+
+    Its own files are streamed if there are enough of them; otherwise a copy in smaller files is.
+    """
+    spark, schema, folder = inputs.spark, SCHEMAS[table], inputs.path(table)
+    rows = inputs.read(table)
+    if len(rows.inputFiles()) < max(batches, 2):
+        folder = scratch_folder(spark, "landing")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows = spark.read.schema(schema.ddl).parquet(folder)
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
+    return watch(spark, folder, schema, files_per_batch)

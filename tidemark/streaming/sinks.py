@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.sql import named
 from tidemark.sources.warehouse import Warehouse, ddl_of
@@ -22,19 +23,22 @@ class StreamJob:
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the queries with the arguments of ``DataStreamWriter.trigger``."""
-        return [writer.trigger(**trigger).start() for writer in self.writers]
-
     def drain(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        return self._run(availableNow=True)
+
+    def follow(self, interval: str) -> DataFrame:
+        """Process arrivals at every ``interval`` until a query fails or all have been stopped."""
+        return self._run(processingTime=interval)
+
+    def _run(self, **trigger) -> DataFrame:
+        with ExitStack() as cleanup:
+            running = []
+            for writer in self.writers:
+                running.append(writer.trigger(**trigger).start())
+                cleanup.callback(running[-1].stop)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         return self.read()
 
 
