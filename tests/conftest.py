@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import configured
 from tests.tables import SMALL_LOG, frame, odd_tables, write_inputs
-from tidemark.operators.ordered import MIN_SLICE_ROWS_SETTING
-from tidemark.session import session_builder
+from tidemark.session import MIN_SLICE_ROWS_SETTING, session_builder
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.schemas import LOG
 from tidemark.sources.warehouse import Warehouse, releasing_scratch
@@ -18,13 +17,16 @@ from tidemark.sources.warehouse import Warehouse, releasing_scratch
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the optimising compiler is only a cost.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         # Results must not depend on the session's zone, so the tests run in one with summer time.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("tidemark-tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder().master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     with releasing_scratch(session):
         yield session

@@ -91,6 +91,7 @@ _DAYS = [date(1969, 12, 31), date(2021, 12, 26), date(2021, 12, 31), date(2099,
         "05-31 06-01 06-03 06-15 06-26 06-28 06-29 06-30 07-01"
     ).split()
 ]
+_TIMES = [None, "2022-03-13 02:30:00", "2022-01-01T00:00:00.123456789", "2022-02-30 00:00:00"]
 _SECONDS = [0, 0.000001, 0.5, 3600, 3600.25, 9000, 86399, 86399.999999]
 
 
@@ -137,9 +138,8 @@ def odd_tables(seed: int) -> dict[str, list]:
         return with_copies(numbered, 30)
 
     def landed(row: dict) -> dict:
-        times = [None, "2022-03-13 02:30:00", "2022-01-01T00:00:00.123456789", "2022-02-30 00:00:00"]
         members = {name: row[name] for name in schemas.PAYLOAD.names}
-        text = json.dumps(members | {"datetime_iso8601": pick(times)}, ensure_ascii=pick([0, 1]))
+        text = json.dumps(members | {"datetime_iso8601": pick(_TIMES)}, ensure_ascii=pick([0, 1]))
         return row | {"raw_line": pick([text] * 8 + [text[:-1], text + "x", f"[{text}]", "", None])}
 
     log = [line() for _ in range(150)]

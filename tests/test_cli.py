@@ -58,14 +58,16 @@ def test_days_in_the_life_of_a_warehouse(run, capsys):
 
 def test_true_pit_is_rolled_and_corrected(run):
     run("roll", "--date", "2022-01-14")
-    assert sizes(run("roll", "--date", "2022-01-15"), "pit_active") == {day("01-14"): 1, day("01-15"): 2}
+    rolled = run("roll", "--date", "2022-01-15")
+    assert sizes(rolled, "pit_active") == {day("01-14"): 1, day("01-15"): 2}
     assert sizes(run("correct"), "pit_active") == {day("01-14"): 2, day("01-15"): 3}
 
 
 def test_query_takes_its_parameters_and_writes_its_result(spark, tmp_path, folder):
     output = str(tmp_path / "result")
     schemas = len(spark.catalog.listDatabases())
-    main(["query", "pit_slim_build", "--input", folder, "--day", "2022-02-02", "--output", output], spark)
+    options = ["--input", folder, "--day", "2022-02-02", "--output", output]
+    main(["query", "pit_slim_build", *options], spark)
     assert values(spark.read.parquet(output), "snapshotdate") == [(day("02-02"),)] * 7
     assert len(spark.catalog.listDatabases()) == schemas
 

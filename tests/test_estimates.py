@@ -31,7 +31,8 @@ def test_distinct_estimates_are_within_five_percent(spark, folder):
         """
         SELECT grain, coalesce(period, min(snapshotdate)), count(*), count(DISTINCT key),
                count(DISTINCT key || ':' || epoch_us(load_ltz))
-        FROM (SELECT *, hex(dv_hashkey_hub_account) AS key, unnest(['day', 'month', 'all']) AS grain,
+        FROM (SELECT *, hex(dv_hashkey_hub_account) AS key,
+                     unnest(['day', 'month', 'all']) AS grain,
                      unnest([snapshotdate, date_trunc('month', snapshotdate)::DATE, NULL]) AS period
               FROM pit_daily WHERE snapshotdate IS NOT NULL)
         GROUP BY grain, period ORDER BY ALL
@@ -45,10 +46,11 @@ def test_distinct_estimates_are_within_five_percent(spark, folder):
 
 def test_stored_sketches_can_be_renewed_a_date_at_a_time(warehouse, odd):
     pit = odd.read("pit_daily")
-    store_sketches(warehouse, "stored", pit.where("log_file_name = 'hot' OR day(snapshotdate) != 16"))
+    half_loaded = pit.where("log_file_name = 'hot' OR snapshotdate != DATE '2022-01-16'")
+    store_sketches(warehouse, "stored", half_loaded)
     renewed = store_sketches(warehouse, "stored", on_dates(pit, [day("01-16")]))
-    at_once = sketches.snapshot_sketches(pit)
-    assert values(sketches.distinct_estimates(renewed)) == values(sketches.distinct_estimates(at_once))
+    at_once = sketches.distinct_estimates(sketches.snapshot_sketches(pit))
+    assert values(sketches.distinct_estimates(renewed)) == values(at_once)
 
 
 def test_lag_quantiles_occur_near_their_ranks(spark, folder):
@@ -62,10 +64,12 @@ def test_lag_quantiles_occur_near_their_ranks(spark, folder):
         """,
     )
     estimates = values(reports.approx_load_lag_quantiles(spark, folder))
-    for (month, count, low, *quantiles, high), (true_month, lags) in zip(estimates, truth, strict=True):
+    for estimate, (true_month, lags) in zip(estimates, truth, strict=True):
+        month, count, low, *quantiles, high = estimate
+        slack = 0.005 * count + 1
         assert (month, count, low, high) == (true_month, len(lags), lags[0], lags[-1])
         for share, lag in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last, slack = bisect_left(lags, lag) + 1, bisect_right(lags, lag), count / 200 + 1
+            first, last = bisect_left(lags, lag) + 1, bisect_right(lags, lag)
             assert first <= last and first - slack <= share * count <= last + slack
 
 
@@ -143,7 +147,12 @@ def test_forecast_beats_the_baseline(spark, rows_on_day):
 
 @pytest.mark.parametrize(
     "rows_on_day",
-    ["if(id < 100, 20, 600)", "if(id % 7 = 0, 2000, 0)", "least(10 * id, 800)", "if(id < 110, 500, 5)"],
+    [
+        "if(id < 100, 20, 600)",
+        "if(id % 7 = 0, 2000, 0)",
+        "least(10 * id, 800)",
+        "if(id < 110, 500, 5)",
+    ],
     ids=["step up", "weekly loads", "levelling off", "step down"],
 )
 def test_forecast_does_not_invent_a_trend(spark, rows_on_day):

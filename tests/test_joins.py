@@ -1,10 +1,12 @@
 from collections import Counter
 from itertools import product
 
+import pytest
+
 from tests.support import configured, plan_of
 from tests.tables import frame, in_order, values
-from tidemark.operators.joins import lookup_join, multiplying_join
-from tidemark.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tidemark.operators.joins import lookup_join, multiplying_join, multiplying_query, salted_join
+from tidemark.session import MIN_SLICE_ROWS_SETTING
 from tidemark.sources.schemas import Field, TableSchema
 
 SHUFFLE_ALWAYS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -29,16 +31,39 @@ def test_lanes_neither_lose_nor_repeat_combinations(spark, tiny_slices):
     assert values(joined) == in_order(expected)
 
 
-def test_one_key_with_a_large_output_is_shared_among_tasks(spark):
+@pytest.mark.parametrize("form", ["distinct rows", "equal rows", "view"])
+def test_one_key_with_a_large_output_is_shared_among_tasks(spark, form):
     # All rows have one key, computed so that Spark cannot fold it away like a literal.
-    sides = [spark.range(60).selectExpr("id DIV 60 AS key", f"id line{side}") for side in range(3)]
+    line = "id DIV 60" if form == "equal rows" else "id"
+    sides = [f"SELECT id DIV 60 key, {line} line{i} FROM range(0, 60, 1, 1)" for i in range(3)]
     with configured(spark, SHUFFLE_ALWAYS | {MIN_SLICE_ROWS_SETTING: 1_000}):
-        joined = multiplying_join(sides, ["key"])
+        if form == "view":
+            joined = spark.sql(multiplying_query(spark, sides, ["key"]))
+        else:
+            joined = multiplying_join([spark.sql(side) for side in sides], ["key"])
         per_task = Counter(values(joined, "spark_partition_id()"))
     assert per_task.total() == 60**3
     assert max(per_task.values()) < 0.6 * 60**3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_the_plain_one(spark, tiny_slices, how):
+    key = "get(array(1, 2, NULL, id), int(id % 4)) AS key"
+    facts = spark.range(90, numPartitions=5).selectExpr(key)
+    lookup = spark.range(2, 30).selectExpr("id AS key", "-id AS value")
+    salted = salted_join(facts, lookup, ["key"], how)
+    assert "_lane" in plan_of(salted)
+    assert values(salted) == values(facts.join(lookup, "key", how))
+
+
+def test_copies_of_one_fact_are_joined_in_several_tasks(spark):
+    facts = spark.range(40_000, numPartitions=32).selectExpr("id DIV 40000 AS key")
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, SHUFFLE_ALWAYS | unmerged | {MIN_SLICE_ROWS_SETTING: 1_000}):
+        joined = salted_join(facts, spark.range(9).toDF("key"), ["key"])
+        assert max(Counter(values(joined, "spark_partition_id()")).values()) < 0.6 * 40_000
+
+
 def test_spark_can_split_a_skewed_join_to_an_aggregated_lookup(spark):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "id")
     lookup = spark.range(60_000).selectExpr("id DIV 2 AS key").groupBy("key").count()

@@ -1,5 +1,7 @@
 """Daily loads, the full build and publishing: repeats, stops and side effects."""
 
+import re
+
 import pytest
 
 from tests.support import files_of, plan_of, stopped_at
@@ -40,13 +42,15 @@ def test_load_appends_quarantines_journals_and_reports(warehouse, log):
     assert runs == [("snopit_daily", SUNDAY, "ok")]
 
 
-def test_later_loads_leave_history_alone_and_renew_the_subsets(warehouse, log):
-    daily = PIT.table(warehouse)
-    loads.daily_load(warehouse, PIT, log, CALENDAR, SUNDAY)
-    history = files_of(daily, SUNDAY)
+@pytest.mark.parametrize("incremental", [False, True])
+def test_later_loads_leave_history_alone_and_renew_the_subsets(warehouse, log, incremental):
+    daily, weekly = PIT.table(warehouse), PIT.table(warehouse, "weekly")
+    loads.daily_load(warehouse, PIT, log, CALENDAR, SUNDAY, incremental)
+    history, derived = files_of(daily, SUNDAY), files_of(weekly, SUNDAY)
     for _ in range(2):
-        loads.daily_load(warehouse, PIT, log, CALENDAR, MONTH_END)
+        loads.daily_load(warehouse, PIT, log, CALENDAR, MONTH_END, incremental)
     assert files_of(daily, SUNDAY) == history
+    assert (files_of(weekly, SUNDAY) == derived) == incremental
     assert {
         grain: values(PIT.table(warehouse, grain).read().groupBy("snapshotdate").count())
         for grain in PIT.grains
@@ -118,8 +122,7 @@ def test_published_objects_show_later_rows_and_prune_by_date(spark, warehouse, s
     shown = published.show(PIT.table(warehouse).read(), SUNDAY)
     assert [len(rows) for rows in shown.values()] == [10, 7, 10]
     assert published.logs_as_of(day("01-15")).isEmpty()
-    filters = [line for line in plan_of(published.logs_as_of(SUNDAY)).splitlines() if "Partit" in line]
-    assert any(line.startswith("PartitionFilters") and str(SUNDAY) in line for line in filters)
+    assert re.search(f"PartitionFilters: .*{SUNDAY}", plan_of(published.logs_as_of(SUNDAY)))
     assert spark.catalog.currentDatabase() == "default"
 
 

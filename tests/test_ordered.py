@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from tests.support import configured, plan_of
 from tests.tables import frame, in_order, values
-from tidemark.operators.ordered import MIN_SLICE_ROWS_SETTING, GroupOrder, nulls_last, number_rows
+from tidemark.operators.numbering import nulls_last, number_rows, numbering_query
+from tidemark.operators.ordered import GroupOrder
+from tidemark.session import MIN_SLICE_ROWS_SETTING
 from tidemark.sources.schemas import Field, TableSchema
 
 ROWS = TableSchema(Field("key", "string"), Field("place", "bigint"), Field("text", "string"))
@@ -68,12 +70,15 @@ def test_neighbours_and_fills_cross_the_cuts(spark, tiny_slices, texts):
     assert values(scanned, "key", "place", "text", "before", "after") == in_order(expected)
 
 
-def test_cuts_planned_on_other_rows_give_the_same_numbers(spark, tiny_slices):
-    earlier = frame(spark, ROWS, [("hot", place, None) for place in range(0, 60, 2)])
-    order = GroupOrder.plan(earlier, ["key"], ["place"])
-    later = "SELECT if(id < 90, 'hot', 'cold') AS key, id - 10 AS place FROM range(100)"
-    numbered = values(spark.sql(order.numbering(later)), "place", "sequence_number")
-    assert [number for _, number in numbered] == [*range(1, 91), *range(1, 11)]
+@pytest.mark.parametrize("copies", [1, 12])
+def test_cuts_planned_on_other_rows_give_the_same_numbers(spark, tiny_slices, copies):
+    earlier = [("hot", place, None) for place in range(0, 60, 2)] * copies
+    frame(spark, ROWS, earlier).createOrReplaceTempView("growing")
+    query = numbering_query(spark, "SELECT key, place FROM growing", ["key"], ["place"])
+    later = "SELECT if(id < 90, 'hot', 'cold') AS key, least(id - 10, 70) AS place FROM range(100)"
+    spark.sql(later).createOrReplaceTempView("growing")
+    numbered = values(spark.sql(query))
+    assert [number for _, _, number in numbered] == [*range(1, 11), *range(1, 91)]
 
 
 def test_dominant_group_loaded_in_one_instant_is_cut_evenly(spark):

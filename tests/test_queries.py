@@ -8,9 +8,9 @@ import pytest
 from tests.compare import assert_matches_sql
 from tests.support import configured, plan_of
 from tests.tables import write_inputs
-from tidemark.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tidemark.queries.catalog import QUERIES
 from tidemark.queries.common import expected_sql
+from tidemark.session import MIN_SLICE_ROWS_SETTING
 
 # Estimates, timings and ordinals that depend on batches; each has tests of its own.
 WITHOUT_SQL = {

@@ -32,10 +32,11 @@ def sizes(table):
 
 def test_refresh_builds_rebuilds_and_keeps(warehouse, small_log, daily):
     loads.append_snapshot(warehouse, SNOPIT, small_log, EARLY)
-    kept, scheduled = files_of(daily, SATURDAY), [day("01-14"), SATURDAY]
+    kept = files_of(daily, SATURDAY)
+    scheduled, requested = [day("01-14"), SATURDAY], [SUNDAY, EARLY]
 
     def refresh():
-        return maintenance.refresh_snapshots(warehouse, SNOPIT, small_log, scheduled, [SUNDAY, EARLY])
+        return maintenance.refresh_snapshots(warehouse, SNOPIT, small_log, scheduled, requested)
 
     assert refresh() == {day("01-14")}
     assert sizes(daily) == {day("01-14"): 3, SATURDAY: 7, SUNDAY: 6}

@@ -11,7 +11,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.model import Satellite
 from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.operators.periods import RetentionPolicy
 from tidemark.plans import journal, loads, maintenance, repairs, rolling, vault
@@ -49,10 +48,12 @@ class Commands:
         loads.adopt(self.warehouse, self.inputs.daily_tables())
         self._own(journal.JOURNAL_TABLE)
 
-    def load(self, families: Sequence[str] = tuple(FAMILIES)) -> None:
+    def load(self, families: Sequence[str] = tuple(FAMILIES), incremental: bool = False) -> None:
         """Append the run date's snapshots and renew the weekly, monthly and current tables."""
         for name in families:
-            loads.daily_load(self.warehouse, FAMILIES[name], self._log(), self.calendar, self.day)
+            loads.daily_load(
+                self.warehouse, FAMILIES[name], self._log(), self.calendar, self.day, incremental
+            )
 
     def refresh(
         self,
@@ -114,7 +115,8 @@ class Commands:
     def compact(self) -> None:
         """Store both keyed satellites without their unchanged versions, as sat_<name>_compact."""
         for satellite in self.inputs.satellites():
-            vault.compact_satellite(self._compacted(satellite), satellite)
+            target = self.warehouse.batches(f"sat_{satellite.name}_compact")
+            vault.compact_satellite(target, satellite)
 
     def verify(self) -> DataFrame:
         """Summarise both daily tables and the marts, and list duplicates and gaps."""
@@ -169,9 +171,6 @@ class Commands:
             table.replace(tables.Inputs(self.inputs.spark, self.inputs.folder).read(name))
         return table
 
-    def _compacted(self, satellite: Satellite) -> BatchTable:
-        return self.warehouse.batches(f"sat_{satellite.name}_compact")
-
     def _renew_subsets(self, families: Sequence[str]) -> None:
         for name in families:
             loads.derive_subsets(self.warehouse, FAMILIES[name], self.calendar)

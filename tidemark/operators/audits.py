@@ -13,7 +13,7 @@ from tidemark.functions.times import utc_day, whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
 from tidemark.operators.asof import active_spans, on_each_date
 from tidemark.operators.calendar import Calendar, Schedule, is_month_end, is_week_end
-from tidemark.operators.joins import lookup_join
+from tidemark.operators.joins import salted_join
 from tidemark.operators.mart_sizes import by_load_second, fanout
 from tidemark.operators.ordered import GroupOrder
 from tidemark.operators.snapshots import keyed_versions
@@ -32,7 +32,7 @@ def duplicate_versions(pit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
 
 
 def ambiguous_pointers(pit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
-    """Duplicates within a snapshot, and their cause: one line 'repeated', 'tied' lines or 'both'."""
+    """Duplicates within a snapshot, and their cause: a 'repeated' line, 'tied' ones or 'both'."""
     pointer = ["snapshotdate", spec.hash_key, spec.load_time]
     cause = "CASE line_count WHEN 1 THEN 'repeated' WHEN record_count THEN 'tied' ELSE 'both' END"
     return (
@@ -69,6 +69,7 @@ def invalid_sequences(snopit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFram
     )
     # Ordinals without a time sort first, so they never stand between two that have one.
     order = GroupOrder.plan(snopit, keys, [f"{spec.load_time} IS NOT NULL", "sequence_number"])
+    missing = "greatest(max(sequence_number), 0) - count_if(sequence_number > 0)"
     return (
         order.previous(ordinals, f"struct({spec.load_time} AS time)", into="before")
         .groupBy(*keys)
@@ -76,7 +77,7 @@ def invalid_sequences(snopit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFram
             *named(
                 record_count="sum(copies)",
                 max_sequence="max(sequence_number)",
-                missing_ordinals="greatest(max(sequence_number), 0) - count_if(sequence_number > 0)",
+                missing_ordinals=missing,
                 repeated_ordinals="sum(copies - 1)",
                 order_breaks=f"count_if({spec.load_time} < before.time)",
             )
@@ -178,7 +179,7 @@ def ordinal_drift(snopit: DataFrame, log: DataFrame, spec: EntitySpec = ACCOUNT)
     keys = [spec.hash_key, "sequence_number"]
     line = f"struct({spec.row_id} AS row_id, {whole_seconds(spec.load_time)} AS second)"
     today = keyed_versions(log.where(all_present(spec.business_key)), spec=spec)
-    resolved = lookup_join(
+    resolved = salted_join(
         snopit.selectExpr("snapshotdate", *keys, f"{line} AS meant"),
         today.selectExpr(*keys, f"{line} AS found"),
         keys,

@@ -127,8 +127,8 @@ class Calendar:
 
     def dimension(self, spark: SparkSession) -> DataFrame:
         """The date dimension: one row per day, with ISO week numbers and Sunday as day '0'."""
-        offsets = spark.range(self.days, numPartitions=1)
-        return _with_attributes(offsets.selectExpr(f"date_add({literal(self.start)}, int(id)) as_of"))
+        day = f"date_add({literal(self.start)}, int(id)) AS as_of"
+        return _with_attributes(spark.range(self.days, numPartitions=1).selectExpr(day))
 
 
 def dimension_covering(rows: DataFrame, day: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from tidemark.functions.sql import all_present, named, stack, struct
 from tidemark.functions.times import whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
-from tidemark.operators.joins import lookup_join
-from tidemark.operators.ordered import number_rows
+from tidemark.operators.joins import salted_join
+from tidemark.operators.numbering import number_rows
 from tidemark.operators.snapshots import log_versions, with_hash_key
 from tidemark.operators.summaries import labelled
 
@@ -18,15 +18,16 @@ from tidemark.operators.summaries import labelled
 def winning_lines(
     log: DataFrame, delivery: DataFrame, payload: Sequence[str], spec: EntitySpec = ACCOUNT
 ) -> DataFrame:
-    """The delivered lines that belong in the log, with a ``merge_action`` of 'inserted' or 'updated'.
+    """The delivered lines that belong in the log; ``merge_action`` is 'inserted' or 'updated'.
 
     A line is a business key and row id. Its greatest delivered row, by load time and then payload,
     wins if the log lacks the line or has only earlier loads of it.
     """
     line = [spec.business_key, spec.row_id]
     candidates = delivery.groupBy(*line).agg(*named(row=f"max({struct(spec.load_time, *payload)})"))
+    loads = log.select(*line, spec.load_time)
     stored = (
-        lookup_join(log, delivery.select(line).distinct(), line, "left_semi")
+        salted_join(loads, delivery.select(line).distinct(), line, "left_semi")
         .groupBy(*line)
         .agg(*named(stored_rows="count(*)", stored_load=f"max({spec.load_time})"))
     )
@@ -51,9 +52,10 @@ def new_versions(
     key, name = spec.hash_key, spec.business_key
     instant, content = [key, spec.load_time], [spec.load_time, *satellite.payload]
     delivered = with_hash_key(log_versions(delivery, satellite.payload, spec), spec)
-    rivals = lookup_join(satellite.rows, delivered.select(instant).distinct(), instant, "left_semi")
+    stored = satellite.rows.selectExpr(key, *content, "true AS stored")
+    rivals = salted_join(stored, delivered.select(instant).distinct(), instant, "left_semi")
     fresh = (
-        stack([delivered.select(key, *content, name), rivals.selectExpr(key, *content, "true stored")])
+        stack([delivered.select(key, *content, name), rivals])
         .groupBy(key, *content)
         .agg(*named(stored="count(stored) > 0", **{name: f"min({name})"}))
         .where("NOT stored")

@@ -1,82 +1,132 @@
-"""Equi-joins that stay balanced when one key holds much of the data."""
+"""Equi-joins that stay balanced when one key holds much of the data.
+
+Adaptive execution splits partitions that are large in shuffled bytes. That misses copies of one
+row, which compress to almost nothing, and keys whose output dwarfs their input. For those, a sample
+finds the heavy keys and each is salted over several *lanes*: its largest side is dealt out among
+them and its other sides are copied to all. The sample affects only the balance, never the result.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import fingerprint
-from tidemark.functions.sql import all_present, literal_rows, named, stack
-from tidemark.operators.ordered import min_slice_rows, shuffle_partitions
+from tidemark.functions.sql import all_present, named, stack
+from tidemark.session import min_slice_rows, shuffle_partitions
 
 # A key that is not among this many heaviest makes under 0.01 % of the output and needs no lanes.
-MAX_SPREAD_KEYS = 10_000
+MAX_SALTED_KEYS = 10_000
 _SAMPLES_PER_LANE = 1_024
+_LANES_PER_PARTITION = 4
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a lookup that was aggregated or joined on the same ``keys``.
+    """A join that adaptive execution can split, although a side was just aggregated on ``keys``.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    which a lookup already partitioned by the keys does not. Joining on the keys' fingerprint as
-    well gives it one, and gives the sort a cheap leading term.
+    It splits only if both sides come straight from a shuffle. Joining on the keys' fingerprint as
+    well gives each side one, and gives the sort a cheap leading term.
     """
-    marked = f"{fingerprint(*keys)} AS _fingerprint"
-    joined = facts.selectExpr("*", marked).join(
-        lookup.selectExpr("*", marked), ["_fingerprint", *keys], how
-    )
+    joined = _marked(facts, keys).join(_marked(lookup, keys), ["_fingerprint", *keys], how)
     return joined.drop("_fingerprint")
 
 
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup_join`, inner or from the left, for stored facts that may hold many copies."""
+    facts, lookup, on = _marked(facts, keys), _marked(lookup, keys), ["_fingerprint", *keys]
+    if heavy := _heavy_keys([facts]):
+        # The partition id parts identical rows, and a retried task deals them out the same way.
+        draw = fingerprint(*facts.columns, "spark_partition_id()")
+        facts = _in_lanes(_with_lane_counts(facts, heavy), 0, draw)
+        lookup = _in_lanes(_with_lane_counts(lookup, heavy), 1, draw="0")
+        on.append("_lane")
+    return facts.join(lookup, on, how).drop("_fingerprint", "_lane")
+
+
 def multiplying_join(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The inner join of several tables, each of which may repeat a key.
 
-    A thousand rows per side are too few for adaptive execution to notice, yet three such sides
-    make a billion rows in one task. So keys with a large *output* are found from a sample and
-    spread over lanes: the key's largest side is dealt out, and the others are copied to each lane.
+    Unsalted, a thousand rows on each of three sides would make a billion in one task.
     """
-    marked = f"{fingerprint(*keys)} AS _fingerprint"
-    sides = [side.where(all_present(*keys)).selectExpr("*", marked) for side in sides]
-    keys = ["_fingerprint", *keys]
+    sides = [_marked(side.where(all_present(*keys)), keys) for side in sides]
+    on = ["_fingerprint", *keys]
     if heavy := _heavy_keys(sides):
-        lanes = literal_rows(
-            sides[0].sparkSession, heavy, _fingerprint="bigint", _dealt="int", _lanes="int"
-        )
-        sides = [_in_lanes(side, index, lanes) for index, side in enumerate(sides)]
-        keys.append("_lane")
-    first, *others = sides
+        # Even a few equal rows must be parted, so they are dealt in turn. Sorting them first makes
+        # a retried task deal them the same way.
+        sides = [
+            _in_lanes(
+                _with_lane_counts(side, heavy).sortWithinPartitions("_fingerprint", *side.columns),
+                index,
+                draw=fingerprint("monotonically_increasing_id()"),
+            )
+            for index, side in enumerate(sides)
+        ]
+        on.append("_lane")
     # A stated partition count stops Spark from merging partitions by their size before the join.
-    joined = first.repartition(shuffle_partitions(first.sparkSession), *keys)
-    for side in others:
-        joined = joined.join(side, keys)
+    joined = sides[0].repartition(shuffle_partitions(sides[0].sparkSession), *on)
+    for side in sides[1:]:
+        joined = joined.join(side, on)
     return joined.drop("_fingerprint", "_lane")
 
 
+def multiplying_query(spark: SparkSession, queries: Sequence[str], keys: Sequence[str]) -> str:
+    """:func:`multiplying_join` as SQL for a view, salted for the keys that are heavy today.
+
+    Rows are dealt by their values alone, so that filters on the view still reach the scans. Keys
+    that grow heavy later are left to adaptive execution, as in :func:`lookup_join`; for that the
+    result of the first join is shuffled again, so the largest table should come last.
+    """
+    queries = [
+        f"SELECT *, {fingerprint(*keys)} AS _fingerprint FROM ({query}) WHERE {all_present(*keys)}"
+        for query in queries
+    ]
+    sides, on = [spark.sql(query) for query in queries], list(keys)
+    if heavy := _heavy_keys(sides):
+        queries = [
+            f"""SELECT /*+ BROADCAST(heavy) */ side.*,
+                       explode({_lanes_of(index, fingerprint(*side.columns))}) AS _lane
+                FROM ({query}) AS side LEFT JOIN ({_heavy_query(heavy)}) AS heavy
+                USING (_fingerprint)"""
+            for index, (query, side) in enumerate(zip(queries, sides, strict=True))
+        ]
+        on.append("_lane")
+        unmerged = f"REPARTITION({shuffle_partitions(spark)}, _fingerprint, {', '.join(on)})"
+        queries[-1] = f"SELECT /*+ {unmerged} */ * FROM ({queries[-1]})"
+    joined, *middle, last = queries
+    for query in middle:
+        unmarked = f"SELECT * EXCEPT (_fingerprint) FROM ({query})"
+        joined = f"SELECT * FROM ({joined}) JOIN ({unmarked}) USING ({', '.join(on)})"
+    return f"SELECT * FROM ({joined}) JOIN ({last}) USING (_fingerprint, {', '.join(on)})"
+
+
+def _marked(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"{fingerprint(*keys)} AS _fingerprint")
+
+
 def _heavy_keys(sides: Sequence[DataFrame]) -> list[tuple[int, int, int]]:
     """Fingerprint, largest side and number of lanes of each key with an oversized output."""
     spark = sides[0].sparkSession
-    lane_rows, most_lanes = min_slice_rows(spark), 4 * shuffle_partitions(spark)
+    lane_rows, most_lanes = min_slice_rows(spark), _LANES_PER_PARTITION * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLES_PER_LANE / lane_rows)
     sample = stack(
-        side.sample(fraction, seed=index).selectExpr("_fingerprint AS key", f"{index} AS side")
+        side.sample(fraction, seed=index).selectExpr("_fingerprint", f"{index} AS side")
         for index, side in enumerate(sides)
     )
     # One sampled row says nothing about size, so only further ones are scaled up.
-    sizes = ", ".join(
-        f"1 + greatest(count_if(side = {index}) - 1, 0) / {fraction}D" for index in range(len(sides))
-    )
+    sizes = [f"1 + greatest(count_if(side = {i}) - 1, 0) / {fraction}D" for i in range(len(sides))]
     heaviest = (
-        sample.groupBy("key")
-        .agg(*named(sizes=f"array({sizes})"))
-        .selectExpr("*", "aggregate(sizes, 1D, (product, size) -> product * size) AS output")
+        sample.groupBy("_fingerprint")
+        .agg(*named(sizes=f"array({', '.join(sizes)})", output=f"({') * ('.join(sizes)})"))
         .where(f"output > {2 * lane_rows}")
         .orderBy(F.desc("output"))
-        .take(MAX_SPREAD_KEYS)
+        .take(MAX_SALTED_KEYS)
     )
     return [
         (key, sizes.index(max(sizes)), math.ceil(min(output / lane_rows, max(sizes), most_lanes)))
@@ -84,14 +134,22 @@ def _heavy_keys(sides: Sequence[DataFrame]) -> list[tuple[int, int, int]]:
     ]
 
 
-def _in_lanes(side: DataFrame, index: int, lanes: DataFrame) -> DataFrame:
-    # The partition id parts identical rows, and a retried task deals them out the same way.
-    dealt = f"int(pmod({fingerprint(*side.columns, 'spark_partition_id()')}, _lanes))"
-    choices = f"""CASE WHEN _lanes IS NULL THEN array(0)
-                       WHEN _dealt = {index} THEN array({dealt})
-                       ELSE sequence(0, _lanes - 1) END"""
-    return (
-        side.join(F.broadcast(lanes), "_fingerprint", "left")  # At most MAX_SPREAD_KEYS rows.
-        .selectExpr("*", f"{choices} AS _choices")
-        .selectExpr(*side.columns, "explode(_choices) AS _lane")
-    )
+def _heavy_query(heavy: Sequence[tuple[int, int, int]]) -> str:
+    return f"VALUES {', '.join(map(str, heavy))} AS heavy(_fingerprint, _dealt, _lanes)"
+
+
+def _with_lane_counts(side: DataFrame, heavy: Sequence[tuple[int, int, int]]) -> DataFrame:
+    lanes = side.sparkSession.sql(_heavy_query(heavy))
+    return side.join(F.broadcast(lanes), "_fingerprint", "left")  # At most MAX_SALTED_KEYS rows.
+
+
+def _lanes_of(index: int, draw: str) -> str:
+    """The lanes of a row of side ``index``: the one it draws if that side is dealt, else all."""
+    return f"""CASE WHEN _lanes IS NULL THEN array(0)
+                    WHEN _dealt = {index} THEN array(int(pmod({draw}, _lanes)))
+                    ELSE sequence(0, _lanes - 1) END"""
+
+
+def _in_lanes(side: DataFrame, index: int, draw: str) -> DataFrame:
+    drawn = side.selectExpr("* EXCEPT (_dealt, _lanes)", f"{_lanes_of(index, draw)} AS _choices")
+    return drawn.selectExpr("* EXCEPT (_choices)", "explode(_choices) AS _lane")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import fingerprint
-from tidemark.operators.ordered import shuffle_partitions
+from tidemark.session import shuffle_partitions
 
 # How many times more files than necessary are accepted to save a shuffle.
 _TOLERATED_FILE_FACTOR = 8

@@ -14,10 +14,7 @@ from tidemark.functions.keys import hash_key
 from tidemark.functions.sql import all_present, named, stack
 from tidemark.functions.times import whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
-from tidemark.operators.joins import lookup_join
-
-# An entity's ordinals are matched in blocks of this many, so a dominant entity is spread out.
-_ORDINAL_BLOCK = 8_192
+from tidemark.operators.joins import lookup_join, salted_join
 
 
 def by_load_second(
@@ -53,6 +50,7 @@ def weighted_mart(
 ) -> DataFrame:
     """The PIT mart over the given pointer and payload columns; a row stands for ``mart_rows``."""
     keys = [spec.business_key, spec.load_time]
+    with_payload = any(log.payload for log in logs)
 
     def counted(rows: DataFrame, into: str) -> DataFrame:
         return rows.groupBy(*rows.columns).agg(*named(**{into: "count(*)"}))
@@ -61,31 +59,30 @@ def weighted_mart(
         counted(by_load_second(log.rows, log.payload, spec), f"_{log.name}_rows") for log in logs
     )
     for other in others:
-        matches = matches.join(other, keys)
+        matches = lookup_join(matches, other, keys) if with_payload else matches.join(other, keys)
     weights = [f"_{log.name}_rows" for log in logs]
 
     carried = [name for name in pointers.columns if name not in keys]
     pointers = by_load_second(pointers, carried, spec)
-    if any(log.payload for log in logs):
+    if with_payload:
         # A key now has several matches, so equal pointers are merged before they multiply.
-        pointers = counted(pointers, "_pointer_rows")
+        mart = lookup_join(counted(pointers, "_pointer_rows"), matches, keys)
         weights.append("_pointer_rows")
-    mart = lookup_join(pointers, matches, keys)
+    else:
+        mart = salted_join(pointers, matches, keys)
     return mart.selectExpr("*", f"{' * '.join(weights)} AS mart_rows").drop(*weights)
 
 
 def resolvable_ordinals(
     snopit: DataFrame, logs: Sequence[Satellite], spec: EntitySpec = ACCOUNT
 ) -> DataFrame:
-    """The SNOPIT rows that its mart shows: those whose ordinal every log reaches."""
+    """Date and hash key of each row of the SNOPIT mart: the ordinals that every log reaches."""
     key = spec.business_key
     sizes = side_by_side([key], **{f"{log.name}_rows": log.rows for log in logs})
-    reach = f"array_min(array({', '.join(f'{log.name}_rows' for log in logs)}))"
-    blocks = sizes.where(all_present(key)).selectExpr(
+    reach = sizes.where(all_present(key)).selectExpr(
         f"{hash_key(key)} AS {spec.hash_key}",
-        f"{reach} AS _reach",
-        f"explode(sequence(0L, {reach} DIV {_ORDINAL_BLOCK})) AS _block",
+        f"array_min(array({', '.join(f'{log.name}_rows' for log in logs)})) AS reach",
     )
-    pointers = snopit.selectExpr("*", f"sequence_number DIV {_ORDINAL_BLOCK} AS _block")
-    matched = pointers.join(blocks, [spec.hash_key, "_block"])
-    return matched.where("sequence_number BETWEEN 1 AND _reach").selectExpr(*snopit.columns)
+    pointers = snopit.select("snapshotdate", spec.hash_key, "sequence_number")
+    matched = salted_join(pointers, reach, [spec.hash_key])
+    return matched.where("sequence_number BETWEEN 1 AND reach").drop("sequence_number", "reach")

@@ -13,7 +13,7 @@ from tidemark.functions.sql import all_present, is_among, literal, named, stack,
 from tidemark.functions.times import utc_day, whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
 from tidemark.operators.calendar import Schedule
-from tidemark.operators.joins import lookup_join, multiplying_join
+from tidemark.operators.joins import lookup_join, multiplying_join, salted_join
 from tidemark.operators.mart_sizes import by_load_second, weighted_mart
 from tidemark.operators.periods import on_dates
 from tidemark.operators.snapshots import keyed_versions
@@ -38,7 +38,7 @@ def pit_mart(pit: DataFrame, logs: Sequence[Satellite], spec: EntitySpec = ACCOU
 def natural_key_mart(
     pit: DataFrame, logs: Sequence[Satellite], spec: EntitySpec = ACCOUNT
 ) -> DataFrame:
-    """:func:`pit_mart` for business users: the readable key stands in for the hash, no load time."""
+    """:func:`pit_mart` for business users: no load time, and the readable key as hash key."""
     return pit_mart(pit, logs, spec).selectExpr(
         "snapshotdate",
         f"{spec.business_key} AS {spec.hash_key}",
@@ -61,12 +61,12 @@ def mart_on(
     return mart.selectExpr(f"{literal(as_of)} AS as_of", "*")
 
 
-def latest_sound_date(snapshots: DataFrame, runs: DataFrame, table: str, as_of: date) -> date | None:
+def latest_sound_date(
+    snapshots: DataFrame, runs: DataFrame, table: str, as_of: date
+) -> date | None:
     """The last date up to ``as_of`` that has rows and a successful attempt in the run journal."""
-    succeeded = runs.where(
-        f"target_table = {literal(table)} AND run_status = 'ok' AND snapshotdate <= {literal(as_of)}"
-    )
-    candidates = on_dates(snapshots, Schedule.stored_in(succeeded))
+    succeeded = runs.where(f"target_table = {literal(table)} AND run_status = 'ok'")
+    candidates = on_dates(snapshots, (day for day in Schedule.stored_in(succeeded) if day <= as_of))
     return candidates.selectExpr("max(snapshotdate)").first()[0]
 
 
@@ -112,7 +112,7 @@ def exact_mart(pit: DataFrame, logs: Sequence[Satellite], spec: EntitySpec = ACC
     )
     greatest = named(**{f"_{log.name}": f"max(_{log.name})" for log in logs})
     pointer = ["snapshotdate", spec.hash_key, spec.business_key, spec.row_id, spec.load_time]
-    resolved = lookup_join(
+    resolved = salted_join(
         pit.selectExpr(*pointer, second), lines.groupBy(*keys).agg(*greatest), keys, "left"
     )
     return resolved.selectExpr(
@@ -130,16 +130,15 @@ def snopit_mart(
     Back-dated and deleted lines shift the numbering, so an old ordinal may show another line.
     """
     keys = [spec.hash_key, "sequence_number"]
+    has_key = all_present(spec.business_key)
     lines, *others = (
-        keyed_versions(log.rows.where(all_present(spec.business_key)), log.payload, spec).selectExpr(
-            *keys, *shown
-        )
+        keyed_versions(log.rows.where(has_key), log.payload, spec).selectExpr(*keys, *shown)
         for log, shown in zip(logs, _shown_columns(logs, spec), strict=True)
     )
     for other in others:
         lines = lines.join(other, keys)
     pointer = ["snapshotdate", spec.hash_key, spec.business_key, "sequence_number"]
-    resolved = lookup_join(snopit.selectExpr(*pointer), lines, keys)
+    resolved = salted_join(snopit.selectExpr(*pointer), lines, keys)
     return resolved.selectExpr(*pointer, spec.row_id, *payload_of(logs))
 
 
@@ -191,7 +190,7 @@ def answer_requests(
     asked = requests.selectExpr(
         "request_id", f"{utc_day('as_of_ltz')} AS snapshotdate", spec.business_key
     )
-    pointers = lookup_join(
+    pointers = salted_join(
         pit.selectExpr(*question, spec.load_time),
         asked.where(stored).selectExpr(*question).distinct(),
         question,

@@ -12,14 +12,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import fingerprint
-from tidemark.functions.sql import is_among, literal, named, rank_among, stack, struct
+from tidemark.functions.sql import is_among, literal, named, rank_among, struct
+from tidemark.session import min_slice_rows, shuffle_partitions
 
-MIN_SLICE_ROWS_SETTING = "spark.tidemark.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 32_768
 MAX_SLICES = 8_192
 
 _SLICES_PER_PARTITION = 16
@@ -31,15 +30,6 @@ _FULL_PRECISION = (
 )
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The least number of rows that is worth a task of its own."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class _Scan:
     """A window function in the parts that let it continue across slices."""
@@ -73,7 +63,7 @@ class GroupOrder:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> GroupOrder:
-        """Count and sample ``rows`` to place the cuts. The plan suits anything derived from them."""
+        """Count and sample ``rows`` to place the cuts, which also suit rows derived from them."""
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
         total = rows.count()
         partitions = shuffle_partitions(spark)
@@ -161,24 +151,6 @@ class GroupOrder:
         }
         return self._scan(rows, scans)
 
-    def numbering(self, query: str) -> str:
-        """A SQL query that adds ``sequence_number`` to ``query``, for use in views."""
-        keys, order = ", ".join(self.keys), ", ".join(self.order)
-        if self.is_oversized is None:
-            number = f"count(*) OVER (PARTITION BY {keys} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-            return f"SELECT *, {number} AS sequence_number FROM ({query})"
-        sliced = f"SELECT *, {self.slice_number} AS _slice FROM ({query})"
-        return f"""
-            SELECT *, coalesce(_before, 0) + count(*) OVER (
-                PARTITION BY {keys}, _slice ORDER BY {order} ROWS UNBOUNDED PRECEDING
-            ) AS sequence_number
-            FROM ({sliced}) LEFT JOIN (
-                SELECT struct({keys}, _slice) AS _of,
-                       sum(count(*)) OVER (PARTITION BY {keys} ORDER BY _slice) - count(*) _before
-                FROM ({sliced}) WHERE {self.is_oversized} GROUP BY {keys}, _slice
-            ) ON _of = struct({keys}, _slice)
-        """
-
     def _scan(self, rows: DataFrame, scans: Mapping[str, _Scan]) -> DataFrame:
         keys, order = ", ".join(self.keys), ", ".join(self.order)
         if self.is_oversized is None:
@@ -216,59 +188,3 @@ class GroupOrder:
                 for name, scan in scans.items()
             ),
         )
-
-
-def nulls_last(column: str) -> tuple[str, str]:
-    """The order terms that sort a column ascending with its nulls at the end."""
-    return f"{column} IS NULL", column
-
-
-def collapse_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of ``_copies``."""
-    return rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
-
-
-def expand_copies(rows: DataFrame) -> DataFrame:
-    """Each row ``_copies`` times, numbered by ``_copy``. Long runs are shared among tasks."""
-    block = min_slice_rows(rows.sparkSession)
-    blocks = rows.selectExpr("*", f"explode(sequence(0L, _copies - 1, {block}L)) AS _before")
-    return (
-        blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
-        .selectExpr("*", f"explode(sequence(_before + 1, least(_before + {block}, _copies))) _copy")
-        .drop("_before")
-    )
-
-
-def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    after: DataFrame | None = None,
-    drawn_from: DataFrame | None = None,
-) -> DataFrame:
-    """Add a ``sequence_number`` that runs 1..n within each group.
-
-    Ties in ``order`` are settled by the remaining columns from left to right, so only identical
-    rows tie, and neither input order nor a retried task can change the result. ``after`` holds at
-    most one ``sequence_number`` per group, from which that group's numbers continue. If ``rows``
-    are costly to compute, the cuts can be planned on the table they are ``drawn_from``.
-    """
-    columns = rows.columns
-    order = [*order, *(name for name in columns if name not in (*keys, *order))]
-    plan = GroupOrder.plan(rows if drawn_from is None else drawn_from, keys, order)
-    weighted = collapse_copies(rows) if plan.heavy_ties else rows.selectExpr("*", "1L AS _copies")
-    if after is None:
-        numbered = plan.running_total(weighted, "_copies", into="_last")
-    else:
-        # A group's start value leads it as one heavy row, which spares a join on the bare key.
-        starts = after.selectExpr(*keys, "sequence_number AS _copies", "true AS _is_start")
-        numbered = (
-            plan.led_by("_is_start IS NOT NULL")
-            .running_total(stack([weighted, starts]), "_copies", into="_last")
-            .where("_is_start IS NULL")
-        )
-
-    if plan.heavy_ties:
-        number = "_last - _copies + _copy AS sequence_number"
-        return expand_copies(numbered).selectExpr(*columns, number)
-    return numbered.selectExpr(*columns, "_last AS sequence_number")

@@ -10,7 +10,7 @@ from tidemark.functions.sql import named, stack
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
 from tidemark.operators.asof import loaded_by_date
 from tidemark.operators.calendar import Schedule
-from tidemark.operators.joins import lookup_join
+from tidemark.operators.joins import salted_join
 from tidemark.operators.mart_sizes import (
     by_load_second,
     resolvable_ordinals,
@@ -32,7 +32,7 @@ def row_counts(**tables: DataFrame) -> DataFrame:
 def compare_snapshots(
     log: DataFrame, pit: DataFrame, snopit: DataFrame, spec: EntitySpec = ACCOUNT
 ) -> DataFrame:
-    """Per snapshot date: the three tables' sizes, and the pointers one has more of than the other."""
+    """Per snapshot date: the three tables' sizes, and the pointers only in PIT or in SNOPIT."""
     pointer = ["snapshotdate", spec.hash_key, spec.business_key, spec.row_id, spec.load_time]
     schedule = Schedule.stored_in(stack([pit, snopit]))
     held = side_by_side(pointer, in_pit=pit, in_snopit=snopit).where("snapshotdate IS NOT NULL")
@@ -53,7 +53,7 @@ def compare_snapshots(
 def compare_logs(
     log: DataFrame, copy: DataFrame, payload: Sequence[str], spec: EntitySpec = ACCOUNT
 ) -> DataFrame:
-    """The lines that are in one log only, or differ in 'content' or in their number of 'repeats'."""
+    """The lines that are in one log only, or differ in 'content' or in their 'repeats'."""
     line = [spec.business_key, spec.row_id]
     contents = side_by_side(
         [*line, spec.load_time, *payload],
@@ -110,7 +110,8 @@ def pointer_lifetimes(pit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
     This says which pointers every snapshot holds in about the size of a single one.
     """
     pointer, schedule = [spec.business_key, spec.row_id, spec.load_time], Schedule.stored_in(pit)
-    exit_slot = f"lead(slot, 1, {len(schedule)}) OVER (PARTITION BY {', '.join(pointer)} ORDER BY slot)"
+    window = f"PARTITION BY {', '.join(pointer)} ORDER BY slot"
+    exit_slot = f"lead(slot, 1, {len(schedule)}) OVER ({window})"
     runs = _entries_and_exits(pit, pointer, schedule).selectExpr("*", f"{exit_slot} AS exit_slot")
     return runs.where("enters").selectExpr(
         *pointer,
@@ -127,9 +128,10 @@ def stale_snapshots(pit: DataFrame, delivery: DataFrame, spec: EntitySpec = ACCO
     """
     pointer = [spec.business_key, spec.load_time, spec.row_id]
     schedule = Schedule.stored_in(pit)
-    delivered = by_load_second(delivery, [spec.row_id], spec).where(schedule.reaches(spec.load_time))
+    back_dated = delivery.where(schedule.reaches(spec.load_time))
+    delivered = by_load_second(back_dated, [spec.row_id], spec)
     seconds = [spec.business_key, spec.load_time]
-    held = lookup_join(
+    held = salted_join(
         by_load_second(pit, [spec.row_id, "snapshotdate"], spec),
         delivered.select(seconds).distinct(),
         seconds,

@@ -161,8 +161,8 @@ def granularity_report(
     grains = calendar.grains
     # An entity shows one version per slot that it loads into, and has a row from its first slot on.
     slots = ", ".join(
-        f"'{grain}', {len(schedule)}, if({schedule.reaches('at')}, {schedule.first_slot('at')}, NULL)"
-        for grain, schedule in grains.items()
+        f"'{grain}', {len(dates)}, if({dates.reaches('at')}, {dates.first_slot('at')}, NULL)"
+        for grain, dates in grains.items()
     )
     entities = (
         _versions_per_day(satellite, calendar.daily, spec)
@@ -226,7 +226,7 @@ def restatements(
 
 
 def _versions_per_day(satellite: Satellite, schedule: Schedule, spec: EntitySpec) -> DataFrame:
-    """Per entity and UTC ``day`` in the schedule's reach: its ``versions`` and a load time ``at``."""
+    """Per entity and UTC ``day`` up to the last date: its ``versions`` and a load time ``at``."""
     return (
         satellite.rows.where(schedule.reaches(spec.load_time))
         .selectExpr(spec.hash_key, "sequence_number", spec.load_time)

@@ -42,7 +42,7 @@ def snapshot_sketches(pit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
-    """Entities and versions per 'day', per 'month' and over 'all', from the daily sketches alone."""
+    """Entities and versions per 'day', per 'month' and over 'all', from the sketches alone."""
     periods = """stack(3, 'day', snapshotdate, 'month', trunc(snapshotdate, 'MONTH'), 'all', NULL)
                  AS (grain, period)"""
     return (
@@ -61,7 +61,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def load_lag_quantiles(log: DataFrame, event_time: str, spec: EntitySpec = ACCOUNT) -> DataFrame:
-    """Per UTC month of loading, the seconds from event to load: exact extremes, estimated quantiles."""
+    """Seconds from event to load per UTC month of loading: exact extremes, estimated quantiles."""
     quantiles = f"percentile_approx(lag, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
         log.where(all_present(spec.load_time, event_time))

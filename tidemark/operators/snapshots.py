@@ -16,7 +16,7 @@ from tidemark.functions.sql import literal, stack
 from tidemark.functions.times import whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec
 from tidemark.operators.calendar import Schedule
-from tidemark.operators.ordered import nulls_last, number_rows
+from tidemark.operators.numbering import nulls_last, number_rows
 
 _DATES_PER_TASK = 5
 _MAX_DATE_SHARES = 32

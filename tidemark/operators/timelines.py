@@ -10,7 +10,8 @@ from tidemark.functions.keys import fingerprint, hash_key
 from tidemark.functions.sql import named, stack, struct
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
 from tidemark.operators.asof import stacked_versions, version_columns
-from tidemark.operators.ordered import GroupOrder, collapse_copies, expand_copies
+from tidemark.operators.numbering import collapse_copies, expand_copies
+from tidemark.operators.ordered import GroupOrder
 
 
 def as_of_join(

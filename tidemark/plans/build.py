@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,7 +14,7 @@ from tidemark.functions.sql import literal_rows, named, stack
 from tidemark.model import ACCOUNT
 from tidemark.operators import mart_sizes
 from tidemark.operators.calendar import Calendar
-from tidemark.operators.summaries import labelled
+from tidemark.operators.summaries import labelled, measures
 from tidemark.plans import journal, loads
 from tidemark.plans.loads import PIT, SNOPIT, Family
 from tidemark.plans.publish import Marts
@@ -69,15 +69,12 @@ class Build:
         ]
         objects = {table.name: table.read() for table in tables}
         logs = [log.showing() for log in self.inputs.logs()]
+        pointers = objects["pit_daily"].select(key, ACCOUNT.business_key, ACCOUNT.load_time)
         objects |= {
             CALENDAR_TABLE: self.warehouse.batches(CALENDAR_TABLE).read(),
-            "mart_pit": mart_sizes.weighted_mart(objects["pit_daily"], logs),
+            "mart_pit": mart_sizes.weighted_mart(pointers, logs),
             "mart_snopit": mart_sizes.resolvable_ordinals(objects["snopit_daily"], logs),
         }
-        counted = {
-            name: rows.select([column for column in rows.columns if column in (key, "mart_rows")])
-            for name, rows in objects.items()
-        }
         even_if_empty = literal_rows(
             self.warehouse.spark,
             [(name, 0) for name in objects],
@@ -85,12 +82,12 @@ class Build:
             mart_rows="bigint",
         )
         return (
-            stack([even_if_empty, labelled(counted, "object_name")])
+            stack([even_if_empty, labelled(objects, "object_name")])
             .groupBy("object_name")
-            .agg(*named(record_count="sum(nvl(mart_rows, 1))", entity_count=f"count(DISTINCT {key})"))
+            .agg(*named(record_count="sum(coalesce(mart_rows, 1))"), *measures(["entity_count"]))
         )
 
-    def _for_both(self, step) -> None:
+    def _for_both(self, step: Callable[[Family], None]) -> None:
         together(self.warehouse.spark, partial(step, PIT), partial(step, SNOPIT))
 
     def _write_calendar(self) -> None:

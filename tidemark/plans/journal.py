@@ -25,7 +25,7 @@ def read_runs(warehouse: Warehouse) -> DataFrame:
 
 @contextmanager
 def attempt(warehouse: Warehouse, table: str, *days: date) -> Iterator[None]:
-    """Journal the enclosed load as 'running', then 'ok' or 'failed'. A killed one stays 'running'."""
+    """Journal the enclosed load as 'running' and, unless it is killed, then 'ok' or 'failed'."""
     batch_id, started_at = new_batch_id(), datetime.now(UTC)
     runs = [(secrets.randbits(63), table, day, started_at) for day in days]
 

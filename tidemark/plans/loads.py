@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from tidemark.model import ACCOUNT, EntitySpec
-from tidemark.operators import layout, periods, snapshots, summaries
+from tidemark.operators import layout, snapshots, summaries
 from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.plans import journal
 from tidemark.plans.quarantine import Gate, quarantine_of
@@ -63,7 +63,7 @@ SLIM_SNOPIT = Family("snopit_slim", schemas.SLIM_SNOPIT, ())
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The daily table after a load: its totals and, if it has ordinals, its ten largest entities."""
+    """The daily table after a load: its totals and, for a SNOPIT, its ten largest entities."""
 
     run_date: date
     summary: Row
@@ -94,18 +94,28 @@ def append_snapshot(warehouse: Warehouse, family: Family, log: DataFrame, day: d
     )
 
 
-def derive_subsets(warehouse: Warehouse, family: Family, calendar: Calendar) -> None:
-    """Replace the family's weekly, monthly and current tables, reading only the dates they keep."""
+def derive_subsets(
+    warehouse: Warehouse,
+    family: Family,
+    calendar: Calendar,
+    changed: Collection[date] | None = None,
+) -> None:
+    """Replace the family's weekly, monthly and current tables, reading only the dates they keep.
+
+    If only some dates have ``changed`` since they were last derived, the others are not copied
+    again.
+    """
     daily = family.table(warehouse)
     stored = Schedule(daily.partitions())
-    kept = calendar.grains | {"current": stored.dates[-1:]}
-    together(
-        warehouse.spark,
-        *(
-            partial(family.table(warehouse, grain).replace, daily.read(kept[grain]))
-            for grain in family.grains
-        ),
-    )
+    schedules = calendar.grains | {"current": stored.dates[-1:]}
+
+    def derive(grain: str) -> None:
+        table, kept = family.table(warehouse, grain), set(schedules[grain]).intersection(stored)
+        present = table.partitions()
+        settled = set() if changed is None else (kept & present).difference(changed)
+        table.overwrite(daily.read(kept - settled), covering=present - settled)
+
+    together(warehouse.spark, *(partial(derive, grain) for grain in family.grains))
 
 
 def daily_load(
@@ -114,10 +124,12 @@ def daily_load(
     log: DataFrame,
     calendar: Calendar,
     run_date: date | None = None,
+    incremental: bool = False,
 ) -> LoadReport:
     """Append the snapshot of ``run_date``, today by default, and renew the derived tables.
 
     A second completed run of one date appends again; ``refresh_snapshots`` is the repeatable way.
+    An ``incremental`` load trusts that the derived tables' other dates are up to date.
     """
     run_date = run_date or utc_today()
     daily = family.table(warehouse)
@@ -127,7 +139,7 @@ def daily_load(
     rows = daily.read()
     _, summary, top_entities = together(
         warehouse.spark,
-        lambda: derive_subsets(warehouse, family, calendar),
+        lambda: derive_subsets(warehouse, family, calendar, [run_date] if incremental else None),
         summaries.summarize(rows, family.spec).first,
         summaries.top_entities(rows, spec=family.spec).collect if family.numbered else list,
     )

@@ -137,7 +137,13 @@ def apply_retention(table: SnapshotTable, policy: RetentionPolicy, today: date)
     return (
         stack([literal_rows(table.spark, before, **dict(tiers.dtypes)), after])
         .groupBy(*named(target_table=literal(table.name)), "snapshotdate")
-        .agg(*named(tier="max(tier)", rows_before="max(rows_before)", rows_after="nvl(sum(count), 0)"))
+        .agg(
+            *named(
+                tier="max(tier)",
+                rows_before="max(rows_before)",
+                rows_after="coalesce(sum(count), 0)",
+            )
+        )
     )
 
 

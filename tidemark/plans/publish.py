@@ -12,10 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tidemark.functions.keys import fingerprint, hash_key
+from tidemark.functions.keys import hash_key
 from tidemark.functions.sql import is_among, literal
 from tidemark.functions.times import whole_seconds
-from tidemark.operators.ordered import GroupOrder
+from tidemark.operators.joins import multiplying_query
+from tidemark.operators.numbering import numbering_query
 from tidemark.operators.snapshots import load_order
 from tidemark.session import together
 from tidemark.sources.inputs import LOG_TABLES, LOGIN_PAYLOAD, NETWORK_PAYLOAD, Inputs
@@ -24,7 +25,9 @@ from tidemark.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 _HASH_KEY = "dv_hashkey_hub_account"
-_SHOWN = ", ".join(["log_file_row_id", *NETWORK_PAYLOAD, *LOGIN_PAYLOAD])
+_ENTITY = f"{_HASH_KEY}, log_file_name"
+_PAYLOAD = ", ".join([*NETWORK_PAYLOAD, *LOGIN_PAYLOAD])
+_SHOWN = f"log_file_row_id, {_PAYLOAD}"
 _switching_schema = threading.Lock()
 
 
@@ -32,7 +35,8 @@ class Marts:
     """The schema ``<warehouse>_marts``, created if it is missing, and the objects in it.
 
     ``log`` and ``copy`` are the catalog names of the two logs. The objects hold no data, so rows
-    added to the tables show without publishing again.
+    added to the tables show without publishing again. Publishing again does rebalance them, for
+    files and load seconds that have grown large since.
     """
 
     def __init__(self, warehouse: Warehouse, log: str, copy: str):
@@ -60,8 +64,8 @@ class Marts:
         self.spark.sql(f"""
             CREATE OR REPLACE FUNCTION {self.schema}.logs_as_of(wanted DATE) RETURNS TABLE
             COMMENT 'The rows of the PIT mart whose snapshot date is exactly the given one'
-            RETURN SELECT snapshotdate AS as_of, dv_hashkey_hub_account, log_file_name, {_SHOWN}
-                   FROM ({self._pit_query(pit)}) WHERE snapshotdate = wanted
+            RETURN SELECT snapshotdate AS as_of, {_ENTITY}, {_SHOWN}
+                   FROM ({self._pit_query(pit, one_snapshot=True)}) WHERE snapshotdate = wanted
         """)
 
     def view(self, name: str) -> DataFrame:
@@ -105,46 +109,36 @@ class Marts:
     def _publish_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{name} AS {query}")
 
-    def _pit_query(self, pit: str) -> str:
-        key = f"log_file_name, {whole_seconds('load_ltz')} AS load_second"
-        # As in lookup_join, the fingerprint lets Spark split a skewed partition of the outer join.
-        mark = f"{fingerprint('log_file_name', 'load_second')} AS mark"
-        return f"""
-            SELECT snapshotdate, dv_hashkey_hub_account, log_file_name,
-                   load_second AS load_ltz, {_SHOWN}
-            FROM (SELECT {key}, {mark}, snapshotdate, dv_hashkey_hub_account FROM {pit})
-            JOIN (
-                SELECT *, {mark}
-                FROM (SELECT {key}, log_file_row_id, {", ".join(NETWORK_PAYLOAD)} FROM {self.log})
-                JOIN (SELECT {key}, {", ".join(LOGIN_PAYLOAD)} FROM {self.copy})
-                USING (log_file_name, load_second)
-            ) USING (mark, log_file_name, load_second)
-        """
+    def _pit_query(self, pit: str, one_snapshot: bool = False) -> str:
+        # Every side brings its row id, by which the lines of one load second are dealt out.
+        line = f"log_file_name, {whole_seconds('load_ltz')} AS load_ltz, log_file_row_id"
+        pointers = f"SELECT {line} AS pointer_row_id, snapshotdate, {_HASH_KEY} FROM {pit}"
+        log = f"SELECT {line}, {', '.join(NETWORK_PAYLOAD)} FROM {self.log}"
+        copy = f"SELECT {line} AS copy_row_id, {', '.join(LOGIN_PAYLOAD)} FROM {self.copy}"
+        by_size = [pointers, log, copy] if one_snapshot else [log, copy, pointers]
+        joined = multiplying_query(self.spark, by_size, ["log_file_name", "load_ltz"])
+        return f"SELECT snapshotdate, {_ENTITY}, load_ltz, {_SHOWN} FROM ({joined})"
 
     def _snopit_query(self, snopit: str) -> str:
         return f"""
-            SELECT snapshotdate, dv_hashkey_hub_account, log_file_name, sequence_number, {_SHOWN}
-            FROM (
-                SELECT snapshotdate, dv_hashkey_hub_account, log_file_name, sequence_number
-                FROM {snopit}
-            ) JOIN (
-                SELECT {hash_key("log_file_name")} AS dv_hashkey_hub_account, sequence_number,
-                       in_log.{_SHOWN}
+            SELECT snapshotdate, {_ENTITY}, sequence_number, {_SHOWN}
+            FROM (SELECT snapshotdate, {_ENTITY}, sequence_number FROM {snopit})
+            JOIN (
+                SELECT {hash_key("log_file_name")} AS {_HASH_KEY}, sequence_number,
+                       in_log.log_file_row_id, {_PAYLOAD}
                 FROM ({self._numbered(self.log, NETWORK_PAYLOAD)}) AS in_log
                 JOIN ({self._numbered(self.copy, LOGIN_PAYLOAD)}) AS in_copy
                 USING (log_file_name, sequence_number)
-            ) USING (dv_hashkey_hub_account, sequence_number)
+            ) USING ({_HASH_KEY}, sequence_number)
         """
 
     def _numbered(self, table: str, payload: tuple[str, ...]) -> str:
-        """A log with ordinals. Oversized files are cut where they are today; any cuts are right."""
         versions = f"""
             SELECT log_file_name, {whole_seconds("load_ltz")} AS load_ltz, log_file_row_id,
                    {", ".join(payload)}
             FROM {table} WHERE log_file_name IS NOT NULL
         """
-        order = [*load_order(), *payload]
-        return GroupOrder.plan(self.spark.sql(versions), ["log_file_name"], order).numbering(versions)
+        return numbering_query(self.spark, versions, ["log_file_name"], [*load_order(), *payload])
 
 
 @contextmanager

@@ -31,8 +31,8 @@ def roll_forward(
     """Write the snapshot of ``day`` from the latest stored one before it and the loads since."""
     pointer = [spec.business_key, spec.load_time, spec.row_id]
     candidates = log.selectExpr(*pointer)
-    previous = max((stored for stored in Schedule(table.partitions()) if stored < day), default=None)
-    if previous:
+    if earlier := [stored for stored in Schedule(table.partitions()) if stored < day]:
+        previous = earlier[-1]
         loads = candidates.where(f"NOT {by_end_of(spec.load_time, previous)}")
         candidates = stack([table.read([previous]).selectExpr(*pointer), loads])
     table.overwrite(active_pointers(candidates, Schedule([day]), spec), [day])

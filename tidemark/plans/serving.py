@@ -24,7 +24,7 @@ def store_pointers(
     ordinals: bool,
     spec: EntitySpec = ACCOUNT,
 ) -> None:
-    """Replace ``table`` by a PIT across ``satellites``, pointing by ordinal or else by load time."""
+    """Replace ``table`` by a PIT across ``satellites``, pointing by ordinal or by load time."""
     pointers = asof.satellite_pointers(satellites, schedule, not ordinals, ordinals, spec)
     table.replace(layout.across_dates(pointers, len(schedule), spec.hash_key))
 
@@ -54,7 +54,8 @@ def compare_access_paths(
         "pit": lambda dates: marts.mart_by_load_times(pit.read(dates), satellites, spec),
         "snopit": lambda dates: marts.mart_by_ordinals(snopit.read(dates), satellites, spec),
     }
-    checksum = f"bit_xor({fingerprint('snapshotdate', spec.hash_key, *marts.payload_of(satellites))})"
+    compared = ["snapshotdate", spec.hash_key, *marts.payload_of(satellites)]
+    checksum = f"bit_xor({fingerprint(*compared)})"
 
     results = []
     for question, dates in questions.items():
@@ -62,10 +63,9 @@ def compare_access_paths(
             path: _timed(read(dates).selectExpr("count(*)", checksum).first)
             for path, read in readers.items()
         }
-        results += [
-            (question, path, answer[0], answer == answers["direct"][0], build_seconds[path], seconds)
-            for path, (answer, seconds) in answers.items()
-        ]
+        for path, (answer, seconds) in answers.items():
+            same = answer == answers["direct"][0]
+            results.append((question, path, answer[0], same, build_seconds[path], seconds))
     return literal_rows(
         warehouse.spark,
         results,

@@ -6,9 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import stack
+from tidemark.functions.sql import is_among, stack
 from tidemark.model import ACCOUNT, EntitySpec, IntegrityError, Satellite
 from tidemark.operators import deliveries, snapshots, timelines
+from tidemark.operators.joins import salted_join
 from tidemark.plans.quarantine import Gate, quarantine_of
 from tidemark.session import collect_bounded, together
 from tidemark.sources.json_lines import parse_lines
@@ -74,11 +75,12 @@ def merge_delivery(
 def _apply_changes(log: BatchTable, changes: DataFrame, batch_id: str, spec: EntitySpec) -> None:
     """Write the changes as a batch of the log and rewrite the batches with lines they replace."""
     line = [spec.business_key, spec.row_id]
-    replaced = changes.where("merge_action = 'updated'").select(*line)
-    holders = log.read(log.partitions() - {batch_id}).join(replaced, line, "left_semi")
-    touched = [row.batch_id for row in collect_bounded(holders.select("batch_id").distinct())]
-    survivors = log.read(touched).join(replaced, line, "left_anti")
-    log.overwrite(stack([survivors, changes.drop("merge_action")]), touched)
+    replaced = changes.where("merge_action = 'updated'").selectExpr(*line, "true AS replaced")
+    marked = salted_join(log.read(log.partitions() - {batch_id}), replaced, line, "left")
+    holders = marked.where("replaced").select("batch_id").distinct()
+    touched = [row.batch_id for row in collect_bounded(holders)]
+    survivors = marked.where(f"replaced IS NULL AND {is_among('batch_id', touched)}")
+    log.overwrite(stack([survivors.drop("replaced"), changes.drop("merge_action")]), touched)
 
 
 def load_hub(hub: BatchTable, sources: Mapping[str, DataFrame], spec: EntitySpec = ACCOUNT) -> None:
@@ -91,7 +93,7 @@ def load_hub(hub: BatchTable, sources: Mapping[str, DataFrame], spec: EntitySpec
 def load_keyed_satellite(
     satellite: BatchTable, log: DataFrame, payload: Sequence[str], spec: EntitySpec = ACCOUNT
 ) -> None:
-    """Replace ``satellite`` by the log with hash keys and ordinals, so that no reader numbers it."""
+    """Replace ``satellite`` by the log with hash keys and ordinals, so no reader numbers it."""
     gate = Gate.requiring(spec.business_key)
     together(
         satellite.spark,

@@ -156,4 +156,5 @@ def stale_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _history(snapshots: DataFrame, key: str | None) -> DataFrame:
-    return readable(summaries.entity_history(snapshots, None if key is None else bytes.fromhex(key)))
+    chosen = None if key is None else bytes.fromhex(key)
+    return readable(summaries.entity_history(snapshots, chosen))

@@ -51,7 +51,9 @@ def mart_as_of(spark: SparkSession, folder: str, day: date = SAMPLE_DATE) -> Dat
     return readable(published.logs_as_of(day))
 
 
-def mart_as_of_nearest(spark: SparkSession, folder: str, day: date = date(2022, 6, 28)) -> DataFrame:
+def mart_as_of_nearest(
+    spark: SparkSession, folder: str, day: date = date(2022, 6, 28)
+) -> DataFrame:
     """The mart for ``day``, served from the latest snapshot up to it that a run completed."""
     inputs = Inputs(spark, folder)
     pit = inputs.read("pit_daily")

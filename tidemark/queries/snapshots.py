@@ -25,14 +25,14 @@ _FISCAL_LABELS = ("fiscal_year", "fiscal_quarter", "fiscal_period")
 
 
 def calendar_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """A date dimension wide enough for every load and snapshot, so that none drops out of a join."""
+    """A date dimension that spans every load and snapshot, so that none drops out of a join."""
     inputs = Inputs(spark, folder)
     loaded = inputs.read("game_logs").selectExpr(f"{utc_day('load_ltz')} AS snapshotdate")
     return dimension_covering(stack([loaded, *inputs.daily_tables().values()]), "snapshotdate")
 
 
 def calendar_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The range of :func:`calendar_dim` and its numbers of month ends, week ends and week starts."""
+    """The span of all loads and snapshots, with its month ends, week ends and week starts."""
     return summarize_calendar(calendar_dim(spark, folder))
 
 

@@ -90,9 +90,8 @@ def snapshot_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite both daily tables for cheap date and entity lookups, and return all their rows."""
     warehouse, sources = Warehouse(spark), Inputs(spark, folder).daily_tables()
     tables = [warehouse.snapshots(name) for name in sources]
-    together(
-        spark, *(partial(maintenance.write_clustered, table, sources[table.name]) for table in tables)
-    )
+    steps = [partial(maintenance.write_clustered, table, sources[table.name]) for table in tables]
+    together(spark, *steps)
     rewritten = summaries.labelled({table.name: table.read() for table in tables}, "target_table")
     return readable(rewritten, "target_table", *SNOPIT.schema.names)
 

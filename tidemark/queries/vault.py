@@ -14,7 +14,7 @@ from tidemark.sources.warehouse import BatchTable, Warehouse
 
 
 def log_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the landed JSON lines into a log; return them all, loaded or quarantined, with a status."""
+    """Parse the landed JSON lines into a log; return every line, quarantined ones included."""
     log = Warehouse(spark).batches("game_logs")
     vault.ingest_lines(log, Inputs(spark, folder).read("log_lines"))
     loaded = log.rows().selectExpr("*", "'loaded' AS line_status")
@@ -34,7 +34,8 @@ def hub_load(spark: SparkSession, folder: str) -> DataFrame:
     """Collect every account of both logs and both satellites into a hub, and return it."""
     hub = Warehouse(spark).batches("hub_account")
     vault.load_hub(hub, Inputs(spark, folder).by_name(*LOG_TABLES, *SATELLITE_TABLES))
-    return readable(hub.rows().selectExpr("* EXCEPT (sources)", "bigint(size(sources)) source_count"))
+    source_count = "bigint(size(sources)) AS source_count"
+    return readable(hub.rows().selectExpr("* EXCEPT (sources)", source_count))
 
 
 def satellite_keyed_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,13 +31,16 @@ LOGIN_PAYLOAD = ("user_event", "user_login")
 
 
 def log_pair(log: DataFrame, copy: DataFrame) -> list[Satellite]:
-    """The two logs as the marts use them: time and address from one, event and login from the other."""
+    """The logs as marts use them: time and address from one, event and login from the other."""
     return [Satellite("log", log, NETWORK_PAYLOAD), Satellite("copy", copy, LOGIN_PAYLOAD)]
 
 
 def satellite_pair(network: DataFrame, login: DataFrame) -> list[Satellite]:
     """The two satellites that store their own hash keys and ordinals."""
-    return [Satellite("network", network, NETWORK_PAYLOAD), Satellite("login", login, LOGIN_PAYLOAD)]
+    return [
+        Satellite("network", network, NETWORK_PAYLOAD),
+        Satellite("login", login, LOGIN_PAYLOAD),
+    ]
 
 
 @dataclass(frozen=True)

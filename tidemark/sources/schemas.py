@@ -1,4 +1,4 @@
-"""Declared table schemas. Parquet enforces neither lengths nor NOT NULL, so they are checked here."""
+"""Declared table schemas, with the lengths and NOT NULL rules that Parquet doesn't enforce."""
 
 from __future__ import annotations
 

@@ -119,7 +119,7 @@ class _Overlay(Inputs):
 
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
-    """On leaving, drop the scratch warehouses made inside, so that no catalog fills up with them."""
+    """On leaving, drop the scratch warehouses made inside, so that they fill no catalog."""
     earlier = len(_scratch_schemas)
     try:
         yield
@@ -158,7 +158,7 @@ class PartitionedTable:
         return {None if text == _NULL_PARTITION else self._parse(text) for text in texts}
 
     def overwrite(self, rows: DataFrame, covering: Collection = ()) -> None:
-        """Replace the partitions that occur in ``rows``, and drop those of ``covering`` that don't."""
+        """Replace the partitions that occur in ``rows``; drop those of ``covering`` that don't."""
         emptied = self.partitions().intersection(covering) if covering else set()
         if emptied:
             written = collect_bounded(rows.select(self.partition_column).distinct())
@@ -233,7 +233,7 @@ class SnapshotTable(PartitionedTable):
 
 
 class BatchTable(PartitionedTable):
-    """One partition per write. Writing a batch id again replaces that batch, so retries are safe."""
+    """One partition per write. Writing a batch id again replaces it, so retries are safe."""
 
     partition_column = "batch_id"
 

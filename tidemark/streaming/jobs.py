@@ -14,7 +14,7 @@ from tidemark.model import ACCOUNT, EntitySpec, Satellite
 from tidemark.operators import asof
 from tidemark.operators.calendar import Schedule
 from tidemark.operators.deliveries import highest_ordinals
-from tidemark.operators.ordered import number_rows
+from tidemark.operators.numbering import number_rows
 from tidemark.operators.snapshots import log_versions, with_hash_key
 from tidemark.plans.loads import PIT, Family
 from tidemark.plans.quarantine import Gate
@@ -51,9 +51,9 @@ def current_state(
         .agg(*named(latest=latest, record_count="count(*)"))
     )
     job = upserting(entities, warehouse, "current_state", [key])
-    columns = [f"latest.{name}" for name in (spec.row_id, spec.load_time, *payload)]
-    hashed = f"{hash_key(key)} AS {spec.hash_key}"
-    return StreamJob(job.writers, lambda: job.read().selectExpr(hashed, key, *columns, "record_count"))
+    row = [f"latest.{name}" for name in (spec.row_id, spec.load_time, *payload)]
+    columns = [f"{hash_key(key)} AS {spec.hash_key}", key, *row, "record_count"]
+    return StreamJob(job.writers, lambda: job.read().selectExpr(*columns))
 
 
 def active_versions(
@@ -123,7 +123,9 @@ def live_mart(
     return appending(with_hash_key(pairs, spec), warehouse, "mart_live")
 
 
-def monitor_loads(warehouse: Warehouse, log: DataFrame, late_after_seconds: int = 3600) -> StreamJob:
+def monitor_loads(
+    warehouse: Warehouse, log: DataFrame, late_after_seconds: int = 3600
+) -> StreamJob:
     """Per UTC hour of loading: all rows, and those that lack a key, are too long or came late."""
     gate = Gate.requiring("load_ltz")
     delay = f"unix_micros(load_ltz) - unix_micros({utc_instant('datetime_iso8601')})"

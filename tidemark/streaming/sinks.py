@@ -71,7 +71,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, keys: Sequence[str], ddl: str, compact_after: int = 16
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        ddl: str,
+        compact_after: int = 16,
     ):
         self.keys, self.compact_after = list(keys), compact_after
         self.view = f"{warehouse.schema}.{name}"
