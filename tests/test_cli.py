@@ -52,8 +52,8 @@ def test_days_in_the_life_of_a_warehouse(run, capsys):
     assert sizes(thinned, "pit_daily") == {day("01-16"): 7, day("01-17"): 8}
 
     capsys.readouterr()
-    run("publish", "--sql", "SELECT count(*) AS n FROM logs_as_of(DATE '2022-01-16')")
-    assert "|11 |" in capsys.readouterr().out
+    run("publish", "--sql", "SELECT count(*) FROM logs_as_of(DATE '2022-01-16')")
+    assert "|11 " in capsys.readouterr().out
 
 
 def test_true_pit_is_rolled_and_corrected(run):

@@ -28,7 +28,7 @@ def log(spark):
 
 @pytest.fixture
 def build(spark, warehouse, tmp_path):
-    folder = write_inputs(tmp_path, game_logs=SMALL_LOG, game_logs_copy=SMALL_LOG)
+    folder = write_inputs(tmp_path, game_logs=[*SMALL_LOG, OVERLONG_NAME], game_logs_copy=SMALL_LOG)
     return Build(warehouse, Inputs(spark, folder), CALENDAR, SUNDAY)
 
 
@@ -64,6 +64,7 @@ def test_run_date_is_today_by_default(warehouse, log):
 
 
 def test_failed_and_killed_loads_leave_a_journal_entry_but_no_rows(warehouse, log):
+    loads.start_empty(warehouse, PIT)
     unreadable = log.repartition(3).where("assert_true(log_file_row_id < 3) IS NULL")
     with pytest.raises(Exception, match="is not true"):
         loads.daily_load(warehouse, PIT, unreadable, CALENDAR, SUNDAY)
@@ -88,6 +89,7 @@ def test_stopped_build_resumes_without_loading_twice(warehouse, build):
     loaded = files_of(PIT.table(warehouse), SUNDAY)
     build.run(resume=True)
     assert loaded and files_of(PIT.table(warehouse), SUNDAY) == loaded
+    assert quarantine_of(warehouse, "snopit_daily").rows().count() == 1
 
     sizes = values(build.object_sizes())
     assert {("mart_pit", 11, 2), ("mart_snopit", 6, 3), ("pit_monthly", 0, 0)} <= set(sizes)

@@ -48,7 +48,7 @@ def test_stopped_merge_leaves_a_whole_log_and_is_completed(spark, warehouse, tab
     assert values(again) == [(*row, "kept") for row in merged]
     assert files_of(log, "others") == untouched
     quarantined = quarantine_of(warehouse, "game_logs_merge").rows()
-    assert set(values(quarantined, *LOG.names)) == {KEYLESS}
+    assert values(quarantined, *LOG.names) == [KEYLESS]
 
 
 def test_hub_keeps_entities_that_left_their_source(spark, warehouse, small_log):
@@ -91,6 +91,8 @@ def test_extending_a_satellite_adds_each_version_once(warehouse, odd):
     assert vault.extend_satellite(satellite, inbox, LOGIN_PAYLOAD).isEmpty()
     assert added > 0 and satellite.rows().count() == odd.read("sat_login").count() + added
     assert files_of(satellite, "base") == stored
+    incomplete = inbox.where("log_file_name IS NULL OR load_ltz IS NULL")
+    assert values(quarantine_of(warehouse, satellite.name).rows(), *LOG.names) == values(incomplete)
 
 
 def test_compaction_keeps_every_answer_and_is_final(warehouse, odd):

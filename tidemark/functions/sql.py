@@ -40,6 +40,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], **types: str) ->
     )
 
 
+def quoted(name: str) -> str:
+    """Any column name as a SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def is_among(column: str, values: Iterable) -> str:
     """Whether a column holds one of ``values``, which may be empty or include ``None``."""
     values = set(values)

@@ -1,7 +1,8 @@
 """The few things every operator has to be told about its input.
 
 Two column names are fixed throughout: ``snapshotdate`` labels a snapshot and
-``sequence_number`` is a version's ordinal within its entity.
+``sequence_number`` is a version's ordinal within its entity. All other names are the caller's, and
+must be plain lower-case SQL identifiers.
 """
 
 from __future__ import annotations

@@ -87,11 +87,9 @@ def adopt(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> list[Snapsho
 def append_snapshot(warehouse: Warehouse, family: Family, log: DataFrame, day: date) -> None:
     """Add a pointer per log row to the daily table, and quarantine the rows that do not fit."""
     daily = family.table(warehouse)
-    together(
-        warehouse.spark,
-        lambda: daily.append(family.snapshot(log, day), day),
-        lambda: quarantine_of(warehouse, daily.name).append(family.gate.rejected(log)),
-    )
+    # The quarantine comes first and is replaced per date, so no stop can lose or double its rows.
+    quarantine_of(warehouse, daily.name).append(family.gate.rejected(log), f"run_{day}")
+    daily.append(family.snapshot(log, day), day)
 
 
 def derive_subsets(

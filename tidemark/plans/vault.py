@@ -10,7 +10,7 @@ from tidemark.functions.sql import is_among, stack
 from tidemark.model import ACCOUNT, EntitySpec, IntegrityError, Satellite
 from tidemark.operators import deliveries, snapshots, timelines
 from tidemark.operators.joins import salted_join
-from tidemark.plans.quarantine import Gate, quarantine_of
+from tidemark.plans.quarantine import Gate, quarantine_of, set_aside
 from tidemark.session import collect_bounded, together
 from tidemark.sources.json_lines import parse_lines
 from tidemark.sources.schemas import LANDED_LINES, LOG
@@ -58,11 +58,12 @@ def merge_delivery(
         finish(stopped)
 
     gate = Gate.requiring(spec.business_key, spec.row_id, spec.load_time)
+    quarantine = quarantine_of(log.warehouse, f"{log.name}_merge")
     winners = deliveries.winning_lines(log.rows(), gate.accepted(delivery), payload, spec)
     batch_id, _ = together(
         log.spark,
         lambda: trail.append(winners),
-        lambda: quarantine_of(log.warehouse, f"{log.name}_merge").append(gate.rejected(delivery)),
+        lambda: set_aside(quarantine, gate.rejected(delivery)),
     )
     finish(batch_id)
 
@@ -110,11 +111,12 @@ def extend_satellite(
     They appear as one batch or not at all, so a rerun adds each version exactly once.
     """
     gate = Gate.requiring(spec.business_key, spec.load_time)
+    quarantine = quarantine_of(satellite.warehouse, satellite.name)
     stored = Satellite(satellite.name, satellite.rows(), tuple(payload))
     batch_id, _ = together(
         satellite.spark,
         lambda: satellite.append(deliveries.new_versions(stored, gate.accepted(delivery), spec)),
-        lambda: quarantine_of(satellite.warehouse, satellite.name).append(gate.rejected(delivery)),
+        lambda: set_aside(quarantine, gate.rejected(delivery)),
     )
     return satellite.rows([batch_id])
 
@@ -125,7 +127,7 @@ def compact_satellite(target: BatchTable, source: Satellite, spec: EntitySpec =
     Versions without a load time are set aside first, so ``source`` may be ``target`` itself.
     """
     undated = Gate.requiring(spec.load_time).rejected(source.rows)
-    target.warehouse.batches(f"{target.name}_undated").append(undated)
+    set_aside(target.warehouse.batches(f"{target.name}_undated"), undated)
     compared = (spec.hash_key, "sequence_number", spec.load_time, *source.payload)
     carried = [name for name in source.rows.columns if name not in compared]
     target.replace(timelines.changing_versions(source, carried, spec).select(source.rows.columns))

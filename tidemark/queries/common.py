@@ -6,6 +6,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from tidemark.functions.keys import hex_text
+from tidemark.functions.sql import quoted
 from tidemark.functions.times import utc_clock
 from tidemark.operators.calendar import Calendar
 
@@ -20,9 +21,8 @@ _READABLE = {"binary": hex_text, "timestamp": utc_clock}
 def readable(rows: DataFrame, *columns: str) -> DataFrame:
     """``columns``, by default all, with binary keys as hex and instants on the UTC clock."""
     types = dict(rows.dtypes)
-    return rows.selectExpr(
-        *(f"{_READABLE.get(types[name], str)(name)} AS {name}" for name in columns or types)
-    )
+    shown = [(_READABLE.get(types[name], str), quoted(name)) for name in columns or types]
+    return rows.selectExpr(*(f"{convert(column)} AS {column}" for convert, column in shown))
 
 
 def expected_sql(name: str) -> str | None:
