@@ -1,10 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import files_of
+from tests.support import Stopped, files_of
 from tests.tables import at, day, frame, values
 from tidemark.functions.sql import literal_rows
 from tidemark.session import collect_bounded, together
@@ -81,19 +82,30 @@ def test_scratch_warehouse_frees_dropped_partitions(table):
     assert on_disk(files) == {False}
 
 
-def test_lasting_warehouse_keeps_retired_files_and_outlives_its_catalog(spark, tmp_path):
-    table = Warehouse(spark, str(tmp_path)).snapshots("amounts")
+def test_lasting_warehouse_keeps_all_files_and_outlives_its_catalog(spark, tmp_path):
+    home = tmp_path / "tables [a]"
+    table = Warehouse(spark, str(home)).snapshots("amounts")
     table.replace(frame(spark, DATED, [(1, FIRST), (2, SECOND), (3, None)]))
-    files = files_of(table, FIRST)
-    table.drop([FIRST])
-    assert on_disk(files) == {True}
-    assert (tmp_path / "amounts" / f"snapshotdate={FIRST}" / "_RETIRED").exists()
+    files = set(home.rglob("*.parquet"))
+    table.replace(frame(spark, DATED, [(5, SECOND), (6, None)]))
+    assert files < set(home.rglob("*.parquet"))
+    assert {note.parent for note in home.rglob("_RETIRED")} == {file.parent for file in files}
 
-    reopened = Warehouse(spark, str(tmp_path), "second_catalog").snapshots("amounts")
-    assert values(reopened.read()) == [(2, SECOND), (3, None)]
+    reopened = Warehouse(spark, str(home), "second_catalog").snapshots("amounts")
+    assert values(reopened.read()) == values(table.read()) == [(5, SECOND), (6, None)]
     reopened.append(frame(spark, DATED, [(4, FIRST)]), FIRST)
-    again = Warehouse(spark, str(tmp_path), "third_catalog").snapshots("amounts")
-    assert values(again.read(), "amount") == [(2,), (3,), (4,)]
+    again = Warehouse(spark, str(home), "third_catalog").snapshots("amounts")
+    assert values(again.read(), "amount") == [(4,), (5,), (6,)]
+
+
+@pytest.mark.parametrize(("step", "amounts"), [("_note", [1, 2]), ("_alter", [-2, -1])])
+def test_process_killed_around_a_commit_leaves_all_or_nothing(spark, tmp_path, step, amounts):
+    table = Warehouse(spark, str(tmp_path)).snapshots("amounts")
+    table.replace(frame(spark, DATED, [(1, FIRST), (2, SECOND)]))
+    with mock.patch.object(table, step, side_effect=Stopped), pytest.raises(Stopped):
+        table.replace(table.read().selectExpr("-amount AS amount", "snapshotdate"))
+    reopened = Warehouse(spark, str(tmp_path), f"after{step}").snapshots("amounts")
+    assert [amount for amount, _ in values(reopened.read())] == amounts
 
 
 def test_releasing_scratch_spares_inputs_and_other_warehouses(spark, table, odd, tmp_path):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +12,8 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(location)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -18,25 +21,28 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._files.makeQualified(self._root).toString()
 
-    def subfolders(self, holding: str = "*") -> set[str]:
-        """Names of the direct subfolders that hold a file matching the pattern ``holding``."""
-        matches = self._files.globStatus(self._path(f"*/{holding}")) or []
-        return {match.getPath().getParent().getName() for match in matches}
+    def matching(self, pattern: str) -> set[str]:
+        """The relative paths that match a glob pattern."""
+        root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self._root.toString())
+        found = self._files.globStatus(self._hadoop_path(f"{root}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return {"/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found}
+
+    def holding(self, pattern: str) -> set[str]:
+        """The relative paths of the folders in which the pattern's matches lie."""
+        return {posixpath.dirname(path) for path in self.matching(pattern)}
 
     def write_note(self, name: str, text: str) -> None:
         """Write a small text file at a relative path."""
-        stream = self._files.create(self._path(name))
+        stream = self._files.create(self._hadoop_path(self._root, name))
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
     def read_note(self, name: str) -> str:
-        stream = self._files.open(self._path(name))
+        stream = self._files.open(self._hadoop_path(self._root, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-
-    def _path(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(self._root, name)

@@ -1,8 +1,8 @@
 """Partitioned Parquet tables in Spark's catalog.
 
-Every write is a dynamic partition overwrite: Spark stages the whole result, then moves each
-partition into place as a folder. A job that fails or loses executors therefore shows nothing, a
-job may read the table it writes, and partitions that a write doesn't mention are not touched.
+No write changes a file. Its rows go to a new folder, ``<table>/<write id>/<column>=<value>``, and
+only then are the table's partitions pointed there. So a job that fails shows nothing, a job may
+read the table it writes, and partitions that a write doesn't mention are not touched.
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sql import is_among, literal
-from tidemark.session import collect_bounded
+from tidemark.functions.sql import is_among
 from tidemark.sources.files import Folder
 from tidemark.sources.inputs import SCHEMAS, Inputs
 from tidemark.sources.scratch import scratch_folder
@@ -29,6 +30,7 @@ logger = logging.getLogger(__name__)
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DEFINITION_NOTE = "_definition.sql"
+_COMPLETE_NOTE = "_COMPLETE"
 _RETIRED_NOTE = "_RETIRED"
 
 _scratch_schemas: list[str] = []
@@ -38,10 +40,10 @@ class Warehouse:
     """A catalog schema and the folder that holds its tables.
 
     Without a ``location`` it is a scratch warehouse: a new folder under ``spark.checkpoint.dir``
-    with managed tables, whose dropped partitions Spark frees at once.
+    with managed tables, whose dropped and replaced partitions Spark frees at once.
 
     With a ``location`` it is lasting. Its tables are external and are attached again when the
-    catalog has forgotten them. A dropped partition leaves the table but keeps its files; its
+    catalog has forgotten them. A partition that is dropped or replaced keeps its files; their
     folder is marked ``_RETIRED`` for the owner of the storage to purge.
     """
 
@@ -91,21 +93,11 @@ class Warehouse:
             )
         return table
 
-    def define(self, name: str, definition: str) -> None:
-        """Enter a table in the catalog."""
-        place = f" LOCATION {_quoted(self.path(name))}" if self.lasting else ""
-        self.spark.sql(f"CREATE TABLE {self.schema}.{name} {definition}{place}")
-
     def _attach_tables(self) -> None:
-        for name in Folder(self.spark, self.location).subfolders(holding=_DEFINITION_NOTE):
-            if self.spark.catalog.tableExists(f"{self.schema}.{name}"):
-                continue
-            folder = Folder(self.spark, self.path(name))
-            self.define(name, folder.read_note(_DEFINITION_NOTE))
-            live = folder.subfolders("*.parquet") - folder.subfolders(holding=_RETIRED_NOTE)
-            if live:
-                clauses = " ".join(_partition_clause(partition) for partition in sorted(live))
-                self.spark.sql(f"ALTER TABLE {self.schema}.{name} ADD {clauses}")
+        for name in Folder(self.spark, self.location).holding(f"*/{_DEFINITION_NOTE}"):
+            table = PartitionedTable(self, name)
+            if not table.exists():
+                table.attach()
 
 
 @dataclass(frozen=True)
@@ -138,6 +130,7 @@ class PartitionedTable:
         self.spark = warehouse.spark
         self.name = name
         self.qualified_name = f"{warehouse.schema}.{name}"
+        self.location = warehouse.path(name)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)
@@ -151,58 +144,93 @@ class PartitionedTable:
 
     def partitions(self) -> set:
         """The partition values that have rows, from the catalog and without a scan."""
-        if not self.exists():
-            return set()
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
-        texts = {row.partition.partition("=")[2] for row in listed}
+        texts = {partition.partition("=")[2] for partition in self._stored()}
         return {None if text == _NULL_PARTITION else self._parse(text) for text in texts}
 
-    def overwrite(self, rows: DataFrame, covering: Collection = ()) -> None:
+    def overwrite(self, rows: DataFrame, covering: Iterable = ()) -> None:
         """Replace the partitions that occur in ``rows``; drop those of ``covering`` that don't."""
-        emptied = self.partitions().intersection(covering) if covering else set()
-        if emptied:
-            written = collect_bounded(rows.select(self.partition_column).distinct())
-            emptied -= {row[0] for row in written}
-        self._write(rows)
-        if emptied:
-            self.drop(emptied)
+        self._ensure(ddl_of(rows))
+        if dict(self.read().dtypes) != dict(rows.dtypes):
+            raise ValueError(f"{self.name} has columns {ddl_of(self.read())}, not {ddl_of(rows)}")
+        write_id = new_batch_id()
+        rows.write.partitionBy(self.partition_column).parquet(f"{self.location}/{write_id}")
+        self._note(f"{write_id}/{_COMPLETE_NOTE}")
+
+        written = {basename(path): path for path in self._home.matching(f"{write_id}/*=*")}
+        stored = self._stored()
+        if self.warehouse.lasting:
+            for partition in stored & written.keys():
+                self._alter(f"{_clause(partition)} SET {self._place(written[partition])}")
+                self._retire(partition, keeping=written[partition])
+            self._add(path for partition, path in written.items() if partition not in stored)
+        else:
+            self._drop(stored & written.keys())
+            self._add(written.values())
+        self._drop(stored.intersection(map(self._partition, covering)) - written.keys())
 
     def drop(self, partitions: Iterable) -> None:
         """Take partitions out of the table. Those it doesn't have are passed over."""
-        folders = [
-            f"{self.partition_column}={_NULL_PARTITION if value is None else value}"
-            for value in self.partitions().intersection(partitions)
-        ]
-        if not folders:
-            return
-        if self.warehouse.lasting:
-            home = Folder(self.spark, self.warehouse.path(self.name))
-            for folder in folders:
-                home.write_note(f"{folder}/{_RETIRED_NOTE}", datetime.now(UTC).isoformat())
-                logger.info("retired %s/%s", self.warehouse.path(self.name), folder)
-        clauses = ", ".join(map(_partition_clause, folders))
-        self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP {clauses}")
-
-    def _define(self, ddl: str) -> None:
-        definition = (
-            f"({ddl}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" PARTITIONED BY ({self.partition_column})"
-        )
-        if self.warehouse.lasting:
-            home = Folder(self.spark, self.warehouse.path(self.name))
-            home.write_note(_DEFINITION_NOTE, definition)
-        self.warehouse.define(self.name, definition)
+        self._drop(self._stored().intersection(map(self._partition, partitions)))
+
+    def attach(self) -> None:
+        """Enter a lasting table in the catalog, each partition at its latest complete write."""
+        self._enter(self._home.read_note(_DEFINITION_NOTE))
+        complete = self._home.holding(f"*/{_COMPLETE_NOTE}")
+        live = self._home.matching("*/*=*") - self._home.holding(f"*/*/{_RETIRED_NOTE}")
+        latest = {basename(path): path for path in sorted(live) if dirname(path) in complete}
+        self._add(latest.values())
 
-    def _write(self, rows: DataFrame) -> None:
+    @cached_property
+    def _home(self) -> Folder:
+        return Folder(self.spark, self.location)
+
+    def _ensure(self, ddl: str) -> None:
         with self.warehouse.creating:
             if not self.exists():
-                self._define(ddl_of(rows))
-        columns = self.spark.table(self.qualified_name).columns
-        if set(columns) != set(rows.columns):
-            raise ValueError(f"{self.name} has columns {columns}, not {rows.columns}")
-        rows.selectExpr(*columns).write.insertInto(self.qualified_name, overwrite=True)
-        # A streaming batch writes through a session of its own; this one must see the new files.
-        self.spark.catalog.refreshTable(self.qualified_name)
+                definition = f"({ddl}) USING parquet PARTITIONED BY ({self.partition_column})"
+                self._note(_DEFINITION_NOTE, definition)
+                self._enter(definition)
+
+    def _enter(self, definition: str) -> None:
+        place = f"LOCATION {_quoted(self.location)}" if self.warehouse.lasting else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified_name} {definition} {place}")
+
+    def _partition(self, value: object) -> str:
+        """A partition's name, in the catalog and as a folder."""
+        return f"{self.partition_column}={_NULL_PARTITION if value is None else value}"
+
+    def _stored(self) -> set[str]:
+        if not self.exists():
+            return set()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
+        return {row.partition for row in listed}
+
+    def _add(self, paths: Iterable[str]) -> None:
+        if clauses := [f"{_clause(basename(path))} {self._place(path)}" for path in paths]:
+            self._alter(f"ADD {' '.join(clauses)}")
+
+    def _drop(self, partitions: set[str]) -> None:
+        if self.warehouse.lasting:
+            for partition in partitions:
+                self._retire(partition)
+        if partitions:
+            self._alter(f"DROP {', '.join(map(_clause, partitions))}")
+
+    def _retire(self, partition: str, keeping: str | None = None) -> None:
+        retired = self._home.holding(f"*/{partition}/{_RETIRED_NOTE}")
+        for path in self._home.matching(f"*/{partition}") - retired - {keeping}:
+            self._note(f"{path}/{_RETIRED_NOTE}")
+
+    def _note(self, name: str, text: str = "") -> None:
+        """Leave what :meth:`attach` needs to know. A scratch table is never attached."""
+        if self.warehouse.lasting:
+            self._home.write_note(name, text)
+
+    def _place(self, path: str) -> str:
+        return f"LOCATION {_quoted(f'{self.location}/{path}')}"
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified_name} {change}")
 
     @staticmethod
     def _parse(text: str) -> object:
@@ -219,7 +247,7 @@ class SnapshotTable(PartitionedTable):
         """Start again with these columns and no rows."""
         self.drop(self.partitions())
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified_name}")
-        self._define(ddl)
+        self._ensure(ddl)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -238,9 +266,7 @@ class BatchTable(PartitionedTable):
     partition_column = "batch_id"
 
     def create_if_missing(self, ddl: str) -> None:
-        with self.warehouse.creating:
-            if not self.exists():
-                self._define(f"{ddl}, batch_id string")
+        self._ensure(f"{ddl}, batch_id string")
 
     def rows(self, batch_ids: Iterable[str] | None = None) -> DataFrame:
         """Like :meth:`read`, without the ``batch_id`` column."""
@@ -248,9 +274,8 @@ class BatchTable(PartitionedTable):
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> str:
         """Write ``rows`` as one batch, by default a new one, and return its id."""
-        covering = [batch_id] if batch_id else []
         batch_id = batch_id or new_batch_id()
-        self.overwrite(_as_batch(rows, batch_id), covering)
+        self.overwrite(_as_batch(rows, batch_id), covering=[batch_id])
         return batch_id
 
     def replace(self, rows: DataFrame, batch_id: str = "base") -> None:
@@ -273,9 +298,9 @@ def _as_batch(rows: DataFrame, batch_id: str) -> DataFrame:
     return rows.selectExpr("*", f"'{batch_id}' AS batch_id")
 
 
-def _partition_clause(folder: str) -> str:
-    column, _, value = folder.partition("=")
-    return f"PARTITION ({column} = {literal(None) if value == _NULL_PARTITION else _quoted(value)})"
+def _clause(partition: str) -> str:
+    column, _, value = partition.partition("=")
+    return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else _quoted(value)})"
 
 
 def _quoted(text: str) -> str:
