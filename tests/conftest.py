@@ -5,9 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import configured
 from tests.tables import SMALL_LOG, frame, odd_tables, write_inputs
-from tidemark.session import MIN_SLICE_ROWS_SETTING, session_builder
+from tidemark.session import MIN_SLICE_ROWS_SETTING, configured, session_builder
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.schemas import LOG
 from tidemark.sources.warehouse import Warehouse, releasing_scratch

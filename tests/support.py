@@ -1,13 +1,13 @@
-"""Helpers for changing settings, breaking jobs and looking at plans and files."""
+"""Helpers for breaking jobs and looking at plans and files."""
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tidemark.sources.warehouse import PartitionedTable
 
@@ -16,21 +16,6 @@ class Stopped(BaseException):
     """Stands in for a killed process: no ``except Exception`` gets to tidy up after it."""
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_at(table: str, after_writing: bool = False, in_stream: bool = False) -> Iterator[None]:
     """Expect the enclosed job to be stopped just before, or after, its first write to ``table``."""

@@ -1,12 +1,13 @@
+import re
 from collections import Counter
 from itertools import product
 
 import pytest
 
-from tests.support import configured, plan_of
+from tests.support import plan_of
 from tests.tables import frame, in_order, values
 from tidemark.operators.joins import lookup_join, multiplying_join, multiplying_query, salted_join
-from tidemark.session import MIN_SLICE_ROWS_SETTING
+from tidemark.session import MIN_SLICE_ROWS_SETTING, configured
 from tidemark.sources.schemas import Field, TableSchema
 
 SHUFFLE_ALWAYS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -27,7 +28,8 @@ def test_lanes_neither_lose_nor_repeat_combinations(spark, tiny_slices):
         (x[0], x[1], y[1], z[1]) for x, y, z in product(*sides) if x[0] and x[0] == y[0] == z[0]
     ]
     joined = multiplying_join(frames, ["key"])
-    assert "_lane" in plan_of(joined)
+    sorted_deals = re.findall(r"monotonically_increasing_id.*\n.* Sort ", plan_of(joined, "simple"))
+    assert len(sorted_deals) == 3, "each side must be dealt in an order that a retry repeats"
     assert values(joined) == in_order(expected)
 
 

@@ -13,7 +13,7 @@ from tidemark.plans.loads import PIT, SLIM_PIT, SNOPIT
 from tidemark.plans.publish import Marts
 from tidemark.plans.quarantine import quarantine_of
 from tidemark.queries.common import CALENDAR
-from tidemark.sources.inputs import Inputs
+from tidemark.sources.inputs import DAILY_TABLES, Inputs
 from tidemark.sources.schemas import LOG
 
 SUNDAY, MONTH_END = day("01-16"), day("01-31")
@@ -114,7 +114,7 @@ def test_published_objects_show_later_rows_and_prune_by_date(spark, warehouse, s
     log.append(small_log)
     tables = [loads.start_empty(warehouse, family).qualified_name for family in (PIT, SNOPIT)]
     published = Marts(warehouse, log.qualified_name, log.qualified_name)
-    published.publish(*tables)
+    published.publish(*tables, SUNDAY)
     assert [rows.count() for rows in published.objects(SUNDAY).values()] == [0, 0, 0]
 
     log.append(frame(spark, LOG, [OVERLONG_PAYLOAD]))
@@ -130,7 +130,9 @@ def test_published_objects_show_later_rows_and_prune_by_date(spark, warehouse, s
 
 def test_published_views_equal_the_dataframe_marts(warehouse, odd, tiny_slices):
     published = Marts.over_inputs(warehouse, odd)
-    published.publish(warehouse.link(odd, "pit_daily"), warehouse.link(odd, "snopit_daily"))
+    published.publish(*(warehouse.link(odd, name) for name in DAILY_TABLES), SUNDAY)
     pit, snopit = odd.daily_tables().values()
     assert values(published.view("mart_snopit")) == values(marts.snopit_mart(snopit, odd.logs()))
     assert values(published.view("mart_pit")) == values(marts.pit_mart(pit, odd.logs()))
+    other_day = marts.mart_on(pit, odd.logs(), MONTH_END, MONTH_END).drop("snapshotdate")
+    assert values(published.logs_as_of(MONTH_END)) == values(other_day) != []

@@ -7,11 +7,11 @@ import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
-from tests.support import configured, plan_of
+from tests.support import plan_of
 from tests.tables import frame, in_order, values
 from tidemark.operators.numbering import nulls_last, number_rows, numbering_query
 from tidemark.operators.ordered import GroupOrder
-from tidemark.session import MIN_SLICE_ROWS_SETTING
+from tidemark.session import MIN_SLICE_ROWS_SETTING, configured
 from tidemark.sources.schemas import Field, TableSchema
 
 ROWS = TableSchema(Field("key", "string"), Field("place", "bigint"), Field("text", "string"))

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.support import configured, plan_of
+from tests.support import plan_of
 from tidemark.operators import periods
 from tidemark.queries.catalog import QUERIES
 from tidemark.queries.common import CALENDAR
+from tidemark.session import configured
 from tidemark.sources.inputs import Inputs
 
 

@@ -6,11 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.support import configured, plan_of
+from tests.support import plan_of
 from tests.tables import write_inputs
 from tidemark.queries.catalog import QUERIES
 from tidemark.queries.common import expected_sql
-from tidemark.session import MIN_SLICE_ROWS_SETTING
+from tidemark.session import MIN_SLICE_ROWS_SETTING, configured
 
 # Estimates, timings and ordinals that depend on batches; each has tests of its own.
 WITHOUT_SQL = {

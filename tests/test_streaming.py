@@ -10,6 +10,7 @@ from tests.support import stopped_at
 from tests.tables import arrow, in_order, md5, odd_tables, values
 from tidemark.queries import streams
 from tidemark.queries.common import CALENDAR, RUN_DATE, expected_sql, readable
+from tidemark.session import shuffle_partitions
 from tidemark.sources.inputs import LOG_TABLES, SATELLITE_TABLES, SCHEMAS, log_pair, satellite_pair
 from tidemark.sources.schemas import PAYLOAD
 from tidemark.sources.warehouse import Warehouse
@@ -125,10 +126,18 @@ def test_replayed_log_gets_one_dense_ordinal_per_version(spark, odd_folder):
 
 
 def test_replay_delivers_the_whole_table_in_several_batches(warehouse, odd):
-    sizes = []
-    writer = writer_for(replay(odd, "game_logs", batches=4), warehouse, "sizes")
-    StreamJob([writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))], list).drain()
+    spark, sizes, partitions = warehouse.spark, [], set()
+    before = shuffle_partitions(spark)
+
+    def note(batch, _):
+        sizes.append(batch.count())
+        partitions.add(shuffle_partitions(batch.sparkSession))
+
+    feed = replay(odd, "game_logs", batches=4)
+    writer = writer_for(*feed.streams, warehouse, "sizes").foreachBatch(note)
+    StreamJob(spark, [writer], read=list).drain(feed.state_partitions)
     assert len(sizes) == 4 and sum(sizes) == len(TABLES["game_logs"])
+    assert partitions == {1} and shuffle_partitions(spark) == before
 
 
 def test_upserts_survive_compaction_and_retries(spark, warehouse):

@@ -6,13 +6,14 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import configured, files_of, plan_of, stopped_at
+from tests.support import files_of, plan_of, stopped_at
 from tests.tables import SMALL_LOG, at, day, frame, in_order, md5, values
 from tidemark.operators import asof, layout
 from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.operators.periods import RetentionPolicy
 from tidemark.plans import journal, loads, maintenance, repairs, rolling
 from tidemark.plans.loads import SNOPIT
+from tidemark.session import configured
 from tidemark.sources import schemas
 
 SATURDAY, SUNDAY, EARLY = day("01-15"), day("01-16"), day("01-02")

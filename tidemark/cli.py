@@ -132,7 +132,8 @@ class Commands:
     def publish(self, sql: str | None = None) -> DataFrame | None:
         """Publish the marts and the as-of function; show a few rows of each, or run a statement."""
         marts = Marts.over_inputs(self.warehouse, self.inputs)
-        marts.publish(*(self.warehouse.link(self.inputs, name) for name in tables.DAILY_TABLES))
+        pit, snopit = (self.warehouse.link(self.inputs, name) for name in tables.DAILY_TABLES)
+        marts.publish(pit, snopit, self.day)
         if sql:
             return marts.sql(sql)
         marts.show(self.inputs.read("pit_daily"), self.day)

@@ -76,19 +76,25 @@ def multiplying_join(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
     return joined.drop("_fingerprint", "_lane")
 
 
-def multiplying_query(spark: SparkSession, queries: Sequence[str], keys: Sequence[str]) -> str:
+def multiplying_query(
+    spark: SparkSession,
+    queries: Sequence[str],
+    keys: Sequence[str],
+    typical_filter: str = "true",
+) -> str:
     """:func:`multiplying_join` as SQL for a view, salted for the keys that are heavy today.
 
-    Rows are dealt by their values alone, so that filters on the view still reach the scans. Keys
-    that grow heavy later are left to adaptive execution, as in :func:`lookup_join`; for that the
-    result of the first join is shuffled again, so the largest table should come last.
+    Rows are dealt by their values alone, so that filters on the view still reach the scans; a
+    ``typical_filter`` on the first table says which part of it to plan for. Keys that grow heavy
+    later are left to adaptive execution, as in :func:`lookup_join`. For that the result of the
+    first join is shuffled again, so the largest table should come last.
     """
     queries = [
         f"SELECT *, {fingerprint(*keys)} AS _fingerprint FROM ({query}) WHERE {all_present(*keys)}"
         for query in queries
     ]
     sides, on = [spark.sql(query) for query in queries], list(keys)
-    if heavy := _heavy_keys(sides):
+    if heavy := _heavy_keys([sides[0].where(typical_filter), *sides[1:]]):
         queries = [
             f"""SELECT /*+ BROADCAST(heavy) */ side.*,
                        explode({_lanes_of(index, fingerprint(*side.columns))}) AS _lane

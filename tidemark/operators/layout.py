@@ -13,6 +13,8 @@ from tidemark.session import shuffle_partitions
 
 # How many times more files than necessary are accepted to save a shuffle.
 _TOLERATED_FILE_FACTOR = 8
+# Writing tasks per core; more would only make more files.
+_WAVES = 4
 
 
 def by_date(scan: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def across_dates(rows: DataFrame, date_count: int, key: str) -> DataFrame:
 
     Unlike :func:`by_date`, this never leaves one task to open hundreds of small files in turn.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
+    tasks = min(shuffle_partitions(spark), _WAVES * spark.sparkContext.defaultParallelism)
     files_per_date = math.ceil(tasks / max(date_count, 1))
     share = F.expr(f"pmod({fingerprint(key)}, {files_per_date})")
     return rows.repartition(tasks, "snapshotdate", share)

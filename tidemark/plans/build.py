@@ -109,9 +109,8 @@ class Build:
         loads.derive_subsets(self.warehouse, family, self.calendar)
 
     def _publish(self) -> None:
-        Marts.over_inputs(self.warehouse, self.inputs).publish(
-            PIT.table(self.warehouse).qualified_name, SNOPIT.table(self.warehouse).qualified_name
-        )
+        pit, snopit = (family.table(self.warehouse).qualified_name for family in (PIT, SNOPIT))
+        Marts.over_inputs(self.warehouse, self.inputs).publish(pit, snopit, self.run_date)
 
     def _verify(self) -> None:
         summary = verify(

@@ -50,22 +50,25 @@ class Marts:
         """Marts over the two logs of an input folder, which are read where they are."""
         return cls(warehouse, *(warehouse.link(inputs, log) for log in LOG_TABLES))
 
-    def publish(self, pit: str, snopit: str) -> None:
+    def publish(self, pit: str, snopit: str, typical_day: date) -> None:
         """Create or replace all three objects over the daily tables of these names."""
         together(
             self.spark,
             lambda: self._publish_view("mart_pit", self._pit_query(pit)),
             lambda: self._publish_view("mart_snopit", self._snopit_query(snopit)),
-            lambda: self.publish_as_of_function(pit),
+            lambda: self.publish_as_of_function(pit, typical_day),
         )
 
-    def publish_as_of_function(self, pit: str) -> None:
-        """Create or replace ``logs_as_of(date)``. Its date prunes the scan to one snapshot."""
+    def publish_as_of_function(self, pit: str, typical_day: date) -> None:
+        """Create or replace ``logs_as_of(date)``, whose date prunes the scan to one snapshot.
+
+        It answers for any date, and is balanced for the snapshot of ``typical_day``.
+        """
         self.spark.sql(f"""
             CREATE OR REPLACE FUNCTION {self.schema}.logs_as_of(wanted DATE) RETURNS TABLE
             COMMENT 'The rows of the PIT mart whose snapshot date is exactly the given one'
             RETURN SELECT snapshotdate AS as_of, {_ENTITY}, {_SHOWN}
-                   FROM ({self._pit_query(pit, one_snapshot=True)}) WHERE snapshotdate = wanted
+                   FROM ({self._pit_query(pit, typical_day)}) WHERE snapshotdate = wanted
         """)
 
     def view(self, name: str) -> DataFrame:
@@ -109,14 +112,18 @@ class Marts:
     def _publish_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{name} AS {query}")
 
-    def _pit_query(self, pit: str, one_snapshot: bool = False) -> str:
+    def _pit_query(self, pit: str, typical_day: date | None = None) -> str:
         # Every side brings its row id, by which the lines of one load second are dealt out.
         line = f"log_file_name, {whole_seconds('load_ltz')} AS load_ltz, log_file_row_id"
         pointers = f"SELECT {line} AS pointer_row_id, snapshotdate, {_HASH_KEY} FROM {pit}"
         log = f"SELECT {line}, {', '.join(NETWORK_PAYLOAD)} FROM {self.log}"
         copy = f"SELECT {line} AS copy_row_id, {', '.join(LOGIN_PAYLOAD)} FROM {self.copy}"
-        by_size = [pointers, log, copy] if one_snapshot else [log, copy, pointers]
-        joined = multiplying_query(self.spark, by_size, ["log_file_name", "load_ltz"])
+        keys = ["log_file_name", "load_ltz"]
+        if typical_day:
+            one_snapshot = is_among("snapshotdate", [typical_day])
+            joined = multiplying_query(self.spark, [pointers, log, copy], keys, one_snapshot)
+        else:
+            joined = multiplying_query(self.spark, [log, copy, pointers], keys)
         return f"SELECT snapshotdate, {_ENTITY}, load_ltz, {_SHOWN} FROM ({joined})"
 
     def _snopit_query(self, snopit: str) -> str:

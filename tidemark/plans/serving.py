@@ -33,13 +33,15 @@ def compare_access_paths(
     warehouse: Warehouse,
     satellites: Sequence[Satellite],
     questions: Mapping[str, Schedule],
+    repeats: int = 1,
     spec: EntitySpec = ACCOUNT,
 ) -> DataFrame:
     """Time each question, all entities' states on some dates, read 'direct', by 'pit' and 'snopit'.
 
     Every answer is reduced to a row count and a checksum of all its values, so that no path can
     skip work and ``same_answer`` shows whether it agrees with the direct one. ``build_seconds`` is
-    what the path's pointer table cost, once for all questions.
+    what the path's pointer table cost, once for all questions; ``query_seconds`` is the best of
+    ``repeats`` runs.
     """
     every_date = Schedule(day for dates in questions.values() for day in dates)
     pit, snopit = warehouse.snapshots("timed_pit"), warehouse.snapshots("timed_snopit")
@@ -57,12 +59,13 @@ def compare_access_paths(
     compared = ["snapshotdate", spec.hash_key, *marts.payload_of(satellites)]
     checksum = f"bit_xor({fingerprint(*compared)})"
 
+    def measure(path: str, dates: Schedule) -> tuple[Any, float]:
+        answers = (readers[path](dates).selectExpr("count(*)", checksum) for _ in range(repeats))
+        return min((_timed(answer.first) for answer in answers), key=lambda timed: timed[1])
+
     results = []
     for question, dates in questions.items():
-        answers = {
-            path: _timed(read(dates).selectExpr("count(*)", checksum).first)
-            for path, read in readers.items()
-        }
+        answers = {path: measure(path, dates) for path in readers}
         for path, (answer, seconds) in answers.items():
             same = answer == answers["direct"][0]
             results.append((question, path, answer[0], same, build_seconds[path], seconds))

@@ -61,11 +61,11 @@ def mart_snopit_stored(spark: SparkSession, folder: str) -> DataFrame:
     return readable(marts.mart_by_ordinals(table.read(), satellites))
 
 
-def pit_performance_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+def pit_performance_benchmark(spark: SparkSession, folder: str, repeats: int = 1) -> DataFrame:
     """Time the same questions answered directly, through a PIT and through a SNOPIT."""
     questions = {"one_date": Schedule([CALENDAR.end]), "all_month_ends": CALENDAR.monthly}
     satellites = Inputs(spark, folder).satellites()
-    return serving.compare_access_paths(Warehouse(spark), satellites, questions)
+    return serving.compare_access_paths(Warehouse(spark), satellites, questions, repeats)
 
 
 def as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import marts, summaries
 from tidemark.plans.publish import Marts
 from tidemark.queries.common import SAMPLE_DATE, readable
-from tidemark.sources.inputs import Inputs
+from tidemark.sources.inputs import DAILY_TABLES, Inputs
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -47,7 +47,7 @@ def mart_as_of(spark: SparkSession, folder: str, day: date = SAMPLE_DATE) -> Dat
     """What the log held in the snapshot of ``day``, asked through the SQL table function."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
     published = Marts.over_inputs(warehouse, inputs)
-    published.publish_as_of_function(warehouse.link(inputs, "pit_daily"))
+    published.publish_as_of_function(warehouse.link(inputs, "pit_daily"), day)
     return readable(published.logs_as_of(day))
 
 
@@ -74,7 +74,8 @@ def mart_publish(spark: SparkSession, folder: str, day: date = SAMPLE_DATE) -> D
     """Publish both marts and the as-of function, then count their snapshots by querying them."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
     published = Marts.over_inputs(warehouse, inputs)
-    published.publish(warehouse.link(inputs, "pit_daily"), warehouse.link(inputs, "snopit_daily"))
+    pit, snopit = (warehouse.link(inputs, name) for name in DAILY_TABLES)
+    published.publish(pit, snopit, day)
     published.show(inputs.read("pit_daily"), day)
     objects = {
         name: rows.withColumnRenamed("as_of", "snapshotdate")

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.queries.common import CALENDAR, RUN_DATE, readable
-from tidemark.session import together
 from tidemark.sources.inputs import LOG_TABLES, SATELLITE_TABLES, Inputs, log_pair, satellite_pair
 from tidemark.sources.schemas import PAYLOAD
 from tidemark.sources.warehouse import Warehouse
@@ -18,40 +16,41 @@ from tidemark.streaming.feeds import replay
 
 def stream_pit_append(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
     """Load the PIT snapshot of ``day`` row by row as the log arrives."""
-    [log] = _replayed(spark, folder, "game_logs")
-    pointers = jobs.append_pointers(Warehouse(spark), log, day).drain()
-    return readable(pointers.drop(*PAYLOAD.names))
+    feed = replay(Inputs(spark, folder), "game_logs")
+    job = jobs.append_pointers(Warehouse(spark), *feed.streams, day)
+    return readable(job.drain(feed.state_partitions).drop(*PAYLOAD.names))
 
 
 def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each account's latest log row and row count up to date."""
-    [log] = _replayed(spark, folder, "game_logs")
-    return readable(jobs.current_state(Warehouse(spark), log, PAYLOAD.names).drain())
+    feed = replay(Inputs(spark, folder), "game_logs")
+    job = jobs.current_state(Warehouse(spark), *feed.streams, PAYLOAD.names)
+    return readable(job.drain(feed.state_partitions))
 
 
 def stream_pit_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a Sunday PIT over both satellites, correcting past weeks for back-dated versions."""
-    satellites = satellite_pair(*_replayed(spark, folder, *SATELLITE_TABLES))
-    return readable(jobs.active_versions(Warehouse(spark), satellites, CALENDAR.weekly).drain())
+    feed = replay(Inputs(spark, folder), *SATELLITE_TABLES)
+    job = jobs.active_versions(Warehouse(spark), satellite_pair(*feed.streams), CALENDAR.weekly)
+    return readable(job.drain(feed.state_partitions))
 
 
 def stream_sequence_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Give each arriving version a permanent ordinal, dropping redeliveries."""
-    [log] = _replayed(spark, folder, "game_logs")
-    return readable(jobs.assign_ordinals(Warehouse(spark), log).drain())
+    feed = replay(Inputs(spark, folder), "game_logs")
+    job = jobs.assign_ordinals(Warehouse(spark), *feed.streams)
+    return readable(job.drain(feed.state_partitions))
 
 
 def stream_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each log line with its counterpart in the copy as both arrive."""
-    logs = log_pair(*_replayed(spark, folder, *LOG_TABLES))
-    return readable(jobs.live_mart(Warehouse(spark), *logs).drain())
+    feed = replay(Inputs(spark, folder), *LOG_TABLES)
+    job = jobs.live_mart(Warehouse(spark), *log_pair(*feed.streams))
+    return readable(job.drain(feed.state_partitions))
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Count each hour's rows, and those that lack a key, are too long or came late."""
-    [log] = _replayed(spark, folder, "game_logs")
-    return readable(jobs.monitor_loads(Warehouse(spark), log).drain())
-
-
-def _replayed(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    return together(spark, *(partial(replay, Inputs(spark, folder), table) for table in tables))
+    feed = replay(Inputs(spark, folder), "game_logs")
+    job = jobs.monitor_loads(Warehouse(spark), *feed.streams)
+    return readable(job.drain(feed.state_partitions))

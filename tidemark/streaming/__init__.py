@@ -1,5 +1,4 @@
 """Continuous forms of the loads, on Structured Streaming.
 
-No row is ever too late to count, so there are no watermarks: state grows with the data and belongs
-in RocksDB, which :func:`tidemark.session.session_builder` selects.
+No row is ever too late to count, so there are no watermarks and state grows with the data.
 """

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import shuffle_partitions, together
 from tidemark.sources.inputs import SCHEMAS, Inputs
 from tidemark.sources.schemas import TableSchema
 from tidemark.sources.scratch import scratch_folder
 
 MAX_FILES_PER_BATCH = 10_000
+# Below this many rows, a partition's state files cost more than its work.
+_STATE_ROWS_PER_PARTITION = 16_384
 
 
 def watch(
@@ -23,16 +28,31 @@ def watch(
     return reader.parquet(folder)
 
 
-def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about ``batches`` batches, or more if it is large.
+@dataclass(frozen=True)
+class Replay:
+    """Stored tables as ``streams``, and how many partitions suit state of their size."""
 
-    Its own files are streamed if there are enough of them; otherwise a copy in smaller files is.
-    """
+    streams: tuple[DataFrame, ...]
+    state_partitions: int
+
+
+def replay(inputs: Inputs, *tables: str, batches: int = 3) -> Replay:
+    """Whole stored tables as streams of about ``batches`` batches, or more if they are large."""
+    spark = inputs.spark
+    replays = together(spark, *(partial(_replay_one, inputs, table, batches) for table in tables))
+    streams, sizes = zip(*replays, strict=True)
+    worthwhile = 1 + sum(sizes) // _STATE_ROWS_PER_PARTITION
+    return Replay(streams, min(worthwhile, shuffle_partitions(spark)))
+
+
+def _replay_one(inputs: Inputs, table: str, batches: int) -> tuple[DataFrame, int]:
+    """The table's own files if there are enough, else a copy in smaller files; and its size."""
     spark, schema, folder = inputs.spark, SCHEMAS[table], inputs.path(table)
     rows = inputs.read(table)
+    size = rows.count()
     if len(rows.inputFiles()) < max(batches, 2):
         folder = scratch_folder(spark, "landing")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(size / batches)).parquet(folder)
         rows = spark.read.schema(schema.ddl).parquet(folder)
     files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
-    return watch(spark, folder, schema, files_per_batch)
+    return watch(spark, folder, schema, files_per_batch), size

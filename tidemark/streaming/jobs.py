@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,7 @@ def current_state(
     job = upserting(entities, warehouse, "current_state", [key])
     row = [f"latest.{name}" for name in (spec.row_id, spec.load_time, *payload)]
     columns = [f"{hash_key(key)} AS {spec.hash_key}", key, *row, "record_count"]
-    return StreamJob(job.writers, lambda: job.read().selectExpr(*columns))
+    return replace(job, read=lambda: job.read().selectExpr(*columns))
 
 
 def active_versions(
@@ -80,6 +81,7 @@ def active_versions(
 
     pointers = asof.version_columns(bare, load_times=True, ordinals=True, spec=spec)
     return StreamJob(
+        warehouse.spark,
         [writer_for(versions, warehouse, "active_versions").foreachBatch(upsert)],
         lambda: table.read().selectExpr(*table.keys, *pointers),
     )
@@ -110,7 +112,8 @@ def assign_ordinals(warehouse: Warehouse, log: DataFrame, spec: EntitySpec = ACC
             batch.unpersist()
         counters.upsert(highest_ordinals(versions.rows([written]), key), batch_id)
 
-    job = StreamJob([writer_for(arrivals, warehouse, name).foreachBatch(assign)], versions.rows)
+    writer = writer_for(arrivals, warehouse, name).foreachBatch(assign)
+    job = StreamJob(warehouse.spark, [writer], versions.rows)
     return _with_quarantine(job, gate.rejected(log), warehouse, name)
 
 
@@ -149,4 +152,4 @@ def _with_quarantine(
     job: StreamJob, rejected: DataFrame, warehouse: Warehouse, name: str
 ) -> StreamJob:
     quarantine = appending(rejected, warehouse, f"{name}_quarantine")
-    return StreamJob([*job.writers, *quarantine.writers], job.read)
+    return replace(job, writers=[*job.writers, *quarantine.writers])

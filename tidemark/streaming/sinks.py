@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.sql import named
+from tidemark.session import configured
 from tidemark.sources.warehouse import Warehouse, ddl_of
 
+# State without a watermark outgrows any heap, so it goes to RocksDB unless the session says not to.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -20,23 +34,36 @@ class StreamJob:
     Their progress is kept in the warehouse, so the same job on the same warehouse resumes.
     """
 
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def drain(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
-        return self._run(availableNow=True)
+    def drain(self, state_partitions: int | None = None) -> DataFrame:
+        """Process everything that has arrived, stop, and return the table.
 
-    def follow(self, interval: str) -> DataFrame:
+        Streams cannot adapt their shuffles. The first run fixes ``state_partitions`` for good; by
+        default it is the session's number of shuffle partitions.
+        """
+        return self._run(state_partitions, availableNow=True)
+
+    def follow(self, interval: str, state_partitions: int | None = None) -> DataFrame:
         """Process arrivals at every ``interval`` until a query fails or all have been stopped."""
-        return self._run(processingTime=interval)
+        return self._run(state_partitions, processingTime=interval)
+
+    def _settings(self, state_partitions: int | None) -> dict[str, object]:
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = state_partitions
+        return settings
 
-    def _run(self, **trigger) -> DataFrame:
+    def _run(self, state_partitions: int | None, **trigger) -> DataFrame:
         with ExitStack() as cleanup:
             running = []
-            for writer in self.writers:
-                running.append(writer.trigger(**trigger).start())
-                cleanup.callback(running[-1].stop)
+            # A query copies the session's settings as it starts.
+            with _starting, configured(self.spark, self._settings(state_partitions)):
+                for writer in self.writers:
+                    running.append(writer.trigger(**trigger).start())
+                    cleanup.callback(running[-1].stop)
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
         return self.read()
@@ -54,6 +81,7 @@ def appending(
     path = warehouse.path(name)
     writer = writer_for(stream, warehouse, name).format("parquet").option("path", path)
     return StreamJob(
+        warehouse.spark,
         [writer.partitionBy(*partition_by)],
         lambda: warehouse.spark.read.schema(stream.schema).parquet(path),
     )
@@ -109,4 +137,4 @@ def upserting(totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence
     """Keep a streaming aggregate in an :class:`UpsertTable`, writing only the keys that changed."""
     table = UpsertTable(warehouse, name, keys, ddl_of(totals))
     writer = writer_for(totals, warehouse, name).outputMode("update").foreachBatch(table.upsert)
-    return StreamJob([writer], table.read)
+    return StreamJob(warehouse.spark, [writer], table.read)
