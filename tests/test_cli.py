@@ -63,6 +63,29 @@ def test_true_pit_is_rolled_and_corrected(run):
     assert sizes(run("correct"), "pit_active") == {day("01-14"): 2, day("01-15"): 3}
 
 
+def test_adopted_tables_are_repaired_audited_and_verified(spark, tmp_path, odd_folder, odd):
+    def run(*words):
+        main([*words, "--input", odd_folder, "--warehouse", str(tmp_path / "tables")], spark)
+
+    run("adopt")
+    run("repair", "pit", "copies")
+    run("audit", "--output", str(tmp_path / "audit"))
+    run("verify", "--output", str(tmp_path / "report"))
+    audit, report = (spark.read.parquet(str(tmp_path / name)) for name in ("audit", "report"))
+    attempts = odd.read("snapshot_runs").where("target_table != 'other'").count()
+    assert values(audit, "sum(attempt_count)") == [(attempts,)]
+    assert values(report, "pit_record_count") == [(odd.read("pit_daily").distinct().count(),)]
+
+
+def test_stream_picks_up_where_the_last_run_ended(spark, tmp_path, small_log):
+    places = ["--input", str(tmp_path), "--warehouse", str(tmp_path / "tables")]
+    for runs in (1, 2):
+        small_log.write.mode("append").parquet(str(tmp_path / "game_logs.parquet"))
+        output = str(tmp_path / f"state{runs}")
+        main(["stream", "state", *places, "--output", output], spark)
+        assert values(spark.read.parquet(output), "record_count") == [(2 * runs,), (3 * runs,)]
+
+
 def test_query_takes_its_parameters_and_writes_its_result(spark, tmp_path, folder):
     output = str(tmp_path / "result")
     schemas = len(spark.catalog.listDatabases())

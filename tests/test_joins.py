@@ -66,6 +66,11 @@ def test_copies_of_one_fact_are_joined_in_several_tasks(spark):
         assert max(Counter(values(joined, "spark_partition_id()")).values()) < 0.6 * 40_000
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="several types"):
+        lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_spark_can_split_a_skewed_join_to_an_aggregated_lookup(spark):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "id")
     lookup = spark.range(60_000).selectExpr("id DIV 2 AS key").groupBy("key").count()

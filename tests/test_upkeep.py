@@ -11,7 +11,7 @@ from tests.tables import SMALL_LOG, at, day, frame, in_order, md5, values
 from tidemark.operators import asof, layout
 from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.operators.periods import RetentionPolicy
-from tidemark.plans import journal, loads, maintenance, repairs, rolling
+from tidemark.plans import journal, loads, maintenance, recovery, repairs, rolling
 from tidemark.plans.loads import SNOPIT
 from tidemark.session import configured
 from tidemark.sources import schemas
@@ -66,12 +66,12 @@ def test_stopped_recovery_is_completed_once(spark, warehouse, small_log, daily,
     )
     sound = files_of(daily, SATURDAY)
     with stopped_at(daily.name, after_writing):
-        maintenance.recover(warehouse, [SNOPIT], small_log, runs)
+        recovery.recover(warehouse, [SNOPIT], small_log, runs)
 
     expected = [(daily.name, EARLY, 1, 0, 0, 0, None), (daily.name, SUNDAY, 2, 14, 6, 2, 3)]
-    assert values(maintenance.recover(warehouse, [SNOPIT], small_log, runs)) == expected
+    assert values(recovery.recover(warehouse, [SNOPIT], small_log, runs)) == expected
     recovered = files_of(daily, SUNDAY)
-    assert values(maintenance.recover(warehouse, [SNOPIT], small_log, runs)) == expected
+    assert values(recovery.recover(warehouse, [SNOPIT], small_log, runs)) == expected
     assert (files_of(daily, SATURDAY), files_of(daily, SUNDAY)) == (sound, recovered)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.operators.periods import RetentionPolicy
-from tidemark.plans import journal, loads, maintenance, repairs, rolling, vault
+from tidemark.plans import journal, loads, maintenance, recovery, repairs, rolling, vault
 from tidemark.plans.build import STAGES, Build
 from tidemark.plans.publish import Marts
 from tidemark.plans.verification import verify
@@ -70,7 +70,7 @@ class Commands:
     def recover(self) -> DataFrame:
         """Rebuild the snapshots that the run journal shows to be half-written or doubled."""
         runs = journal.read_runs(self.warehouse)
-        report = maintenance.recover(self.warehouse, list(FAMILIES.values()), self._log(), runs)
+        report = recovery.recover(self.warehouse, list(FAMILIES.values()), self._log(), runs)
         self._renew_subsets(tuple(FAMILIES))
         return report
 

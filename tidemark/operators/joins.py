@@ -32,15 +32,16 @@ def lookup_join(
     It splits only if both sides come straight from a shuffle. Joining on the keys' fingerprint as
     well gives each side one, and gives the sort a cheap leading term.
     """
-    joined = _marked(facts, keys).join(_marked(lookup, keys), ["_fingerprint", *keys], how)
-    return joined.drop("_fingerprint")
+    facts, lookup = _marked([facts, lookup], keys)
+    return facts.join(lookup, ["_fingerprint", *keys], how).drop("_fingerprint")
 
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """:func:`lookup_join`, inner or from the left, for stored facts that may hold many copies."""
-    facts, lookup, on = _marked(facts, keys), _marked(lookup, keys), ["_fingerprint", *keys]
+    facts, lookup = _marked([facts, lookup], keys)
+    on = ["_fingerprint", *keys]
     if heavy := _heavy_keys([facts]):
         # The partition id parts identical rows, and a retried task deals them out the same way.
         draw = fingerprint(*facts.columns, "spark_partition_id()")
@@ -55,7 +56,7 @@ def multiplying_join(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
 
     Unsalted, a thousand rows on each of three sides would make a billion in one task.
     """
-    sides = [_marked(side.where(all_present(*keys)), keys) for side in sides]
+    sides = _marked([side.where(all_present(*keys)) for side in sides], keys)
     on = ["_fingerprint", *keys]
     if heavy := _heavy_keys(sides):
         # Even a few equal rows must be parted, so they are dealt in turn. Sorting them first makes
@@ -94,6 +95,7 @@ def multiplying_query(
         for query in queries
     ]
     sides, on = [spark.sql(query) for query in queries], list(keys)
+    _require_same_types(sides, keys)
     if heavy := _heavy_keys([sides[0].where(typical_filter), *sides[1:]]):
         queries = [
             f"""SELECT /*+ BROADCAST(heavy) */ side.*,
@@ -112,8 +114,16 @@ def multiplying_query(
     return f"SELECT * FROM ({joined}) JOIN ({last}) USING (_fingerprint, {', '.join(on)})"
 
 
-def _marked(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.selectExpr("*", f"{fingerprint(*keys)} AS _fingerprint")
+def _marked(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    _require_same_types(sides, keys)
+    return [side.selectExpr("*", f"{fingerprint(*keys)} AS _fingerprint") for side in sides]
+
+
+def _require_same_types(sides: Sequence[DataFrame], keys: Sequence[str]) -> None:
+    """Equal values of different types have different fingerprints, and would silently not match."""
+    for key in keys:
+        if len(types := {dict(side.dtypes)[key] for side in sides}) > 1:
+            raise TypeError(f"the join key {key} has several types: {sorted(types)}")
 
 
 def _heavy_keys(sides: Sequence[DataFrame]) -> list[tuple[int, int, int]]:

@@ -1,11 +1,10 @@
-"""Upkeep of daily tables: refresh, recovery, retention, layout and the audit trail."""
+"""Upkeep of daily tables: refresh, retention, layout and the audit trail."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,21 +13,14 @@ from tidemark.model import ACCOUNT, EntitySpec
 from tidemark.operators import layout, sketches
 from tidemark.operators.calendar import Schedule
 from tidemark.operators.periods import RetentionPolicy
-from tidemark.operators.summaries import labelled, refresh_status
+from tidemark.operators.summaries import refresh_status
 from tidemark.plans import journal
 from tidemark.plans.loads import Family
-from tidemark.session import collect_bounded, together
+from tidemark.session import collect_bounded
 from tidemark.sources.warehouse import SnapshotTable, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_RECOVERY = {
-    "target_table": "string",
-    "snapshotdate": "date",
-    "attempt_count": "bigint",
-    "rows_before": "bigint",
-}
-
 
 def refresh_snapshots(
     warehouse: Warehouse,
@@ -51,76 +43,6 @@ def refresh_snapshots(
     return missing
 
 
-def recover(
-    warehouse: Warehouse, families: Sequence[Family], log: DataFrame, runs: DataFrame
-) -> DataFrame:
-    """Rebuild every snapshot whose attempts in ``runs`` are not exactly one successful one.
-
-    Recoveries are journalled in ``snapshot_recoveries`` before and after the rebuild. So one that
-    was stopped is taken up again with its original ``rows_before``, and one that finished is not
-    repeated until the date has a further attempt. Returns one row per unsound table and date.
-    """
-    spark, recoveries = warehouse.spark, warehouse.batches("snapshot_recoveries")
-    tables = {family.table(warehouse).name: family for family in families}
-    keys = ["target_table", "snapshotdate"]
-
-    def stored(snapshots: Iterable[Sequence]) -> DataFrame:
-        rows = {
-            name: warehouse.snapshots(name).read(row[1] for row in snapshots if row[0] == name)
-            for name in tables
-        }
-        return labelled(rows, "target_table")
-
-    def record(entries: Sequence[tuple], finished: bool) -> None:
-        rows = literal_rows(spark, entries, **_RECOVERY)
-        recoveries.append(rows.selectExpr("*", f"{finished} AS finished", "now() AS recorded_at"))
-
-    unsound = collect_bounded(
-        runs.where(is_among("target_table", tables))
-        .groupBy(*keys)
-        .agg(*named(attempt_count="count(*)", all_ok="bool_and(run_status = 'ok')"))
-        .where("attempt_count > 1 OR NOT all_ok")
-        .drop("all_ok")
-    )
-    sizes = {row[:2]: row[2] for row in collect_bounded(stored(unsound).groupBy(*keys).count())}
-    history = collect_bounded(recoveries.rows()) if recoveries.exists() else []
-    first_seen = {entry[:3]: entry.rows_before for entry in history}
-    finished = {entry[:3] for entry in history if entry.finished}
-
-    entries = [(*row, first_seen.get(tuple(row), sizes.get(row[:2], 0))) for row in unsound]
-    pending = [entry for entry in entries if entry[:3] not in finished]
-    if pending:
-        record(pending, finished=False)
-        rebuilds = [
-            partial(
-                refresh_snapshots,
-                warehouse,
-                family,
-                log,
-                scheduled=(),
-                requested=[entry[1] for entry in pending if entry[0] == name],
-            )
-            for name, family in tables.items()
-        ]
-        together(spark, *rebuilds)
-        record(pending, finished=True)
-
-    before = literal_rows(spark, entries, **_RECOVERY)
-    return (
-        stack([before.selectExpr("*", "bigint(NULL) AS sequence_number"), stored(entries)])
-        .groupBy(*keys)
-        .agg(
-            *named(
-                attempt_count="max(attempt_count)",
-                rows_before="max(rows_before)",
-                rows_after="count_if(rows_before IS NULL)",
-                entity_count=f"count(DISTINCT {families[0].spec.hash_key})",
-                max_sequence="max(sequence_number)",
-            )
-        )
-    )
-
-
 def apply_retention(table: SnapshotTable, policy: RetentionPolicy, today: date) -> DataFrame:
     """Drop the expired snapshots as whole partitions; return each date's tier and row counts."""
     tiers = (

@@ -12,7 +12,7 @@ from tidemark.functions.sql import is_among, named, stack
 from tidemark.operators import summaries
 from tidemark.operators.calendar import Schedule
 from tidemark.operators.periods import RetentionPolicy
-from tidemark.plans import maintenance, repairs, rolling
+from tidemark.plans import maintenance, recovery, repairs, rolling
 from tidemark.plans.loads import PIT, SNOPIT, adopt
 from tidemark.queries.common import CALENDAR, RUN_DATE, readable
 from tidemark.session import together
@@ -58,7 +58,7 @@ def failed_run_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the snapshots that the run journal shows to be half-written or doubled."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
     adopt(warehouse, inputs.daily_tables())
-    return maintenance.recover(
+    return recovery.recover(
         warehouse, [PIT, SNOPIT], inputs.read("game_logs"), inputs.read("snapshot_runs")
     )
 
