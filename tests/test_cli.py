@@ -69,6 +69,10 @@ def test_adopted_tables_are_repaired_audited_and_verified(spark, tmp_path, odd_f
 
     run("adopt")
     run("repair", "pit", "copies")
+    run("key")
+    run("compact")
+    written = {table.name for table in (tmp_path / "tables").iterdir()}
+    assert {"hub_account", "sat_log", "sat_login_compact", "sat_network_compact"} <= written
     run("audit", "--output", str(tmp_path / "audit"))
     run("verify", "--output", str(tmp_path / "report"))
     audit, report = (spark.read.parquet(str(tmp_path / name)) for name in ("audit", "report"))

@@ -140,6 +140,13 @@ def test_replay_delivers_the_whole_table_in_several_batches(warehouse, odd):
     assert partitions == {1} and shuffle_partitions(spark) == before
 
 
+def test_failure_of_one_followed_query_stops_the_others(spark, warehouse, landing):
+    landing.deliver(0)
+    with stopped_at("load_monitor_changes", in_stream=True):
+        jobs.monitor_loads(warehouse, landing.feed()).follow("1 second")
+    assert not spark.streams.active
+
+
 def test_upserts_survive_compaction_and_retries(spark, warehouse):
     table = UpsertTable(warehouse, "totals", ["id"], "id bigint, total bigint", compact_after=2)
     for batch_id in (0, 1, 2, 2, 3, 3, 4):

@@ -136,6 +136,11 @@ def test_repair_rewrites_only_the_damaged_date_and_only_once(spark, daily, repai
     assert files_of(daily, SATURDAY) == sound and files_of(daily, SUNDAY) == repaired != damaged
 
 
+def test_table_without_ordinals_cannot_be_resequenced(warehouse):
+    with pytest.raises(ValueError, match="no ordinals"):
+        repairs.resequence(loads.start_empty(warehouse, loads.PIT))
+
+
 def test_rolled_snapshots_equal_those_built_from_the_whole_log(warehouse, odd):
     log, table = odd.read("game_logs"), warehouse.snapshots("active")
     dates = [day("05-31"), day("06-01"), day("06-01"), day("06-29"), day("06-30")]

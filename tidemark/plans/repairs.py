@@ -62,6 +62,8 @@ def rekey(table: SnapshotTable, spec: EntitySpec = ACCOUNT) -> DataFrame:
 
 def resequence(table: SnapshotTable, spec: EntitySpec = ACCOUNT) -> DataFrame:
     """Make every entity's ordinals 1..n in load order. Returns all rows with their old ordinals."""
+    if "sequence_number" not in table.read().columns:
+        raise ValueError(f"{table.name} has no ordinals to renumber")
     renumbered = materialize(snapshots.renumber(table.read(), spec), "ordinals")
     moved = _per_date(renumbered.where("NOT sequence_number <=> old_sequence_number"), "count(*)")
     if moved:
