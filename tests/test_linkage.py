@@ -1,9 +1,7 @@
 import random
 
-import pytest
-
 from tests.tables import frame, in_order, values
-from tidemark.operators.linkage import MAX_EDGES_IN_ONE_TASK, linked_groups
+from tidemark.operators.linkage import connected_components, linked_groups
 from tidemark.sources.schemas import Field, TableSchema
 
 USES = TableSchema(Field("file", "string"), Field("login", "string"))
@@ -19,8 +17,7 @@ def brute_force(uses):
     return in_order((file, min(group), len(group)) for group in files for file in group)
 
 
-@pytest.mark.parametrize("finish_below", [0, 40, MAX_EDGES_IN_ONE_TASK])
-def test_chains_hubs_and_loners_match_brute_force(spark, finish_below):
+def test_chains_hubs_and_loners_match_brute_force(spark):
     rng = random.Random(7)
     chain = [f"chain{number}" for number in rng.sample(range(120), 120)]
     uses = [(file, f"step{index + side}") for index, file in enumerate(chain) for side in (0, 1)]
@@ -28,5 +25,9 @@ def test_chains_hubs_and_loners_match_brute_force(spark, finish_below):
     uses += [(f"f{rng.randrange(60)}", f"u{rng.randrange(90)}") for _ in range(80)]
     uses += [("alone", None), ("also alone", None), (None, "guest"), (None, "step0")]
     uses += [("🎲", "wide"), ("～", "wide"), ("guest", "own")]
-    groups = linked_groups(frame(spark, USES, uses), "file", "login", finish_below)
+    groups = linked_groups(frame(spark, USES, uses), "file", "login")
     assert values(groups) == brute_force(uses)
+
+
+def test_loops_alone_make_no_component(spark):
+    assert connected_components(spark.range(3).selectExpr("id AS node", "id AS other")).isEmpty()

@@ -9,13 +9,8 @@ from tidemark.functions.sql import all_present, named
 from tidemark.operators.joins import lookup_join
 from tidemark.sources.scratch import materialize
 
-# Once contraction has left at most this many edges, one task settles them faster than more passes.
-MAX_EDGES_IN_ONE_TASK = 250_000
 
-
-def linked_groups(
-    rows: DataFrame, member: str, shared: str, finish_below: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
+def linked_groups(rows: DataFrame, member: str, shared: str) -> DataFrame:
     """Each ``member`` with its group's lowest member, ``group_name``, and the ``group_size``.
 
     Members with the same non-null ``shared`` value are linked. Each is tied only to that value's
@@ -27,7 +22,7 @@ def linked_groups(
     edges = lookup_join(pairs, lowest, ["value"]).selectExpr("node", "other")
 
     nodes = pairs.select("node").distinct()
-    labelled = nodes.join(_components(edges, finish_below), "node", "left").selectExpr(
+    labelled = nodes.join(connected_components(edges), "node", "left").selectExpr(
         "node", "coalesce(label, node) AS label"
     )
     groups = labelled.groupBy("label").agg(*named(group_name="min(node)", group_size="count(*)"))
@@ -36,19 +31,20 @@ def linked_groups(
     )
 
 
-def _components(edges: DataFrame, finish_below: int) -> DataFrame:
-    """A ``label`` per ``node`` with edges; it is the same node for all of one component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``label`` per ``node`` that is linked to some ``other``: one node of its component.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     ICDE 2020): each pass merges every node into its neighbour of least hash, which shrinks even a
-    long chain by a constant factor. Every pass is written out, so none is ever recomputed.
+    long chain by a constant factor, until no edge is left. Each hash function serves two passes in
+    a row, which is enough for a star of any size. Every pass is written out, so none is recomputed.
     """
     merges: list[DataFrame] = []
     edges = _simplified(edges)
-    while edges.count() > finish_below:
+    while not edges.isEmpty():
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         own, others = (
-            f"struct({fingerprint(str(len(merges)), end)} AS draw, {end} AS node)"
+            f"struct({fingerprint(str(len(merges) // 2), end)} AS draw, {end} AS node)"
             for end in ("node", "other")
         )
         chosen = both_ways.groupBy("node").agg(*named(label=f"min(least({own}, {others})).node"))
@@ -57,11 +53,10 @@ def _components(edges: DataFrame, finish_below: int) -> DataFrame:
             edges = edges.join(merges[-1], "node").selectExpr("other AS node", "label AS other")
         edges = _simplified(edges)
 
-    labels = materialize(_settled(edges), "labels")
+    labels = merges.pop() if merges else edges.selectExpr("node", "other AS label")
     for merged in reversed(merges):
         later = labels.selectExpr("node AS label", "label AS final")
         labels = merged.join(later, "label", "left").selectExpr("node", "nvl(final, label) label")
-        labels = materialize(labels, "labels")
     return labels
 
 
@@ -70,28 +65,3 @@ def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where("node != other")
     ordered = proper.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     return materialize(ordered.distinct(), "edges")
-
-
-def _settled(edges: DataFrame) -> DataFrame:
-    """Labels for a graph whose edges have been counted and found few, by union-find."""
-
-    def union_find(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        for batch in batches:
-            for node, other in zip(*(column.to_pylist() for column in batch.columns)):
-                parent[root(node)] = root(other)
-        if parent:
-            columns = [list(parent), [root(node) for node in parent]]
-            kind = batch.schema.types[0]
-            yield pa.record_batch([pa.array(column, kind) for column in columns], ["node", "label"])
-
-    kind = edges.dtypes[0][1]
-    return edges.coalesce(1).mapInArrow(union_find, f"node {kind}, label {kind}")
