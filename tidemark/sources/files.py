@@ -34,9 +34,12 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Write a small text file at a relative path."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._hadoop_path(self._root, name))
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
