@@ -7,7 +7,9 @@ negative-class part kept from going below zero (Kiryo, Niu, du Plessis and Sugiy
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,13 @@ STATISTICS = (
     "log of words",
 )
 
-_KNOTS = np.array([-2.0, -1.0, 0.0, 1.0, 2.0])
+_LOG_WORDS = STATISTICS.index("log of words")
+# Where each statistic's line may bend, in standard deviations from its mean.
+_KNOTS = (-4.0, -2.0, -1.0, 0.0, 1.0, 2.0, 4.0)
+_LEAST_DEVIATION = 0.1
 _SCORE_BINS = 200
-_PENALTY = 0.3
+# L2 penalties, which are divided by the root of the number of positives.
+_RANKING_PENALTY, _RISK_PENALTY = 0.05, 0.01
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,7 @@ class QualityModel:
     prior: float
 
     def score(self, text: str = "text") -> Column:
-        """The probability that each whole text is good; 0 for a null, empty or blank one.
+        """From 0 to 1, how surely each whole text is good; 0 for a null, empty or blank one.
 
         A score depends on the text alone, so repeated rows get equal scores.
         """
@@ -60,7 +66,7 @@ class QualityModel:
 
     def _score(self, texts: pa.Array) -> pa.Array:
         statistics = text_statistics(texts)
-        worded = statistics[:, STATISTICS.index("log of words")] > 0
+        worded = statistics[:, _LOG_WORDS] > 0
         return pa.array(self.probabilities(statistics) * worded)
 
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
@@ -88,9 +94,7 @@ def fit_quality_model(
         "label",
     )
     described = described.groupBy("statistics").agg((F.count("label") > 0).alias("trusted"))
-    described = materialize(described, "statistics").where(
-        f"statistics[{STATISTICS.index('log of words')}] > 0"
-    )
+    described = materialize(described, "statistics").where(f"statistics[{_LOG_WORDS}] > 0")
 
     both = described.selectExpr(
         "statistics", "explode(if(trusted, array(true, false), array(false))) AS positive"
@@ -100,15 +104,16 @@ def fit_quality_model(
     positive = _matrix(sample.filter(sample["positive"])["statistics"])
     unlabelled = _matrix(sample.filter(pc.invert(sample["positive"]))["statistics"])
     if len(positive) == 0:
-        ones = np.ones(len(STATISTICS))
-        return QualityModel(ones, ones, np.zeros(_basis(positive, ones, ones).shape[1]), 0.5)
+        return QualityModel(np.zeros(1), np.ones(1), np.zeros(1), 0.5)
 
-    centres, scales = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.05)
+    centres, scales = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_DEVIATION)
+    halves = _half(positive), _half(unlabelled)
     positive, unlabelled = _basis(positive, centres, scales), _basis(unlabelled, centres, scales)
+    rankings = [_rank(positive[halves[0] != n], unlabelled[halves[1] != n]) for n in (0, 1)]
     if prior is None:
-        ranking = QualityModel(centres, scales, _fit_risk(positive, unlabelled, 0.5, 0.0), 0.5)
-        prior = _estimate_prior(described, ranking)
-    return QualityModel(centres, scales, _fit_risk(positive, unlabelled, prior, prior), prior)
+        prior = _estimate_prior(described, [QualityModel(centres, scales, w, 1) for w in rankings])
+    weights = _minimise_risk(positive, unlabelled, prior, start=sum(rankings) / 2)
+    return QualityModel(centres, scales, weights, prior)
 
 
 def text_statistics(strings: pa.Array) -> np.ndarray:
@@ -163,46 +168,70 @@ def _matrix(statistics: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _basis(statistics: np.ndarray, centres: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """A constant, and for each standardised statistic a ramp between each pair of knots."""
     standard = (statistics - centres) / scales
-    ramps = [np.clip(standard, low, high) - np.clip(0, low, high) for low, high in _ramps()]
+    ramps = [np.clip(standard, *ends) - np.clip(0, *ends) for ends in pairwise(_KNOTS)]
     return np.hstack([np.ones((len(standard), 1)), *ramps])
 
 
-def _ramps() -> list[tuple[float, float]]:
-    edges = [-4.0, *_KNOTS, 4.0]
-    return list(zip(edges, edges[1:]))
+def _half(statistics: np.ndarray) -> np.ndarray:
+    """An arbitrary split of texts in two, by whether their number of words is odd."""
+    return np.rint(np.expm1(statistics[:, _LOG_WORDS])).astype(int) % 2
+
+
+def _rank(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+    """Logistic regression of one sample against the other, in which bad text ranks lowest."""
+
+    def slope(weights: np.ndarray) -> np.ndarray:
+        missed, passed = sigmoid(-(positive @ weights)), sigmoid(unlabelled @ weights)
+        return _mean(passed, unlabelled) - _mean(missed, positive)
+
+    penalty = _RANKING_PENALTY / np.sqrt(len(positive) + 1)
+    return _descend(slope, np.zeros(positive.shape[1]), penalty)
 
 
-def _fit_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, overlap: float
+def _minimise_risk(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray
 ) -> np.ndarray:
-    """Minimise ``prior * P+ + max(0, U- - overlap * P-)`` under the logistic loss.
+    """Minimise ``prior * P+ + max(0, U- - prior * P-)`` under the sigmoid loss.
 
     P+ and P- are the mean losses of calling the positives good and bad, and U- that of calling the
-    unlabelled texts bad. With an overlap of zero this merely tells the two samples apart.
+    unlabelled texts bad. Too high a prior would let bad text pass at no cost, so it is lowered by
+    its sampling error.
     """
+    prior *= 1 - 1 / np.sqrt(len(positive) + 10)
 
-    def gradients(weights: np.ndarray) -> list[np.ndarray]:
-        trusted, mixed = positive @ weights, unlabelled @ weights
-        as_bad = sigmoid(trusted) @ positive / len(positive)
-        slope = prior * (as_bad - centre)
-        if np.logaddexp(0, mixed).mean() >= overlap * np.logaddexp(0, trusted).mean():
-            slope += sigmoid(mixed) @ unlabelled / len(unlabelled) - overlap * as_bad
-        slope[1:] += _PENALTY / np.sqrt(len(positive)) * 0.1 * weights[1:]
-        return [slope]
+    def slope(weights: np.ndarray) -> np.ndarray:
+        trusted, mixed = sigmoid(positive @ weights), sigmoid(unlabelled @ weights)
+        as_good = -prior * _mean(trusted * (1 - trusted), positive)
+        if mixed.mean() < prior * trusted.mean():
+            return as_good
+        return 2 * as_good + _mean(mixed * (1 - mixed), unlabelled)
 
-    centre = positive.mean(axis=0)
-    return minimise(gradients, [np.zeros(len(centre))], steps=300, rate=0.1)[0]
+    return _descend(slope, start, _RISK_PENALTY / np.sqrt(len(positive)))
+
+
+def _mean(factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return factors @ rows / max(len(rows), 1)
+
+
+def _descend(
+    slope: Callable[[np.ndarray], np.ndarray], start: np.ndarray, penalty: float
+) -> np.ndarray:
+    penalties = penalty * (np.arange(len(start)) > 0)
+    return minimise(lambda w: [slope(w) + penalties * w], [start], steps=300, rate=0.1)[0]
 
 
-def _estimate_prior(described: DataFrame, ranking: QualityModel) -> float:
+def _estimate_prior(described: DataFrame, rankings: list[QualityModel]) -> float:
     """Best-bin estimation (Garg and others, NeurIPS 2021) from a histogram of all scores.
 
     Above a high enough score there is only good text, so there the corpus is thinner than the
-    positives by exactly the prior. The cut with the lowest upper confidence bound is used.
+    positives by exactly the prior. The cut with the lowest upper confidence bound is used. Each
+    half of the texts is scored by the ranking that was fitted on the other half.
     """
 
     def bins(statistics: pa.Array) -> pa.Array:
-        return pa.array((ranking.probabilities(_matrix(statistics)) * _SCORE_BINS).astype(np.int64))
+        rows = _matrix(statistics)
+        scores = np.choose(_half(rows), [ranking.probabilities(rows) for ranking in rankings])
+        return pa.array((scores * _SCORE_BINS).astype(np.int64))
 
     histogram = described.groupBy(F.arrow_udf(bins, "long")("statistics").alias("bin")).agg(
         F.count_if("trusted"), F.count("*")
