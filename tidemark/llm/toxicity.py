@@ -32,17 +32,20 @@ CUES = {
     "addressed": "you your yourself bist dich toi vous eres tú",
 }
 
-# A match's features, with the weights that hold until labelled examples show otherwise.
+# A match's features, with the weights that hold until labelled examples show otherwise. The first
+# three say whether the word is an insult at all, and the others whether it is used as one.
 PRIOR_WEIGHTS = {
-    "constant": -2.0,
-    "strength": 1.5,
+    "any term": -2.0,
+    "strength": 2.5,
     "edits": -0.5,
-    "quoted": -4.0,
-    "reported": -3.0,
-    "negated": -3.0,
+    "any use": 2.0,
+    "quoted": -7.0,
+    "reported": -6.0,
+    "negated": -6.0,
     "addressed": 1.5,
     "near another match": 0.5,
 }
+_OF_USE = np.arange(len(PRIOR_WEIGHTS)) >= 3
 # A document's: a constant, the log of its summed abuse, and the log of its length.
 _PRIOR_DOCUMENT_WEIGHTS = (3.0, 2.5, -0.5)
 _NO_ABUSE = 0.05
@@ -91,7 +94,7 @@ class ToxicityModel:
 
     def _assess(self, texts: pa.Array) -> pa.Array:
         found = self._matches(texts)
-        abuse = sigmoid((found.features * self.match_weights).sum(axis=1))
+        abuse = np.multiply(*_chances(found.features, self.match_weights))
         inputs = _document_inputs(np.bincount(found.rows, abuse, len(texts)), found.text_lengths)
         matches = batches.structs(
             start=found.starts,
@@ -118,7 +121,8 @@ class ToxicityModel:
         rows = words.rows[at]
         starts, ends = (texts.characters_before(edge[at]) for edge in (words.starts, words.ends))
         features = {
-            "constant": np.ones(len(at)),
+            "any term": np.ones(len(at)),
+            "any use": np.ones(len(at)),
             "strength": np.round(np.minimum(strength, 4.0), 1),
             "edits": edits,
             "quoted": _quoted(strings, rows, starts),
@@ -200,14 +204,15 @@ def _fit_weights(model: ToxicityModel, sample: pa.Table, sizes: np.ndarray) -> T
     importance = shares[labels] * len(labels)
 
     def gradients(match_weights: np.ndarray, document_weights: np.ndarray) -> list[np.ndarray]:
-        abuse = sigmoid(features @ match_weights)
-        summed = np.bincount(rows, counts * abuse, len(labels))
+        is_insult, is_meant = _chances(features, match_weights)
+        abuse = counts * is_insult * is_meant
+        summed = np.bincount(rows, abuse, len(labels))
         inputs = _document_inputs(summed, lengths)
         errors = importance * (sigmoid(inputs @ document_weights) - labels)
-        by_match = (errors * document_weights[1] / (summed + _NO_ABUSE))[rows]
+        by_match = abuse * (errors * document_weights[1] / (summed + _NO_ABUSE))[rows]
+        of_use, of_term = ((by_match * (1 - chance)) @ features for chance in (is_meant, is_insult))
         return [
-            (by_match * counts * abuse * (1 - abuse)) @ features
-            + _PENALTY * (match_weights - model.match_weights),
+            np.where(_OF_USE, of_use, of_term) + _PENALTY * (match_weights - model.match_weights),
             errors @ inputs + _PENALTY * (document_weights - model.document_weights),
         ]
 
@@ -215,6 +220,11 @@ def _fit_weights(model: ToxicityModel, sample: pa.Table, sizes: np.ndarray) -> T
     return replace(model, match_weights=fitted[0], document_weights=fitted[1])
 
 
+def _chances(features: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """For each match the probabilities that its word is an insult, and that it is used as one."""
+    return [sigmoid(np.einsum("ij,j->i", features, weights * part)) for part in (~_OF_USE, _OF_USE)]
+
+
 def _document_inputs(abuse: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(abuse)), np.log(abuse + _NO_ABUSE), np.log(lengths + 10)])
 
