@@ -31,7 +31,9 @@ def prose(seed: object, words: int, language: str = "aa") -> str:
     return "".join(parts).strip().capitalize()
 
 
-def table(spark: SparkSession, ddl: str, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
+def table(
+    spark: SparkSession, ddl: str, rows: Iterable[Sequence], partitions: int = 3
+) -> DataFrame:
     """The rows, padded with nulls, beside all those of :data:`CLASHING` that they lack."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     given = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

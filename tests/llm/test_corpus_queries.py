@@ -57,7 +57,8 @@ def ask(spark, data_dir):
 
 @pytest.mark.parametrize("name", ["warc_round_trip", "top_inner_products"])
 def test_result_equals_plain_sql(ask, name):
-    assert ask(f"FROM {name} ORDER BY ALL") == ask(f"FROM ({queries.expected_sql(name)}) ORDER BY ALL")
+    expected = ask(f"FROM ({queries.expected_sql(name)}) ORDER BY ALL")
+    assert ask(f"FROM {name} ORDER BY ALL") == expected
 
 
 @pytest.mark.parametrize(
@@ -113,7 +114,8 @@ def test_close_fingerprints_share_a_component(ask):
 
 
 def test_every_sampled_segmentation_decodes_to_its_text(ask):
-    assert ask("SELECT count_if(round_trip) FROM sampled_pieces") == ask("SELECT count(*) FROM documents")
+    lossless = ask("SELECT count_if(round_trip) FROM sampled_pieces")
+    assert lossless == ask("SELECT count(*) FROM documents")
 
 
 def test_trigrams_beat_the_baseline_on_held_out_text(ask):
@@ -155,7 +157,8 @@ def test_stages_take_effect_in_turn_on_odd_rows(spark, tmp_path):
 
     docs = given = documents(spark, good + letterless + junk + copies)
     *filters, (_, packing) = corpus_pipeline.STAGES
-    for (name, stage), kept in zip(filters, [good + junk + copies, good + copies, good], strict=True):
+    survivors = [good + junk + copies, good + copies, good]
+    for (name, stage), kept in zip(filters, survivors, strict=True):
         docs = materialize(stage(spark, docs, str(tmp_path)), name)
         assert docs.dtypes == given.dtypes and values(docs) == values(documents(spark, kept)), name
     pieces = packing(spark, docs, str(tmp_path))

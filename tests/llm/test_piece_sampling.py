@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.tables import values
 from tidemark.llm.piece_sampling import PieceSampler
 
-PIECES = {"a": -1.0, "b": -2.0, "ab": -2.5, "ba": -1.5, "aba": -4.0, " ": -1.0, " a": -3.0, "é!": -2.0}
+PIECES = {"a": -1, "b": -2, "ab": -2.5, "ba": -1.5, "aba": -4, " ": -1, " a": -3, "é!": -2}
 SMALL = dict(enumerate(PIECES.items(), start=256))
 
 
@@ -62,7 +62,7 @@ def test_characters_without_a_piece_fall_back_to_bytes():
 @given(st.lists(st.text() | st.text(" ▁ab\n"), max_size=8))
 def test_pieces_of_any_text_spell_it_whatever_its_neighbours(sampler, texts):
     def drawn(some):
-        return sampler.sample(pa.array(some, pa.string()), pa.array([7] * len(some), pa.int64()), 0.3)
+        return sampler.sample(pa.array(some, pa.string()), pa.repeat(7, len(some)), 0.3)
 
     for text, ids in zip(texts, drawn(texts).to_pylist(), strict=True):
         spelled = b"".join(sampler.spellings[number].as_py() for number in ids)
@@ -71,7 +71,8 @@ def test_pieces_of_any_text_spell_it_whatever_its_neighbours(sampler, texts):
 
 def test_odd_and_very_long_texts_survive_the_round_trip(spark, sampler, model_file):
     texts = [*ODD_TEXTS, "  two  spaces ", "<s> <0x41> <unk>", prose(1, 60_000, "cc"), "ab" * 4_000]
-    encoded = documents(spark, enumerate(texts)).select("text", sampler.encode("doc_id").alias("ids"))
+    docs = documents(spark, enumerate(texts))
+    encoded = docs.select("text", sampler.encode("doc_id").alias("ids"))
     rows = encoded.select("*", sampler.decode(F.col("ids"))).collect()
     assert len(rows) == len(texts)
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)

@@ -54,10 +54,9 @@ def expected():
     nodes = {bits for _, bits in prints}
     group = groups_of(nodes, close_pairs(nodes, 2))
     assert max(map(len, group.values())) > 3, "the corpus must hold a chain of near copies"
-    return [
-        (number, bits, min((n for n, b in prints if b in group[bits] and n is not None), default=None))
-        for number, bits in prints
-    ]
+    named = sorted((row for row in prints if row[0] is not None), reverse=True)
+    least = {group[bits]: number for number, bits in named}
+    return [(number, bits, least.get(group[bits])) for number, bits in prints]
 
 
 def test_fingerprints_and_components_equal_brute_force(spark, expected):
@@ -72,7 +71,9 @@ def test_one_whole_row_of_each_component_stays(spark, expected):
     assert in_order(found) == in_order({row[:2] for row in expected if row[0] == row[2]})
 
 
-@pytest.mark.parametrize(("distance", "segments"), [(2, 32), (2, 8), (0, 32), (1, 64), (3, 16), (4, 1)])
+@pytest.mark.parametrize(
+    ("distance", "segments"), [(2, 32), (2, 8), (0, 32), (1, 64), (3, 16), (4, 1)]
+)
 def test_grid_join_loses_no_link_and_invents_none(spark, distance, segments):
     rng, nodes = random.Random(distance), set()
     for bits in [0, 2**64 - 1, 2**63, *(rng.getrandbits(64) for _ in range(30))]:

@@ -37,8 +37,8 @@ def test_automaton_finds_the_nearest_term_as_brute_force_does(lexicon, words, ta
         automaton.match(pa.array(words[::2], pa.string()))
         terms, edits = automaton.match(pa.array(words, pa.string()))
     for word, found in zip(words, zip(edits, terms)):
-        distances = [(edit_distance(word, term), n, lexicon[term]) for n, term in enumerate(lexicon)]
-        near = [(distance, n) for distance, n, allowed in distances if distance <= allowed]
+        distances = {term: edit_distance(word, term) for term in lexicon}
+        near = [(distances[t], n) for n, t in enumerate(lexicon) if distances[t] <= lexicon[t]]
         assert found == min(near, default=(-1, -1))
 
 

@@ -13,17 +13,19 @@ from tests.tables import in_order, values
 from tidemark.llm import warc
 
 PAGES = [
-    *((n, f"https://example.org/{n}", f"<p>{n if n % 3 else 'copied'} ü</p>") for n in range(3, 40)),
+    *((n, f"https://example.org/{n}", f"<p>{n if n % 3 else 'same'} ü</p>") for n in range(3, 40)),
     (1, None, None),
     (2, "https://example.org/a b\r\nWARC-Type: forged", ""),
-    (None, "https://example.org/no-id", "<p>copied ü</p>"),
+    (None, "https://example.org/no-id", "<p>same ü</p>"),
     (-7, "https://example.org/nested", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00"),
     (50, "https://example.org/long", "<p>long</p>" * 500_000),
     (4, "https://example.org/4", "<p>4 ü</p>"),
 ]
 FOREIGN = [
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n over\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 256\r\n\r\n" + bytes(range(256)) + b"\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n over\r\n"
+    b"content-length: 2\r\n\r\nhi\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 256\r\n\r\n%b\r\n\r\n"
+    % bytes(range(256)),
 ]
 
 
@@ -58,7 +60,8 @@ def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, min_byte
     raw, out = str(tmp_path / "raw"), str(tmp_path / "out 100%")
     written = warc.write_monolithic(pages(spark, PAGES), raw, archive_bytes=3_000)
     report = warc.normalise(written, out, warc.find_revisits(written, min_bytes))
-    assert values(report, "count(*) > 3", "sum(records)", "count(damage)") == [(True, len(PAGES), 0)]
+    assert report.count() > 3
+    assert values(report, "sum(records)", "count(damage)") == [(len(PAGES), 0)]
     records = warc.read_records(warc.read_index(spark, out).repartition(4))
     shown = ("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload")
     assert values(records, *shown) == expected_records(min_bytes)

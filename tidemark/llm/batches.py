@@ -87,7 +87,7 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[np.ndarray]:
 def per_text(
     function: Callable[..., pa.Array], kind: str, *columns: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column of type ``kind`` that ``function`` computes from chunks of ``columns``, text first."""
+    """A column of type ``kind``: ``function`` of chunks of ``columns``, the text first."""
     ship_library(SparkSession.active())
 
     def apply(*arrays: pa.Array) -> pa.Array:

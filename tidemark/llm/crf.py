@@ -94,7 +94,7 @@ def fit_crf(
         expected, pairs = crf.forward_backward(crf.emissions(features)[codes], offsets)
         by_word = [np.bincount(codes, excess, features.count) for excess in (expected - truth).T]
         by_feature = [np.bincount(features.numbers, e[features.words], shape[1]) for e in by_word]
-        return [np.stack(by_feature) + penalty * weights, pairs - true_pairs + penalty * transitions]
+        return [by_feature + penalty * weights, pairs - true_pairs + penalty * transitions]
 
     start = [np.zeros(shape), np.log((true_pairs + 1) / (true_pairs + 1).sum(axis=1)[:, None])]
     weights, transitions = minimise(gradients, start, steps, rate=0.15)

@@ -21,7 +21,7 @@ MAX_STRATA = 256
 
 def binary_labels(labels: DataFrame, label: str, key: str) -> DataFrame:
     """One ``label`` per ``id``. Nulls and values but 0 and 1 are ignored; in a conflict 1 wins."""
-    known = labels.select(column(key).cast("long").alias("id"), column(label).cast("int").alias("label"))
+    known = labels.select(column(key).cast("long"), column(label).cast("int")).toDF("id", "label")
     known = known.where("id IS NOT NULL AND label IN (0, 1)")
     return materialize(known.groupBy("id").agg(F.max("label").alias("label")), "labels")
 

@@ -120,10 +120,11 @@ def fit_language_model(
     common = _common_words(labelled, lexicon_size).toArrow()
     lexicon = pc.unique(common["word"]).cast(pa.large_string())
     listed = np.zeros((len(lexicon), len(languages)), bool)
-    listed[_places(common["word"], lexicon), _places(common["language"], pa.array(languages))] = True
+    names = pa.array(languages)
+    listed[_places(common["word"], lexicon), _places(common["language"], names)] = True
 
     words = _words(Texts.of(sample["text"].combine_chunks()))
-    labels = _places(sample["language"], pa.array(languages))[words.rows]
+    labels = _places(sample["language"], names)[words.rows]
     order, offsets = _spliced(len(labels))
     features = _features(words.vocabulary, lexicon, listed)
     shape = (len(languages), (1 << _FEATURE_BITS) + len(languages))
@@ -155,8 +156,8 @@ def _count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in batches.text_chunks([batch.filter(pc.equal(batch["language"], language))]):
                 words = _words(Texts.of(chunk["text"]))
                 counts = np.bincount(words.codes)
-                columns = [pa.repeat(language, len(counts)), words.vocabulary.cast("string"), counts]
-                yield pa.record_batch(columns, ["language", "word", "n"])
+                keys = [pa.repeat(language, len(counts)), words.vocabulary.cast("string")]
+                yield pa.record_batch([*keys, counts], ["language", "word", "n"])
 
 
 def _spliced(count: int) -> tuple[np.ndarray, np.ndarray]:

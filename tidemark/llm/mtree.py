@@ -141,11 +141,13 @@ class MTree:
             self.computed += len(scores)
             if not is_leaf:
                 distances = distance(scores)
-                for entry in zip((distances - radii).tolist(), targets.tolist(), distances.tolist()):
+                bounds = distances - radii
+                for entry in zip(bounds.tolist(), targets.tolist(), distances.tolist()):
                     heapq.heappush(frontier, entry)
             elif len(good := (scores >= worst).nonzero()[0]):
                 good = good[targets[good] != own_id]
-                ids, best = np.concatenate([ids, targets[good]]), np.concatenate([best, scores[good]])
+                ids = np.concatenate([ids, targets[good]])
+                best = np.concatenate([best, scores[good]])
                 kept = np.lexsort((ids, -best))[:k]
                 ids, best = ids[kept], best[kept]
                 if len(ids) == k:
@@ -164,7 +166,9 @@ def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(points - point).sum(axis=1))
 
 
-def _clusters(points: np.ndarray, capacity: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+def _clusters(
+    points: np.ndarray, capacity: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
     """Groups of at most ``capacity`` nearby points.
 
     Points go to the nearest of a few seeds, each drawn with a chance in proportion to its squared

@@ -30,16 +30,18 @@ def pack(
     """Every row with its ``sequence_id`` and its ``offset`` there; offsets run gapless from 0.
 
     A task packs about ``group_size`` lengths, whatever the rows hold, and the rows themselves move
-    only once. Repeated rows are separate pieces. A null length counts as 0, and one that is negative
-    or above ``capacity`` is an error. Columns named like the two results are replaced. No rows give
-    no rows. Which pieces share a sequence depends on how the input is partitioned.
+    only once. Repeated rows are separate pieces, and of equally tight bins the earlier wins. A null
+    length counts as 0, and one that is negative or above ``capacity`` is an error. Columns named
+    like the two results are replaced. No rows give no rows. Which pieces share a sequence depends
+    on how the input is partitioned.
     """
     if fan_in < 2 or group_size < 1:
         raise ValueError("fan_in must be at least 2 and group_size at least 1")
     size = F.coalesce(batches.column(length).cast("long"), F.lit(0)).alias("size")
     rows = pieces.select(F.struct("*").alias("row"), size)
     rows = materialize(rows.withColumn("item", F.monotonically_increasing_id()), "pieces")
-    count, unfit = rows.selectExpr("count(*)", f"count_if(size NOT BETWEEN 0 AND {capacity:d})").first()
+    fits = F.col("size").between(0, capacity)
+    count, unfit = rows.select(F.count("*"), F.count_if(~fits)).first()
     if unfit:
         raise ValueError(f"{unfit} pieces do not fit a sequence of {capacity}")
 
@@ -52,7 +54,8 @@ def pack(
         if fewer >= groups:
             break
         parent = f"group * {fewer} DIV {groups} AS group"
-        rounds.append(_best_fit_round(underfull.selectExpr("item", "load AS size", parent), capacity))
+        items = underfull.selectExpr("item", "load AS size", parent)
+        rounds.append(_best_fit_round(items, capacity))
         groups = fewer
 
     placed = rounds.pop()
@@ -62,13 +65,12 @@ def pack(
             "item", "nvl(final, bin) AS bin", "offset + nvl(shift, 0) AS offset"
         )
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return rows.join(placed, "item").select(
-        *(F.col("row")[name].alias(name) for name in kept), F.col("bin").alias("sequence_id"), "offset"
-    )
+    own = [F.col("row")[name].alias(name) for name in kept]
+    return rows.join(placed, "item").select(*own, F.col("bin").alias("sequence_id"), "offset")
 
 
 def sequences(packed: DataFrame, ids: str = "ids") -> DataFrame:
-    """Per ``sequence_id`` its pieces' binary ``ids`` joined, and the ``boundaries`` between them."""
+    """Per ``sequence_id`` its pieces' binary ``ids`` joined, and the pieces' ``boundaries``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", batches.column(ids).alias("ids"))))
     gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return gathered.select(

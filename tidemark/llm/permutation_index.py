@@ -53,7 +53,8 @@ class PermutationIndex:
         """
         vectors = Vectors.of(rows, key, _usable(vector))
         pool = vectors.rows.select(F.lit(0).alias("all"), "id", "vector")
-        sample = bounded_sample(pool, "all", sample_size, F.xxhash64("id")).toArrow().sort_by("draw")
+        sample = bounded_sample(pool, "all", sample_size, F.xxhash64("id"))
+        sample = sample.toArrow().sort_by("draw")
         chosen = _farthest_first(matrix(sample["vector"]), pivots) if len(sample) else None
         shared = batches.broadcast(chosen)
         shards = vectors.in_blocks(
@@ -82,9 +83,14 @@ class InvertedFiles:
     """One shard: per pivot, the rows that have it among their nearest, and at which position."""
 
     def __init__(
-        self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, prefix: int, factor: int
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        pivots: np.ndarray,
+        prefix: int,
+        rerank_factor: int,
     ):
-        self.ids, self.vectors, self.pivots, self.rerank_factor = ids, vectors, pivots, factor
+        self.ids, self.vectors, self.rerank_factor = ids, vectors, rerank_factor
         self.prefix = min(prefix, len(pivots))
         self.centre = pivots.mean(axis=0)
         self.pivots = pivots - self.centre

@@ -104,7 +104,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = BloomLanguageModel.fit(docs.where(~held_out(7, 2)))
     scored = model.words.score(model.score(docs, keep=["doc_id", "text"]), keep=["doc_id", "score"])
     total = F.lit(model.words.total).cast("long").alias("train_tokens")
-    return scored.select("doc_id", held_out(7, 2), "n_tokens", "n_known", total, "base_score", "score")
+    return scored.select(
+        "doc_id", held_out(7, 2), "n_tokens", "n_known", total, "base_score", "score"
+    )
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

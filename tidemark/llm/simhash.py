@@ -97,7 +97,8 @@ class SimHash:
         point is posted to all those cells. Of a cell's verified pairs only a spanning forest comes
         out, which keeps the output linear in the fingerprints even for dense clusters.
         """
-        posted = batches.map_batches(fingerprints.select("node"), self._post, "cell long, node long")
+        nodes = fingerprints.select("node")
+        posted = batches.map_batches(nodes, self._post, "cell long, node long")
         by_cell = posted.repartition("cell").sortWithinPartitions("cell")
         return batches.map_batches(by_cell, self._verify, "node long, other long")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import pairwise
@@ -26,6 +27,7 @@ _WORD_STEPS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_SPECIAL_TOKEN = re.compile(r"<\|[a-z]+\|>")
 _IS_STOP = bytes(byte in b".,;:!?" for byte in range(256))
 _MAX_CACHED_WORDS = 1 << 20
 _LONGEST_CACHED_WORD = 32
@@ -48,10 +50,10 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     encoder = CachingEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = docs.select(batches.column(key).cast("long"), batches.text_column(text)).toDF("id", "text")
+    texts = docs.select(batches.column(key).cast("long"), batches.text_column(text))
     cut = batches.resident(partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id))
-    pieces = batches.map_batches(texts, cut, "id long, piece int, start long, length long, ids binary")
-    return pieces.withColumnRenamed("id", key)
+    schema = "id long, piece int, start long, length long, ids binary"
+    return batches.map_batches(texts.toDF("id", "text"), cut, schema).withColumnRenamed("id", key)
 
 
 class CachingEncoder:
@@ -68,10 +70,8 @@ class CachingEncoder:
             *(parsed["normalizer"] or {}).get("normalizers", []),
             *(parsed["pre_tokenizer"] or {}).get("pretokenizers", []),
         ]
-        added = [token["content"] for token in parsed["added_tokens"]]
-        self.by_word = steps == _WORD_STEPS and all(
-            token.startswith("<|") and token.endswith("|>") and token[2:-2].isalpha() for token in added
-        )
+        added = (_SPECIAL_TOKEN.fullmatch(token["content"]) for token in parsed["added_tokens"])
+        self.by_word = steps == _WORD_STEPS and all(added)
         self.words = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -139,4 +139,4 @@ def _cut(
         lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
         packed = [ids[start:end].tobytes() for start, end in pairwise(offsets_of(lengths))]
         columns = [chunk["id"].take(owners), numbers.astype(np.int32), numbers * capacity, lengths]
-        yield pa.record_batch([*columns, pa.array(packed)], ["id", "piece", "start", "length", "ids"])
+        yield pa.record_batch([*columns, packed], ["id", "piece", "start", "length", "ids"])

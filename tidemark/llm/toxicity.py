@@ -186,7 +186,8 @@ def fit_toxicity_model(
     chosen = bounded_sample(known, "label", sample_size, F.xxhash64("family")).select("id", "label")
     sample = with_labels(docs, materialize(chosen, "sample"), key, text)
     kind = "struct<length: long, tallies: array<double>>"
-    example = batches.per_text(batches.resident(model._examples), kind, F.col("text"), F.col("label"))
+    describe = batches.resident(model._examples)
+    example = batches.per_text(describe, kind, F.col("text"), F.col("label"))
     sample = sample.select("id", "label", example.alias("example"))
     sample = sample.groupBy("id", "label").agg(F.max("example").alias("example"))
     return _fit_weights(model, sample.select("id", "label", "example.*").toArrow(), sizes)
@@ -198,7 +199,8 @@ def _fit_weights(model: ToxicityModel, sample: pa.Table, sizes: np.ndarray) -> T
     labels, lengths = sample["label"].to_numpy(), sample["length"].to_numpy()
     width = 1 + len(PRIOR_WEIGHTS)
     tallies = pc.list_flatten(sample["tallies"]).to_numpy().reshape(-1, width)
-    rows = np.repeat(np.arange(len(labels)), pc.list_value_length(sample["tallies"]).to_numpy() // width)
+    per_document = pc.list_value_length(sample["tallies"]).to_numpy() // width
+    rows = np.repeat(np.arange(len(labels)), per_document)
     counts, features = tallies[:, 0], tallies[:, 1:]
     shares = sizes / max(sizes.sum(), 1) / np.maximum(np.bincount(labels, minlength=2), 1)
     importance = shares[labels] * len(labels)

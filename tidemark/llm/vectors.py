@@ -108,7 +108,9 @@ def search_shards(
         "block AS shard", f"explode(sequence(0L, {blocks.count - 1})) AS asked", "content AS index"
     )
     right = blocks.rows.selectExpr(
-        f"explode(sequence(0L, {shards.count - 1})) AS shard", "block AS asked", "content AS queries"
+        f"explode(sequence(0L, {shards.count - 1})) AS shard",
+        "block AS asked",
+        "content AS queries",
     )
     tasks = _tasks(left, shards.count * blocks.count)
     left, right = (side.repartition(tasks, "shard", "asked") for side in (left, right))

@@ -85,7 +85,7 @@ def find_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     originals = responses.groupBy("payload_digest").agg(first, F.count("*").alias("copies"))
     own = responses.select("archive", "record_id", "payload_digest")
     paired = salted_join(own, originals.where("copies > 1"), ["payload_digest"])
-    return paired.where("record_id != original.record_id").select("archive", "record_id", "original")
+    return paired.where("record_id != original.record_id").drop("payload_digest")
 
 
 def normalise(
@@ -118,7 +118,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each normalised record's ``archive``, ``offset``, ``length`` and description."""
     reader = spark.read.schema(f"archive string, offset long, length long, {_DESCRIPTION}")
     entries = reader.json(folder, pathGlobFilter=f"*{_SIDECAR_SUFFIX}", mode="FAILFAST")
-    return entries.withColumn("archive", F.concat(F.lit(f"{Folder(spark, folder).uri}/"), "archive"))
+    home = F.lit(f"{Folder(spark, folder).uri}/")
+    return entries.withColumn("archive", F.concat(home, "archive"))
 
 
 def read_records(index: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from urllib.parse import quote
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _MAX_HEAD_BYTES = 64 << 20
 _END = b"\r\n\r\n"
 
@@ -40,7 +41,6 @@ class Record:
     @classmethod
     def response(cls, page_id: int | None, url: str | None, html: bytes, date: str) -> Record:
         """A page as an HTTP response. ``Page-ID`` is an extension field."""
-        http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}"
         fields = {
             "WARC-Type": "response",
             "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
@@ -50,7 +50,7 @@ class Record:
             "Page-ID": page_id,
             "Content-Type": "application/http;msgtype=response",
         }
-        return cls.of(fields, http.encode() + _END + html)
+        return cls.of(fields, _HTTP_HEAD % len(html) + _END + html)
 
     def __bytes__(self) -> bytes:
         return self.head + self.block + _END
