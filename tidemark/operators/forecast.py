@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from statistics import geometric_mean
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import literal_rows
+from tidemark.functions.sql import literal_rows, named
+from tidemark.functions.times import by_end_of, epoch_day, utc_epoch_day
 from tidemark.model import ACCOUNT, EntitySpec
-from tidemark.operators.asof import loaded_by_date
 from tidemark.operators.calendar import Calendar
 from tidemark.session import collect_bounded
 
@@ -18,40 +19,38 @@ _BURST_DEVIATIONS = 4
 _MAD_TO_DEVIATION = 1.4826
 # Backtests hold out this many of the last known days.
 _BACKTEST_DAYS = (10, 20, 30)
-# An unproven trend may lead away from the baseline by this share of the present size, on average.
-_UNPROVEN_LEEWAY = 0.02
 
 
 def forecast_sizes(
     log: DataFrame,
     last_known: date,
     horizon: int = 30,
-    history: int = 120,
+    half_life: float = 60,
     baseline_days: int = 31,
     spec: EntitySpec = ACCOUNT,
 ) -> DataFrame:
     """Snapshot sizes for ``horizon`` days after ``last_known``: actual, baseline and predicted.
 
-    Spark reduces the log to one size per day. The prediction extends a linear trend in daily
-    growth, learned from the ``history`` days up to ``last_known`` and nothing later. The baseline
-    repeats the mean growth of the last ``baseline_days``. Unless backtests prove the trend, the
-    prediction is drawn towards the baseline until it cannot be worse by more than 2 % of the size.
+    Spark reduces the log to one count per day. The baseline repeats the mean growth of the last
+    ``baseline_days``. A linear trend in daily growth is fitted on all days up to ``last_known`` and
+    nothing later, a day's weight halving with every ``half_life`` days of age. The prediction mixes
+    trend and baseline by how well each did in backtests.
     """
-    past = max(history, baseline_days + max(_BACKTEST_DAYS))
-    days = Calendar.between(last_known - timedelta(past), last_known + timedelta(horizon)).daily
-    by_day = dict(collect_bounded(loaded_by_date(log, spec.load_time, days, into="size")))
-    sizes = np.array([by_day[day] for day in days])
-    known, actual = sizes[: past + 1], sizes[past + 1 :]
+    coming = Calendar(last_known + timedelta(1), horizon)
+    loaded = log.where(by_end_of(spec.load_time, coming.end))
+    by_day = loaded.groupBy(*named(day=utc_epoch_day(spec.load_time)))
+    counts = dict(collect_bounded(by_day.count()))
+    first = min([*counts, epoch_day(last_known) - baseline_days - max(_BACKTEST_DAYS)]) - 1
+    sizes = np.cumsum([counts.get(day, 0) for day in range(first, epoch_day(coming.end) + 1)])
+    known, actual = np.split(sizes, [len(sizes) - horizon])
 
     baseline = _baseline(known, horizon, baseline_days)
-    departure = _trend(known, horizon) - baseline
-    leeway, mean_departure = _UNPROVEN_LEEWAY * known[-1], np.abs(departure).mean()
-    if mean_departure > leeway and not _trend_is_proven(known, baseline_days):
-        departure *= leeway / mean_departure
-    predicted = np.maximum.accumulate(np.maximum(baseline + departure, known[-1]))
+    departure = _trend(known, horizon, half_life) - baseline
+    predicted = baseline + _trust_in_trend(known, baseline_days, half_life) * departure
+    predicted = np.maximum.accumulate(np.maximum(predicted, known[-1]))
     return literal_rows(
         log.sparkSession,
-        zip(days.dates[past + 1 :], actual.tolist(), baseline.tolist(), predicted.tolist()),
+        zip(coming.daily, actual.tolist(), baseline.tolist(), predicted.tolist()),
         snapshotdate="date",
         actual_rows="bigint",
         baseline_rows="double",
@@ -71,33 +70,35 @@ def _baseline(sizes: np.ndarray, horizon: int, days: int) -> np.ndarray:
     return sizes[-1] + np.arange(1, horizon + 1) * ((sizes[-1] - sizes[-1 - days]) / days)
 
 
-def _trend(sizes: np.ndarray, horizon: int) -> np.ndarray:
+def _trend(sizes: np.ndarray, horizon: int, half_life: float) -> np.ndarray:
     """The coming sizes if daily growth goes on along its line, but never falls below zero.
 
-    A line through medians locates the trend, bursts are clipped to a band around it, and least
-    squares on the clipped days restores the mean that medians of counts fall short of.
+    A line through medians locates the trend, bursts are clipped to a band around it, and weighted
+    least squares on the clipped days restores the mean that medians of counts fall short of.
     """
     growth = np.trim_zeros(np.diff(sizes), "f")
     if len(growth) < 2:
         return np.full(horizon, float(sizes[-1]))
-    day, half = np.arange(len(growth)), len(growth) // 2
-    slope = np.median(growth[half:] - growth[:-half]) / half
-    rough = slope * day + np.median(growth - slope * day)
-    band = _BURST_DEVIATIONS * max(_MAD_TO_DEVIATION * np.median(np.abs(growth - rough)), 1.0)
-    line = np.polynomial.Polynomial.fit(day, np.clip(growth, rough - band, rough + band), deg=1)
-    return sizes[-1] + np.cumsum(np.maximum(line(len(growth) + np.arange(horizon)), 0.0))
-
-
-def _trend_is_proven(sizes: np.ndarray, baseline_days: int) -> bool:
-    """Whether the trend, tried on the last known days, never lost and once won by a wide margin."""
-    # Counts scatter by about their square root, so a gain of a few times that may still be luck.
-    luck = _BURST_DEVIATIONS * np.sqrt(sizes[-1])
-    proven = False
+    day = np.arange(1 - len(growth), 1)
+    weights = 2.0 ** (day / half_life)
+    lag = min(len(growth) // 2, max(1, round(half_life)))
+    slope = _median(growth[lag:] - growth[:-lag], weights[lag:]) / lag
+    rough = slope * day + _median(growth - slope * day, weights)
+    band = _BURST_DEVIATIONS * max(_MAD_TO_DEVIATION * _median(abs(growth - rough), weights), 1.0)
+    line = np.polyfit(day, np.clip(growth, rough - band, rough + band), 1, w=np.sqrt(weights))
+    return sizes[-1] + np.cumsum(np.maximum(np.polyval(line, np.arange(1, horizon + 1)), 0.0))
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))
+
+
+def _trust_in_trend(sizes: np.ndarray, baseline_days: int, half_life: float) -> float:
+    """The share of the baseline's squared error that the trend avoids in a typical backtest."""
+    ratios = []
     for days in _BACKTEST_DAYS:
         before, after = sizes[:-days], sizes[-days:]
-        error = np.abs(_trend(before, days) - after).mean()
-        gain = np.abs(_baseline(before, days, baseline_days) - after).mean() - error
-        if gain <= -1:
-            return False
-        proven = proven or gain > max(error, luck)
-    return proven
+        forecasts = _trend(before, days, half_life), _baseline(before, days, baseline_days)
+        trend_error, baseline_error = (abs(forecast - after).mean() + 1 for forecast in forecasts)
+        ratios.append((trend_error / baseline_error) ** 2)
+    return max(0.0, 1 - geometric_mean(ratios))
