@@ -11,12 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.keys import hash_key
-from tidemark.functions.sql import literal, stack
+from tidemark.functions.keys import fingerprint, hash_key
+from tidemark.functions.sql import literal
 from tidemark.functions.times import whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec
 from tidemark.operators.calendar import Schedule
 from tidemark.operators.numbering import nulls_last, number_rows
+from tidemark.session import shuffle_partitions
 
 _DATES_PER_TASK = 5
 _MAX_DATE_SHARES = 32
@@ -78,12 +79,19 @@ def past_snapshots(
     slotted = visible.selectExpr("*", f"{schedule.first_slot(spec.load_time)} AS _slot")
     # Each share of the dates gets tasks of its own, so none multiplies its rows by all the dates.
     share = max(_DATES_PER_TASK, math.ceil(len(schedule) / _MAX_DATE_SHARES))
-    shares = []
-    for first in range(0, max(len(schedule), 1), share):
-        dates = schedule.dates_from(f"greatest(_slot, {first})", until=str(first + share))
-        rows = slotted.where(Schedule(schedule.dates[: first + share]).reaches(spec.load_time))
-        shares.append(rows.selectExpr(*visible.columns, f"explode({dates}) AS snapshotdate"))
-    return stack(shares)
+    if len(schedule) <= share:
+        dates = schedule.dates_from("_slot")
+    else:
+        last, tasks = (len(schedule) - 1) // share, shuffle_partitions(log.sparkSession)
+        draw = fingerprint(*visible.columns, "spark_partition_id()")
+        slotted = slotted.selectExpr(
+            "*",
+            f"pmod({draw}, {math.ceil(tasks / (last + 1))}) AS _part",
+            f"explode(sequence(int(_slot DIV {share}), {last})) AS _share",
+        ).repartition(tasks, "_share", "_part")
+        first = f"_share * {share}"
+        dates = schedule.dates_from(f"greatest(_slot, {first})", until=f"{first} + {share}")
+    return slotted.selectExpr(*visible.columns, f"explode({dates}) AS snapshotdate")
 
 
 def renumber(snopit: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
