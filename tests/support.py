@@ -1,13 +1,12 @@
 """Helpers for breaking jobs and looking at plans and files."""
 
-import io
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tidemark.sources.warehouse import PartitionedTable
 
@@ -36,10 +35,42 @@ def stopped_at(table: str, after_writing: bool = False, in_stream: bool = False)
         yield
 
 
+@contextmanager
+def step_budgets() -> Iterator[dict[str, int]]:
+    """How many more catalog changes and notes each listed table gets before its job is killed."""
+    budgets: dict[str, int] = {}
+
+    def stopping(method):
+        def wrapped(self, *args):
+            if budgets.get(self.qualified_name) == 0:
+                raise Stopped
+            if self.qualified_name in budgets:
+                budgets[self.qualified_name] -= 1
+            return method(self, *args)
+
+        return wrapped
+
+    methods = {name: stopping(getattr(PartitionedTable, name)) for name in ("_alter", "_note")}
+    with mock.patch.multiple(PartitionedTable, **methods):
+        yield budgets
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all that is written as Parquet meanwhile, in any thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().sparkPlan().toString())
+        return write(self, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    """What ``explain`` prints, without the standard output that threads would share."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def files_of(table: PartitionedTable, partition: object) -> set[str]:

@@ -54,6 +54,15 @@ def test_days_in_the_life_of_a_warehouse(run, capsys):
     capsys.readouterr()
     run("publish", "--sql", "SELECT count(*) FROM logs_as_of(DATE '2022-01-16')")
     assert "|11 " in capsys.readouterr().out
+    run("sql", "SELECT count(*) FROM logs_as_of(DATE '2022-01-16')")
+    assert "|11 " in capsys.readouterr().out
+
+
+def test_calendar_of_the_build_holds_for_later_loads(run):
+    stages = ["--stages", "calendar", "tables", "load", "subsets"]
+    run("build", "--calendar-days", "3653", "--date", "2022-07-31", *stages)
+    later = run("load", "--date", "2022-08-01", "--families", "pit")
+    assert sizes(later, "pit_weekly") == sizes(later, "pit_monthly") == {day("07-31"): 7}
 
 
 def test_true_pit_is_rolled_and_corrected(run):

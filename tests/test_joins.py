@@ -5,9 +5,11 @@ from itertools import product
 import pytest
 
 from tests.support import plan_of
-from tests.tables import frame, in_order, values
+from tests.tables import SMALL_LOG, day, frame, in_order, values, write_inputs
 from tidemark.operators.joins import lookup_join, multiplying_join, multiplying_query, salted_join
+from tidemark.plans.publish import Marts
 from tidemark.session import MIN_SLICE_ROWS_SETTING, configured
+from tidemark.sources.inputs import DAILY_TABLES, LOG_TABLES, Inputs
 from tidemark.sources.schemas import Field, TableSchema
 
 SHUFFLE_ALWAYS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -48,6 +50,18 @@ def test_one_key_with_a_large_output_is_shared_among_tasks(spark, form):
     assert max(per_task.values()) < 0.6 * 60**3
 
 
+def test_equal_lines_added_after_publishing_are_joined_in_several_tasks(spark, warehouse, tmp_path):
+    inputs, line = Inputs(spark, write_inputs(tmp_path)), SMALL_LOG[0]
+    pointer = {"log_file_name": line[0], "load_ltz": line[2], "snapshotdate": day("01-15")}
+    with configured(spark, SHUFFLE_ALWAYS | {MIN_SLICE_ROWS_SETTING: 1_000}):
+        marts = Marts.over_inputs(warehouse, inputs)
+        marts.publish(*(warehouse.link(inputs, name) for name in DAILY_TABLES))
+        write_inputs(tmp_path, **dict.fromkeys(LOG_TABLES, [line] * 60), pit_daily=[pointer] * 60)
+        for mart in (marts.view("mart_pit"), marts.logs_as_of(day("01-15"))):
+            per_task = Counter(values(mart, "spark_partition_id()"))
+            assert per_task.total() == 60**3 and max(per_task.values()) < 0.6 * 60**3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_one(spark, tiny_slices, how):
     key = "get(array(1, 2, NULL, id), int(id % 4)) AS key"

@@ -1,19 +1,23 @@
 """Daily loads, the full build and publishing: repeats, stops and side effects."""
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import files_of, plan_of, stopped_at
 from tests.tables import SMALL_LOG, at, day, frame, values, write_inputs
 from tidemark.operators import marts
-from tidemark.plans import journal, loads
+from tidemark.operators.calendar import Calendar
+from tidemark.plans import journal, loads, maintenance
 from tidemark.plans.build import Build
 from tidemark.plans.loads import PIT, SLIM_PIT, SNOPIT
 from tidemark.plans.publish import Marts
 from tidemark.plans.quarantine import quarantine_of
 from tidemark.queries.common import CALENDAR
-from tidemark.sources.inputs import DAILY_TABLES, Inputs
+from tidemark.sources.files import Folder
+from tidemark.sources.inputs import DAILY_TABLES, LOG_TABLES, Inputs
 from tidemark.sources.schemas import LOG
 
 SUNDAY, MONTH_END = day("01-16"), day("01-31")
@@ -42,21 +46,44 @@ def test_load_appends_quarantines_journals_and_reports(warehouse, log):
     assert runs == [("snopit_daily", SUNDAY, "ok")]
 
 
-@pytest.mark.parametrize("incremental", [False, True])
-def test_later_loads_leave_history_alone_and_renew_the_subsets(warehouse, log, incremental):
+def test_later_loads_leave_history_alone_and_renew_the_subsets(warehouse, log):
     daily, weekly = PIT.table(warehouse), PIT.table(warehouse, "weekly")
-    loads.daily_load(warehouse, PIT, log, CALENDAR, SUNDAY, incremental)
+    loads.daily_load(warehouse, PIT, log, CALENDAR, SUNDAY)
     history, derived = files_of(daily, SUNDAY), files_of(weekly, SUNDAY)
     for _ in range(2):
-        loads.daily_load(warehouse, PIT, log, CALENDAR, MONTH_END, incremental)
+        loads.daily_load(warehouse, PIT, log, CALENDAR, MONTH_END)
     assert files_of(daily, SUNDAY) == history
-    assert (files_of(weekly, SUNDAY) == derived) == incremental
+    assert files_of(weekly, SUNDAY) == derived
+    assert len(Folder(warehouse.spark, weekly.location).matching("b*")) == 1
     assert {
         grain: values(PIT.table(warehouse, grain).read().groupBy("snapshotdate").count())
         for grain in PIT.grains
     } == {"weekly": [(SUNDAY, 8)], "monthly": [(MONTH_END, 16)], "current": [(MONTH_END, 16)]}
 
 
+def test_rebuilt_sunday_reaches_the_weekly_table(warehouse, log):
+    loads.daily_load(warehouse, PIT, log, CALENDAR, SUNDAY)
+    maintenance.refresh_snapshots(warehouse, PIT, log, [], requested=[SUNDAY])
+    loads.derive_subsets(warehouse, PIT, CALENDAR)
+    assert PIT.table(warehouse, "weekly").read().count() == 7
+
+
+def test_stored_calendar_decides_the_subsets(warehouse, log, caplog):
+    loads.store_calendar(warehouse, Calendar.between(day("07-01"), day("07-31")))
+    for run_date in (day("07-31"), day("08-01")):
+        assert "lies outside" not in caplog.text
+        loads.daily_load(warehouse, SLIM_PIT, log, CALENDAR, run_date)
+    assert SLIM_PIT.table(warehouse, "weekly").partitions() == {day("07-31")}
+    assert "2022-08-01 lies outside" in caplog.text
+
+
+def test_appended_files_are_sorted_by_hash_key(warehouse, odd):
+    loads.append_snapshot(warehouse, PIT, odd.read("game_logs"), SUNDAY)
+    for uri in files_of(PIT.table(warehouse), SUNDAY):
+        keys = pq.ParquetFile(urlparse(uri).path).read().column(0).drop_null().to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_run_date_is_today_by_default(warehouse, log):
     earliest = loads.utc_today()
     report = loads.daily_load(warehouse, SLIM_PIT, log, CALENDAR)
@@ -114,7 +141,7 @@ def test_published_objects_show_later_rows_and_prune_by_date(spark, warehouse, s
     log.append(small_log)
     tables = [loads.start_empty(warehouse, family).qualified_name for family in (PIT, SNOPIT)]
     published = Marts(warehouse, log.qualified_name, log.qualified_name)
-    published.publish(*tables, SUNDAY)
+    published.publish(*tables)
     assert [rows.count() for rows in published.objects(SUNDAY).values()] == [0, 0, 0]
 
     log.append(frame(spark, LOG, [OVERLONG_PAYLOAD]))
@@ -128,9 +155,23 @@ def test_published_objects_show_later_rows_and_prune_by_date(spark, warehouse, s
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_files_added_to_linked_inputs_show_in_plain_sql(spark, warehouse, tmp_path):
+    inputs, line = Inputs(spark, str(tmp_path)), frame(spark, LOG, SMALL_LOG[:1])
+    tables = dict.fromkeys(LOG_TABLES, line)
+    tables |= {f"{family.name}_daily": family.snapshot(line, SUNDAY) for family in (PIT, SNOPIT)}
+    for name, rows in tables.items():
+        rows.write.parquet(inputs.path(name))
+    published = Marts.over_inputs(warehouse, inputs)
+    published.publish(*(warehouse.link(inputs, name) for name in DAILY_TABLES))
+    assert [rows.count() for rows in published.objects(SUNDAY).values()] == [1, 1, 1]
+    for name, rows in tables.items():
+        rows.write.mode("append").parquet(inputs.path(name))
+    assert [rows.count() for rows in published.objects(SUNDAY).values()] == [8, 2, 8]
+
+
 def test_published_views_equal_the_dataframe_marts(warehouse, odd, tiny_slices):
     published = Marts.over_inputs(warehouse, odd)
-    published.publish(*(warehouse.link(odd, name) for name in DAILY_TABLES), SUNDAY)
+    published.publish(*(warehouse.link(odd, name) for name in DAILY_TABLES))
     pit, snopit = odd.daily_tables().values()
     assert values(published.view("mart_snopit")) == values(marts.snopit_mart(snopit, odd.logs()))
     assert values(published.view("mart_pit")) == values(marts.pit_mart(pit, odd.logs()))

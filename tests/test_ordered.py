@@ -71,16 +71,30 @@ def test_neighbours_and_fills_cross_the_cuts(spark, tiny_slices, texts):
 
 
 @pytest.mark.parametrize("copies", [1, 12])
-def test_cuts_planned_on_other_rows_give_the_same_numbers(spark, tiny_slices, copies):
+def test_view_made_on_other_rows_gives_the_same_numbers(spark, tiny_slices, copies):
     earlier = [("hot", place, None) for place in range(0, 60, 2)] * copies
     frame(spark, ROWS, earlier).createOrReplaceTempView("growing")
-    query = numbering_query(spark, "SELECT key, place FROM growing", ["key"], ["place"])
+    select = "SELECT key, place FROM growing"
+    query = numbering_query(spark.sql(select), select, ["key"], ["place"], ["place DIV 7"])
     later = "SELECT if(id < 90, 'hot', 'cold') AS key, least(id - 10, 70) AS place FROM range(100)"
     spark.sql(later).createOrReplaceTempView("growing")
     numbered = values(spark.sql(query))
     assert [number for _, _, number in numbered] == [*range(1, 11), *range(1, 91)]
 
 
+def test_group_that_grows_after_a_view_is_made_is_numbered_in_several_tasks(spark):
+    select = "SELECT key, place FROM growing"
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    grown = spark.range(40_000).selectExpr("id DIV 40000 AS key", "id AS place")
+    with configured(spark, unmerged | {MIN_SLICE_ROWS_SETTING: 1_000}):
+        grown.limit(5).createOrReplaceTempView("growing")
+        query = numbering_query(spark.sql(select), select, ["key"], ["place"], ["place DIV 1000"])
+        grown.createOrReplaceTempView("growing")
+        numbered = values(spark.sql(query), "sequence_number - place", "spark_partition_id()")
+    assert {lead for lead, _ in numbered} == {1} and len(numbered) == 40_000
+    assert max(Counter(numbered).values()) < 0.6 * 40_000
+
+
 def test_dominant_group_loaded_in_one_instant_is_cut_evenly(spark):
     rows = spark.range(90_000).selectExpr(
         "if(id % 3 = 0, X'00ff', binary(string(id % 5000))) AS key",

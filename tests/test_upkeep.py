@@ -1,6 +1,7 @@
 """Refreshes and repairs touch only what they must, and can be repeated and resumed."""
 
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from tidemark.plans import journal, loads, maintenance, recovery, repairs, rolli
 from tidemark.plans.loads import SNOPIT
 from tidemark.session import configured
 from tidemark.sources import schemas
+from tidemark.sources.warehouse import Warehouse
 
 SATURDAY, SUNDAY, EARLY = day("01-15"), day("01-16"), day("01-02")
 
@@ -44,7 +46,18 @@ def test_refresh_builds_rebuilds_and_keeps(warehouse, small_log, daily):
     once = values(daily.read())
     assert refresh() == set()
     assert values(daily.read()) == once and files_of(daily, SATURDAY) == kept
-    assert values(journal.read_runs(warehouse), "snapshotdate") == [(day("01-14"),)]
+    runs = journal.read_runs(warehouse)
+    entries = [(day("01-14"), "ok"), *[(EARLY, "rebuilt"), (SUNDAY, "rebuilt")] * 2]
+    assert values(runs, "snapshotdate", "run_status") == in_order(entries)
+    assert recovery.find_damage(runs, [daily.name]) == []
+    audit = maintenance.audit_refreshes(warehouse, {daily.name: daily.read()}, runs)
+    assert values(audit.where("is_last_refresh"), "snapshotdate") == [(EARLY,), (SUNDAY,)]
+
+
+def test_half_a_year_of_snapshots_takes_one_scan_and_one_numbering(odd):
+    rows = SNOPIT.past_snapshots(odd.read("game_logs"), Calendar(day("01-01"), 181).daily)
+    plan = plan_of(rows, "simple")
+    assert plan.count("FileScan") == plan.count("Window [") == 1
 
 
 def test_each_backfilled_date_extends_the_one_before(warehouse, odd, tiny_slices):
@@ -84,6 +97,17 @@ def test_retention_drops_whole_dates_once(daily):
     assert files_of(daily, SUNDAY) == kept
 
 
+def test_retired_folders_are_exactly_those_that_no_table_reads(spark, tmp_path, small_log):
+    home = Warehouse(spark, str(tmp_path))
+    for run_date in (SATURDAY, SUNDAY, SUNDAY):
+        loads.append_snapshot(home, SNOPIT, small_log, run_date)
+    maintenance.apply_retention(SNOPIT.table(home), RetentionPolicy(3, 30), day("01-31"))
+    listed = values(maintenance.retired_folders(home).where("bytes > 0"), "folder")
+    live = {Path(urlparse(uri).path).parent for uri in files_of(SNOPIT.table(home), SUNDAY)}
+    unread = {file.parent for file in tmp_path.rglob("*.parquet")} - live
+    assert {Path(urlparse(uri).path) for (uri,) in listed} == unread and len(unread) == 2
+
+
 def test_audit_trail_keeps_earlier_entries(warehouse, daily):
     for _ in range(2):
         runs = journal.read_runs(warehouse)

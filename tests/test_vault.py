@@ -51,6 +51,16 @@ def test_stopped_merge_leaves_a_whole_log_and_is_completed(spark, warehouse, tab
     assert values(quarantined, *LOG.names) == [KEYLESS]
 
 
+def test_corrected_line_rewrites_only_the_week_it_was_loaded_in(spark, warehouse):
+    log, other = warehouse.batches("game_logs"), ("c.json", 2, at("01-04"))
+    stored = frame(spark, LOG, [SMALL_LOG[0], ("c.json", 1, at("01-03")), other])
+    vault.adopt_log(log, stored, "week")
+    untouched = files_of(log, "loaded_2022-01-10")
+    vault.merge_delivery(log, frame(spark, LOG, [CORRECTED]), PAYLOAD.names)
+    assert values(log.rows()) == values(frame(spark, LOG, [SMALL_LOG[0], CORRECTED, other]))
+    assert untouched and files_of(log, "loaded_2022-01-10") == untouched
+
+
 def test_hub_keeps_entities_that_left_their_source(spark, warehouse, small_log):
     hub = warehouse.batches("hub")
     vault.load_hub(hub, {"log": small_log})

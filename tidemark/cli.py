@@ -15,7 +15,7 @@ from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.operators.periods import RetentionPolicy
 from tidemark.plans import journal, loads, maintenance, recovery, repairs, rolling, vault
 from tidemark.plans.build import STAGES, Build
-from tidemark.plans.publish import Marts
+from tidemark.plans.publish import Marts, mart_sql
 from tidemark.plans.verification import verify
 from tidemark.queries.catalog import QUERIES
 from tidemark.queries.common import CALENDAR, readable
@@ -48,12 +48,10 @@ class Commands:
         loads.adopt(self.warehouse, self.inputs.daily_tables())
         self._own(journal.JOURNAL_TABLE)
 
-    def load(self, families: Sequence[str] = tuple(FAMILIES), incremental: bool = False) -> None:
+    def load(self, families: Sequence[str] = tuple(FAMILIES)) -> None:
         """Append the run date's snapshots and renew the weekly, monthly and current tables."""
         for name in families:
-            loads.daily_load(
-                self.warehouse, FAMILIES[name], self._log(), self.calendar, self.day, incremental
-            )
+            loads.daily_load(self.warehouse, FAMILIES[name], self._log(), self.calendar, self.day)
 
     def refresh(
         self,
@@ -79,6 +77,10 @@ class Commands:
         policy = RetentionPolicy(daily_days, weekly_days)
         return maintenance.apply_retention(FAMILIES[family].table(self.warehouse), policy, self.day)
 
+    def retired(self) -> DataFrame:
+        """List the folders of expired and replaced rows, which are safe to purge."""
+        return maintenance.retired_folders(self.warehouse)
+
     def repair(self, family: str, defect: str) -> None:
         """Mend a daily table's repeated rows, hash keys, ordinals or file layout."""
         daily = FAMILIES[family].table(self.warehouse)
@@ -133,12 +135,16 @@ class Commands:
         """Publish the marts and the as-of function; show a few rows of each, or run a statement."""
         marts = Marts.over_inputs(self.warehouse, self.inputs)
         pit, snopit = (self.warehouse.link(self.inputs, name) for name in tables.DAILY_TABLES)
-        marts.publish(pit, snopit, self.day)
+        marts.publish(pit, snopit)
         if sql:
             return marts.sql(sql)
         marts.show(self.inputs.read("pit_daily"), self.day)
         return None
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement on the marts as they were last published."""
+        return mart_sql(self.warehouse.spark, self.warehouse.mart_schema(), statement)
+
     def stream(self, job: str, files_per_batch: int = 1000, every: str | None = None) -> DataFrame:
         """Process new files of the input tables once, or keep doing so, say every '1 minute'."""
         warehouse, spark = self.warehouse, self.warehouse.spark
@@ -168,8 +174,10 @@ class Commands:
     def _own(self, name: str) -> BatchTable:
         """The warehouse's copy of an input table, made when it is first about to change."""
         table = self.warehouse.batches(name)
+        table.settle()
         if not table.partitions():
-            table.replace(tables.Inputs(self.inputs.spark, self.inputs.folder).read(name))
+            copy_in = vault.adopt_log if name == "game_logs" else BatchTable.replace
+            copy_in(table, tables.Inputs(self.inputs.spark, self.inputs.folder).read(name))
         return table
 
     def _renew_subsets(self, families: Sequence[str]) -> None:
@@ -205,8 +213,8 @@ def parser() -> argparse.ArgumentParser:
     lasting.add_argument("--warehouse", required=True, help="folder of the tables to keep")
     lasting.add_argument("--schema", help="their catalog schema; by default named for the folder")
     lasting.add_argument("--date", type=date.fromisoformat, help="run date; by default today (UTC)")
-    lasting.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR.start)
-    lasting.add_argument("--calendar-days", type=int, default=CALENDAR.days)
+    lasting.add_argument("--calendar-start", type=date.fromisoformat, help="kept for later runs")
+    lasting.add_argument("--calendar-days", type=int, help="kept for later runs")
     for name, method in vars(Commands).items():
         if inspect.isfunction(method) and not name.startswith("_"):
             _add_command(commands, method, lasting, given=1)
@@ -230,7 +238,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = args.function(spark, args.input, **options)
         else:
             warehouse = Warehouse(spark, args.warehouse, args.schema)
-            calendar = Calendar(args.calendar_start, args.calendar_days)
+            calendar = _calendar(warehouse, args.calendar_start, args.calendar_days)
             day = args.date or loads.utc_today()
             commands = Commands(warehouse, warehouse.over(args.input), calendar, day)
             result = args.function(commands, **options)
@@ -240,6 +248,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             readable(result).show(truncate=False)
 
 
+def _calendar(warehouse: Warehouse, start: date | None, days: int | None) -> Calendar:
+    """The warehouse's calendar, after storing any change that the options ask for."""
+    present = loads.stored_calendar(warehouse) or CALENDAR
+    wanted = Calendar(start or present.start, present.days if days is None else days)
+    if wanted != present:
+        loads.store_calendar(warehouse, wanted)
+    return wanted
+
+
 def _add_command(commands, function: Callable, parent: argparse.ArgumentParser, given: int) -> None:
     """Offer a function as a command, with an argument per parameter after the first ``given``."""
     summary = inspect.getdoc(function).splitlines()[0]

@@ -21,20 +21,22 @@ def winning_lines(
     """The delivered lines that belong in the log; ``merge_action`` is 'inserted' or 'updated'.
 
     A line is a business key and row id. Its greatest delivered row, by load time and then payload,
-    wins if the log lacks the line or has only earlier loads of it.
+    wins if the log lacks the line or has only earlier loads of it. ``replaces`` lists the log's
+    ``batch_id`` values that hold those earlier loads.
     """
     line = [spec.business_key, spec.row_id]
     candidates = delivery.groupBy(*line).agg(*named(row=f"max({struct(spec.load_time, *payload)})"))
-    loads = log.select(*line, spec.load_time)
+    loads = log.select(*line, spec.load_time, "batch_id")
     stored = (
         salted_join(loads, delivery.select(line).distinct(), line, "left_semi")
         .groupBy(*line)
-        .agg(*named(stored_rows="count(*)", stored_load=f"max({spec.load_time})"))
+        .agg(*named(replaces="collect_set(batch_id)", stored_load=f"max({spec.load_time})"))
     )
     return (
         candidates.join(stored, line, "left")
         .where(f"stored_load IS NULL OR row.{spec.load_time} > stored_load")
-        .selectExpr(*line, "row.*", "nvl2(stored_rows, 'updated', 'inserted') AS merge_action")
+        .selectExpr(*line, "row.*", "replaces")
+        .selectExpr("*", "nvl2(replaces, 'updated', 'inserted') AS merge_action")
     )
 
 

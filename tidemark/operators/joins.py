@@ -78,40 +78,49 @@ def multiplying_join(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
 
 
 def multiplying_query(
-    spark: SparkSession,
-    queries: Sequence[str],
-    keys: Sequence[str],
-    typical_filter: str = "true",
+    spark: SparkSession, queries: Sequence[str], keys: Sequence[str], pointers: str | None = None
 ) -> str:
-    """:func:`multiplying_join` as SQL for a view, salted for the keys that are heavy today.
+    """:func:`multiplying_join` as SQL for a view, which finds its heavy keys whenever it is read.
 
-    Rows are dealt by their values alone, so that filters on the view still reach the scans; a
-    ``typical_filter`` on the first table says which part of it to plan for. Keys that grow heavy
-    later are left to adaptive execution, as in :func:`lookup_join`. For that the result of the
-    first join is shuffled again, so the largest table should come last.
+    Rows are dealt by their values, so that filters on the view still reach the scans. Identical
+    rows therefore need a column that parts them, such as their position in their file.
+
+    ``pointers`` is a further side that is taken to repeat each key about as often as the others
+    do. It is not counted, so a filter that prunes it is not undone by a pass over all of it.
     """
-    queries = [
-        f"SELECT *, {fingerprint(*keys)} AS _fingerprint FROM ({query}) WHERE {all_present(*keys)}"
-        for query in queries
-    ]
-    sides, on = [spark.sql(query) for query in queries], list(keys)
-    _require_same_types(sides, keys)
-    if heavy := _heavy_keys([sides[0].where(typical_filter), *sides[1:]]):
-        queries = [
-            f"""SELECT /*+ BROADCAST(heavy) */ side.*,
-                       explode({_lanes_of(index, fingerprint(*side.columns))}) AS _lane
-                FROM ({query}) AS side LEFT JOIN ({_heavy_query(heavy)}) AS heavy
-                USING (_fingerprint)"""
-            for index, (query, side) in enumerate(zip(queries, sides, strict=True))
-        ]
-        on.append("_lane")
-        unmerged = f"REPARTITION({shuffle_partitions(spark)}, _fingerprint, {', '.join(on)})"
-        queries[-1] = f"SELECT /*+ {unmerged} */ * FROM ({queries[-1]})"
-    joined, *middle, last = queries
-    for query in middle:
-        unmarked = f"SELECT * EXCEPT (_fingerprint) FROM ({query})"
-        joined = f"SELECT * FROM ({joined}) JOIN ({unmarked}) USING ({', '.join(on)})"
-    return f"SELECT * FROM ({joined}) JOIN ({last}) USING (_fingerprint, {', '.join(on)})"
+
+    def marked(query: str) -> str:
+        mark = f"{fingerprint(*keys)} AS _fingerprint"
+        return f"SELECT *, {mark} FROM ({query}) WHERE {all_present(*keys)}"
+
+    lane_rows, tasks = min_slice_rows(spark), shuffle_partitions(spark)
+    marks = (f"SELECT _fingerprint, {i} side FROM ({marked(q)})" for i, q in enumerate(queries))
+    sizes = [f"double(count_if(side = {index}))" for index in range(len(queries))]
+    output = "product * array_max(sizes)" if pointers else "product"
+    lanes = f"least({output} / {lane_rows}, array_max(sizes), {_LANES_PER_PARTITION * tasks})"
+    heavy = f"""
+        SELECT _fingerprint, array_position(sizes, array_max(sizes)) - 1 AS _dealt,
+               int(ceil({lanes})) AS _lanes
+        FROM (
+            SELECT _fingerprint, array({", ".join(sizes)}) AS sizes, {" * ".join(sizes)} AS product
+            FROM ({" UNION ALL ".join(marks)}) GROUP BY _fingerprint
+        )
+        WHERE {output} > {2 * lane_rows}
+        ORDER BY {output} DESC, _fingerprint LIMIT {MAX_SALTED_KEYS}
+    """
+    *others, first = (
+        f"""SELECT /*+ BROADCAST(heavy) */ side.*,
+                   explode({_lanes_of(index, f"_draw{index}")}) AS _lane
+            FROM (SELECT *, {fingerprint("*")} AS _draw{index} FROM ({marked(query)})) AS side
+            LEFT JOIN heavy USING (_fingerprint)"""
+        for index, query in enumerate([*queries, pointers] if pointers else queries)
+    )
+    # A stated partition count stops Spark from merging partitions by their size before the join.
+    on = ", ".join(["_fingerprint", *keys, "_lane"])
+    joined = f"SELECT /*+ REPARTITION({tasks}, {on}) */ * FROM ({first})"
+    for side in others:
+        joined = f"SELECT * FROM ({joined}) JOIN ({side}) USING ({on})"
+    return f"WITH heavy AS ({heavy}) {joined}"
 
 
 def _marked(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
@@ -150,12 +159,9 @@ def _heavy_keys(sides: Sequence[DataFrame]) -> list[tuple[int, int, int]]:
     ]
 
 
-def _heavy_query(heavy: Sequence[tuple[int, int, int]]) -> str:
-    return f"VALUES {', '.join(map(str, heavy))} AS heavy(_fingerprint, _dealt, _lanes)"
-
-
 def _with_lane_counts(side: DataFrame, heavy: Sequence[tuple[int, int, int]]) -> DataFrame:
-    lanes = side.sparkSession.sql(_heavy_query(heavy))
+    listed = ", ".join(map(str, heavy))
+    lanes = side.sparkSession.sql(f"VALUES {listed} AS heavy(_fingerprint, _dealt, _lanes)")
     return side.join(F.broadcast(lanes), "_fingerprint", "left")  # At most MAX_SALTED_KEYS rows.
 
 

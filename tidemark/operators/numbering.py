@@ -6,10 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sql import named, stack
+from tidemark.functions.sql import named, stack, struct
 from tidemark.operators.ordered import GroupOrder
 from tidemark.session import min_slice_rows, shuffle_partitions
 
+# A group that is not among this many largest holds under 0.01 % of the rows.
+MAX_SLICED_GROUPS = 10_000
+
 
 def nulls_last(column: str) -> tuple[str, str]:
     """The order terms that sort a column ascending with its nulls at the end."""
@@ -74,35 +77,36 @@ def number_rows(
 
 
 def numbering_query(
-    spark: SparkSession, query: str, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, query: str, keys: Sequence[str], order: Sequence[str], slice_by: Sequence[str]
 ) -> str:
-    """:func:`number_rows` as SQL for a view over ``query``, cut where its groups are large today.
+    """:func:`number_rows` as SQL for a view, which finds its large groups whenever it is read.
 
-    ``order`` must cover all columns but the keys. Cuts that have gone stale still give the right
-    numbers.
+    ``order`` must cover all columns but the keys. A large group is sorted in slices of equal
+    ``slice_by``, which must be a coarser form of ``order``, and totals are carried across them.
+    ``rows`` is the present result of ``query``; if it has masses of copies, the view merges them.
     """
-    rows = spark.sql(query)
+    spark = rows.sparkSession
     plan = GroupOrder.plan(rows, keys, order)
-    columns, group = ", ".join(rows.columns), ", ".join(keys)
-    running = f"ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    if plan.is_oversized is None:
-        number = f"count(*) OVER (PARTITION BY {group} {running})"
-        return f"SELECT *, {number} AS sequence_number FROM ({query})"
-
+    columns, group = ", ".join(rows.columns), struct(*keys)
     weighted = f"SELECT *, 1L AS _copies FROM ({query})"
     if plan.heavy_ties:
         weighted = f"SELECT {columns}, count(*) AS _copies FROM ({query}) GROUP BY {columns}"
-    sliced = f"SELECT *, {plan.slice_number} AS _slice FROM ({weighted})"
     totals = f"""
-        SELECT /*+ BROADCAST(carries) */ {columns}, _copies,
-               sum(_copies) OVER (PARTITION BY {group}, _slice {running})
-               + coalesce(_carry, 0) AS _last
-        FROM ({sliced}) LEFT JOIN (
-            SELECT struct({group}, _slice) AS _of,
-                   sum(sum(_copies)) OVER (PARTITION BY {group} ORDER BY _slice)
-                   - sum(_copies) AS _carry
-            FROM ({sliced}) WHERE {plan.is_oversized} GROUP BY {group}, _slice
-        ) AS carries ON _of = struct({group}, _slice)
+        WITH large AS (
+            SELECT _large FROM (SELECT {group} AS _large, count(*) AS n FROM ({query}) GROUP BY 1)
+            WHERE n > {2 * min_slice_rows(spark)} ORDER BY n DESC, _large LIMIT {MAX_SLICED_GROUPS}
+        ), sliced AS (
+            SELECT /*+ BROADCAST(large) */ *,
+                   struct({group} AS owner, nvl2(_large, {struct(*slice_by)}, NULL) AS part) _slice
+            FROM ({weighted}) LEFT JOIN large ON _large = {group}
+        ), carries AS (
+            SELECT _slice, sum(n) OVER (PARTITION BY _slice.owner ORDER BY _slice.part) - n _carry
+            FROM (SELECT _slice, sum(_copies) n FROM sliced WHERE _large IS NOT NULL GROUP BY 1)
+        )
+        SELECT {columns}, _copies, coalesce(_carry, 0) + sum(_copies) OVER (
+                   PARTITION BY _slice ORDER BY {", ".join(order)} ROWS UNBOUNDED PRECEDING
+               ) AS _last
+        FROM sliced LEFT JOIN carries USING (_slice)
     """
     if not plan.heavy_ties:
         return f"SELECT {columns}, _last AS sequence_number FROM ({totals})"
@@ -110,7 +114,7 @@ def numbering_query(
     return f"""
         SELECT {columns}, _last - _copies + _copy AS sequence_number FROM (
             SELECT *, {copies} FROM (
-                SELECT /*+ REPARTITION({shuffle_partitions(spark)}, {group}, _last, _before) */ *
+                SELECT /*+ REPARTITION({shuffle_partitions(spark)}, {columns}, _before) */ *
                 FROM (SELECT *, {starts} FROM ({totals}))
             )
         )

@@ -98,7 +98,7 @@ def refresh_status(
                 entity_count=f"count(DISTINCT {spec.hash_key})",
                 attempt_count="count(run_id)",
                 ok_count="count_if(run_status = 'ok')",
-                refreshed_at="max(if(run_status = 'ok', finished_at, NULL))",
+                refreshed_at="max(if(run_status IN ('ok', 'rebuilt'), finished_at, NULL))",
             )
         )
     )

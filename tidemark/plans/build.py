@@ -16,7 +16,7 @@ from tidemark.operators import mart_sizes
 from tidemark.operators.calendar import Calendar
 from tidemark.operators.summaries import labelled, measures
 from tidemark.plans import journal, loads
-from tidemark.plans.loads import PIT, SNOPIT, Family
+from tidemark.plans.loads import CALENDAR_TABLE, PIT, SNOPIT, Family
 from tidemark.plans.publish import Marts
 from tidemark.plans.verification import verify
 from tidemark.session import together
@@ -26,7 +26,6 @@ from tidemark.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 STAGES = ("calendar", "tables", "load", "subsets", "marts", "verify")
-CALENDAR_TABLE = "as_of_date"
 
 
 @dataclass(frozen=True)
@@ -47,7 +46,7 @@ class Build:
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
         steps = {
-            "calendar": self._write_calendar,
+            "calendar": lambda: loads.store_calendar(self.warehouse, self.calendar),
             "tables": lambda: self._for_both(partial(self._create, keep=resume)),
             "load": lambda: self._for_both(self._load),
             "subsets": lambda: self._for_both(self._derive),
@@ -90,10 +89,6 @@ class Build:
     def _for_both(self, step: Callable[[Family], None]) -> None:
         together(self.warehouse.spark, partial(step, PIT), partial(step, SNOPIT))
 
-    def _write_calendar(self) -> None:
-        dimension = self.calendar.dimension(self.warehouse.spark)
-        self.warehouse.batches(CALENDAR_TABLE).replace(dimension)
-
     def _create(self, family: Family, keep: bool) -> None:
         if not (keep and family.table(self.warehouse).exists()):
             loads.start_empty(self.warehouse, family)
@@ -110,7 +105,7 @@ class Build:
 
     def _publish(self) -> None:
         pit, snopit = (family.table(self.warehouse).qualified_name for family in (PIT, SNOPIT))
-        Marts.over_inputs(self.warehouse, self.inputs).publish(pit, snopit, self.run_date)
+        Marts.over_inputs(self.warehouse, self.inputs).publish(pit, snopit)
 
     def _verify(self) -> None:
         summary = verify(

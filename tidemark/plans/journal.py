@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.sql import literal_rows
 from tidemark.sources.schemas import RUNS
@@ -24,21 +25,39 @@ def read_runs(warehouse: Warehouse) -> DataFrame:
 
 
 @contextmanager
-def attempt(warehouse: Warehouse, table: str, *days: date) -> Iterator[None]:
-    """Journal the enclosed load as 'running' and, unless it is killed, then 'ok' or 'failed'."""
+def attempt(
+    warehouse: Warehouse, table: str, *days: date, rebuilt: Collection[date] = ()
+) -> Iterator[str]:
+    """Journal the enclosed load as 'running' and, unless it is killed, then 'ok' or 'failed'.
+
+    Yields the attempt's id. Dates that the load replaces cannot come out doubled or half-written,
+    so they are journalled only on success, as 'rebuilt'.
+    """
     batch_id, started_at = new_batch_id(), datetime.now(UTC)
-    runs = [(secrets.randbits(63), table, day, started_at) for day in days]
+    runs = {day: (secrets.randbits(63), table, day, started_at) for day in (*days, *rebuilt)}
 
-    def record(status: str, finished_at: datetime | None) -> None:
-        if runs:
-            entries = [(*run, finished_at, status, batch_id) for run in runs]
+    def record(statuses: dict[date, str], finished_at: datetime | None) -> None:
+        if statuses:
+            entries = [(*runs[day], finished_at, statuses[day], batch_id) for day in statuses]
             rows = literal_rows(warehouse.spark, entries, **RUNS.types, batch_id="string")
             warehouse.batches(JOURNAL_TABLE).overwrite(rows.coalesce(1))
 
-    record("running", None)
+    record(dict.fromkeys(days, "running"), None)
     try:
-        yield
+        yield batch_id
     except Exception:
-        record("failed", datetime.now(UTC))
+        record(dict.fromkeys(days, "failed"), datetime.now(UTC))
         raise
-    record("ok", datetime.now(UTC))
+    record(dict.fromkeys(days, "ok") | dict.fromkeys(rebuilt, "rebuilt"), datetime.now(UTC))
+
+
+def finish_if_stopped(warehouse: Warehouse, attempt_id: str) -> bool:
+    """Mark as 'ok' an attempt whose rows are known to be stored; return whether it was not yet."""
+    journal = warehouse.batches(JOURNAL_TABLE)
+    if attempt_id not in journal.partitions():
+        return False
+    unfinished = journal.read([attempt_id]).where("run_status != 'ok'")
+    if stopped := not unfinished.isEmpty():
+        finished = {"finished_at": F.now(), "run_status": F.lit("ok")}
+        journal.overwrite(journal.read([attempt_id]).withColumns(finished))
+    return stopped

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -21,6 +21,8 @@ from tidemark.sources.warehouse import SnapshotTable, Warehouse
 
 logger = logging.getLogger(__name__)
 
+CALENDAR_TABLE = "as_of_date"
+
 
 @dataclass(frozen=True)
 class Family:
@@ -84,34 +86,50 @@ def adopt(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> list[Snapsho
     return copies
 
 
-def append_snapshot(warehouse: Warehouse, family: Family, log: DataFrame, day: date) -> None:
+def store_calendar(warehouse: Warehouse, calendar: Calendar) -> None:
+    """Make ``calendar`` the one from which the warehouse's weekly and monthly tables are drawn."""
+    warehouse.batches(CALENDAR_TABLE).replace(calendar.dimension(warehouse.spark))
+
+
+def stored_calendar(warehouse: Warehouse) -> Calendar | None:
+    table = warehouse.batches(CALENDAR_TABLE)
+    if not table.partitions():
+        return None
+    return Calendar.between(*table.read().selectExpr("min(as_of)", "max(as_of)").first())
+
+
+def append_snapshot(
+    warehouse: Warehouse, family: Family, log: DataFrame, day: date, write_id: str | None = None
+) -> None:
     """Add a pointer per log row to the daily table, and quarantine the rows that do not fit."""
     daily = family.table(warehouse)
     # The quarantine comes first and is replaced per date, so no stop can lose or double its rows.
     quarantine_of(warehouse, daily.name).append(family.gate.rejected(log), f"run_{day}")
-    daily.append(family.snapshot(log, day), day)
+    daily.append(family.snapshot(log, day), day, write_id)
 
 
-def derive_subsets(
-    warehouse: Warehouse,
-    family: Family,
-    calendar: Calendar,
-    changed: Collection[date] | None = None,
-) -> None:
-    """Replace the family's weekly, monthly and current tables, reading only the dates they keep.
+def derive_subsets(warehouse: Warehouse, family: Family, calendar: Calendar) -> None:
+    """Bring the family's weekly, monthly and current tables up to date with its daily table.
 
-    If only some dates have ``changed`` since they were last derived, the others are not copied
-    again.
+    The dates come from the warehouse's stored calendar, or from ``calendar`` if it has none. A date
+    is copied only if its daily partition was written after the last copy.
     """
-    daily = family.table(warehouse)
+    daily, calendar = family.table(warehouse), stored_calendar(warehouse) or calendar
+    daily.settle()
     stored = Schedule(daily.partitions())
     schedules = calendar.grains | {"current": stored.dates[-1:]}
+    for latest in schedules["current"]:
+        if not calendar.start <= latest <= calendar.end:
+            logger.warning("%s: %s lies outside %s", daily.name, latest, calendar)
 
     def derive(grain: str) -> None:
         table, kept = family.table(warehouse, grain), set(schedules[grain]).intersection(stored)
+        table.settle()
         present = table.partitions()
-        settled = set() if changed is None else (kept & present).difference(changed)
-        table.overwrite(daily.read(kept - settled), covering=present - settled)
+        copied, loaded = (side.write_ids(kept & present) for side in (table, daily))
+        fresh = {day for day in copied.keys() & loaded.keys() if copied[day] > loaded[day]}
+        if not (table.exists() and kept == present == fresh):
+            table.overwrite(daily.read(kept - fresh), covering=present - fresh)
 
     together(warehouse.spark, *(partial(derive, grain) for grain in family.grains))
 
@@ -122,22 +140,24 @@ def daily_load(
     log: DataFrame,
     calendar: Calendar,
     run_date: date | None = None,
-    incremental: bool = False,
 ) -> LoadReport:
     """Append the snapshot of ``run_date``, today by default, and renew the derived tables.
 
-    A second completed run of one date appends again; ``refresh_snapshots`` is the repeatable way.
-    An ``incremental`` load trusts that the derived tables' other dates are up to date.
+    A run that was stopped after storing its rows is only completed. A second completed run of one
+    date appends again; ``refresh_snapshots`` is the repeatable way.
     """
     run_date = run_date or utc_today()
     daily = family.table(warehouse)
-    with journal.attempt(warehouse, daily.name, run_date):
-        append_snapshot(warehouse, family, log, run_date)
+    daily.settle()
+    last_write = daily.write_ids([run_date]).get(run_date)
+    if not (last_write and journal.finish_if_stopped(warehouse, last_write)):
+        with journal.attempt(warehouse, daily.name, run_date) as attempt_id:
+            append_snapshot(warehouse, family, log, run_date, attempt_id)
 
     rows = daily.read()
     _, summary, top_entities = together(
         warehouse.spark,
-        lambda: derive_subsets(warehouse, family, calendar, [run_date] if incremental else None),
+        lambda: derive_subsets(warehouse, family, calendar),
         summaries.summarize(rows, family.spec).first,
         summaries.top_entities(rows, spec=family.spec).collect if family.numbered else list,
     )

@@ -37,7 +37,7 @@ def refresh_snapshots(
     daily, requested = family.table(warehouse), set(requested)
     missing = set(scheduled) - requested - daily.partitions()
     if missing or requested:
-        with journal.attempt(warehouse, daily.name, *missing):
+        with journal.attempt(warehouse, daily.name, *missing, rebuilt=requested):
             daily.overwrite(family.past_snapshots(log, Schedule(missing | requested)), requested)
     logger.info("%s: %d dates built, %d rebuilt", daily.name, len(missing), len(requested))
     return missing
@@ -69,6 +69,13 @@ def apply_retention(table: SnapshotTable, policy: RetentionPolicy, today: date)
     )
 
 
+def retired_folders(warehouse: Warehouse) -> DataFrame:
+    """Each ``folder`` of expired or replaced rows and its ``bytes``, for its owner to purge."""
+    found = [(table.name, *one) for table in warehouse.tables() for one in table.retired().items()]
+    columns = {"target_table": "string", "folder": "string", "bytes": "bigint"}
+    return literal_rows(warehouse.spark, found, **columns)
+
+
 def write_clustered(table: SnapshotTable, rows: DataFrame, spec: EntitySpec = ACCOUNT) -> None:
     """Replace a table by ``rows``, which may be its own, sorted by date, hash key and ordinal."""
     version = "sequence_number" if "sequence_number" in rows.columns else spec.load_time

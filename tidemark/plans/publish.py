@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 import threading
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -18,7 +16,7 @@ from tidemark.functions.times import whole_seconds
 from tidemark.operators.joins import multiplying_query
 from tidemark.operators.numbering import numbering_query
 from tidemark.operators.snapshots import load_order
-from tidemark.session import together
+from tidemark.session import min_slice_rows, together
 from tidemark.sources.inputs import LOG_TABLES, LOGIN_PAYLOAD, NETWORK_PAYLOAD, Inputs
 from tidemark.sources.warehouse import Warehouse
 
@@ -35,49 +33,44 @@ class Marts:
     """The schema ``<warehouse>_marts``, created if it is missing, and the objects in it.
 
     ``log`` and ``copy`` are the catalog names of the two logs. The objects hold no data, so rows
-    added to the tables show without publishing again. Publishing again does rebalance them, for
-    files and load seconds that have grown large since.
+    added to the tables show without publishing again. They also find large files and load seconds
+    as they are read, and a lasting warehouse has them again when it is reopened.
     """
 
     def __init__(self, warehouse: Warehouse, log: str, copy: str):
-        self.spark = warehouse.spark
-        self.schema = f"{warehouse.schema}_marts"
+        self.warehouse, self.spark = warehouse, warehouse.spark
+        self.schema = warehouse.mart_schema()
         self.log, self.copy = log, copy
-        warehouse.create_schema(self.schema, warehouse.path("marts"))
 
     @classmethod
     def over_inputs(cls, warehouse: Warehouse, inputs: Inputs) -> Marts:
         """Marts over the two logs of an input folder, which are read where they are."""
         return cls(warehouse, *(warehouse.link(inputs, log) for log in LOG_TABLES))
 
-    def publish(self, pit: str, snopit: str, typical_day: date) -> None:
+    def publish(self, pit: str, snopit: str) -> None:
         """Create or replace all three objects over the daily tables of these names."""
         together(
             self.spark,
             lambda: self._publish_view("mart_pit", self._pit_query(pit)),
             lambda: self._publish_view("mart_snopit", self._snopit_query(snopit)),
-            lambda: self.publish_as_of_function(pit, typical_day),
+            lambda: self.publish_as_of_function(pit),
         )
 
-    def publish_as_of_function(self, pit: str, typical_day: date) -> None:
-        """Create or replace ``logs_as_of(date)``, whose date prunes the scan to one snapshot.
-
-        It answers for any date, and is balanced for the snapshot of ``typical_day``.
-        """
-        self.spark.sql(f"""
+    def publish_as_of_function(self, pit: str) -> None:
+        """Create or replace ``logs_as_of(date)``, whose date prunes the scan to one snapshot."""
+        statement = f"""
             CREATE OR REPLACE FUNCTION {self.schema}.logs_as_of(wanted DATE) RETURNS TABLE
             COMMENT 'The rows of the PIT mart whose snapshot date is exactly the given one'
             RETURN SELECT snapshotdate AS as_of, {_ENTITY}, {_SHOWN}
-                   FROM ({self._pit_query(pit, typical_day)}) WHERE snapshotdate = wanted
-        """)
+                   FROM ({self._pit_query(pit)}) WHERE snapshotdate = wanted
+        """
+        self.warehouse.define("mart_logs_as_of", statement)
 
     def view(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.schema}.{name}")
 
     def sql(self, statement: str) -> DataFrame:
-        """Run SQL with the marts as current schema, the only place Spark seeks table functions."""
-        with _current_schema(self.spark, self.schema):
-            return self.spark.sql(statement)
+        return mart_sql(self.spark, self.schema, statement)
 
     def logs_as_of(self, day: date) -> DataFrame:
         return self.sql(f"SELECT * FROM logs_as_of({literal(day)})")
@@ -110,50 +103,59 @@ class Marts:
         return dict(zip(objects, samples, strict=True))
 
     def _publish_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{name} AS {query}")
-
-    def _pit_query(self, pit: str, typical_day: date | None = None) -> str:
-        # Every side brings its row id, by which the lines of one load second are dealt out.
-        line = f"log_file_name, {whole_seconds('load_ltz')} AS load_ltz, log_file_row_id"
-        pointers = f"SELECT {line} AS pointer_row_id, snapshotdate, {_HASH_KEY} FROM {pit}"
-        log = f"SELECT {line}, {', '.join(NETWORK_PAYLOAD)} FROM {self.log}"
-        copy = f"SELECT {line} AS copy_row_id, {', '.join(LOGIN_PAYLOAD)} FROM {self.copy}"
-        keys = ["log_file_name", "load_ltz"]
-        if typical_day:
-            one_snapshot = is_among("snapshotdate", [typical_day])
-            joined = multiplying_query(self.spark, [pointers, log, copy], keys, one_snapshot)
-        else:
-            joined = multiplying_query(self.spark, [log, copy, pointers], keys)
-        return f"SELECT snapshotdate, {_ENTITY}, load_ltz, {_SHOWN} FROM ({joined})"
+        self.warehouse.define(name, f"CREATE OR REPLACE VIEW {self.schema}.{name} AS {query}")
+
+    def _pit_query(self, pit: str) -> str:
+        key = f"log_file_name, {whole_seconds('load_ltz')} AS load_ltz"
+        # A row's position in its file lets even identical lines be dealt to different tasks.
+        log, copy = (
+            f"SELECT {key}, {', '.join(columns)}, file_row AS {side}_row FROM {side}"
+            for side, columns in [
+                ("log", ("log_file_row_id", *NETWORK_PAYLOAD)),
+                ("copy", LOGIN_PAYLOAD),
+            ]
+        )
+        pointers = f"SELECT {key}, snapshotdate, {_HASH_KEY} FROM {pit}"
+        joined = multiplying_query(self.spark, [log, copy], ["log_file_name", "load_ltz"], pointers)
+        return f"{self._logs()} SELECT snapshotdate, {_ENTITY}, load_ltz, {_SHOWN} FROM ({joined})"
+
+    def _logs(self) -> str:
+        """The two logs, named once so that all their uses in a query see the same files."""
+        select = "SELECT *, _metadata.row_index AS file_row FROM"
+        return f"WITH log AS ({select} {self.log}), copy AS ({select} {self.copy})"
 
     def _snopit_query(self, snopit: str) -> str:
         return f"""
+            {self._logs()}
             SELECT snapshotdate, {_ENTITY}, sequence_number, {_SHOWN}
             FROM (SELECT snapshotdate, {_ENTITY}, sequence_number FROM {snopit})
             JOIN (
                 SELECT {hash_key("log_file_name")} AS {_HASH_KEY}, sequence_number,
                        in_log.log_file_row_id, {_PAYLOAD}
-                FROM ({self._numbered(self.log, NETWORK_PAYLOAD)}) AS in_log
-                JOIN ({self._numbered(self.copy, LOGIN_PAYLOAD)}) AS in_copy
+                FROM ({self._numbered("log", NETWORK_PAYLOAD)}) AS in_log
+                JOIN ({self._numbered("copy", LOGIN_PAYLOAD)}) AS in_copy
                 USING (log_file_name, sequence_number)
             ) USING ({_HASH_KEY}, sequence_number)
         """
 
-    def _numbered(self, table: str, payload: tuple[str, ...]) -> str:
+    def _numbered(self, side: str, payload: tuple[str, ...]) -> str:
         versions = f"""
             SELECT log_file_name, {whole_seconds("load_ltz")} AS load_ltz, log_file_row_id,
                    {", ".join(payload)}
-            FROM {table} WHERE log_file_name IS NOT NULL
+            FROM {side} WHERE log_file_name IS NOT NULL
         """
-        return numbering_query(self.spark, versions, ["log_file_name"], [*load_order(), *payload])
+        *by_time, row_id = order = load_order()
+        slice_by = [*by_time, f"{row_id} DIV {min_slice_rows(self.spark)}"]
+        rows = self.spark.sql(f"{self._logs()} {versions}")
+        return numbering_query(rows, versions, ["log_file_name"], [*order, *payload], slice_by)
 
 
-@contextmanager
-def _current_schema(spark: SparkSession, schema: str) -> Iterator[None]:
+def mart_sql(spark: SparkSession, schema: str, statement: str) -> DataFrame:
+    """Run SQL with the marts as current schema, the only place Spark seeks table functions."""
     with _switching_schema:
         before = spark.catalog.currentDatabase()
         spark.catalog.setCurrentDatabase(schema)
         try:
-            yield
+            return spark.sql(statement)
         finally:
             spark.catalog.setCurrentDatabase(before)

@@ -31,6 +31,7 @@ def find_damage(runs: DataFrame, tables: Collection[str]) -> list[Damage]:
     """The dates of ``tables`` whose attempts are anything but a single successful one."""
     unsound = (
         runs.where(is_among("target_table", tables))
+        .where("run_status IS DISTINCT FROM 'rebuilt'")
         .groupBy("target_table", "snapshotdate")
         .agg(*named(attempt_count="count(*)", all_ok="bool_and(run_status = 'ok')"))
         .where("attempt_count > 1 OR NOT all_ok")
@@ -48,7 +49,7 @@ def recover(
     """
     tables = {family.table(warehouse).name: family for family in families}
     damages = find_damage(runs, tables)
-    rows_before, finished = _earlier_recoveries(warehouse)
+    rows_before, finished = _earlier_recoveries(warehouse, damages)
     rows_before |= _sizes(warehouse, [damage for damage in damages if damage not in rows_before])
 
     if pending := [damage for damage in damages if damage not in finished]:
@@ -78,16 +79,23 @@ def recover(
     )
 
 
-def _earlier_recoveries(warehouse: Warehouse) -> tuple[dict[Damage, int], set[Damage]]:
-    """The ``rows_before`` of every recovery that was started, and those that finished."""
+def _earlier_recoveries(
+    warehouse: Warehouse, damages: Sequence[Damage]
+) -> tuple[dict[Damage, int], set[Damage]]:
+    """The ``rows_before`` of those of ``damages`` whose recovery was started, and the finished."""
     journal = warehouse.batches(RECOVERIES_TABLE)
-    rows_before, finished = {}, set()
-    for entry in collect_bounded(journal.rows()) if journal.exists() else []:
-        damage = Damage(entry.target_table, entry.snapshotdate, entry.attempt_count)
-        rows_before[damage] = entry.rows_before
-        if entry.finished:
-            finished.add(damage)
-    return rows_before, finished
+    if not (damages and journal.exists()):
+        return {}, set()
+    case = list(Damage._fields)
+    current = _entries(warehouse, damages, dict.fromkeys(damages, 0))
+    entries = collect_bounded(
+        journal.rows()
+        .join(current, case, "left_semi")
+        .groupBy(*case)
+        .agg(*named(rows_before="max(rows_before)", finished="bool_or(finished)"))
+    )
+    rows_before = {Damage(*damage): size for *damage, size, _ in entries}
+    return rows_before, {Damage(*damage) for *damage, _, finished in entries if finished}
 
 
 def _sizes(warehouse: Warehouse, damages: Sequence[Damage]) -> dict[Damage, int]:

@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import is_among, stack
+from tidemark.functions.sql import literal, stack
+from tidemark.functions.times import utc_day
 from tidemark.model import ACCOUNT, EntitySpec, IntegrityError, Satellite
 from tidemark.operators import deliveries, snapshots, timelines
 from tidemark.operators.joins import salted_join
@@ -39,6 +40,15 @@ def ingest_lines(log: BatchTable, lines: DataFrame, delivery_id: str | None = No
     return delivery_id
 
 
+def adopt_log(
+    log: BatchTable, rows: DataFrame, period: str = "month", spec: EntitySpec = ACCOUNT
+) -> None:
+    """Copy a log in, a batch per 'week' or 'month' of loading, so a merge rewrites only some."""
+    start = f"string(trunc({utc_day(spec.load_time)}, {literal(period)}))"
+    batched = rows.selectExpr("*", f"concat('loaded_', nvl({start}, 'never')) AS batch_id")
+    log.overwrite(batched.hint("rebalance", "batch_id"))
+
+
 def merge_delivery(
     log: BatchTable, delivery: DataFrame, payload: Sequence[str], spec: EntitySpec = ACCOUNT
 ) -> DataFrame:
@@ -51,15 +61,17 @@ def merge_delivery(
     finished = log.warehouse.batches(f"{log.name}_merges")
 
     def finish(batch_id: str) -> None:
-        _apply_changes(log, trail.read([batch_id]), batch_id, spec)
+        _apply_changes(log, trail.read([batch_id]), spec)
         finished.append(log.spark.sql("SELECT now() AS finished_at"), batch_id)
 
+    for table in (trail, log, finished):
+        table.settle()
     for stopped in sorted(trail.partitions() - finished.partitions()):
         finish(stopped)
 
     gate = Gate.requiring(spec.business_key, spec.row_id, spec.load_time)
     quarantine = quarantine_of(log.warehouse, f"{log.name}_merge")
-    winners = deliveries.winning_lines(log.rows(), gate.accepted(delivery), payload, spec)
+    winners = deliveries.winning_lines(log.read(), gate.accepted(delivery), payload, spec)
     batch_id, _ = together(
         log.spark,
         lambda: trail.append(winners),
@@ -73,15 +85,14 @@ def merge_delivery(
     return stack([kept, log.rows([batch_id]).join(actions, line)])
 
 
-def _apply_changes(log: BatchTable, changes: DataFrame, batch_id: str, spec: EntitySpec) -> None:
+def _apply_changes(log: BatchTable, changes: DataFrame, spec: EntitySpec) -> None:
     """Write the changes as a batch of the log and rewrite the batches with lines they replace."""
     line = [spec.business_key, spec.row_id]
-    replaced = changes.where("merge_action = 'updated'").selectExpr(*line, "true AS replaced")
-    marked = salted_join(log.read(log.partitions() - {batch_id}), replaced, line, "left")
-    holders = marked.where("replaced").select("batch_id").distinct()
-    touched = [row.batch_id for row in collect_bounded(holders)]
-    survivors = marked.where(f"replaced IS NULL AND {is_among('batch_id', touched)}")
-    log.overwrite(stack([survivors.drop("replaced"), changes.drop("merge_action")]), touched)
+    replaced = changes.where("merge_action = 'updated'").select(line)
+    holders = changes.selectExpr("explode(replaces)").distinct()
+    touched = [holder for (holder,) in collect_bounded(holders)]
+    survivors = salted_join(log.read(touched), replaced, line, "left_anti")
+    log.overwrite(stack([survivors, changes.drop("merge_action", "replaces")]), touched)
 
 
 def load_hub(hub: BatchTable, sources: Mapping[str, DataFrame], spec: EntitySpec = ACCOUNT) -> None:

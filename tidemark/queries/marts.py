@@ -47,7 +47,7 @@ def mart_as_of(spark: SparkSession, folder: str, day: date = SAMPLE_DATE) -> Dat
     """What the log held in the snapshot of ``day``, asked through the SQL table function."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
     published = Marts.over_inputs(warehouse, inputs)
-    published.publish_as_of_function(warehouse.link(inputs, "pit_daily"), day)
+    published.publish_as_of_function(warehouse.link(inputs, "pit_daily"))
     return readable(published.logs_as_of(day))
 
 
@@ -75,7 +75,7 @@ def mart_publish(spark: SparkSession, folder: str, day: date = SAMPLE_DATE) -> D
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
     published = Marts.over_inputs(warehouse, inputs)
     pit, snopit = (warehouse.link(inputs, name) for name in DAILY_TABLES)
-    published.publish(pit, snopit, day)
+    published.publish(pit, snopit)
     published.show(inputs.read("pit_daily"), day)
     objects = {
         name: rows.withColumnRenamed("as_of", "snapshotdate")

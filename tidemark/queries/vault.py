@@ -10,7 +10,7 @@ from tidemark.plans.quarantine import quarantine_of
 from tidemark.queries.common import readable
 from tidemark.sources.inputs import LOG_TABLES, LOGIN_PAYLOAD, SATELLITE_TABLES, Inputs
 from tidemark.sources.schemas import LOG, PAYLOAD
-from tidemark.sources.warehouse import BatchTable, Warehouse
+from tidemark.sources.warehouse import Warehouse
 
 
 def log_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,8 +25,8 @@ def log_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the inbox into the log; return the log with what happened to each row."""
-    inputs = Inputs(spark, folder)
-    log = _working_copy(inputs, "game_logs")
+    inputs, log = Inputs(spark, folder), Warehouse(spark).batches("game_logs")
+    vault.adopt_log(log, inputs.read("game_logs"))
     return readable(vault.merge_delivery(log, inputs.read("log_inbox"), PAYLOAD.names))
 
 
@@ -47,8 +47,8 @@ def satellite_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def satellite_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the inbox's new versions to the login satellite, and return them."""
-    inputs = Inputs(spark, folder)
-    satellite = _working_copy(inputs, "sat_login")
+    inputs, satellite = Inputs(spark, folder), Warehouse(spark).batches("sat_login")
+    satellite.replace(inputs.read("sat_login"))
     return readable(vault.extend_satellite(satellite, inputs.read("log_inbox"), LOGIN_PAYLOAD))
 
 
@@ -57,9 +57,3 @@ def satellite_compaction(spark: SparkSession, folder: str) -> DataFrame:
     compacted = Warehouse(spark).batches("sat_login")
     vault.compact_satellite(compacted, Inputs(spark, folder).login())
     return readable(compacted.rows())
-
-
-def _working_copy(inputs: Inputs, name: str) -> BatchTable:
-    table = Warehouse(inputs.spark).batches(name)
-    table.replace(inputs.read(name))
-    return table

@@ -32,6 +32,15 @@ class Folder:
         """The relative paths of the folders in which the pattern's matches lie."""
         return {posixpath.dirname(path) for path in self.matching(pattern)}
 
+    def size(self, name: str) -> int:
+        """The bytes stored under a relative path."""
+        return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file another relative path."""
+        if not self._files.rename(*(self._hadoop_path(self._root, at) for at in (source, target))):
+            raise OSError(f"could not move {source} to {target} in {self.uri}")
+
     def write_note(self, name: str, text: str) -> None:
         """Write a small text file at a relative path."""
         self.write_bytes(name, text.encode())
@@ -44,7 +53,11 @@ class Folder:
             stream.close()
 
     def read_note(self, name: str) -> str:
-        stream = self._files.open(self._hadoop_path(self._root, name))
+        """The text of a note, which is empty if there is none."""
+        path = self._hadoop_path(self._root, name)
+        if not self._files.exists(path):
+            return ""
+        stream = self._files.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

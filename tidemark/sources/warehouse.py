@@ -3,10 +3,14 @@
 No write changes a file. Its rows go to a new folder, ``<table>/<write id>/<column>=<value>``, and
 only then are the table's partitions pointed there. So a job that fails shows nothing, a job may
 read the table it writes, and partitions that a write doesn't mention are not touched.
+
+Pointing takes several catalog steps, so they are noted beforehand. If a job stops between them,
+every partition holds all its old or all its new rows, and the next job finishes the steps.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import threading
@@ -18,9 +22,10 @@ from datetime import UTC, date, datetime
 from functools import cached_property
 from posixpath import basename, dirname
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sql import is_among
+from tidemark.functions.sql import is_among, quoted
 from tidemark.sources.files import Folder
 from tidemark.sources.inputs import SCHEMAS, Inputs
 from tidemark.sources.scratch import scratch_folder
@@ -32,6 +37,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DEFINITION_NOTE = "_definition.sql"
 _COMPLETE_NOTE = "_COMPLETE"
 _RETIRED_NOTE = "_RETIRED"
+_PENDING_NOTE = "_PENDING"
+_EXTENDED_NOTE = "_EXTENDED"
+# Stands for the warehouse's schema in stored statements, since it may be opened under another name.
+_OWN_SCHEMA = "__warehouse__"
 
 _scratch_schemas: list[str] = []
 
@@ -40,9 +49,9 @@ class Warehouse:
     """A catalog schema and the folder that holds its tables.
 
     Without a ``location`` it is a scratch warehouse: a new folder under ``spark.checkpoint.dir``
-    with managed tables, whose dropped and replaced partitions Spark frees at once.
+    with managed tables, whose dropped partitions Spark frees at once.
 
-    With a ``location`` it is lasting. Its tables are external and are attached again when the
+    With a ``location`` it is lasting. Its tables, views and functions are entered again when the
     catalog has forgotten them. A partition that is dropped or replaced keeps its files; their
     folder is marked ``_RETIRED`` for the owner of the storage to purge.
     """
@@ -55,11 +64,20 @@ class Warehouse:
         self.location = Folder(spark, location or scratch_folder(spark, "tables")).uri
         self.schema = schema or f"tidemark_{uuid.uuid5(uuid.NAMESPACE_URL, self.location).hex}"
         self.creating = threading.Lock()
-        self.create_schema(self.schema, self.location)
-        if self.lasting:
-            self._attach_tables()
+        forgotten = self.lasting and not spark.catalog.databaseExists(self.schema)
+        self._create_schema(self.schema, self.location)
+        for table in self.tables() if self.lasting else []:
+            if not table.exists():
+                table.attach()
+        if forgotten:
+            self._restore_definitions()
 
-    def create_schema(self, name: str, location: str) -> None:
+    def mart_schema(self) -> str:
+        """The schema for published views and functions, created if it is missing."""
+        self._create_schema(f"{self.schema}_marts", self.path("marts"))
+        return f"{self.schema}_marts"
+
+    def _create_schema(self, name: str, location: str) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(location)}")
         if not self.lasting:
             _scratch_schemas.append(name)
@@ -83,21 +101,36 @@ class Warehouse:
         """A catalog name that views can read: the warehouse's own table, or else the input's."""
         if self.spark.catalog.tableExists(f"{self.schema}.{name}"):
             return f"{self.schema}.{name}"
-        table, location = f"{self.schema}.input_{name}", Folder(self.spark, inputs.path(name)).uri
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
-        else:
-            columns = SCHEMAS[name].ddl
-            self.spark.sql(
-                f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_quoted(location)}"
-            )
-        return table
-
-    def _attach_tables(self) -> None:
-        for name in Folder(self.spark, self.location).holding(f"*/{_DEFINITION_NOTE}"):
-            table = PartitionedTable(self, name)
-            if not table.exists():
-                table.attach()
+        # A table would cache its list of files. A view of the path lists them for every query.
+        view, location = f"{self.schema}.linked_{name}", Folder(self.spark, inputs.path(name)).uri
+        columns = (f"CAST({f.name} AS {f.type}) AS {f.name}" for f in SCHEMAS[name].fields)
+        query = f"SELECT {', '.join(columns)}, _metadata FROM parquet.{quoted(location)}"
+        self.define(f"linked_{name}", f"CREATE OR REPLACE VIEW {view} AS {query}")
+        return view
+
+    def define(self, name: str, statement: str) -> None:
+        """Run a CREATE statement, and again on every reopening, in order of ``name``."""
+        self.spark.sql(statement)
+        if self.lasting:
+            own = rf"(?<![\w/.-]){re.escape(self.schema)}(?=_marts\b|\.)"
+            self._definitions.write_note(f"{name}.sql", re.sub(own, _OWN_SCHEMA, statement))
+
+    def tables(self) -> list[PartitionedTable]:
+        names = Folder(self.spark, self.location).holding(f"*/{_DEFINITION_NOTE}")
+        return [PartitionedTable(self, name) for name in sorted(names)]
+
+    @cached_property
+    def _definitions(self) -> Folder:
+        return Folder(self.spark, self.path("_definitions"))
+
+    def _restore_definitions(self) -> None:
+        if names := sorted(self._definitions.matching("*.sql")):
+            self.mart_schema()
+        for name in names:
+            try:
+                self.spark.sql(self._definitions.read_note(name).replace(_OWN_SCHEMA, self.schema))
+            except AnalysisException as error:
+                logger.warning("%s no longer resolves and must be published again: %s", name, error)
 
 
 @dataclass(frozen=True)
@@ -147,38 +180,72 @@ class PartitionedTable:
         texts = {partition.partition("=")[2] for partition in self._stored()}
         return {None if text == _NULL_PARTITION else self._parse(text) for text in texts}
 
-    def overwrite(self, rows: DataFrame, covering: Iterable = ()) -> None:
+    def overwrite(
+        self, rows: DataFrame, covering: Iterable = (), write_id: str | None = None
+    ) -> None:
         """Replace the partitions that occur in ``rows``; drop those of ``covering`` that don't."""
         self._ensure(ddl_of(rows))
+        self.settle()
         if dict(self.read().dtypes) != dict(rows.dtypes):
             raise ValueError(f"{self.name} has columns {ddl_of(self.read())}, not {ddl_of(rows)}")
-        write_id = new_batch_id()
+        write_id = write_id or new_batch_id()
         rows.write.partitionBy(self.partition_column).parquet(f"{self.location}/{write_id}")
-        self._note(f"{write_id}/{_COMPLETE_NOTE}")
-
-        written = {basename(path): path for path in self._home.matching(f"{write_id}/*=*")}
-        stored = self._stored()
-        if self.warehouse.lasting:
-            for partition in stored & written.keys():
-                self._alter(f"{_clause(partition)} SET {self._place(written[partition])}")
-                self._retire(partition, keeping=written[partition])
-            self._add(path for partition, path in written.items() if partition not in stored)
-        else:
-            self._drop(stored & written.keys())
-            self._add(written.values())
-        self._drop(stored.intersection(map(self._partition, covering)) - written.keys())
+        self._commit(write_id, covering)
 
     def drop(self, partitions: Iterable) -> None:
         """Take partitions out of the table. Those it doesn't have are passed over."""
+        self.settle()
         self._drop(self._stored().intersection(map(self._partition, partitions)))
 
+    def settle(self) -> None:
+        """Finish a write that was stopped during its catalog steps. Only writers may call this."""
+        # A note that was cut off belongs to a write that had taken no step yet.
+        if (pending := self._home.read_note(_PENDING_NOTE)).endswith("\n"):
+            self._switch(*json.loads(pending))
+
     def attach(self) -> None:
         """Enter a lasting table in the catalog, each partition at its latest complete write."""
         self._enter(self._home.read_note(_DEFINITION_NOTE))
+        self._add(self._live().values())
+
+    def write_ids(self, partitions: Iterable) -> dict[object, str]:
+        """The id of the last write to each of the partitions that exists. Later ids are greater."""
+        partitions = list(partitions)
+        live = self._live() if partitions else {}
+        return {
+            value: self._home.read_note(f"{path}/{_EXTENDED_NOTE}") or dirname(path)
+            for value in partitions
+            if (path := live.get(self._partition(value)))
+        }
+
+    def retired(self) -> dict[str, int]:
+        """The folders that the table no longer reads, with their sizes in bytes."""
+        paths = self._home.holding(f"*/*/{_RETIRED_NOTE}")
+        return {f"{self.location}/{path}": self._home.size(path) for path in paths}
+
+    def _commit(self, write_id: str, covering: Iterable) -> None:
+        steps = [write_id, sorted(map(self._partition, covering))]
+        self._note(_PENDING_NOTE, json.dumps(steps) + "\n")
+        self._switch(*steps)
+
+    def _switch(self, write_id: str, covering: Iterable[str]) -> None:
+        """Point at a write's folders first and let go of old ones last. This can be repeated."""
+        self._note(f"{write_id}/{_COMPLETE_NOTE}")
+        written = {basename(path): path for path in self._home.matching(f"{write_id}/*=*")}
+        stored = self._stored()
+        self._add(path for partition, path in written.items() if partition not in stored)
+        for partition in stored & written.keys():
+            self._alter(f"{_clause(partition)} SET {self._place(written[partition])}")
+        self._drop(stored.intersection(covering) - written.keys())
+        for partition in stored & written.keys():
+            self._retire(partition, keeping=written[partition])
+        self._note(_PENDING_NOTE)
+
+    def _live(self) -> dict[str, str]:
+        """Each partition's folder, by the files and not by the catalog."""
         complete = self._home.holding(f"*/{_COMPLETE_NOTE}")
         live = self._home.matching("*/*=*") - self._home.holding(f"*/*/{_RETIRED_NOTE}")
-        latest = {basename(path): path for path in sorted(live) if dirname(path) in complete}
-        self._add(latest.values())
+        return {basename(path): path for path in sorted(live) if dirname(path) in complete}
 
     @cached_property
     def _home(self) -> Folder:
@@ -188,7 +255,8 @@ class PartitionedTable:
         with self.warehouse.creating:
             if not self.exists():
                 definition = f"({ddl}) USING parquet PARTITIONED BY ({self.partition_column})"
-                self._note(_DEFINITION_NOTE, definition)
+                if self.warehouse.lasting:
+                    self._note(_DEFINITION_NOTE, definition)
                 self._enter(definition)
 
     def _enter(self, definition: str) -> None:
@@ -210,9 +278,8 @@ class PartitionedTable:
             self._alter(f"ADD {' '.join(clauses)}")
 
     def _drop(self, partitions: set[str]) -> None:
-        if self.warehouse.lasting:
-            for partition in partitions:
-                self._retire(partition)
+        for partition in partitions:
+            self._retire(partition)
         if partitions:
             self._alter(f"DROP {', '.join(map(_clause, partitions))}")
 
@@ -222,9 +289,7 @@ class PartitionedTable:
             self._note(f"{path}/{_RETIRED_NOTE}")
 
     def _note(self, name: str, text: str = "") -> None:
-        """Leave what :meth:`attach` needs to know. A scratch table is never attached."""
-        if self.warehouse.lasting:
-            self._home.write_note(name, text)
+        self._home.write_note(name, text)
 
     def _place(self, path: str) -> str:
         return f"LOCATION {_quoted(f'{self.location}/{path}')}"
@@ -243,21 +308,53 @@ class SnapshotTable(PartitionedTable):
     partition_column = "snapshotdate"
     _parse = staticmethod(date.fromisoformat)
 
+    def create_if_missing(self, ddl: str) -> None:
+        self._ensure(ddl)
+
     def create_or_replace(self, ddl: str) -> None:
         """Start again with these columns and no rows."""
+        self.settle()
         self.drop(self.partitions())
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified_name}")
         self._ensure(ddl)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        self.settle()
         self.overwrite(rows, self.partitions())
 
-    def append(self, snapshot: DataFrame, day: date) -> None:
-        """Add rows dated ``day`` to whatever that date already holds."""
+    def append(self, snapshot: DataFrame, day: date, write_id: str | None = None) -> None:
+        """Add rows dated ``day`` to whatever that date already holds, all at once."""
+        self.settle()
         if day in self.partitions():
             snapshot = self.read([day]).unionByName(snapshot)
-        self.overwrite(snapshot)
+        self.overwrite(_in_key_order(snapshot), write_id=write_id)
+
+    def extend(self, snapshot: DataFrame, day: date, delivery_id: str) -> None:
+        """Add rows dated ``day`` file by file, without rewriting what that date already holds.
+
+        The rows are staged once under the ``delivery_id`` and their files are then moved in, so
+        repeating a delivery only completes it.
+        """
+        self._ensure(ddl_of(snapshot))
+        self.settle()
+        staging = f"_deliveries/{delivery_id}"
+        staged = min(self._home.holding(f"{staging}/*/{_COMPLETE_NOTE}"), default=None)
+        if staged is None:
+            staged = f"{staging}/{new_batch_id()}"
+            rows = _in_key_order(snapshot).drop(self.partition_column)
+            rows.write.parquet(f"{self.location}/{staged}")
+            self._note(f"{staged}/{_COMPLETE_NOTE}")
+
+        target = self._live().get(self._partition(day))
+        if target is None:
+            target = f"{new_batch_id()}/{self._partition(day)}"
+            self._note(f"{target}/{_EXTENDED_NOTE}")
+            self._commit(dirname(target), covering=())
+        for path in self._home.matching(f"{staged}/part-*"):
+            self._home.move(path, f"{target}/{basename(path)}")
+        self._note(f"{target}/{_EXTENDED_NOTE}", new_batch_id())
+        self.spark.catalog.refreshTable(self.qualified_name)
 
 
 class BatchTable(PartitionedTable):
@@ -280,6 +377,7 @@ class BatchTable(PartitionedTable):
 
     def replace(self, rows: DataFrame, batch_id: str = "base") -> None:
         """Make ``rows`` the whole table."""
+        self.settle()
         self.overwrite(_as_batch(rows, batch_id), self.partitions())
 
 
@@ -292,6 +390,11 @@ def new_batch_id() -> str:
     return f"b{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:8]}"
 
 
+def _in_key_order(snapshot: DataFrame) -> DataFrame:
+    """Sort each file by the leading column, the hash key, so that key lookups skip row groups."""
+    return snapshot.sortWithinPartitions("snapshotdate", snapshot.columns[0])
+
+
 def _as_batch(rows: DataFrame, batch_id: str) -> DataFrame:
     if not re.fullmatch(r"[A-Za-z0-9_-]+", batch_id):
         raise ValueError(f"a batch id has only letters, digits, - and _: {batch_id!r}")
