@@ -1,18 +1,25 @@
 """Streams give the batch answer whatever their batches, restarts and retries."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Catalog
 
 from tests.compare import assert_matches_sql
 from tests.support import stopped_at
-from tests.tables import arrow, in_order, md5, odd_tables, values
+from tests.tables import SMALL_LOG, arrow, in_order, md5, odd_tables, values
+from tidemark.operators.marts import pit_mart
+from tidemark.plans import loads
+from tidemark.plans.loads import PIT
+from tidemark.plans.publish import Marts
 from tidemark.queries import streams
 from tidemark.queries.common import CALENDAR, RUN_DATE, expected_sql, readable
-from tidemark.session import shuffle_partitions
+from tidemark.session import MIN_SLICE_ROWS_SETTING, configured, shuffle_partitions
 from tidemark.sources.inputs import LOG_TABLES, SATELLITE_TABLES, SCHEMAS, log_pair, satellite_pair
-from tidemark.sources.schemas import PAYLOAD
+from tidemark.sources.schemas import LOG, PAYLOAD
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming import jobs
 from tidemark.streaming.feeds import replay, watch
@@ -30,9 +37,10 @@ JOBS = {
         home, satellite_pair(*map(feed, SATELLITE_TABLES)), CALENDAR.weekly
     ),
 }
-UPSERTED = {
+WRITTEN_BY_BATCH = {
     "stream_current_state": "current_state_changes",
     "stream_load_monitor": "load_monitor_changes",
+    "stream_mart": "mart_live",
     "stream_pit_as_of": "active_versions_changes",
 }
 
@@ -70,14 +78,44 @@ def test_restarts_and_retried_batches_do_not_change_the_table(
     landing.deliver(2)
     restarted("first")
     landing.deliver(0, 1)
-    if name in UPSERTED:
-        with stopped_at(UPSERTED[name], after_writing=True, in_stream=True):
+    if name in WRITTEN_BY_BATCH:
+        with stopped_at(WRITTEN_BY_BATCH[name], after_writing=True, in_stream=True):
             restarted("stopped")
     table = restarted("last")
     shown = table.drop(*PAYLOAD.names) if name == "stream_pit_append" else table
     assert_matches_sql(readable(shown).toArrow(), expected_sql(name), odd_folder)
 
 
+def test_streamed_pointers_join_the_daily_table_once_and_reach_its_readers(warehouse, landing, odd):
+    def drain():
+        return jobs.append_pointers(warehouse, landing.feed(), RUN_DATE).drain()
+
+    landing.deliver(0)
+    drain()
+    loads.derive_subsets(warehouse, PIT, CALENDAR)
+    landing.deliver(1, 2)
+    moved_but_unconfirmed = mock.patch.object(Catalog, "refreshTable", side_effect=RuntimeError)
+    with moved_but_unconfirmed, pytest.raises(StreamingQueryException):
+        drain()
+    expected = PIT.snapshot(odd.read("game_logs"), RUN_DATE)
+    assert values(drain()) == values(expected)
+
+    loads.derive_subsets(warehouse, PIT, CALENDAR)
+    assert values(PIT.table(warehouse, "current").read()) == values(expected)
+    published = Marts.over_inputs(warehouse, odd)
+    published.publish_as_of_function(warehouse.link(odd, "pit_daily"))
+    assert published.logs_as_of(RUN_DATE).count() == pit_mart(expected, odd.logs()).count() > 0
+
+
+def test_pairs_of_one_repeated_line_are_made_by_several_tasks(spark, warehouse, tmp_path):
+    pq.write_table(arrow(LOG, SMALL_LOG[:1] * 200), tmp_path / "lines.parquet")
+    feeds = [watch(spark, str(tmp_path), LOG) for _ in LOG_TABLES]
+    with configured(spark, {MIN_SLICE_ROWS_SETTING: 1_000}):
+        pairs = jobs.live_mart(warehouse, *log_pair(*feeds)).drain()
+    per_file = Counter(values(pairs, "input_file_name()"))
+    assert per_file.total() == 200**2 and max(per_file.values()) < 0.6 * 200**2
+
+
 def numbered_by_batch(batches):
     seen = defaultdict(list)
     for batch in batches:

@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tidemark.functions.keys import hash_key
-from tidemark.functions.sql import all_present, named, struct
+from tidemark.functions.sql import all_present, literal, named, stack, struct
 from tidemark.functions.times import utc_hour, utc_instant
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
 from tidemark.operators import asof
 from tidemark.operators.calendar import Schedule
 from tidemark.operators.deliveries import highest_ordinals
-from tidemark.operators.numbering import number_rows
+from tidemark.operators.joins import multiplying_join
+from tidemark.operators.numbering import collapse_copies, expand_copies, number_rows
 from tidemark.operators.snapshots import log_versions, with_hash_key
 from tidemark.plans.loads import PIT, Family
 from tidemark.plans.quarantine import Gate
@@ -26,6 +27,7 @@ from tidemark.streaming.sinks import (
     UpsertTable,
     appending,
     batch_name,
+    before,
     upserting,
     writer_for,
 )
@@ -34,10 +36,17 @@ from tidemark.streaming.sinks import (
 def append_pointers(
     warehouse: Warehouse, log: DataFrame, run_date: date, family: Family = PIT
 ) -> StreamJob:
-    """The daily PIT ``<family>_live``, which gains a pointer for each log row as it arrives."""
-    name = f"{family.name}_live"
-    pointers = appending(family.snapshot(log, run_date), warehouse, name, ["snapshotdate"])
-    return _with_quarantine(pointers, family.gate.rejected(log), warehouse, name)
+    """The family's daily table, whose ``run_date`` gains a pointer per log row as it arrives."""
+    daily, name = family.table(warehouse), f"{family.name}_live"
+    daily.create_if_missing(family.schema.ddl)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            daily.extend(batch, run_date, batch_name(batch_id))
+
+    writer = writer_for(family.snapshot(log, run_date), warehouse, name).foreachBatch(append)
+    job = StreamJob(warehouse.spark, [writer], daily.read)
+    return _with_quarantine(job, family.gate.rejected(log), warehouse, name)
 
 
 def current_state(
@@ -90,11 +99,11 @@ def active_versions(
 def assign_ordinals(warehouse: Warehouse, log: DataFrame, spec: EntitySpec = ACCOUNT) -> StreamJob:
     """Give each distinct version its entity's next ordinal, for good, when it first arrives.
 
-    A table of counters, one per entity, spares each batch from reading all earlier versions.
+    A batch reads only its own entities' counters and the versions in its own range of load times.
     """
     key, name = spec.business_key, "numbered_versions"
     gate = Gate.requiring(key, spec.row_id, spec.load_time)
-    arrivals = log_versions(gate.accepted(log), spec=spec).dropDuplicates()
+    arrivals = log_versions(gate.accepted(log), spec=spec)
     shape = with_hash_key(arrivals.selectExpr("0L AS sequence_number", "*"), spec)
     versions = warehouse.batches(name)
     versions.create_if_missing(ddl_of(shape))
@@ -103,13 +112,14 @@ def assign_ordinals(warehouse: Warehouse, log: DataFrame, spec: EntitySpec = ACC
     )
 
     def assign(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        known = before(versions, batch_id).where(_load_range(batch, spec))
+        fresh = batch.distinct().join(known, batch.columns, "left_anti").persist()
         try:
-            order = [spec.load_time, spec.row_id]
-            numbered = number_rows(batch, [key], order, after=counters.before(batch_id))
+            order, starts = [spec.load_time, spec.row_id], counters.before(batch_id, fresh)
+            numbered = number_rows(fresh, [key], order, after=starts)
             written = versions.append(with_hash_key(numbered, spec), batch_name(batch_id))
         finally:
-            batch.unpersist()
+            fresh.unpersist()
         counters.upsert(highest_ordinals(versions.rows([written]), key), batch_id)
 
     writer = writer_for(arrivals, warehouse, name).foreachBatch(assign)
@@ -120,10 +130,34 @@ def assign_ordinals(warehouse: Warehouse, log: DataFrame, spec: EntitySpec = ACC
 def live_mart(
     warehouse: Warehouse, log: Satellite, copy: Satellite, spec: EntitySpec = ACCOUNT
 ) -> StreamJob:
-    """Each log line paired with its counterparts in the copy, whichever comes first."""
-    lines, counterparts = (log_versions(side.rows, side.payload, spec) for side in (log, copy))
-    pairs = lines.join(counterparts, [spec.business_key, spec.load_time, spec.row_id])
-    return appending(with_hash_key(pairs, spec), warehouse, "mart_live")
+    """Each log line paired with its counterparts in the copy, whichever comes first.
+
+    Both sides are kept in a table as distinct rows with counts, in place of stream state. A batch
+    joins those in its range of load times, and only then are copies multiplied, over many tasks.
+    """
+    line = [spec.business_key, spec.load_time, spec.row_id]
+    arrivals = stack(
+        log_versions(side.rows, side.payload, spec).selectExpr("*", f"{side is log} AS in_log")
+        for side in (log, copy)
+    ).where(all_present(*line))
+    columns = [*line, *log.payload, *copy.payload]
+    lines, mart = warehouse.batches("mart_live_lines"), warehouse.batches("mart_live")
+    lines.create_if_missing(f"{ddl_of(arrivals)}, _copies bigint")
+    mart.create_if_missing(ddl_of(with_hash_key(arrivals.select(columns), spec)))
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        left = left.where("in_log").selectExpr(*line, *log.payload, "_copies AS _left")
+        right = right.where("NOT in_log").selectExpr(*line, *copy.payload, "_copies AS _right")
+        return multiplying_join([left, right], line).selectExpr(*columns, "_left * _right _copies")
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        new = lines.rows([lines.append(collapse_copies(batch), batch_name(batch_id))])
+        old = before(lines, batch_id).where(_load_range(new, spec))
+        found = expand_copies(stack([pairs(new, stack([old, new])), pairs(old, new)]))
+        mart.append(with_hash_key(found.select(columns), spec), batch_name(batch_id))
+
+    writer = writer_for(arrivals, warehouse, mart.name).foreachBatch(pair)
+    return StreamJob(warehouse.spark, [writer], mart.rows)
 
 
 def monitor_loads(
@@ -148,6 +182,13 @@ def monitor_loads(
     return _with_quarantine(job, gate.rejected(log), warehouse, "load_monitor")
 
 
+def _load_range(rows: DataFrame, spec: EntitySpec) -> str:
+    """A filter on the span of the rows' load times, by which scans skip other files."""
+    ends = rows.selectExpr(*(f"unix_seconds({end}({spec.load_time}))" for end in ("min", "max")))
+    first, last = (f"timestamp_seconds({literal(second)})" for second in ends.first())
+    return f"{spec.load_time} BETWEEN {first} AND {last}"
+
+
 def _with_quarantine(
     job: StreamJob, rejected: DataFrame, warehouse: Warehouse, name: str
 ) -> StreamJob:

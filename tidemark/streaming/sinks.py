@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.sql import named
 from tidemark.session import configured
-from tidemark.sources.warehouse import Warehouse, ddl_of
+from tidemark.sources.warehouse import BatchTable, Warehouse, ddl_of
 
 # State without a watermark outgrows any heap, so it goes to RocksDB unless the session says not to.
 STATE_DEFAULTS = {
@@ -74,15 +74,13 @@ def writer_for(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStream
     return stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
 
 
-def appending(
-    stream: DataFrame, warehouse: Warehouse, name: str, partition_by: Sequence[str] = ()
-) -> StreamJob:
+def appending(stream: DataFrame, warehouse: Warehouse, name: str) -> StreamJob:
     """Append each row exactly once, through Spark's file sink and its log of committed files."""
     path = warehouse.path(name)
     writer = writer_for(stream, warehouse, name).format("parquet").option("path", path)
     return StreamJob(
         warehouse.spark,
-        [writer.partitionBy(*partition_by)],
+        [writer],
         lambda: warehouse.spark.read.schema(stream.schema).parquet(path),
     )
 
@@ -91,11 +89,17 @@ def batch_name(batch_id: int) -> str:
     return f"s{batch_id:012d}"
 
 
+def before(table: BatchTable, batch_id: int) -> DataFrame:
+    """A table without what an earlier try of this batch may have written."""
+    return table.read().where(f"batch_id != '{batch_name(batch_id)}'").drop("batch_id")
+
+
 class UpsertTable:
     """One row per key, for values that only ever grow, such as counts and latest versions.
 
     A batch writes just its changed rows, to ``<name>_changes``; the view ``<name>`` shows the
-    greatest values per key. Every ``compact_after`` batches the changes are folded into one.
+    greatest values per key. Every ``compact_after`` batches are folded into one, as many folds into
+    a larger one, and so on, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -122,15 +126,26 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self.changes.spark.table(self.view)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The table without what an earlier try of this batch may have written."""
-        earlier = self.changes.rows(self.changes.partitions() - {batch_name(batch_id)})
-        return earlier.groupBy(*self.keys).agg(*named(**self.greatest))
+    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows of some ``keys`` as they stood before a batch."""
+        wanted = keys.select(self.keys).distinct()
+        return self._folded(before(self.changes, batch_id).join(wanted, self.keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        if len(self.changes.partitions()) > self.compact_after:
-            self.changes.replace(self.before(batch_id))
-        self.changes.append(rows, batch_name(batch_id))
+        self.changes.settle()
+        own = batch_name(batch_id)
+        tier, fold = own[0], f"f{own}"
+        while True:
+            parts = {name for name in self.changes.partitions() - {own} if name.startswith(tier)}
+            if len(parts) < self.compact_after:
+                break
+            folded = self._folded(self.changes.rows(parts))
+            self.changes.overwrite(folded.selectExpr("*", f"'{fold}' AS batch_id"), parts)
+            tier, fold = f"f{tier}", f"f{fold}"
+        self.changes.append(rows, own)
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.keys).agg(*named(**self.greatest))
 
 
 def upserting(totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]) -> StreamJob:
