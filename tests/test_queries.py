@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.support import plan_of
+from tests.support import plan_of, written_plans
 from tests.tables import write_inputs
 from tidemark.queries.catalog import QUERIES
 from tidemark.queries.common import expected_sql
@@ -21,13 +21,14 @@ WITHOUT_SQL = {
     "snapshot_growth_forecast",
     "stream_sequence_assign",
 }
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas"
 # The odd tables take the paths meant for large data: groups are cut and joins are shuffled.
 AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def outcomes(request, spark, data_dir, odd_folder, tmp_path_factory):
-    """An input folder, and the plan and result of each selected query, computed side by side."""
+    """An input folder, each selected query's plan and result, and the plans that they wrote."""
     folder = {
         "sample": str(data_dir / "sf0.01"),
         "odd": odd_folder,
@@ -36,21 +37,22 @@ def outcomes(request, spark, data_dir, odd_folder, tmp_path_factory):
     selected = {
         item.callspec.params["name"]
         for item in request.session.items
-        if "outcomes" in item.fixturenames and item.callspec.params["outcomes"] == request.param
-    }
+        if {"outcomes", "name"} <= set(item.fixturenames)
+        and item.callspec.params["outcomes"] == request.param
+    } or set(QUERIES)
 
     def run(name):
         result = QUERIES[name](spark, folder)
         return plan_of(result), result.toArrow()
 
     with configured(spark, AS_IF_LARGE if request.param == "odd" else {}):
-        with ThreadPoolExecutor(max_workers=6) as pool:
-            return folder, {name: pool.submit(run, name) for name in sorted(selected)}
+        with written_plans() as written, ThreadPoolExecutor(max_workers=6) as pool:
+            return folder, {name: pool.submit(run, name) for name in sorted(selected)}, written
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
 def test_result_equals_plain_sql(outcomes, name):
-    folder, results = outcomes
+    folder, results, _ = outcomes
     _, rows = results[name].result()
     assert_matches_sql(rows, expected_sql(name), folder)
 
@@ -58,7 +60,11 @@ def test_result_equals_plain_sql(outcomes, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_plan_has_no_cross_join_and_no_python(outcomes, name):
     plan, _ = outcomes[1][name].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search(UNSCALABLE, plan)
+
+
+def test_written_plans_have_no_cross_join_and_no_python(outcomes):
+    assert [plan for plan in outcomes[2] if re.search(UNSCALABLE, plan)] == []
 
 
 @pytest.mark.parametrize(
