@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import sys
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
@@ -26,6 +27,7 @@ from tidemark.sources.scratch import scratch_folder
 CHUNK_BYTES = 4 << 20
 
 _LIBRARY = "tidemark-library.zip"
+_shipping = threading.Lock()
 
 
 def column(name: str) -> Column:
@@ -54,15 +56,16 @@ def resident(function: Callable) -> Callable:
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     context = spark.sparkContext
-    if any(path.endswith(_LIBRARY) for path in context.listFiles):
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, source in _sources(files("tidemark"), "tidemark"):
-            archive.writestr(name, source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write_bytes(_LIBRARY, packed.getvalue())
-    context.addPyFile(f"{folder.uri}/{_LIBRARY}")
+    with _shipping:
+        if any(path.endswith(_LIBRARY) for path in context.listFiles):
+            return
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, source in _sources(files("tidemark"), "tidemark"):
+                archive.writestr(name, source.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder.write_bytes(_LIBRARY, packed.getvalue())
+        context.addPyFile(f"{folder.uri}/{_LIBRARY}")
 
 
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
