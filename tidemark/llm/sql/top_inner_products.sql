@@ -1,7 +1,7 @@
 WITH usable AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS steps
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS steps
     FROM embeddings
-    WHERE list_bool_and(list_transform(embedding, x -> coalesce(isfinite(x), false)))
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
 ),
 scored AS (
     SELECT query.vec_id AS query_id, other.vec_id,

@@ -6,7 +6,7 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes,
        -- Every five hexadecimal digits make four base32 letters.
-       array_to_string(list_transform(range(32), i -> 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+       array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
            1 + ((('0x' || substr(hex, 1 + 5 * (i // 4), 5))::BIGINT >> (15 - 5 * (i % 4))) & 31)
        ]), '') AS payload_digest,
        if(copy = 1, 'response', 'revisit') AS record_type,
