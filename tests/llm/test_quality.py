@@ -11,9 +11,10 @@ from tidemark.llm.quality import STATISTICS, fit_quality_model, text_statistics
 
 
 def junk(seed):
-    """Deliberately corrupted text of three kinds, made up for the test."""
+    """Deliberately corrupted text of three kinds, made up for the test; no two are equal."""
     words = prose(seed, 40 + seed % 50).split()
-    return [" ".join(words[:1] * 60), "!! ".join(words).upper(), "### ".join(words)][seed % 3]
+    repeated = " ".join(words[:1] * (30 + seed // 6) + words[1 : 2 + seed % 2])
+    return [repeated, "!! ".join(words).upper(), "### ".join(words)][seed % 3]
 
 
 def mixture(good, bad):
