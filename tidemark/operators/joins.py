@@ -82,25 +82,52 @@ def multiplying_query(
 ) -> str:
     """:func:`multiplying_join` as SQL for a view, which finds its heavy keys whenever it is read.
 
-    Rows are dealt by their values, so that filters on the view still reach the scans. Identical
-    rows therefore need a column that parts them, such as their position in their file.
+    Heavy keys take a branch of their own, which Spark skips if there are none. Their rows are dealt
+    by their values, so that filters on the view still reach the scans. Identical rows therefore
+    need a column that parts them, such as their position in their file.
 
     ``pointers`` is a further side that is taken to repeat each key about as often as the others
-    do. It is not counted, so a filter that prunes it is not undone by a pass over all of it.
+    do. It is not counted, so a filter that prunes it is not undone by a pass over all of it. Keys
+    that are heavy in it alone are left to adaptive execution, as in :func:`lookup_join`.
     """
+    sides = {f"side{i}": query for i, query in enumerate(filter(None, [*queries, pointers]))}
+    mark, keyed = f"{fingerprint(*keys)} AS _fingerprint", all_present(*keys)
+    tables = [f"{name} AS (SELECT *, {mark} FROM ({sides[name]}) WHERE {keyed})" for name in sides]
+    heavy = _heavy_keys_query(spark, [*sides][: len(queries)], bool(pointers))
+    on = ", ".join(["_fingerprint", *keys])
+
+    light, *middle, last = (
+        f"SELECT /*+ BROADCAST(heavy) */ * FROM {name} LEFT ANTI JOIN heavy USING (_fingerprint)"
+        for name in sides
+    )
+    for side in middle:
+        unmarked = f"SELECT * EXCEPT (_fingerprint) FROM ({side})"
+        light = f"SELECT * FROM ({light}) JOIN ({unmarked}) USING ({', '.join(keys)})"
+    light = f"SELECT * FROM ({light}) JOIN ({last}) USING ({on})"
+
+    # A stated partition count stops Spark from merging partitions by their size before the join.
+    dealt, *others = (
+        f"""SELECT /*+ BROADCAST(heavy), REPARTITION({shuffle_partitions(spark)}, {on}, _lane) */
+                   side.* EXCEPT (_draw), explode({_lanes_of(index, "_draw")}) AS _lane
+            FROM (SELECT *, {fingerprint("*")} AS _draw FROM {name}) AS side
+            JOIN heavy ON side._fingerprint = heavy._fingerprint"""
+        for index, name in enumerate(sides)
+    )
+    for side in others:
+        dealt = f"SELECT * FROM ({dealt}) JOIN ({side}) USING ({on}, _lane)"
+    return f"""WITH {", ".join(tables)}, heavy AS ({heavy})
+               {light} UNION ALL SELECT * EXCEPT (_lane) FROM ({dealt})"""
 
-    def marked(query: str) -> str:
-        mark = f"{fingerprint(*keys)} AS _fingerprint"
-        return f"SELECT *, {mark} FROM ({query}) WHERE {all_present(*keys)}"
 
-    lane_rows, tasks = min_slice_rows(spark), shuffle_partitions(spark)
-    marks = (f"SELECT _fingerprint, {i} side FROM ({marked(q)})" for i, q in enumerate(queries))
-    sizes = [f"double(count_if(side = {index}))" for index in range(len(queries))]
-    output = "product * array_max(sizes)" if pointers else "product"
-    lanes = f"least({output} / {lane_rows}, array_max(sizes), {_LANES_PER_PARTITION * tasks})"
-    heavy = f"""
+def _heavy_keys_query(spark: SparkSession, sides: Sequence[str], one_more_side: bool) -> str:
+    """:func:`_heavy_keys` from exact counts, so that every use of it in a query agrees."""
+    lane_rows, most_lanes = min_slice_rows(spark), _LANES_PER_PARTITION * shuffle_partitions(spark)
+    marks = (f"SELECT _fingerprint, {index} side FROM {name}" for index, name in enumerate(sides))
+    sizes = [f"double(count_if(side = {index}))" for index in range(len(sides))]
+    output = "product * array_max(sizes)" if one_more_side else "product"
+    return f"""
         SELECT _fingerprint, array_position(sizes, array_max(sizes)) - 1 AS _dealt,
-               int(ceil({lanes})) AS _lanes
+               int(ceil(least({output} / {lane_rows}, array_max(sizes), {most_lanes}))) AS _lanes
         FROM (
             SELECT _fingerprint, array({", ".join(sizes)}) AS sizes, {" * ".join(sizes)} AS product
             FROM ({" UNION ALL ".join(marks)}) GROUP BY _fingerprint
@@ -108,19 +135,6 @@ def multiplying_query(
         WHERE {output} > {2 * lane_rows}
         ORDER BY {output} DESC, _fingerprint LIMIT {MAX_SALTED_KEYS}
     """
-    *others, first = (
-        f"""SELECT /*+ BROADCAST(heavy) */ side.*,
-                   explode({_lanes_of(index, f"_draw{index}")}) AS _lane
-            FROM (SELECT *, {fingerprint("*")} AS _draw{index} FROM ({marked(query)})) AS side
-            LEFT JOIN heavy USING (_fingerprint)"""
-        for index, query in enumerate([*queries, pointers] if pointers else queries)
-    )
-    # A stated partition count stops Spark from merging partitions by their size before the join.
-    on = ", ".join(["_fingerprint", *keys, "_lane"])
-    joined = f"SELECT /*+ REPARTITION({tasks}, {on}) */ * FROM ({first})"
-    for side in others:
-        joined = f"SELECT * FROM ({joined}) JOIN ({side}) USING ({on})"
-    return f"WITH heavy AS ({heavy}) {joined}"
 
 
 def _marked(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
