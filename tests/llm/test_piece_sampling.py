@@ -81,6 +81,12 @@ def test_odd_and_very_long_texts_survive_the_round_trip(spark, sampler, model_fi
         assert model.decode(ids) == text if text else ids == (None if text is None else [])
 
 
+def test_verified_encoding_gives_the_same_ids(spark, sampler):
+    docs = documents(spark, enumerate(ODD_TEXTS))
+    both = docs.select(sampler.encode("doc_id"), sampler.encode_and_verify("doc_id")).collect()
+    assert [verified for _, verified in both] == [(ids, True) for ids, _ in both]
+
+
 def test_ids_depend_on_key_and_seed_but_not_on_partitioning(spark, sampler):
     rows = [(key, prose(0, 40)) for key in (1, 1, 2, None, None)]
 

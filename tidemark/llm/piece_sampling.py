@@ -8,7 +8,7 @@ every run, partitioning and retry, and other pieces under another seed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -25,7 +25,7 @@ from tidemark.llm.words import Texts, offsets_of, positions_in, scramble
 
 # How SentencePiece vocabularies write a space.
 _SPACE_MARK = "\u2581"
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 
 
 class _Lattice(NamedTuple):
@@ -84,14 +84,17 @@ class PieceSampler:
         null and an empty one no ids. Rows with equal keys, null included, and equal texts get equal
         ids. No other column matters.
         """
-        row_seed = F.xxhash64(F.lit(seed), batches.column(key).cast("string"))
-        return batches.per_text(
-            batches.resident(partial(self.sample, alpha=alpha)),
-            "array<int>",
-            batches.text_column(text),
-            F.when(batches.column(text).isNotNull(), row_seed),
-            chunk_bytes=_CHUNK_BYTES,
-        )
+        return _per_row(partial(self.sample, alpha=alpha), "array<int>", key, text, seed)
+
+    def encode_and_verify(
+        self, key: str, text: str = "text", alpha: float = 0.5, seed: int = 0
+    ) -> Column:
+        """A struct of the ``ids`` of :meth:`encode`, and ``round_trip``: whether they decode back.
+
+        Decoding on the spot spares the ids a second trip to another Python worker.
+        """
+        kind = "struct<ids: array<int>, round_trip: boolean>"
+        return _per_row(partial(self._sample_and_decode, alpha=alpha), kind, key, text, seed)
 
     def decode(self, ids: Column) -> Column:
         """The exact text that ids were drawn for. Control, null and unknown ids spell nothing."""
@@ -133,6 +136,11 @@ class PieceSampler:
         offsets = np.searchsorted(ends, texts.offsets).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, ending[ends], mask=seeds.is_null())
 
+    def _sample_and_decode(self, strings: pa.Array, seeds: pa.Array, alpha: float) -> pa.Array:
+        ids = self.sample(strings, seeds, alpha)
+        same = pc.equal(_spell(ids, self.spellings), strings.cast(pa.binary()))
+        return batches.structs(ids=ids, round_trip=same.fill_null(True))
+
     def _build_trie(self, spellings: Mapping[int, bytes]) -> None:
         """A trie of the pieces read backwards, by half bytes so that its table stays small."""
         children, piece_at = [[0] * 16, [0] * 16], [-1, -1]
@@ -187,6 +195,13 @@ class PieceSampler:
         return _Lattice(first, last, pieces, np.exp(weights - forward[ends]))
 
 
+def _per_row(function: Callable, kind: str, key: str, text: str, seed: int) -> Column:
+    """``function`` of the texts and their rows' seeds; a null seed stands for a null text."""
+    row_seed = F.xxhash64(F.lit(seed), batches.column(key).cast("string"))
+    columns = batches.text_column(text), F.when(batches.column(text).isNotNull(), row_seed)
+    return batches.per_text(batches.resident(function), kind, *columns, chunk_bytes=_CHUNK_BYTES)
+
+
 def _draw(lattice: _Lattice, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """For each node, the piece at which its edges' chances add up to the uniform draw."""
     edges, last = lattice.first[nodes], lattice.last[nodes]

@@ -76,13 +76,9 @@ def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = No
     """A sampled segmentation of each document, and whether decoding it gives the text back."""
     sampler = PieceSampler.load(_tokenizer_file(tokenizers, "piece_bpe_32k.model"))
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", "text", sampler.encode("doc_id").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").alias("n_pieces"),
-        sampler.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = docs.select("doc_id", sampler.encode_and_verify("doc_id").alias("drawn"))
+    n_pieces = F.array_size("drawn.ids").alias("n_pieces")
+    return encoded.select("doc_id", "drawn.ids", n_pieces, "drawn.round_trip")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
