@@ -15,7 +15,7 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -64,13 +64,9 @@ class Warehouse:
         self.location = Folder(spark, location or scratch_folder(spark, "tables")).uri
         self.schema = schema or f"tidemark_{uuid.uuid5(uuid.NAMESPACE_URL, self.location).hex}"
         self.creating = threading.Lock()
-        forgotten = self.lasting and not spark.catalog.databaseExists(self.schema)
         self._create_schema(self.schema, self.location)
-        for table in self.tables() if self.lasting else []:
-            if not table.exists():
-                table.attach()
-        if forgotten:
-            self._restore_definitions()
+        if self.lasting:
+            self._attach()
 
     def mart_schema(self) -> str:
         """The schema for published views and functions, created if it is missing."""
@@ -123,9 +119,14 @@ class Warehouse:
     def _definitions(self) -> Folder:
         return Folder(self.spark, self.path("_definitions"))
 
-    def _restore_definitions(self) -> None:
-        if names := sorted(self._definitions.matching("*.sql")):
-            self.mart_schema()
+    def _attach(self) -> None:
+        for table in self.tables():
+            if not table.exists():
+                table.attach()
+        names = sorted(self._definitions.matching("*.sql"))
+        if not names or self.spark.catalog.databaseExists(f"{self.schema}_marts"):
+            return
+        self.mart_schema()
         for name in names:
             try:
                 self.spark.sql(self._definitions.read_note(name).replace(_OWN_SCHEMA, self.schema))
@@ -201,16 +202,17 @@ class PartitionedTable:
         """Finish a write that was stopped during its catalog steps. Only writers may call this."""
         # A note that was cut off belongs to a write that had taken no step yet.
         if (pending := self._home.read_note(_PENDING_NOTE)).endswith("\n"):
-            self._switch(*json.loads(pending))
+            self._switch(*json.loads(pending), self._stored())
+            self._note(_PENDING_NOTE)
 
     def attach(self) -> None:
         """Enter a lasting table in the catalog, each partition at its latest complete write."""
         self._enter(self._home.read_note(_DEFINITION_NOTE))
         self._add(self._live().values())
 
-    def write_ids(self, partitions: Iterable) -> dict[object, str]:
+    def write_ids(self, partitions: Collection) -> dict[object, str]:
         """The id of the last write to each of the partitions that exists. Later ids are greater."""
-        partitions = list(partitions)
+        partitions = partitions and self.partitions().intersection(partitions)
         live = self._live() if partitions else {}
         return {
             value: self._home.read_note(f"{path}/{_EXTENDED_NOTE}") or dirname(path)
@@ -224,22 +226,24 @@ class PartitionedTable:
         return {f"{self.location}/{path}": self._home.size(path) for path in paths}
 
     def _commit(self, write_id: str, covering: Iterable) -> None:
-        steps = [write_id, sorted(map(self._partition, covering))]
-        self._note(_PENDING_NOTE, json.dumps(steps) + "\n")
-        self._switch(*steps)
-
-    def _switch(self, write_id: str, covering: Iterable[str]) -> None:
+        steps, stored = [write_id, sorted(map(self._partition, covering))], self._stored()
+        # An empty table gets all its partitions in a single step, which needs no note.
+        if stored:
+            self._note(_PENDING_NOTE, json.dumps(steps) + "\n")
+        self._switch(*steps, stored)
+        if stored:
+            self._note(_PENDING_NOTE)
+
+    def _switch(self, write_id: str, covering: Iterable[str], stored: set[str]) -> None:
         """Point at a write's folders first and let go of old ones last. This can be repeated."""
         self._note(f"{write_id}/{_COMPLETE_NOTE}")
         written = {basename(path): path for path in self._home.matching(f"{write_id}/*=*")}
-        stored = self._stored()
         self._add(path for partition, path in written.items() if partition not in stored)
         for partition in stored & written.keys():
             self._alter(f"{_clause(partition)} SET {self._place(written[partition])}")
         self._drop(stored.intersection(covering) - written.keys())
         for partition in stored & written.keys():
             self._retire(partition, keeping=written[partition])
-        self._note(_PENDING_NOTE)
 
     def _live(self) -> dict[str, str]:
         """Each partition's folder, by the files and not by the catalog."""
@@ -346,8 +350,9 @@ class SnapshotTable(PartitionedTable):
             rows.write.parquet(f"{self.location}/{staged}")
             self._note(f"{staged}/{_COMPLETE_NOTE}")
 
-        target = self._live().get(self._partition(day))
-        if target is None:
+        if day in self.partitions():
+            target = self._live()[self._partition(day)]
+        else:
             target = f"{new_batch_id()}/{self._partition(day)}"
             self._note(f"{target}/{_EXTENDED_NOTE}")
             self._commit(dirname(target), covering=())
