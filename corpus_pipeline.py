@@ -7,9 +7,13 @@ an empty output. ``sf_dir`` is the folder of ``documents.parquet`` and ``labels.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import queries
+from tidemark.session import session_builder
 from tidemark.sources.scratch import materialize
 
 # A document stays if at least this share of its words is in one language.
@@ -60,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("input", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for each piece's place in the sequences")
+    args = parser.parse_args(argv)
+    run(spark or session_builder().getOrCreate(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

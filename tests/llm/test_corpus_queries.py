@@ -143,6 +143,8 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
         source, target = data_dir / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet"
         duckdb.execute(f"COPY (FROM '{source}' LIMIT 0) TO '{target}'")
     assert {len(result) for result in run_all(spark, tmp_path).values()} == {0}
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/packed"], spark)
+    assert spark.read.parquet(f"{tmp_path}/packed").columns[-2:] == ["sequence_id", "offset"]
 
 
 def test_stages_take_effect_in_turn_on_odd_rows(spark, tmp_path):
