@@ -3,6 +3,8 @@
 A count is quantised to its level, one more than its logarithm to base 2. The key is inserted once
 for each level up to its own, and read back by probing level after level until a test fails. Errors
 are one-sided: a level may come out too high, with geometrically falling chance, but never too low.
+All bits of one test lie in one 64-bit word (Putze, Sanders and Singler, WEA 2007), and a key's
+next level in the next word, so reading a count costs about one cache miss.
 
 Keys are dealt to buckets, and each bucket's task builds its own segment of the filter, sized for
 its keys. A segment that would exceed its share of the byte budget holds only the higher levels.
@@ -14,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,12 @@ from tidemark.sources.scratch import materialize
 COUNTS_SCHEMA = "bucket long, keys array<long>, counts array<long>"
 TOP_LEVEL = 63
 
-# With half the bits set, 1 absent key in 64 passes the first test, and 1 key in 8 a further one.
-_FIRST_PROBES, _FURTHER_PROBES = 6, 3
+# With these, about 1 absent key in 45 passes the first test, and 1 key in 11 a further one.
+_FIRST_PROBES, _FURTHER_PROBES = 5, 3
+_BITS_PER_PROBE = 1.8
+_PATTERN_BITS = 12
+# A key's levels take turns in this many consecutive words.
+_SPAN = 8
 _FETCH_BYTES = 8 << 20
 
 
@@ -40,17 +47,17 @@ def level_of(counts: np.ndarray | int) -> np.ndarray:
 
 def count_at(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that each level stands for."""
-    return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0.0)
+    return np.append(0.0, 0.75 * 2.0 ** np.arange(1, TOP_LEVEL + 1) - 0.5)[levels]
 
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """Bucket ``b`` owns ``bits[offsets[b]:offsets[b + 1]]`` and holds levels from ``floors[b]``.
+    """Bucket ``b`` owns ``words[offsets[b]:offsets[b + 1]]`` and holds levels from ``floors[b]``.
 
     Keys of levels from ``min_level`` up to their bucket's floor are in the overflow.
     """
 
-    bits: np.ndarray
+    words: np.ndarray
     offsets: np.ndarray
     floors: np.ndarray
     min_level: int
@@ -62,17 +69,15 @@ class LogFrequencyFilter:
     def levels(self, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
         """Each key's level, or 0 if the filter lacks it. Levels above a ceiling are not probed."""
         buckets = bucket_of(keys, len(self.floors))
-        floors, starts = self.floors[buckets], self.offsets[buckets]
-        sizes = self.offsets[buckets + 1] - starts
+        floors, sizes = self.floors[buckets], np.diff(self.offsets)[buckets]
+        starts = self.offsets[buckets] + _first_word(keys, sizes)
         levels = np.zeros(len(keys), np.int8)
         going, step = np.flatnonzero((ceilings >= floors) & (sizes > 0)), 0
         while len(going):
-            for probe in _probes(step):
-                bit = _bit(keys[going], probe, sizes[going])
-                byte = self.bits[starts[going] + (bit >> 3)]
-                going = going[np.flatnonzero(byte >> (bit.astype(np.uint8) & 7) & 1)]
-            levels[going] = floors[going] + step
-            going, step = going[ceilings[going] > levels[going]], step + 1
+            words, pattern = self.words[step % _SPAN :][starts[going]], _pattern(keys[going], step)
+            going = going[np.flatnonzero(words & pattern == pattern)]
+            levels[going] = reached = floors[going] + step
+            going, step = going[np.flatnonzero(ceilings[going] > reached)], step + 1
         return levels
 
     def overflow_ceilings(self, keys: np.ndarray) -> np.ndarray:
@@ -116,17 +121,17 @@ def build_filter(
     floors[layout["bucket"].to_numpy()] = layout["floor"].to_numpy()
     sizes[layout["bucket"].to_numpy()] = layout["size"].to_numpy()
     offsets = offsets_of(sizes)
-    bits = np.zeros(offsets[-1], np.uint8)
-    for bucket, content in _fetched(segments, offsets[-1]):
-        bits[offsets[bucket] : offsets[bucket + 1]] = np.frombuffer(content, np.uint8)
+    words = np.zeros(offsets[-1], np.uint64)
+    for bucket, content in _fetched(segments, words.nbytes):
+        words[offsets[bucket] : offsets[bucket + 1]] = np.frombuffer(content, np.uint64)
     overflow = segments.select(F.inline(F.arrays_zip("keys", "levels"))).toDF("key", "level")
-    return LogFrequencyFilter(bits, offsets, floors, min_level), overflow
+    return LogFrequencyFilter(words, offsets, floors, min_level), overflow
 
 
 def _fetched(segments: DataFrame, total: int) -> Iterator[tuple[int, bytes]]:
     """The segments a few at a time, so that only one copy of the filter is ever held."""
     filled = segments.where("size > 0").select("bucket", "bits")
-    return filled.repartition(1 + int(total) // _FETCH_BYTES).toLocalIterator()
+    return filled.repartition(1 + total // _FETCH_BYTES).toLocalIterator()
 
 
 def _segment(rows: pa.Table, min_count: int, max_bytes: int) -> pa.Table:
@@ -140,37 +145,44 @@ def _segment(rows: pa.Table, min_count: int, max_bytes: int) -> pa.Table:
     reaching = np.bincount(levels, minlength=TOP_LEVEL + 2)[::-1].cumsum()[::-1]
     for floor in range(level_of(min_count), TOP_LEVEL + 2):
         insertions = _FIRST_PROBES * reaching[floor] + _FURTHER_PROBES * reaching[floor + 1 :].sum()
-        if (size := math.ceil(insertions / math.log(2) / 8)) <= max_bytes:
+        size = math.ceil(insertions * _BITS_PER_PROBE / 64) + _SPAN if insertions else 0
+        if 8 * size <= max_bytes:
             break
 
-    bits = np.zeros(8 * size, bool)
+    words = np.zeros(size, np.uint64)
     held = np.arange(len(keys))
     for step in range(levels.max(initial=0) - floor + 1):
         held = held[levels[held] >= floor + step]
-        for probe in _probes(step):
-            bits[_bit(keys[held].view(np.uint64), probe, size)] = True
+        unsigned = keys[held].view(np.uint64)
+        places = _first_word(unsigned, size) + step % _SPAN
+        np.bitwise_or.at(words, places, _pattern(unsigned, step))
     left = levels < floor
     return pa.table(
         {
             "bucket": rows["bucket"][:1],
             "floor": [floor],
             "size": [size],
-            "bits": [np.packbits(bits, bitorder="little").tobytes()],
+            "bits": [words.tobytes()],
             "keys": batches.rows_as_lists(keys[left][None]),
             "levels": batches.rows_as_lists(levels[left][None]),
         }
     )
 
 
-def _probes(step: int) -> range:
-    """The numbers of the hash functions that test the level ``step`` above a segment's floor."""
-    end = _FIRST_PROBES + step * _FURTHER_PROBES
-    return range(end - _FURTHER_PROBES if step else 0, end)
+def _first_word(keys: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Where each key's levels start in a segment, which ends in spare words for the last ones."""
+    return (keys.view(np.int64) & 0xFFFFFFFF) * (sizes - _SPAN) >> 32
 
 
-_MULTIPLIERS = scramble(np.arange(_probes(TOP_LEVEL).stop, dtype=np.uint64)) | np.uint64(1)
+def _pattern(keys: np.ndarray, step: int) -> np.ndarray:
+    """The bits that stand for each key at the level ``step`` above its segment's floor."""
+    multiplier = scramble(np.array([step], np.uint64)) | np.uint64(1)
+    choices = (keys * multiplier >> np.uint64(64 - _PATTERN_BITS)).view(np.int64)
+    return _patterns(_FURTHER_PROBES if step else _FIRST_PROBES)[choices]
 
 
-def _bit(keys: np.ndarray, probe: int, sizes: np.ndarray | int) -> np.ndarray:
-    """A multiply-shift hash onto the bits of segments of ``sizes`` bytes."""
-    return (keys * _MULTIPLIERS[probe] >> np.uint64(32)).view(np.int64) * sizes >> 29
+@cache
+def _patterns(probes: int) -> np.ndarray:
+    """A fixed table of words that each have ``probes`` pseudo-random bits set."""
+    draws = scramble(np.arange(64 << _PATTERN_BITS, dtype=np.uint64)).reshape(-1, 64)
+    return (np.uint64(1) << draws.argsort(axis=1)[:, :probes].astype(np.uint64)).sum(axis=1)

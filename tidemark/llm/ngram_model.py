@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sql import named, stack
 from tidemark.llm import batches, bloom
-from tidemark.llm.words import Texts, offsets_of, positions_in, scramble
+from tidemark.llm.words import Texts, offsets_of, scramble
 from tidemark.operators.joins import lookup_join
 from tidemark.sources.scratch import materialize
 
 # The end token's key. It also stands before a text's first word, as that word's history.
 _END = np.uint64(0x9E3779B97F4A7C15)
 _TOKENS_PER_BUCKET = 1 << 20
+# A filter spends 9 bytes on each bucket. Past a trillion tokens, buckets grow instead.
+_MAX_BUCKETS = 1 << 20
 # A history seen this often gets half of the full interpolation weight.
 _HALF_TRUSTED_COUNT = 20
 
@@ -41,9 +43,16 @@ class _Tokens:
         self.codes = np.insert(words.codes, words.offsets[1:], len(self.keys) - 1)
         self.offsets = offsets_of(words.lengths + 1)
 
-    def before(self, values: np.ndarray) -> np.ndarray:
-        """Each token's predecessor's value. A first word gets that of some end token."""
-        return np.roll(values, 1)
+    def histories(self, values: np.ndarray, order: int) -> np.ndarray:
+        """Each token's predecessor's value, or 0 where no n-gram of this order can end yet.
+
+        A text's first token gets the value of an end token.
+        """
+        shifted = np.roll(values, 1)
+        for place in range(order - 2):
+            early = self.offsets[:-1] + place
+            shifted[early[early < self.offsets[1:]]] = 0
+        return shifted
 
     def rows(self, at: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, at, side="right") - 1
@@ -91,11 +100,12 @@ class WordCounts:
         tail = rows.select("row", F.explode("tail").alias("key")).join(self.table, "key")
         tail = tail.groupBy("row").agg(*named(found="count(*)", tail_logs="sum(log10(count + 1))"))
         normaliser = math.log10(self.total + self.distinct + 1)
+        base_score = F.expr("logs + nvl(tail_logs, 0)") - F.col("n_tokens") * normaliser
         return rows.join(tail, "row", "left").select(
             "kept.*",
             "n_tokens",
             F.expr("n_tokens - n_tail + nvl(found, 0)").alias("n_known"),
-            (F.expr("logs + nvl(tail_logs, 0)") - F.col("n_tokens") * normaliser).alias("base_score"),
+            base_score.alias("base_score"),
         )
 
     def _least_count(self, size: int) -> float:
@@ -134,18 +144,19 @@ class BloomLanguageModel:
             raise ValueError("min_counts must be positive and must not fall")
         words = WordCounts.of(docs, text)
         texts = docs.select(batches.text_column(text).alias("text"))
-        buckets = 1 + words.total // _TOKENS_PER_BUCKET
+        buckets = min(1 + words.total // _TOKENS_PER_BUCKET, _MAX_BUCKETS)
         filters, overflows, room = [], [], max_filter_bytes
         for least in min_counts:
             if filters:
                 source, count = texts, partial(_count_ngrams, filters=[*filters], min_count=least)
             else:
                 source, count = words.table, _bucket_words
-            counts = batches.map_batches(source, partial(count, buckets=buckets), bloom.COUNTS_SCHEMA)
+            count = partial(count, buckets=buckets)
+            counts = batches.map_batches(source, count, bloom.COUNTS_SCHEMA)
             built, overflow = bloom.build_filter(counts, buckets, least, room)
             filters.append(batches.broadcast(built))
             overflows += [overflow] if built.overflows else []
-            room -= len(built.bits)
+            room -= built.words.nbytes
         return cls(tuple(filters), stack(overflows) if overflows else None, words)
 
     def score(
@@ -159,12 +170,13 @@ class BloomLanguageModel:
         and a model of no text gives every text the score 0.
         """
         rows = docs.select(
-            F.struct(*map(batches.column, keep)).alias("kept"), batches.text_column(text).alias("text")
+            F.struct(*map(batches.column, keep)).alias("kept"),
+            batches.text_column(text).alias("text"),
         )
         if self.overflow is not None:
             rows = self._with_overflow(rows)
         else:
-            rows = rows.withColumn("found", F.lit(None).cast("array<struct<key: long, level: byte>>"))
+            rows = rows.withColumn("found", F.lit(None).cast("array<struct<key long, level byte>>"))
         normaliser = self.words.total + self.words.distinct + 1
         score = partial(_score, filters=self.filters, normaliser=normaliser, weight=weight)
         score = batches.per_text(score, "double", F.col("text"), F.col("found"))
@@ -211,15 +223,15 @@ def _extended(
 
     No n-gram is commoner than its two parts, which spares probes and most false positives.
     """
-    ceilings = np.minimum(levels, tokens.before(levels))
-    ceilings[positions_in(tokens.offsets) < order - 2] = 0
-    return scramble(tokens.before(keys)) ^ tokens.keys[tokens.codes], ceilings
+    ceilings = np.minimum(levels, tokens.histories(levels, order))
+    return scramble(tokens.histories(keys, order)) ^ tokens.keys[tokens.codes], ceilings
 
 
 def _count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batches.text_chunks(rows):
         tokens = _Tokens(chunk["text"])
-        yield pa.record_batch([tokens.keys.view(np.int64), np.bincount(tokens.codes)], ["key", "count"])
+        counts = np.bincount(tokens.codes)
+        yield pa.record_batch([tokens.keys.view(np.int64), counts], ["key", "count"])
 
 
 def _bucket_words(rows: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -270,7 +282,7 @@ def _score(
     counts = bloom.count_at(next(orders)[1])
     chances = np.minimum((counts + 1) / normaliser, 1.0)
     for order, (_, levels) in enumerate(orders, 2):
-        histories = tokens.before(counts) * (positions_in(tokens.offsets) >= order - 2)
+        histories = tokens.histories(counts, order)
         counts = bloom.count_at(levels)
         chances += weight * (counts - histories * chances) / (histories + _HALF_TRUSTED_COUNT)
     return pa.array(tokens.total(np.log10(chances)))
@@ -292,5 +304,8 @@ def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.nda
     """The values of ascending signed ``keys``, and 0 for wanted keys that are not among them."""
     if len(keys) == 0:
         return np.zeros(len(wanted), values.dtype)
-    places = np.minimum(np.searchsorted(keys, wanted.view(np.int64)), len(keys) - 1)
-    return values[places] * (keys[places] == wanted.view(np.int64))
+    wanted = wanted.view(np.int64)
+    # Searching in ascending order keeps the searches in the processor's cache.
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
+    return values[places] * (keys[places] == wanted)
