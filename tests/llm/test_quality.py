@@ -1,12 +1,9 @@
-from unittest import mock
-
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.tables import values
-from tidemark.llm import fitting
 from tidemark.llm.quality import STATISTICS, fit_quality_model, text_statistics
 
 
@@ -68,11 +65,9 @@ def test_statistics_count_repeats_within_each_text_only():
     assert not any(value for name, value in second.items() if "earlier" in name)
 
 
-def test_joined_labels_give_the_same_model_as_broadcast_ones(spark):
-    broadcast = fitted(spark, mixture(40, 10), range(20), prior=0.8)
-    with mock.patch.object(fitting, "MAX_BROADCAST_LABELS", 0):
-        joined = fitted(spark, mixture(40, 10)[::-1], range(20), prior=0.8)
-    assert np.allclose(broadcast.weights, joined.weights)
+def test_fit_ignores_the_order_of_rows(spark):
+    first, second = (fitted(spark, mixture(40, 10)[::way], range(20), prior=0.8) for way in (1, -1))
+    assert np.allclose(first.weights, second.weights)
 
 
 @pytest.mark.parametrize("rows", [[], mixture(3, 3)], ids=["no rows", "no labels"])

@@ -26,17 +26,15 @@ def binary_labels(labels: DataFrame, label: str, key: str) -> DataFrame:
     return materialize(known.groupBy("id").agg(F.max("label").alias("label")), "labels")
 
 
-def with_labels(
-    docs: DataFrame, labels: DataFrame, key: str, text: str, how: str = "inner"
-) -> DataFrame:
+def with_labels(docs: DataFrame, labels: DataFrame, key: str, text: str) -> DataFrame:
     """``id``, ``text`` and ``label`` of documents, from stored labels with one row per ``id``.
 
     Labels are broadcast if a count shows that they are few, so that the texts need no shuffle.
     """
     texts = docs.select(column(key).cast("long").alias("id"), text_column(text).alias("text"))
     if labels.count() <= MAX_BROADCAST_LABELS:
-        return texts.join(F.broadcast(labels), "id", how)
-    return lookup_join(texts, labels, ["id"], how)
+        return texts.join(F.broadcast(labels), "id")
+    return lookup_join(texts, labels, ["id"])
 
 
 def bounded_sample(rows: DataFrame, stratum: str, size: int, draw: Column) -> DataFrame:

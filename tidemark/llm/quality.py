@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import batches
-from tidemark.llm.fitting import binary_labels, bounded_sample, minimise, sigmoid, with_labels
+from tidemark.llm.fitting import binary_labels, bounded_sample, minimise, sigmoid
 from tidemark.llm.words import DIGIT, LETTER, SPACE, UPPER, Texts, Words, scramble
+from tidemark.operators.joins import lookup_join
 from tidemark.sources.scratch import materialize
 
 STATISTICS = (
@@ -88,11 +89,9 @@ def fit_quality_model(
     out, and copies count once. With no trusted text nothing can be told apart: scores are all 0.5.
     """
     marks = trusted.select(batches.column(key).alias("id"), F.lit(1).alias("label"))
-    labelled = with_labels(docs, binary_labels(marks, "label", "id"), key, text, "left")
-    described = labelled.select(
-        batches.per_text(_statistics_lists, "array<double>", F.col("text")).alias("statistics"),
-        "label",
-    )
+    statistics = batches.per_text(_statistics_lists, "array<double>", batches.text_column(text))
+    described = docs.select(batches.column(key).cast("long"), statistics).toDF("id", "statistics")
+    described = lookup_join(described, binary_labels(marks, "label", "id"), ["id"], "left")
     described = described.groupBy("statistics").agg((F.count("label") > 0).alias("trusted"))
     described = materialize(described, "statistics").where(f"statistics[{_LOG_WORDS}] > 0")
 
