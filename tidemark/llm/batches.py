@@ -24,7 +24,7 @@ from tidemark.sources.files import Folder
 from tidemark.sources.scratch import scratch_folder
 
 # Working arrays are some tens of times the size of their text, so this bounds a worker's memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _LIBRARY = "tidemark-library.zip"
 _shipping = threading.Lock()
@@ -95,8 +95,10 @@ def per_text(
 
     def apply(*arrays: pa.Array) -> pa.Array:
         groups = chunks(arrays[0], chunk_bytes)
-        parts = [function(*(array.take(rows) for array in arrays)) for rows in groups]
-        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(groups)))
+        parts = (function(*(array.take(rows) for array in arrays)) for rows in groups)
+        result = pa.concat_arrays(parts).take(np.argsort(np.concatenate(groups)))
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, kind)(*columns)
 
