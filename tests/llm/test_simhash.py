@@ -95,6 +95,30 @@ def test_dense_cluster_gives_far_fewer_links_than_close_pairs(spark):
     assert len(links) < len(close_pairs(nodes, 2)) / 5
 
 
+def on_one_point(choice):
+    """A fingerprint with one bit set in every segment; the bits of ``choice`` say which."""
+    return signed(sum(1 << 2 * segment + (choice >> segment & 1) for segment in range(32)))
+
+
+@pytest.mark.parametrize("max_cell", [1, 5, 256])
+def test_crowded_cells_lose_no_link_and_invent_none(spark, max_cell):
+    rng = random.Random(max_cell)
+    crowd = [on_one_point(choice) for choice in rng.sample(range(2**12), 400)]
+    fringe = [node ^ 1 << rng.randrange(63) ^ 1 << rng.randrange(63) for node in crowd[:60]]
+    nodes = {*crowd, *fringe, 0, 1}
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 97}):
+        links = values(SimHash(max_cell=max_cell).links(table(spark, "node long", zip(nodes))))
+    assert groups_of(nodes, links) == groups_of(nodes, close_pairs(nodes, 2))
+
+
+def test_many_fingerprints_on_one_point_need_no_comparison_of_all_pairs(spark):
+    nodes = [on_one_point(choice) for choice in range(2**15) if choice.bit_count() % 2 == 0]
+    bridge = on_one_point(1)
+    links = values(SimHash().links(table(spark, "node long", zip([bridge, *nodes]))))
+    near = {node for node in nodes if ((node ^ bridge) % 2**64).bit_count() <= 2} | {bridge}
+    assert {node for link in links for node in link} == groups_of(near, links)[bridge] == near
+
+
 def test_embedding_distance_never_exceeds_hamming_distance():
     a, b = np.random.default_rng(0).integers(0, 2**64, (2, 500), np.uint64)
     for segments in (1, 8, 32):

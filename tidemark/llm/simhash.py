@@ -9,7 +9,7 @@ range join on the integer grid therefore misses no link, and its candidates are
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -35,14 +35,16 @@ class SimHash:
     ``segments`` must divide 64. More of them make a finer grid: with 32, two unrelated
     fingerprints are candidates with a probability of about 2e-11 at distance 2, and each is posted
     to about 49 cells. The number of cells grows as ``segments ** ceil(max_distance / 2)``.
+    A cell of over ``max_cell`` fingerprints is split by a finer grid, which changes no result.
     """
 
     shingle_words: int = 3
     max_distance: int = 2
     segments: int = 32
+    max_cell: int = 256
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.max_distance < 0 or self.segments < 1:
+        if min(self.shingle_words, self.segments, self.max_cell) < 1 or self.max_distance < 0:
             raise ValueError(f"parameters out of range: {self}")
         if 64 % self.segments:
             raise ValueError(f"{self.segments} segments do not divide 64 bits")
@@ -96,11 +98,19 @@ class SimHash:
         Two points within the distance have a grid cell within half of it from both, so each
         point is posted to all those cells. Of a cell's verified pairs only a spanning forest comes
         out, which keeps the output linear in the fingerprints even for dense clusters.
+
+        No task holds a crowded cell. Its fingerprints are joined again on the grid of one-bit
+        segments, where a cell cannot have more members than a point has cells: 65 at distance 2.
         """
         nodes = fingerprints.select("node")
         posted = batches.map_batches(nodes, self._post, "cell long, node long")
         by_cell = posted.repartition("cell").sortWithinPartitions("cell")
-        return batches.map_batches(by_cell, self._verify, "node long, other long")
+        found = batches.map_batches(by_cell, self._verify, "node long, other long")
+        if self.segments == 64:
+            return found
+        found = materialize(found, "links")
+        crowded = found.where("other IS NULL").distinct()
+        return found.where("other IS NOT NULL").union(replace(self, segments=64).links(crowded))
 
     def embed(self, fingerprints: np.ndarray) -> np.ndarray:
         """One row per fingerprint, with the number of set bits in each segment."""
@@ -151,11 +161,20 @@ class SimHash:
                 yield pa.record_batch([cells, nodes[which]], ["cell", "node"])
 
     def _verify(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = nodes = np.zeros(0, np.int64)
+        """Links among rows sorted by cell. Members of crowded cells come out with no ``other``."""
+        cells = nodes = crowded = np.zeros(0, np.int64)
         for batch in rows:
             cells = np.append(cells, batch["cell"].to_numpy())
             nodes = np.append(nodes, batch["node"].to_numpy())
-            complete = np.searchsorted(cells, cells[-1])
+            unfinished = cells[-1]
+            if self.segments < 64:
+                surplus = cells[self.max_cell :]
+                crowded = np.union1d(crowded[-1:], surplus[surplus == cells[: len(surplus)]])
+                in_crowd = np.isin(cells, crowded)
+                members = np.unique(nodes[in_crowd])
+                yield pa.record_batch({"node": members, "other": pa.nulls(len(members), "int64")})
+                cells, nodes = cells[~in_crowd], nodes[~in_crowd]
+            complete = np.searchsorted(cells, unfinished)
             yield self._forest(cells[:complete], nodes[:complete])
             cells, nodes = cells[complete:], nodes[complete:]
         yield self._forest(cells, nodes)
