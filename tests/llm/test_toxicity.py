@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
-from tidemark.llm import levenshtein
+from tidemark.llm import fitting, levenshtein
 from tidemark.llm.toxicity import fit_toxicity_model
+from tidemark.session import configured
 
 INSULTS = ["blockhead", "dunce", "nitwit"]
 
@@ -52,14 +53,27 @@ def assessed(spark, model, texts):
     return [found for _, found in sorted(rows, key=lambda row: row.doc_id)]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def labelled_texts():
     clean = [(n, f"{prose(n, 30)} {'dance' * (n % 9 == 0)}", 0) for n in range(400)]
     toxic = [(n, f"{prose(n, 15)} {INSULTS[n % 3]} {prose(-n, 15)}", 1) for n in range(400, 460)]
     spam = f"{prose('spam', 80)} bystander nitwit {prose('more', 80)}"
     copies = [(n, f"{spam} {n % 50}", 1) for n in range(500, 730)]
     odd = [(None, "dunce", 1), (800, None, 1), (801, "dunce", None), (400, toxic[0][1], 0)]
-    return fitted(spark, clean + toxic + copies + odd)
+    return clean + toxic + copies + odd
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark, labelled_texts())
+
+
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_BROADCAST_LABELS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = fitted(spark, labelled_texts())
+    assert joined.lexicon.terms == model.lexicon.terms
+    assert joined.match_weights == pytest.approx(model.match_weights)
+    assert joined.document_weights == pytest.approx(model.document_weights)
 
 
 def test_lexicon_holds_the_insults_but_not_the_rest_of_a_much_copied_text(model):

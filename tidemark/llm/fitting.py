@@ -26,15 +26,21 @@ def binary_labels(labels: DataFrame, label: str, key: str) -> DataFrame:
     return materialize(known.groupBy("id").agg(F.max("label").alias("label")), "labels")
 
 
-def with_labels(docs: DataFrame, labels: DataFrame, key: str, text: str) -> DataFrame:
+def with_labels(
+    docs: DataFrame, labels: DataFrame, key: str, text: str, summary: Column | None = None
+) -> DataFrame:
     """``id``, ``text`` and ``label`` of documents, from stored labels with one row per ``id``.
 
     Labels are broadcast if a count shows that they are few, so that the texts need no shuffle.
+    If a ``summary`` of the column ``text`` is all that is wanted, it takes the text's place under
+    that name, and no text is shuffled however many the labels are.
     """
     texts = docs.select(column(key).cast("long").alias("id"), text_column(text).alias("text"))
+    wanted = F.col("text") if summary is None else summary.alias("summary")
+    labels = labels.select("id", "label")
     if labels.count() <= MAX_BROADCAST_LABELS:
-        return texts.join(F.broadcast(labels), "id")
-    return lookup_join(texts, labels, ["id"])
+        return texts.join(F.broadcast(labels), "id").select("id", wanted, "label")
+    return lookup_join(texts.select("id", wanted), labels, ["id"])
 
 
 def bounded_sample(rows: DataFrame, stratum: str, size: int, draw: Column) -> DataFrame:

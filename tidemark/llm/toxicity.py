@@ -173,7 +173,8 @@ def fit_toxicity_model(
     rare word of a much-copied insult would pass for a term. Null keys and labels teach nothing, and
     a key with both labels is toxic. With no toxic example and no seed, all scores are near 0.
     """
-    known = _one_per_family(with_labels(docs, binary_labels(labels, label, key), key, text))
+    least = batches.per_text(_least_shingles, "array<long>", F.col("text"))
+    known = _one_per_family(with_labels(docs, binary_labels(labels, label, key), key, text, least))
     sizes = np.zeros(2)
     for value, count in known.groupBy("label").count().collect():
         sizes[value] = count
@@ -243,8 +244,7 @@ def _quoted(texts: pa.Array, rows: np.ndarray, starts: np.ndarray) -> np.ndarray
 
 def _one_per_family(labelled: DataFrame) -> DataFrame:
     """One ``id`` for the documents of a label that share their least shingle under some hash."""
-    least = batches.per_text(_least_shingles, "array<long>", F.col("text"))
-    members = labelled.select("label", F.struct(least.alias("least"), "id").alias("member"))
+    members = labelled.selectExpr("label", "struct(summary AS least, id) AS member")
     for number in range(_FAMILY_HASHES):
         family = F.col("member.least")[number].alias("family")
         members = members.groupBy("label", family).agg(F.min("member").alias("member"))
