@@ -45,6 +45,23 @@ def fanout(pit: DataFrame, logs: Sequence[Satellite], spec: EntitySpec = ACCOUNT
     return counts.where("pointer_rows > 0").selectExpr("*", f"{' * '.join(tables)} AS mart_rows")
 
 
+def entity_sizes(
+    pit: DataFrame, logs: Sequence[Satellite], spec: EntitySpec = ACCOUNT
+) -> DataFrame:
+    """Per hash of a business key, null included: each ``<log>_rows`` and the PIT ``mart_rows``."""
+    second = f"{whole_seconds(spec.load_time)} AS {spec.load_time}"
+    lines = {f"{log.name}_rows": log.rows.selectExpr(spec.business_key, second) for log in logs}
+    counts = side_by_side(
+        [spec.business_key, spec.load_time], pointer_rows=by_load_second(pit, spec=spec), **lines
+    )
+    sums = {name: f"sum({name})" for name in lines}
+    return (
+        counts.selectExpr("*", f"{hash_key(spec.business_key)} AS {spec.hash_key}")
+        .groupBy(spec.hash_key)
+        .agg(*named(**sums, mart_rows=f"sum(pointer_rows * {' * '.join(lines)})"))
+    )
+
+
 def weighted_mart(
     pointers: DataFrame, logs: Sequence[Satellite], spec: EntitySpec = ACCOUNT
 ) -> DataFrame:

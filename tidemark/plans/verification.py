@@ -6,10 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tidemark.functions.sql import named
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
 from tidemark.operators import audits, mart_sizes, summaries
 from tidemark.operators.calendar import summarize_calendar
+from tidemark.operators.joins import lookup_join
 from tidemark.session import together
+from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -25,7 +28,7 @@ def verify(
 
     The listings behind it can be as large as the tables, so they are written, sorted, to the
     ``check_*`` tables of ``reports``: a sample entity's history in either table, the duplicate
-    versions and the sequence gaps.
+    versions and the sequence gaps. Each log is read once.
     """
 
     def listed(name: str, rows: DataFrame) -> DataFrame:
@@ -33,24 +36,46 @@ def verify(
         table.replace(rows)
         return table.rows()
 
-    *_, duplicates, gaps = together(
+    *_, duplicates, gaps, sizes = together(
         reports.spark,
         lambda: listed("pit_history", summaries.entity_history(pit, spec=spec)),
         lambda: listed("snopit_history", summaries.entity_history(snopit, spec=spec)),
         lambda: listed("duplicates", audits.duplicate_versions(pit, spec)),
         lambda: listed("gaps", audits.sequence_gaps(snopit, spec=spec)),
+        lambda: materialize(mart_sizes.entity_sizes(pit, logs, spec), "sizes"),
     )
-    return summaries.one_row(
+    report = summaries.one_row(
         [
             summarize_calendar(dimension),
-            logs[0].rows.selectExpr("count(*) AS source_count"),
-            summaries.summarize_as(pit, "pit", spec),
-            summaries.summarize_as(snopit, "snopit", spec),
-            mart_sizes.fanout(pit, logs, spec).selectExpr("nvl(sum(mart_rows), 0) pit_mart_count"),
-            mart_sizes.resolvable_ordinals(snopit, logs, spec).selectExpr(
-                "count(*) AS snopit_mart_count"
+            sizes.selectExpr(
+                f"nvl(sum({logs[0].name}_rows), 0) AS source_count",
+                "nvl(sum(mart_rows), 0) AS pit_mart_count",
             ),
+            summaries.summarize_as(pit, "pit", spec),
+            _snopit_totals(snopit, sizes, logs, spec),
             duplicates.selectExpr("count(*) AS duplicate_groups"),
             gaps.selectExpr("count(*) AS gap_count"),
         ]
     )
+    findings = ["pit_mart_count", "snopit_mart_count", "duplicate_groups", "gap_count"]
+    return report.select(*(name for name in report.columns if name not in findings), *findings)
+
+
+def _snopit_totals(
+    snopit: DataFrame, sizes: DataFrame, logs: Sequence[Satellite], spec: EntitySpec
+) -> DataFrame:
+    """The SNOPIT's summary and its mart's size; an ordinal is looked up once for all its dates."""
+    ordinals = snopit.groupBy(spec.hash_key, "sequence_number").agg(
+        *summaries.measures(["record_count", *summaries.DATE_RANGE], spec)
+    )
+    reached = " AND ".join(f"sequence_number BETWEEN 1 AND {log.name}_rows" for log in logs)
+    totals = named(
+        snopit_record_count="nvl(sum(record_count), 0)",
+        snopit_entity_count=f"count(DISTINCT {spec.hash_key})",
+        min_sequence="min(sequence_number)",
+        max_sequence="max(sequence_number)",
+        snopit_snapshot_date="min(snapshot_date)",
+        snopit_latest_date="max(latest_date)",
+        snopit_mart_count=f"nvl(sum(if({reached}, record_count, 0)), 0)",
+    )
+    return lookup_join(ordinals, sizes, [spec.hash_key], "left").agg(*totals)
