@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.tables import in_order, values
-from tidemark.llm import bloom
+from tidemark.llm import bloom, ngram_model
 from tidemark.llm.ngram_model import BloomLanguageModel, WordCounts
+from tidemark.session import configured
 
 SAYING = "one swallow does not make a summer"
 TRAINING = [*(f"{prose(n, 40)} {SAYING}" for n in range(60)), *ODD_TEXTS, *["A copy"] * 30]
@@ -77,6 +78,18 @@ def test_no_count_is_lost_whatever_the_filters_may_hold(spark, training, budget,
         assert row == (number, pytest.approx(expected, rel=tolerance, abs=15 * tolerance))
 
 
+def test_overflow_answers_reach_every_chunk_from_every_bucket(spark, training, monkeypatch):
+    monkeypatch.setattr(ngram_model, "_TOKENS_PER_BUCKET", 300)
+    model = BloomLanguageModel.fit(training, max_filter_bytes=0)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        scored = model.score_with_baseline(documents(spark, ROWS), ["doc_id"])
+        found = values(scored, "doc_id", "n_tokens", "score")
+    for row, (number, text) in zip(found, in_order(ROWS), strict=True):
+        expected = pytest.approx(score_without_false_positives(text), rel=1e-9)
+        assert row == (number, len(tokens(text)), expected)
+    assert values(model.score(documents(spark, []), ["doc_id"])) == []
+
+
 def test_familiar_word_order_is_likelier(spark, training):
     words = SAYING.split()
     texts = [SAYING, " ".join(random.Random(0).sample(words, len(words))), "q r s t u v w"]
@@ -90,7 +103,7 @@ def test_filter_errs_rarely_and_only_upwards(spark):
     keys, absent = np.sort(rng.integers(0, 2**64, (2, 20_000), np.uint64))
     counts = rng.zipf(1.7, len(keys))
     halves = (counts // 2, counts - counts // 2)
-    partial = [row for half in halves for row in bloom.counted_by_bucket(keys, half, 5).to_pylist()]
+    partial = [row for half in halves for row in bloom.by_bucket(keys, 5, counts=half).to_pylist()]
     rows = spark.createDataFrame(partial, bloom.COUNTS_SCHEMA)
     built, _ = bloom.build_filter(rows, buckets=5, min_count=1, max_bytes=1 << 20)
     unbounded = np.full(len(keys), bloom.TOP_LEVEL)

@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.llm import batches
 from tidemark.llm.words import offsets_of, scramble
@@ -91,13 +90,14 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
 
 
-def counted_by_bucket(keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Ascending keys and their counts as one row of :data:`COUNTS_SCHEMA` per bucket."""
+def by_bucket(keys: np.ndarray, buckets: int, **values: np.ndarray) -> pa.RecordBatch:
+    """Ascending keys as a row per ``bucket``, with a list of its ``keys`` and of each value."""
     owners = bucket_of(keys, buckets)
     firsts = np.flatnonzero(np.diff(owners, prepend=-1))
     cuts = np.append(firsts, len(keys)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(cuts, part.view(np.int64)) for part in (keys, counts)]
-    return pa.record_batch([owners[firsts], *lists], ["bucket", "keys", "counts"])
+    parts = {"keys": keys.view(np.int64), **values}
+    lists = {name: pa.ListArray.from_arrays(cuts, part) for name, part in parts.items()}
+    return pa.record_batch({"bucket": owners[firsts], **lists})
 
 
 def build_filter(
@@ -105,7 +105,7 @@ def build_filter(
 ) -> tuple[LogFrequencyFilter, DataFrame]:
     """Sum rows of :data:`COUNTS_SCHEMA` into a filter of at most ``max_bytes`` and its overflow.
 
-    The overflow has a ``key`` and its ``level`` per row.
+    The overflow has a row per ``bucket``, with its ``keys`` and their ``levels``.
     """
     batches.ship_library(partial_counts.sparkSession)
 
@@ -124,7 +124,7 @@ def build_filter(
     words = np.zeros(offsets[-1], np.uint64)
     for bucket, content in _fetched(segments, words.nbytes):
         words[offsets[bucket] : offsets[bucket + 1]] = np.frombuffer(content, np.uint64)
-    overflow = segments.select(F.inline(F.arrays_zip("keys", "levels"))).toDF("key", "level")
+    overflow = segments.select("bucket", "keys", "levels")
     return LogFrequencyFilter(words, offsets, floors, min_level), overflow
 
 

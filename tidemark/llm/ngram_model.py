@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.sql import named, stack
 from tidemark.llm import batches, bloom
 from tidemark.llm.words import Texts, offsets_of, scramble
-from tidemark.operators.joins import lookup_join
 from tidemark.sources.scratch import materialize
 
 # The end token's key. It also stands before a text's first word, as that word's history.
@@ -32,6 +32,8 @@ _TOKENS_PER_BUCKET = 1 << 20
 _MAX_BUCKETS = 1 << 20
 # A history seen this often gets half of the full interpolation weight.
 _HALF_TRUSTED_COUNT = 20
+_HEAD_SIZE = 1 << 20
+_FOUND = "array<struct<key long, level byte>>"
 
 
 class _Tokens:
@@ -78,22 +80,27 @@ class WordCounts:
         return cls(table, *table.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
 
     def score(
-        self, docs: DataFrame, keep: Sequence[str], text: str = "text", head_size: int = 1 << 20
+        self, docs: DataFrame, keep: Sequence[str], text: str = "text", head_size: int = _HEAD_SIZE
     ) -> DataFrame:
         """Per row the columns ``keep``, ``n_tokens``, ``n_known`` and the add-one ``base_score``.
 
         About ``head_size`` of the commonest words, never more, are broadcast. All others are joined
         from the table, and being rare they make no hot key.
         """
+        kept = F.struct(*map(batches.column, keep)).alias("kept")
+        return self.add_tails(docs.select(kept, self.head_sums(text, head_size)))
+
+    def head_sums(self, text: str = "text", head_size: int = _HEAD_SIZE) -> Column:
+        """The struct ``head``: what the commonest words add to a score, and the remaining keys."""
         head = self.table.where(F.col("count") >= self._least_count(head_size)).toArrow()
         head = head.sort_by("key")
         keys, counts = head["key"].to_numpy(), head["count"].to_numpy()
         sums = batches.resident(partial(_sum_head, keys=keys, counts=counts))
         kind = "struct<n_tokens: long, logs: double, tail: array<long>>"
-        rows = docs.select(
-            F.struct(*map(batches.column, keep)).alias("kept"),
-            batches.per_text(sums, kind, batches.text_column(text)).alias("head"),
-        )
+        return batches.per_text(sums, kind, batches.text_column(text)).alias("head")
+
+    def add_tails(self, rows: DataFrame) -> DataFrame:
+        """The result of :meth:`score` from rows of a struct ``kept`` and :meth:`head_sums`."""
         rows = rows.select("kept", "head.*", F.monotonically_increasing_id().alias("row"))
         rows = materialize(rows.withColumn("n_tail", F.size("tail")), "scores")
 
@@ -173,33 +180,57 @@ class BloomLanguageModel:
             F.struct(*map(batches.column, keep)).alias("kept"),
             batches.text_column(text).alias("text"),
         )
-        if self.overflow is not None:
-            rows = self._with_overflow(rows)
-        else:
-            rows = rows.withColumn("found", F.lit(None).cast("array<struct<key long, level byte>>"))
         normaliser = self.words.total + self.words.distinct + 1
         score = partial(_score, filters=self.filters, normaliser=normaliser, weight=weight)
-        score = batches.per_text(score, "double", F.col("text"), F.col("found"))
-        return rows.select("kept.*", score.alias("score"))
+        if self.overflow is not None:
+            return self._score_with_overflow(rows, score).select("kept.*", "score")
+        scores = batches.per_text(score, "double", F.col("text"), F.lit(None).cast(_FOUND))
+        return rows.select("kept.*", scores.alias("score"))
+
+    def score_with_baseline(
+        self, docs: DataFrame, keep: Sequence[str], text: str = "text"
+    ) -> DataFrame:
+        """The columns of :meth:`score` and of :meth:`WordCounts.score`, from one read of docs."""
+        own = F.struct(*map(batches.column, keep)).alias("own")
+        rows = docs.select(own, batches.column(text).alias("text"), self.words.head_sums(text))
+        rows = self.score(rows, keep=["own", "head"])
+        return self.words.add_tails(rows.select(F.struct("own.*", "score").alias("kept"), "head"))
+
+    def _score_with_overflow(
+        self, rows: DataFrame, score: Callable[[pa.Array, pa.Array], pa.Array]
+    ) -> DataFrame:
+        """Each chunk of texts asks each bucket once, in one row, for the keys that filters lack.
 
-    def _with_overflow(self, rows: DataFrame) -> DataFrame:
-        """Join to each text, as ``found``, those of its n-grams that did not fit the filters."""
-        rows = rows.withColumn("digest", F.xxhash64("text"))
-        missing = partial(_missing_keys, filters=self.filters)
-        keys = F.explode(batches.per_text(missing, "array<long>", F.col("text"))).alias("key")
-        found = rows.select("digest", keys).distinct().join(self.overflow, "key")
-        found = found.groupBy("digest").agg(*named(found="collect_list(struct(key, level))"))
-        return lookup_join(rows, found, ["digest"], "left")
+        Chunks are cut by size and buckets by hash, so neither copies nor hot n-grams gather.
+        """
+        row_id = F.monotonically_increasing_id()
+        chunk = batches.per_text(_first_id, "long", F.col("text"), F.col("row"))
+        rows = rows.withColumn("row", row_id).select("kept", "text", chunk.alias("chunk"))
+        rows = materialize(rows, "chunks")
+
+        ask, asking = partial(_ask, filters=self.filters), rows.select("chunk", "text")
+        asked = batches.map_batches(asking, ask, "bucket long, keys array<long>, chunk long")
+        met = self.overflow.unionByName(asked, allowMissingColumns=True).repartition("bucket")
+        met = met.sortWithinPartitions("bucket", F.asc_nulls_first("chunk"))
+        answers = batches.map_batches(met, _answer, f"chunk long, found {_FOUND}")
+
+        def score_chunk(own: pa.Table, answered: pa.Table) -> pa.Table:
+            scores = score(own["text"].combine_chunks(), answered["found"].combine_chunks())
+            return pa.table({"kept": own["kept"], "score": scores})
+
+        schema = StructType([rows.schema["kept"]]).add("score", "double")
+        by_chunk = rows.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        return by_chunk.applyInArrow(score_chunk, schema)
 
 
 def _ngrams(
     tokens: _Tokens,
     filters: Sequence[Broadcast],
-    from_overflow: Callable[[np.ndarray, np.ndarray], np.ndarray | int],
+    from_overflow: Callable[[np.ndarray], np.ndarray | int],
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Order by order, the key and the level of the n-gram that ends at each token.
 
-    ``from_overflow`` gives the levels of keys, at token positions, that a filter may have left out.
+    ``from_overflow`` gives the levels of keys that a filter may have left out.
     """
     keys, levels = tokens.keys[tokens.codes], None
     for order, counts in enumerate((shared.value for shared in filters), 1):
@@ -212,7 +243,7 @@ def _ngrams(
         if counts.overflows:
             ceilings = np.minimum(ceilings, counts.overflow_ceilings(keys))
             at = np.flatnonzero((levels == 0) & (ceilings >= counts.min_level))
-            levels[at] = np.minimum(ceilings[at], from_overflow(keys[at], at))
+            levels[at] = np.minimum(ceilings[at], from_overflow(keys[at]))
         yield keys, levels
 
 
@@ -238,7 +269,7 @@ def _bucket_words(rows: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.R
     for batch in rows:
         keys = batch["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        yield bloom.counted_by_bucket(keys[order], batch["count"].to_numpy()[order], buckets)
+        yield bloom.by_bucket(keys[order], buckets, counts=batch["count"].to_numpy()[order])
 
 
 def _count_ngrams(
@@ -250,23 +281,59 @@ def _count_ngrams(
     """Count the next order, except n-grams whose parts already prove them below ``min_count``."""
     for chunk in batches.text_chunks(rows):
         tokens = _Tokens(chunk["text"])
-        *_, below = _ngrams(tokens, filters, lambda keys, at: bloom.TOP_LEVEL)
+        *_, below = _ngrams(tokens, filters, lambda keys: bloom.TOP_LEVEL)
         keys, ceilings = _extended(tokens, len(filters) + 1, *below)
-        possible = keys[ceilings >= bloom.level_of(min_count)]
-        yield bloom.counted_by_bucket(*np.unique(possible, return_counts=True), buckets)
+        keys, counts = np.unique(keys[ceilings >= bloom.level_of(min_count)], return_counts=True)
+        yield bloom.by_bucket(keys, buckets, counts=counts)
 
 
-def _missing_keys(texts: pa.Array, filters: Sequence[Broadcast]) -> pa.Array:
-    tokens, asked = _Tokens(texts), []
+def _first_id(texts: pa.Array, ids: pa.Array) -> pa.Array:
+    return ids.take(np.zeros(len(texts), np.int64))
+
+
+def _ask(rows: Iterator[pa.RecordBatch], filters: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        for chunk in pc.unique(batch["chunk"]):
+            keys = _missing_keys(batch["text"].filter(pc.equal(batch["chunk"], chunk)), filters)
+            asked = bloom.by_bucket(keys, len(filters[0].value.floors))
+            yield asked.append_column("chunk", pa.repeat(chunk, len(asked)))
 
-    def ask(keys: np.ndarray, at: np.ndarray) -> int:
-        asked.append((keys.view(np.int64), tokens.rows(at)))
+
+def _missing_keys(texts: pa.Array, filters: Sequence[Broadcast]) -> np.ndarray:
+    """The distinct keys, ascending, whose levels only the overflow can tell."""
+    asked = []
+
+    def ask(keys: np.ndarray) -> int:
+        asked.append(keys)
         return bloom.TOP_LEVEL
 
-    list(_ngrams(tokens, filters, ask))
-    keys, rows = (np.concatenate(part) for part in zip(*asked))
-    order = np.argsort(rows, kind="stable")
-    return batches.lists(keys[order], rows[order], len(texts))
+    list(_ngrams(_Tokens(texts), filters, ask))
+    keys = np.sort(np.concatenate(asked))
+    return np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+
+
+def _answer(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one bucket's overflow, which comes first, while the questions to it stream past."""
+    current = None
+    for batch in rows:
+        runs = np.unique(batch["bucket"].to_numpy(), return_index=True, return_counts=True)
+        for bucket, first, count in zip(*runs):
+            if bucket != current:
+                current, keys, levels = bucket, np.zeros(0, np.int64), np.zeros(0, np.int8)
+            run = batch.slice(first, count)
+            if stored := run["chunk"].null_count:
+                keys = np.append(keys, run["keys"][:stored].flatten().to_numpy())
+                levels = np.append(levels, run["levels"][:stored].flatten().to_numpy())
+                order = np.argsort(keys, kind="stable")
+                keys, levels = keys[order], levels[order]
+            asked = run.slice(stored)
+            wanted = asked["keys"].flatten().to_numpy()
+            answers = _look_up(wanted, keys, levels)
+            hits = np.flatnonzero(answers)
+            owners = pc.list_parent_indices(asked["keys"]).to_numpy()[hits]
+            found = batches.structs(key=wanted[hits], level=answers[hits])
+            found = batches.lists(found, owners, len(asked))
+            yield pa.record_batch({"chunk": asked["chunk"], "found": found})
 
 
 def _score(
@@ -278,7 +345,7 @@ def _score(
 ) -> pa.Array:
     tokens, found = _Tokens(texts), found.flatten().sort(by="key")
     known = [found.field(name).to_numpy() for name in ("key", "level")]
-    orders = _ngrams(tokens, filters, lambda keys, at: _look_up(keys, *known))
+    orders = _ngrams(tokens, filters, lambda keys: _look_up(keys, *known))
     counts = bloom.count_at(next(orders)[1])
     chances = np.minimum((counts + 1) / normaliser, 1.0)
     for order, (_, levels) in enumerate(orders, 2):

@@ -98,7 +98,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by a Bloom-filter trigram model and an exact baseline."""
     docs = read_table(spark, folder, "documents")
     model = BloomLanguageModel.fit(docs.where(~held_out(7, 2)))
-    scored = model.words.score(model.score(docs, keep=["doc_id", "text"]), keep=["doc_id", "score"])
+    scored = model.score_with_baseline(docs, keep=["doc_id"])
     total = F.lit(model.words.total).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", held_out(7, 2), "n_tokens", "n_known", total, "base_score", "score"
