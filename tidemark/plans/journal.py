@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+import threading
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -16,6 +17,9 @@ from tidemark.sources.warehouse import Warehouse, new_batch_id
 
 JOURNAL_TABLE = "snapshot_runs"
 
+# Tables are loaded side by side, but the journal that they share takes one writer at a time.
+_writing = threading.Lock()
+
 
 def read_runs(warehouse: Warehouse) -> DataFrame:
     """One row per attempt to load a snapshot."""
@@ -26,21 +30,26 @@ def read_runs(warehouse: Warehouse) -> DataFrame:
 
 @contextmanager
 def attempt(
-    warehouse: Warehouse, table: str, *days: date, rebuilt: Collection[date] = ()
+    warehouse: Warehouse,
+    table: str,
+    *days: date,
+    rebuilt: Collection[date] = (),
+    attempt_id: str | None = None,
 ) -> Iterator[str]:
     """Journal the enclosed load as 'running' and, unless it is killed, then 'ok' or 'failed'.
 
-    Yields the attempt's id. Dates that the load replaces cannot come out doubled or half-written,
-    so they are journalled only on success, as 'rebuilt'.
+    Yields the attempt's id, by default a new one. Dates that the load replaces cannot come out
+    doubled or half-written, so they are journalled only on success, as 'rebuilt'.
     """
-    batch_id, started_at = new_batch_id(), datetime.now(UTC)
+    batch_id, started_at = attempt_id or new_batch_id(), datetime.now(UTC)
     runs = {day: (secrets.randbits(63), table, day, started_at) for day in (*days, *rebuilt)}
 
     def record(statuses: dict[date, str], finished_at: datetime | None) -> None:
         if statuses:
             entries = [(*runs[day], finished_at, statuses[day], batch_id) for day in statuses]
             rows = literal_rows(warehouse.spark, entries, **RUNS.types, batch_id="string")
-            warehouse.batches(JOURNAL_TABLE).overwrite(rows.coalesce(1))
+            with _writing:
+                warehouse.batches(JOURNAL_TABLE).overwrite(rows.coalesce(1))
 
     record(dict.fromkeys(days, "running"), None)
     try:
@@ -51,13 +60,21 @@ def attempt(
     record(dict.fromkeys(days, "ok") | dict.fromkeys(rebuilt, "rebuilt"), datetime.now(UTC))
 
 
+def has_attempt(warehouse: Warehouse, attempt_id: str) -> bool:
+    journal = warehouse.batches(JOURNAL_TABLE)
+    with _writing:
+        journal.settle()
+        return attempt_id in journal.partitions()
+
+
 def finish_if_stopped(warehouse: Warehouse, attempt_id: str) -> bool:
     """Mark as 'ok' an attempt whose rows are known to be stored; return whether it was not yet."""
-    journal = warehouse.batches(JOURNAL_TABLE)
-    if attempt_id not in journal.partitions():
+    if not has_attempt(warehouse, attempt_id):
         return False
+    journal = warehouse.batches(JOURNAL_TABLE)
     unfinished = journal.read([attempt_id]).where("run_status != 'ok'")
     if stopped := not unfinished.isEmpty():
         finished = {"finished_at": F.now(), "run_status": F.lit("ok")}
-        journal.overwrite(journal.read([attempt_id]).withColumns(finished))
+        with _writing:
+            journal.overwrite(journal.read([attempt_id]).withColumns(finished))
     return stopped

@@ -28,6 +28,7 @@ def refresh_snapshots(
     log: DataFrame,
     scheduled: Iterable[date],
     requested: Iterable[date] = (),
+    attempt_id: str | None = None,
 ) -> set[date]:
     """Build the ``scheduled`` dates that are missing and rebuild the ``requested`` ones.
 
@@ -37,7 +38,9 @@ def refresh_snapshots(
     daily, requested = family.table(warehouse), set(requested)
     missing = set(scheduled) - requested - daily.partitions()
     if missing or requested:
-        with journal.attempt(warehouse, daily.name, *missing, rebuilt=requested):
+        with journal.attempt(
+            warehouse, daily.name, *missing, rebuilt=requested, attempt_id=attempt_id
+        ):
             daily.overwrite(family.past_snapshots(log, Schedule(missing | requested)), requested)
     logger.info("%s: %d dates built, %d rebuilt", daily.name, len(missing), len(requested))
     return missing
