@@ -65,6 +65,19 @@ def test_calendar_of_the_build_holds_for_later_loads(run):
     assert sizes(later, "pit_weekly") == sizes(later, "pit_monthly") == {day("07-31"): 7}
 
 
+def test_marts_follow_the_logs_that_a_warehouse_takes_over(run, capsys):
+    run("build", "--date", "2022-01-15", "--stages", "tables", "load", "marts")
+    run("cycle", "--date", "2022-01-16")
+    capsys.readouterr()
+    run("sql", "SELECT count(*) FROM logs_as_of(DATE '2022-01-16')")
+    assert "|12 " in capsys.readouterr().out
+
+
+def test_late_line_is_carried_into_a_stored_snapshot(run):
+    run("load", "--date", "2022-01-15", "--families", "pit")
+    assert sizes(run("restate"), "pit_current") == {day("01-15"): 5}
+
+
 def test_true_pit_is_rolled_and_corrected(run):
     run("roll", "--date", "2022-01-14")
     rolled = run("roll", "--date", "2022-01-15")

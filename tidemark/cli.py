@@ -15,7 +15,9 @@ from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.operators.periods import RetentionPolicy
 from tidemark.plans import journal, loads, maintenance, recovery, repairs, rolling, vault
 from tidemark.plans.build import STAGES, Build
+from tidemark.plans.cycle import run_cycle
 from tidemark.plans.publish import Marts, mart_sql
+from tidemark.plans.restatement import restate
 from tidemark.plans.verification import verify
 from tidemark.queries.catalog import QUERIES
 from tidemark.queries.common import CALENDAR, readable
@@ -45,7 +47,8 @@ class Commands:
 
     def adopt(self) -> None:
         """Take over the input folder's daily tables and run journal."""
-        loads.adopt(self.warehouse, self.inputs.daily_tables())
+        for table in loads.adopt(self.warehouse, self.inputs.daily_tables()):
+            self.warehouse.relink(table.name)
         self._own(journal.JOURNAL_TABLE)
 
     def load(self, families: Sequence[str] = tuple(FAMILIES)) -> None:
@@ -53,6 +56,22 @@ class Commands:
         for name in families:
             loads.daily_load(self.warehouse, FAMILIES[name], self._log(), self.calendar, self.day)
 
+    def cycle(self) -> None:
+        """Append the inbox to both logs and load the run date; a rerun only completes that."""
+        if loads.stored_calendar(self.warehouse) is None:
+            loads.store_calendar(self.warehouse, self.calendar)
+        for name in tables.LOG_TABLES:
+            self._own(name)
+        run_cycle(self.warehouse, self.inputs.read("log_inbox"), self.day)
+
+    def restate(self) -> DataFrame:
+        """Upsert the inbox into the log and rebuild every snapshot that merges have outdated."""
+        families = [one for one in FAMILIES.values() if one.table(self.warehouse).exists()]
+        if not families:
+            raise ValueError("the warehouse holds no daily table; build or adopt one first")
+        inbox = self.inputs.read("log_inbox")
+        return restate(self._own("game_logs"), families, inbox, self.calendar)
+
     def refresh(
         self,
         families: Sequence[str] = tuple(FAMILIES),
@@ -176,8 +195,9 @@ class Commands:
         table = self.warehouse.batches(name)
         table.settle()
         if not table.partitions():
-            copy_in = vault.adopt_log if name == "game_logs" else BatchTable.replace
+            copy_in = vault.adopt_log if name in tables.LOG_TABLES else BatchTable.replace
             copy_in(table, tables.Inputs(self.inputs.spark, self.inputs.folder).read(name))
+        self.warehouse.relink(name)
         return table
 
     def _renew_subsets(self, families: Sequence[str]) -> None:

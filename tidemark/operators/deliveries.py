@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import all_present, named, stack, struct
-from tidemark.functions.times import whole_seconds
+from tidemark.functions.times import utc_day, whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
+from tidemark.operators.calendar import Schedule
 from tidemark.operators.joins import salted_join
 from tidemark.operators.numbering import number_rows
 from tidemark.operators.snapshots import log_versions, with_hash_key
 from tidemark.operators.summaries import labelled
+from tidemark.session import collect_bounded
 
 
 def winning_lines(
@@ -40,6 +44,37 @@ def winning_lines(
     )
 
 
+def outdated_dates(
+    snapshots: DataFrame,
+    dates: Schedule,
+    lines: DataFrame,
+    fits: str = "true",
+    spec: EntitySpec = ACCOUNT,
+) -> list[date]:
+    """Those of ``dates`` whose snapshot disagrees with ``lines``, which has one row per line.
+
+    A snapshot disagrees if it holds a line with another load second, or lacks one that ``fits``
+    and was loaded by its day. Lines are counted per date, never paired with every date.
+    """
+    line, second = [spec.business_key, spec.row_id], whole_seconds(spec.load_time)
+    lines = lines.selectExpr(*line, f"{second} AS loaded", f"{fits} AS fits")
+    due = lines.where(f"fits AND {dates.reaches('loaded')}")
+    first_due = dict(collect_bounded(due.groupBy(*named(slot=dates.first_slot("loaded"))).count()))
+    needed = accumulate(first_due.get(slot, 0) for slot in range(len(dates)))
+
+    pointers = snapshots.selectExpr("snapshotdate", *line, f"{second} AS stored")
+    is_due = f"fits AND {utc_day('loaded')} <= snapshotdate AS is_due"
+    found = collect_bounded(
+        salted_join(pointers, lines, line)
+        .selectExpr("snapshotdate", *line, "stored <=> loaded AS agrees", is_due)
+        .distinct()
+        .groupBy("snapshotdate")
+        .agg(*named(agrees="every(agrees)", held="count_if(agrees AND is_due)"))
+    )
+    state = {day: (agrees, held) for day, agrees, held in found}
+    return [day for day, count in zip(dates, needed) if state.get(day, (True, 0)) != (True, count)]
+
+
 def highest_ordinals(versions: DataFrame, key: str) -> DataFrame:
     return versions.groupBy(key).agg(*named(sequence_number="max(sequence_number)"))
 

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.keys import fingerprint
 from tidemark.functions.sql import all_present, literal
-from tidemark.sources.warehouse import BatchTable, Warehouse
+from tidemark.sources.warehouse import BatchTable, Warehouse, content_id
 
 
 @dataclass(frozen=True)
@@ -37,6 +36,4 @@ def quarantine_of(warehouse: Warehouse, table: str) -> BatchTable:
 
 def set_aside(table: BatchTable, rejected: DataFrame) -> None:
     """Add rows as a batch named for its content, so that running a job again adds nothing."""
-    checksum = f"coalesce(sum(CAST({fingerprint(*rejected.columns)} AS DECIMAL(28))), 0)"
-    count, total = rejected.selectExpr("count(*)", checksum).first()
-    table.append(rejected, f"rows_{count}_{total}")
+    table.append(rejected, content_id(rejected))

@@ -49,6 +49,11 @@ def adopt_log(
     log.overwrite(batched.hint("rebalance", "batch_id"))
 
 
+def changes_of(log: BatchTable) -> BatchTable:
+    """The lines that merges accepted into the log, a batch per merge."""
+    return log.warehouse.batches(f"{log.name}_changes")
+
+
 def merge_delivery(
     log: BatchTable, delivery: DataFrame, payload: Sequence[str], spec: EntitySpec = ACCOUNT
 ) -> DataFrame:
@@ -57,8 +62,7 @@ def merge_delivery(
     The winning lines are first written to ``<log>_changes``; applying them can then be repeated at
     will. A merge that was stopped half-way is completed before the next one looks at the log.
     """
-    trail = log.warehouse.batches(f"{log.name}_changes")
-    finished = log.warehouse.batches(f"{log.name}_merges")
+    trail, finished = changes_of(log), log.warehouse.batches(f"{log.name}_merges")
 
     def finish(batch_id: str) -> None:
         _apply_changes(log, trail.read([batch_id]), spec)

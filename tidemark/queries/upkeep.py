@@ -10,14 +10,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import is_among, named, stack
 from tidemark.operators import summaries
-from tidemark.operators.calendar import Schedule
+from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.operators.periods import RetentionPolicy
-from tidemark.plans import maintenance, recovery, repairs, rolling
+from tidemark.plans import cycle, journal, maintenance, recovery, repairs, rolling, vault
 from tidemark.plans.loads import PIT, SNOPIT, adopt
+from tidemark.plans.restatement import restate
 from tidemark.queries.common import CALENDAR, RUN_DATE, readable
 from tidemark.session import together
 from tidemark.sources.inputs import Inputs
-from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.warehouse import Warehouse, scratch_opener
+
+
+def warehouse_daily_cycle(
+    spark: SparkSession, folder: str, day: date = date(2022, 7, 31), calendar_days: int = 365
+) -> DataFrame:
+    """Reopen a stored warehouse, take in the inbox and load ``day``; count what it then serves."""
+    inputs, open_warehouse = Inputs(spark, folder), scratch_opener(spark)
+    cycle.establish(open_warehouse(), inputs, Calendar(CALENDAR.start, calendar_days))
+    warehouse = open_warehouse()
+    cycle.run_cycle(warehouse, inputs.read("log_inbox"), day)
+    return cycle.snapshot_sizes(warehouse, day)
+
+
+def delivery_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the inbox into the log and rebuild the snapshots it outdates; return their sizes."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
+    log, runs = warehouse.batches("game_logs"), warehouse.batches(journal.JOURNAL_TABLE)
+    together(
+        spark,
+        partial(adopt, warehouse, inputs.daily_tables()),
+        partial(vault.adopt_log, log, inputs.read(log.name)),
+        partial(runs.replace, inputs.read(runs.name)),
+    )
+    return restate(log, [PIT, SNOPIT], inputs.read("log_inbox"), CALENDAR)
 
 
 def pit_incremental_roll(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:

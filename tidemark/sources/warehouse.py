@@ -15,7 +15,7 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -25,6 +25,7 @@ from posixpath import basename, dirname
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.keys import fingerprint
 from tidemark.functions.sql import is_among, quoted
 from tidemark.sources.files import Folder
 from tidemark.sources.inputs import SCHEMAS, Inputs
@@ -98,9 +99,18 @@ class Warehouse:
         if self.spark.catalog.tableExists(f"{self.schema}.{name}"):
             return f"{self.schema}.{name}"
         # A table would cache its list of files. A view of the path lists them for every query.
-        view, location = f"{self.schema}.linked_{name}", Folder(self.spark, inputs.path(name)).uri
+        location = Folder(self.spark, inputs.path(name)).uri
+        return self._define_link(name, f"parquet.{quoted(location)}")
+
+    def relink(self, name: str) -> None:
+        """Make views that were published over an input read the warehouse's own table instead."""
+        if self.spark.catalog.tableExists(f"{self.schema}.linked_{name}"):
+            self._define_link(name, f"{self.schema}.{name}")
+
+    def _define_link(self, name: str, source: str) -> str:
+        view = f"{self.schema}.linked_{name}"
         columns = (f"CAST({f.name} AS {f.type}) AS {f.name}" for f in SCHEMAS[name].fields)
-        query = f"SELECT {', '.join(columns)}, _metadata FROM parquet.{quoted(location)}"
+        query = f"SELECT {', '.join(columns)}, _metadata FROM {source}"
         self.define(f"linked_{name}", f"CREATE OR REPLACE VIEW {view} AS {query}")
         return view
 
@@ -143,6 +153,18 @@ class _Overlay(Inputs):
         return own.read().select(SCHEMAS[table].names) if own.exists() else super().read(table)
 
 
+def scratch_opener(spark: SparkSession) -> Callable[[], Warehouse]:
+    """Opens one new scratch folder as a lasting warehouse, on each call as a new session would."""
+    location = scratch_folder(spark, "tables")
+
+    def open_warehouse() -> Warehouse:
+        schema = f"tidemark_{uuid.uuid4().hex}"
+        _scratch_schemas.extend([schema, f"{schema}_marts"])
+        return Warehouse(spark, location, schema)
+
+    return open_warehouse
+
+
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
     """On leaving, drop the scratch warehouses made inside, so that they fill no catalog."""
@@ -380,6 +402,12 @@ class BatchTable(PartitionedTable):
         self.overwrite(_as_batch(rows, batch_id), covering=[batch_id])
         return batch_id
 
+    def append_once(self, rows: DataFrame, batch_id: str) -> None:
+        """Write a batch unless the table has it already."""
+        self.settle()
+        if batch_id not in self.partitions():
+            self.append(rows, batch_id)
+
     def replace(self, rows: DataFrame, batch_id: str = "base") -> None:
         """Make ``rows`` the whole table."""
         self.settle()
@@ -395,9 +423,17 @@ def new_batch_id() -> str:
     return f"b{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:8]}"
 
 
+def content_id(rows: DataFrame) -> str:
+    """A batch id that depends on the rows alone, whatever their order."""
+    checksum = f"coalesce(sum(CAST({fingerprint(*rows.columns)} AS DECIMAL(38))), 0)"
+    count, total = rows.selectExpr("count(*)", checksum).first()
+    return f"rows_{count}_{total}"
+
+
 def _in_key_order(snapshot: DataFrame) -> DataFrame:
-    """Sort each file by the leading column, the hash key, so that key lookups skip row groups."""
-    return snapshot.sortWithinPartitions("snapshotdate", snapshot.columns[0])
+    """Sort each file by the leading hash key and any ordinal, so that lookups skip row groups."""
+    ordinal = [name for name in snapshot.columns if name == "sequence_number"]
+    return snapshot.sortWithinPartitions("snapshotdate", snapshot.columns[0], *ordinal)
 
 
 def _as_batch(rows: DataFrame, batch_id: str) -> DataFrame:
