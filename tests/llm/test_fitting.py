@@ -18,6 +18,15 @@ def test_labels_reach_their_documents_whether_broadcast_or_joined(spark, most_br
     assert values(labelled) == [(1, "a", 1), (1, "a", 1), (2, "", 0)]
 
 
+@pytest.mark.parametrize(("most_words", "most_strangers"), [(1_000, 180), (1, 18_000)])
+def test_sieve_loses_no_member_however_full_it_is(spark, most_words, most_strangers):
+    rows = spark.range(-10_000, 10_000)
+    with mock.patch.object(fitting, "MAX_SIEVE_WORDS", most_words):
+        passed = fitting.sifted(rows, rows.where("id % 10 = 0"), 2_000)
+    [(members, strangers)] = values(passed, "count_if(id % 10 = 0)", "count_if(id % 10 != 0)")
+    assert members == 2_000 and strangers <= most_strangers
+
+
 def test_sample_is_bounded_per_stratum_and_holds_no_copies(spark):
     rows = spark.range(3_000).selectExpr("id < 7 AS rare", "greatest(id, if(id < 7, 0, 999)) AS id")
     sample = fitting.bounded_sample(rows, "rare", 100, F.xxhash64("id"))

@@ -17,6 +17,10 @@ from tidemark.sources.scratch import materialize
 # An id and a label take some 30 bytes in a broadcast table.
 MAX_BROADCAST_LABELS = 1_000_000
 MAX_STRATA = 256
+# A sieve is broadcast as a row per 64-bit word, and each id sets a few bits of one word.
+MAX_SIEVE_WORDS = 1_000_000
+_IDS_PER_WORD = 4
+_BITS_PER_ID = 4
 
 
 def binary_labels(labels: DataFrame, label: str, key: str) -> DataFrame:
@@ -32,15 +36,31 @@ def with_labels(
     """``id``, ``text`` and ``label`` of documents, from stored labels with one row per ``id``.
 
     Labels are broadcast if a count shows that they are few, so that the texts need no shuffle.
+    Otherwise a sieve keeps unlabelled texts out of the shuffle.
     If a ``summary`` of the column ``text`` is all that is wanted, it takes the text's place under
     that name, and no text is shuffled however many the labels are.
     """
     texts = docs.select(column(key).cast("long").alias("id"), text_column(text).alias("text"))
     wanted = F.col("text") if summary is None else summary.alias("summary")
     labels = labels.select("id", "label")
-    if labels.count() <= MAX_BROADCAST_LABELS:
+    if (count := labels.count()) <= MAX_BROADCAST_LABELS:
         return texts.join(F.broadcast(labels), "id").select("id", wanted, "label")
-    return lookup_join(texts.select("id", wanted), labels, ["id"])
+    return lookup_join(sifted(texts, labels, count).select("id", wanted), labels, ["id"])
+
+
+def sifted(rows: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """All ``rows`` whose long ``id`` is among the ``count`` ``members``, and a few others.
+
+    The sieve is a blocked Bloom filter, so the rows are not shuffled. It lets about one stranger in
+    200 through, and more once the members outgrow :data:`MAX_SIEVE_WORDS`, but never loses a row.
+    """
+    words = min(count // _IDS_PER_WORD + 1, MAX_SIEVE_WORDS)
+    *draws, rest = (f"shiftrightunsigned(xxhash64(id), {6 * n})" for n in range(_BITS_PER_ID + 1))
+    word = F.expr(f"{rest} % {words}")
+    pattern = F.expr(" | ".join(f"shiftleft(1L, int({draw} & 63))" for draw in draws))
+    sieve = members.groupBy(word.alias("_word")).agg(F.bit_or(pattern).alias("_bits"))
+    passes = (word == F.col("_word")) & (pattern.bitwiseAND(F.col("_bits")) == pattern)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def bounded_sample(rows: DataFrame, stratum: str, size: int, draw: Column) -> DataFrame:
