@@ -18,6 +18,7 @@ from tidemark.operators.mart_sizes import by_load_second, fanout
 from tidemark.operators.ordered import GroupOrder
 from tidemark.operators.snapshots import keyed_versions
 from tidemark.operators.summaries import labelled
+from tidemark.session import tasks_for
 
 
 def largest_first(findings: DataFrame, size: str) -> DataFrame:
@@ -132,43 +133,42 @@ def hash_consistency(tables: Mapping[str, DataFrame], spec: EntitySpec = ACCOUNT
 
 
 def pointer_consistency(pit: DataFrame, log: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
-    """Per snapshot: entities it misses or lags on, and pointers into the future or to nothing."""
-    key, at = spec.business_key, spec.load_time
+    """Per snapshot: entities it misses or lags on, and pointers into the future or to nothing.
+
+    Pointers are reduced to one per date and entity as they are read. Only the search for their
+    versions shuffles them all, and its number of tasks follows the number of rows.
+    """
+    spark, key, at = pit.sparkSession, spec.business_key, spec.load_time
     schedule = Schedule.stored_in(pit)
     versions = by_load_second(log, spec=spec)
+    pointers = by_load_second(pit.where(all_present("snapshotdate")), ["snapshotdate"], spec)
+    future = f"{utc_day(at)} > snapshotdate"
+
     due = on_each_date(
         active_spans(versions, [key], at, {"due": at}, schedule), schedule, key, "due"
     )
-    # A version is held by at most every snapshot date, which bounds its set of dates.
-    pointers = (
-        stack([by_load_second(pit, ["snapshotdate"], spec), versions.selectExpr("*", "true real")])
-        .groupBy(key, at)
-        .agg(*named(dates="collect_set(snapshotdate)", dangling="count(real) = 0"))
-        .selectExpr("explode(dates) AS snapshotdate", key, at, "dangling")
-        .selectExpr("*", f"{utc_day(at)} > snapshotdate AS future")
-    )
-    entities = (
-        stack([pointers, due])
-        .groupBy("snapshotdate", key)
-        .agg(
-            *named(
-                due="max(due)",
-                held=f"max(if(future, NULL, {at}))",
-                future="count_if(future)",
-                dangling="count_if(dangling)",
-            )
-        )
+    held = pointers.where(f"NOT ({future})").selectExpr("snapshotdate", key, f"{at} AS held")
+    latest = named(due="max(due)", held="max(held)")
+    entities = stack([held, due]).groupBy("snapshotdate", key).agg(*latest)
+
+    real = versions.distinct().selectExpr("*", "true AS real")
+    tasks = tasks_for(spark, pit.count() + log.count())
+    faults = (
+        salted_join(pointers, real, [key, at], "left", tasks)
+        .selectExpr("snapshotdate", key, at, f"{future} AS future", "real IS NULL AS dangling")
+        .where("future OR dangling")
+        .distinct()
     )
     return (
-        stack([entities, schedule.frame(pit.sparkSession)])
+        stack([entities, faults, schedule.frame(spark)])
         .groupBy("snapshotdate")
         .agg(
             *named(
                 expected_entities="count(due)",
                 missing_entities="count_if(due IS NOT NULL AND held IS NULL)",
                 stale_entities="count_if(held < due)",
-                future_pointers="coalesce(sum(future), 0)",
-                dangling_pointers="coalesce(sum(dangling), 0)",
+                future_pointers="count_if(future)",
+                dangling_pointers="count_if(dangling)",
             )
         )
     )

@@ -37,9 +37,16 @@ def lookup_join(
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
-    """:func:`lookup_join`, inner or from the left, for stored facts that may hold many copies."""
+    """:func:`lookup_join`, inner or from the left, for stored facts that may hold many copies.
+
+    A stated number of ``tasks`` stops Spark from merging partitions by their compressed size.
+    """
     facts, lookup = _marked([facts, lookup], keys)
     on = ["_fingerprint", *keys]
     if heavy := _heavy_keys([facts]):
@@ -48,6 +55,8 @@ def salted_join(
         facts = _in_lanes(_with_lane_counts(facts, heavy), 0, draw)
         lookup = _in_lanes(_with_lane_counts(lookup, heavy), 1, draw="0")
         on.append("_lane")
+    if tasks:
+        facts, lookup = (side.repartition(tasks, *on) for side in (facts, lookup))
     return facts.join(lookup, on, how).drop("_fingerprint", "_lane")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ MAX_COLLECTED_ROWS = 100_000
 
 MIN_SLICE_ROWS_SETTING = "spark.tidemark.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 32_768
+# By default half a million rows, which a task sorts in some 50 MB if they are pointers.
+_SLICES_PER_TASK = 16
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,6 +62,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share ``rows``, so that a task's share does not grow with them."""
+    slices = max(math.ceil(rows / min_slice_rows(spark)), 1)
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(slices, cores), math.ceil(slices / _SLICES_PER_TASK))
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side and return their results in order.
 
