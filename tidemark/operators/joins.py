@@ -106,13 +106,13 @@ def multiplying_query(
     on = ", ".join(["_fingerprint", *keys])
 
     light, *middle, last = (
-        f"SELECT /*+ BROADCAST(heavy) */ * FROM {name} LEFT ANTI JOIN heavy USING (_fingerprint)"
+        f"""SELECT /*+ BROADCAST(heavy) */ * EXCEPT (_fingerprint)
+            FROM {name} LEFT ANTI JOIN heavy USING (_fingerprint)"""
         for name in sides
     )
     for side in middle:
-        unmarked = f"SELECT * EXCEPT (_fingerprint) FROM ({side})"
-        light = f"SELECT * FROM ({light}) JOIN ({unmarked}) USING ({', '.join(keys)})"
-    light = f"SELECT * FROM ({light}) JOIN ({last}) USING ({on})"
+        light = f"SELECT * FROM ({light}) JOIN ({side}) USING ({', '.join(keys)})"
+    light = _lookup_query(light, last, keys)
 
     # A stated partition count stops Spark from merging partitions by their size before the join.
     dealt, *others = (
@@ -125,7 +125,17 @@ def multiplying_query(
     for side in others:
         dealt = f"SELECT * FROM ({dealt}) JOIN ({side}) USING ({on}, _lane)"
     return f"""WITH {", ".join(tables)}, heavy AS ({heavy})
-               {light} UNION ALL SELECT * EXCEPT (_lane) FROM ({dealt})"""
+               {light} UNION ALL SELECT * EXCEPT (_fingerprint, _lane) FROM ({dealt})"""
+
+
+def _lookup_query(left: str, right: str, keys: Sequence[str]) -> str:
+    """:func:`lookup_join` as SQL. Fingerprints don't compress, so the rows travel without them."""
+    of_left, of_right = ([f"{side}.{key}" for key in keys] for side in ("l", "r"))
+    terms = [[fingerprint(*columns), *columns] for columns in (of_left, of_right)]
+    on = " AND ".join(f"{one} = {other}" for one, other in zip(*terms, strict=True))
+    rest = f"* EXCEPT ({', '.join(keys)})"
+    return f"""SELECT {", ".join(of_left)}, l.{rest}, r.{rest}
+               FROM ({left}) AS l JOIN ({right}) AS r ON {on}"""
 
 
 def _heavy_keys_query(spark: SparkSession, sides: Sequence[str], one_more_side: bool) -> str:

@@ -17,18 +17,20 @@ _TOLERATED_FILE_FACTOR = 8
 _WAVES = 4
 
 
-def by_date(scan: DataFrame) -> DataFrame:
+def by_date(scan: DataFrame, column: str = "snapshotdate") -> DataFrame:
     """Stored rows, ready to be written by date without leaving a file per task and date.
 
-    Tables that grew run by run are in that shape already and are not shuffled. Otherwise, or if
-    the scan is too small to occupy the cluster, Spark regroups the dates into tasks of even size.
+    ``column`` holds the date or names its period. Tables that grew run by run are in that shape
+    already and are not shuffled. Otherwise, or if the scan is too small to occupy half the cluster,
+    Spark regroups the dates into tasks of even size.
     """
-    if scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
-        files = scan.selectExpr("spark_partition_id() AS task", "snapshotdate").distinct()
-        needed = "count(DISTINCT task) + count(DISTINCT snapshotdate)"
+    # Spark packs whole files into tasks, so even a large scan often has fewer tasks than cores.
+    if 2 * scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+        files = scan.selectExpr("spark_partition_id() AS task", column).distinct()
+        needed = f"count(DISTINCT task) + count(DISTINCT {column})"
         if files.selectExpr(f"count(*) <= {_TOLERATED_FILE_FACTOR} * ({needed})").first()[0]:
             return scan
-    return scan.hint("rebalance", "snapshotdate")
+    return scan.hint("rebalance", column)
 
 
 def across_dates(rows: DataFrame, date_count: int, key: str) -> DataFrame:

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.sql import literal, named, stack
+from tidemark.functions.sql import is_among, literal, named, stack
 from tidemark.model import ACCOUNT, EntitySpec
+from tidemark.operators.calendar import Schedule
 
 SIZE = ("record_count", "entity_count")
 ORDINAL_RANGE = ("min_sequence", "max_sequence")
@@ -36,6 +37,38 @@ def labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
+def sizes_by_date(
+    tables: Mapping[str, DataFrame], label: str, schedule: Schedule, spec: EntitySpec = ACCOUNT
+) -> DataFrame:
+    """The exact rows and entities of each table and snapshot date, from one pass.
+
+    A distinct count would shuffle an entity once per date. Here its dates are the bits of a word
+    per 64 slots of ``schedule``. Dates outside the schedule are counted too, without that saving.
+    """
+    key, scheduled = spec.hash_key, is_among("snapshotdate", schedule)
+    slot = f"if({scheduled}, {schedule.slot_of('snapshotdate')}, {len(schedule)})"
+    rows = labelled(tables, label).selectExpr(
+        label,
+        key,
+        f"if({scheduled}, NULL, snapshotdate) AS other_date",
+        f"int({slot} DIV 64) AS word",
+        f"shiftleft(1L, {slot} % 64) AS bit",
+    )
+    word = [label, "other_date", "word"]
+    day = f"coalesce(get({schedule.array}, 64 * word + place), other_date)"
+    # A group is either a date with its number of rows, or an entity with its dates.
+    return (
+        rows.groupingSets([[*word, "bit"], [*word, key]], *word, "bit", key)
+        .agg(*named(records="count(*)", dates="bit_or(bit)"))
+        .groupBy(*word, "dates")
+        .agg(*named(records="sum(if(bit IS NULL, 0, records))", entities=f"count({key})"))
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("getbit(dates, place) = 1")
+        .groupBy(label, *named(snapshotdate=day))
+        .agg(*named(record_count="sum(records)", entity_count="sum(entities)"))
+    )
+
+
 def summarize(snapshots: DataFrame, spec: EntitySpec = ACCOUNT) -> DataFrame:
     """One row with the size, the range of ordinals if there are any, and the range of dates."""
     ordinals = ORDINAL_RANGE if "sequence_number" in snapshots.columns else ()

@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.calendar import Calendar
-from tidemark.operators.summaries import SIZE, labelled, measures
+from tidemark.operators.calendar import Calendar, Schedule
+from tidemark.operators.summaries import sizes_by_date
 from tidemark.plans import journal, loads, vault
 from tidemark.plans.loads import PIT, SNOPIT, Family
 from tidemark.plans.publish import Marts
@@ -73,8 +73,8 @@ def snapshot_sizes(warehouse: Warehouse, day: date) -> DataFrame:
     ]
     objects = {table.name: table.read() for table in tables} | _marts(warehouse).objects(day)
     objects["logs_as_of"] = objects["logs_as_of"].withColumnRenamed("as_of", "snapshotdate")
-    per_snapshot = labelled(objects, "object_name").groupBy("object_name", "snapshotdate")
-    return per_snapshot.agg(*measures(SIZE))
+    stored = Schedule(PIT.table(warehouse).partitions() | SNOPIT.table(warehouse).partitions())
+    return sizes_by_date(objects, "object_name", stored)
 
 
 def _marts(warehouse: Warehouse) -> Marts:

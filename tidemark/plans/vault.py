@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.sql import literal, stack
 from tidemark.functions.times import utc_day
 from tidemark.model import ACCOUNT, EntitySpec, IntegrityError, Satellite
-from tidemark.operators import deliveries, snapshots, timelines
+from tidemark.operators import deliveries, layout, snapshots, timelines
 from tidemark.operators.joins import salted_join
 from tidemark.plans.quarantine import Gate, quarantine_of, set_aside
 from tidemark.session import collect_bounded, together
@@ -46,7 +46,7 @@ def adopt_log(
     """Copy a log in, a batch per 'week' or 'month' of loading, so a merge rewrites only some."""
     start = f"string(trunc({utc_day(spec.load_time)}, {literal(period)}))"
     batched = rows.selectExpr("*", f"concat('loaded_', nvl({start}, 'never')) AS batch_id")
-    log.overwrite(batched.hint("rebalance", "batch_id"))
+    log.overwrite(layout.by_date(batched, "batch_id"))
 
 
 def changes_of(log: BatchTable) -> BatchTable:

@@ -23,7 +23,7 @@ from functools import cached_property
 from posixpath import basename, dirname
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tidemark.functions.keys import fingerprint
 from tidemark.functions.sql import is_among, quoted
@@ -212,7 +212,7 @@ class PartitionedTable:
         if dict(self.read().dtypes) != dict(rows.dtypes):
             raise ValueError(f"{self.name} has columns {ddl_of(self.read())}, not {ddl_of(rows)}")
         write_id = write_id or new_batch_id()
-        rows.write.partitionBy(self.partition_column).parquet(f"{self.location}/{write_id}")
+        _writer(rows).partitionBy(self.partition_column).parquet(f"{self.location}/{write_id}")
         self._commit(write_id, covering)
 
     def drop(self, partitions: Iterable) -> None:
@@ -369,7 +369,7 @@ class SnapshotTable(PartitionedTable):
         if staged is None:
             staged = f"{staging}/{new_batch_id()}"
             rows = _in_key_order(snapshot).drop(self.partition_column)
-            rows.write.parquet(f"{self.location}/{staged}")
+            _writer(rows).parquet(f"{self.location}/{staged}")
             self._note(f"{staged}/{_COMPLETE_NOTE}")
 
         if day in self.partitions():
@@ -430,6 +430,12 @@ def content_id(rows: DataFrame) -> str:
     return f"rows_{count}_{total}"
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Unless the session names a codec, use Zstandard, which packs keys tighter than Snappy."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
 def _in_key_order(snapshot: DataFrame) -> DataFrame:
     """Sort each file by the leading hash key and any ordinal, so that lookups skip row groups."""
     ordinal = [name for name in snapshot.columns if name == "sequence_number"]
