@@ -1,12 +1,14 @@
 """Helpers for breaking jobs and looking at plans and files."""
 
-from collections.abc import Iterator
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tidemark.sources.warehouse import PartitionedTable
 
@@ -68,6 +70,28 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def work_of(spark: SparkSession, job: Callable[[], object]) -> Counter[str]:
+    """Run ``job``; return the ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` by Spark."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = [tracker.getJobInfo(job_id) for job_id in engine.statusTracker().getJobIdsForTag(tag)]
+    work = Counter()
+    for stage_id in {stage_id for info in jobs for stage_id in info.stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        if tracker.getStageInfo(stage_id):
+            stage = engine.statusStore().lastStageAttempt(stage_id)
+            work["rows_read"] += stage.inputRecords()
+            work["rows_shuffled"] += stage.shuffleWriteRecords()
+            work["bytes_shuffled"] += stage.shuffleWriteBytes()
+    return work
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints, without the standard output that threads would share."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)

@@ -6,7 +6,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, files_of, step_budgets
+from tests.support import Stopped, files_of, step_budgets, work_of
 from tests.tables import SMALL_LOG, at, day, frame, md5, values, write_inputs
 from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.operators.deliveries import outdated_dates
@@ -14,7 +14,7 @@ from tidemark.plans import cycle, journal, loads, vault
 from tidemark.plans.loads import PIT, SNOPIT
 from tidemark.plans.restatement import restate
 from tidemark.queries.common import CALENDAR
-from tidemark.session import together
+from tidemark.session import configured, together
 from tidemark.sources.inputs import LOG_TABLES, Inputs
 from tidemark.sources.schemas import LOG, PAYLOAD
 from tidemark.sources.warehouse import Warehouse, scratch_opener
@@ -146,6 +146,44 @@ def test_restatement_covers_an_earlier_plain_merge(spark, warehouse):
     assert values(report, "snapshotdate", "refresh_count") == [(SATURDAY, 1), (SUNDAY, 1)]
 
 
+def test_snapshots_that_lack_a_late_line_are_read_once_and_not_shuffled(spark, warehouse):
+    store_history(warehouse)
+    pointers = spark.range(20_000).selectExpr(
+        "'z.json' AS log_file_name",
+        "id AS log_file_row_id",
+        f"date_add(DATE '{SATURDAY}', int(id % 2)) AS snapshotdate",
+    )
+    SNOPIT.table(warehouse).overwrite(SNOPIT.schema.conform(pointers))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        work = work_of(spark, partial(carry_through, warehouse))
+    assert 20_000 <= work["rows_read"] < 21_000 and work["rows_shuffled"] < 1_000
+    planned = warehouse.batches("game_logs_restatements").rows()
+    assert values(planned, "snapshotdate", "rows_before") == [(SATURDAY, 10_000), (SUNDAY, 10_000)]
+
+
+@pytest.mark.parametrize(
+    ("delivery", "rebuilt"),
+    [
+        ([], []),
+        ([("z.json", 1, at("01-15 08:00:00.5"))], []),
+        ([("z.json", 1, at("01-15 08:00:00")), ("z.json", 2, at("01-16"))], [SUNDAY]),
+        ([("z.json", 2, at("01-15 23:59:59.9"))] * 2, [SATURDAY, SUNDAY]),
+        ([("z.json", 1, at("01-16"))], [FRIDAY, SATURDAY, SUNDAY]),
+        ([("y.json", 1, at("02-01"))], [FRIDAY, SATURDAY, SUNDAY]),
+        ([("x" * 101, 1, at("01-01")), (None, 2, at("01-01")), ("z.json", 2, None)], []),
+    ],
+)
+def test_restatement_judges_and_counts_repeated_and_null_pointers(warehouse, delivery, rebuilt):
+    spark = warehouse.spark
+    vault.adopt_log(warehouse.batches("game_logs"), frame(spark, LOG, SMALL_LOG))
+    held = [("z.json", 1, at("01-15 08:00:00"))] * 2 + [("y.json", 1, None), (None, None, None)]
+    dates = (FRIDAY, SATURDAY, SUNDAY, None)
+    pointers = [dict(zip(LOG.names, line), snapshotdate=on) for line in held for on in dates]
+    SNOPIT.table(warehouse).overwrite(frame(spark, SNOPIT.schema, pointers))
+    report = carry_through(warehouse, delivery)
+    assert values(report, "snapshotdate", "rows_before") == [(on, 4) for on in rebuilt]
+
+
 def test_stopped_restatement_leaves_no_snapshot_outdated(spark):
     def read(home):
         weekly = SNOPIT.table(home, "weekly").read()

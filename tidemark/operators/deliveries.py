@@ -8,8 +8,9 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from tidemark.functions.keys import fingerprint
 from tidemark.functions.sql import all_present, named, stack, struct
-from tidemark.functions.times import utc_day, whole_seconds
+from tidemark.functions.times import utc_day, utc_epoch_day, whole_seconds
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
 from tidemark.operators.calendar import Schedule
 from tidemark.operators.joins import salted_join
@@ -44,6 +45,32 @@ def winning_lines(
     )
 
 
+def lacking_earliest_line(
+    snapshots: DataFrame, lines: DataFrame, fits: str = "true", spec: EntitySpec = ACCOUNT
+) -> dict[date, int]:
+    """Date and size of each snapshot that should hold the earliest line that ``fits``, but doesn't.
+
+    One missing line outdates a snapshot, and the earliest is due wherever any is. So these dates
+    are among the :func:`outdated_dates`, and the pass that counts their rows is enough to tell.
+    """
+    # Only a fingerprint's absence is relied on, so a collision cannot make a date look outdated.
+    pointer = fingerprint(spec.business_key, spec.row_id, whole_seconds(spec.load_time))
+    earliest = (
+        lines.where(f"({fits}) AND {all_present(spec.load_time)}")
+        .selectExpr(f"{utc_epoch_day(spec.load_time)} AS day", f"{pointer} AS pointer")
+        .orderBy("day", "pointer")
+        .first()
+    )
+    if earliest is None:
+        return {}
+    sizes = (
+        snapshots.where(f"snapshotdate >= date_from_unix_date({earliest.day})")
+        .groupBy("snapshotdate")
+        .agg(*named(size="count(*)", holds=f"bool_or({pointer} = {earliest.pointer})"))
+    )
+    return dict(collect_bounded(sizes.where("NOT holds").drop("holds")))
+
+
 def outdated_dates(
     snapshots: DataFrame,
     dates: Schedule,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import literal_rows, named, stack
 from tidemark.operators.calendar import Calendar, Schedule
-from tidemark.operators.deliveries import outdated_dates
+from tidemark.operators.deliveries import lacking_earliest_line, outdated_dates
 from tidemark.operators.summaries import labelled, measures
 from tidemark.plans import journal, vault
 from tidemark.plans.loads import Family, derive_subsets
@@ -55,11 +55,18 @@ def _plan(warehouse: Warehouse, families: Sequence[Family], lines: DataFrame) ->
 
     def outdated(family: Family) -> tuple[str, DataFrame]:
         daily, fits = family.table(warehouse), f"NOT {family.gate.rejects}"
-        dates = outdated_dates(daily.read(), Schedule(daily.partitions()), lines, fits, family.spec)
-        return daily.name, daily.read(dates)
+        lacking = lacking_earliest_line(daily.read(), lines, fits, family.spec)
+        # Only the snapshots that are still in doubt are compared line by line.
+        others = Schedule(daily.partitions() - lacking.keys())
+        dates = outdated_dates(daily.read(others), others, lines, fits, family.spec)
+        sizes = [
+            literal_rows(daily.spark, lacking.items(), snapshotdate="date", rows_before="bigint"),
+            daily.read(dates).groupBy("snapshotdate").agg(*named(rows_before="count(*)")),
+        ]
+        return daily.name, stack(sizes)
 
     found = dict(together(warehouse.spark, *(partial(outdated, family) for family in families)))
-    return labelled(found, "target_table").groupBy(_SNAPSHOT).agg(*named(rows_before="count(*)"))
+    return labelled(found, "target_table").coalesce(1)
 
 
 def _rebuild(
