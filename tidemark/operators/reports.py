Shuffle each entity and login once in calendar_report

Symptom: The distinct counts of calendar_report sent every entity and login through the shuffle once per reporting period.
Evidence: On 0.08 GB of input it wrote and read 506 MB of shuffle, of which the counts took 146 MB in 4,666,774 rows; the largest task held 161 MB.
Fix: A value is now shuffled once per 64 periods, with bit_or noting those in which it occurs, as the snapshot sizes already do. Only the calendar is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 690 s, shuffle 5.48 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 579 -> 436 MB; at 6 GB of input CPU 3144 -> 2495 s, shuffle 34.08 -> 18.45 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 609 -> 572 s, shuffle 4.83 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 474 -> 470 MB.

@@ -34,17 +34,40 @@ def calendar_report(
     )
     mart = weighted_mart(pointers, [log.showing(*by, *distinct.values()) for log in logs], spec)
     days = calendar.dimension(pit.sparkSession).withColumnRenamed("as_of", "snapshotdate")
+    return _count_by_period(mart, days, by, {"entity_count": spec.hash_key, **distinct})
+
+
+def _count_by_period(
+    mart: DataFrame, days: DataFrame, by: Sequence[str], distinct: Mapping[str, str]
+) -> DataFrame:
+    """The exact snapshots, rows and ``distinct`` values of a weighted mart in each group of ``by``.
+
+    Days that agree on ``by`` form a period. A distinct count would shuffle a value once per period.
+    Here it is shuffled once per 64 periods, with a bit for each in which it occurs.
+    """
+    attributes = [name for name in by if name in days.columns]
+    group = ["_word", *(name for name in by if name not in attributes)]
+    numbered = days.selectExpr("*", f"dense_rank() OVER (ORDER BY {struct(*attributes)}) AS _rank")
+    days = numbered.selectExpr("*", "_rank DIV 64 AS _word", "shiftleft(1L, _rank % 64) AS _bit")
+    periods = days.select(*attributes, "_word", "_bit").distinct()
+
+    # Each count gets rows of its own. Only a date lies in a single period, so it takes the weight.
+    counted = {"snapshot_count": "snapshotdate", **distinct}
+    values = {name: f"if(_turn = {i}, {counted[name]}, NULL)" for i, name in enumerate(counted)}
+    totals = named(
+        snapshot_count="count(snapshot_count)",
+        record_count="sum(mart_rows)",
+        **{name: f"count({name})" for name in distinct},
+    )
     return (
         mart.join(F.broadcast(days), "snapshotdate")  # A Calendar checks its own length.
+        .selectExpr("*", f"explode(sequence(0, {len(counted) - 1})) AS _turn")
+        .groupBy(*group, *named(**values))
+        .agg(*named(_seen="bit_or(_bit)", mart_rows="sum(if(_turn = 0, mart_rows, 0))"))
+        .join(F.broadcast(periods), "_word")
+        .where("(_seen & _bit) != 0")
         .groupBy(*by)
-        .agg(
-            *named(
-                snapshot_count="count(DISTINCT snapshotdate)",
-                record_count="sum(mart_rows)",
-                entity_count=f"count(DISTINCT {spec.hash_key})",
-                **{name: f"count(DISTINCT {column})" for name, column in distinct.items()},
-            )
-        )
+        .agg(*totals)
     )
 
 
