@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import work_of
 from tests.tables import day, values
+from tidemark.functions.keys import hash_key
 from tidemark.functions.sql import named
 from tidemark.operators.calendar import Calendar
 from tidemark.operators.marts import pit_mart
@@ -40,11 +41,11 @@ def test_report_equals_plain_counts_despite_nulls_copies_and_wrong_keys(spark, o
 
 def weekly_report_work(spark, key):
     """The work of a report on 1,000 made-up accounts with a pointer in each of 20 weeks."""
-    log = spark.range(1_000, numPartitions=1).selectExpr(
-        "string(id) AS log_file_name", "timestamp_seconds(id) AS load_ltz", "string(id) user_login"
-    )
-    weeks = "sequence(DATE '2022-01-02', DATE '2022-05-15', INTERVAL 7 DAYS)"
-    pit = log.selectExpr("*", f"{key} AS dv_hashkey_hub_account", f"explode({weeks}) snapshotdate")
+    line = ["string(id % 1000) AS log_file_name", "timestamp_seconds(id % 1000) AS load_ltz"]
+    week = "date_add(DATE '2022-01-02', 7 * int(id DIV 1000)) AS snapshotdate"
+    log = spark.range(1_000).selectExpr(*line, "string(id) AS user_login")
+    pointers = spark.range(20_000, numPartitions=20).selectExpr(*line, week)
+    pit = pointers.selectExpr("*", f"{key} AS dv_hashkey_hub_account")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         report = calendar_report(pit, log_pair(log, log), CALENDAR, ["week_of_year"], LOGINS)
         return work_of(spark, report.collect)
@@ -53,3 +54,11 @@ def weekly_report_work(spark, key):
 def test_entities_and_logins_are_not_shuffled_once_per_week(spark):
     work = weekly_report_work(spark, "binary(log_file_name)")
     assert 20_000 <= work["rows_shuffled"] < 50_000
+
+
+def test_pointers_travel_without_hash_keys_that_follow_from_their_names(spark):
+    sound, foreign = (
+        weekly_report_work(spark, hash_key(name))["bytes_shuffled"]
+        for name in ("log_file_name", "concat(log_file_name, '.old')")
+    )
+    assert sound < 0.9 * foreign

Keep derivable hash keys out of the join in calendar_report

Symptom: calendar_report shuffled every pointer twice with its 16-byte hash key, which does not compress.
Evidence: On 0.08 GB of input the two pointer shuffles took 111 and 141 MB of the 385 MB written and read.
Fix: A key that equals the MD5 of its file name is left out and made again after the join. Null and differing keys travel as stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 690 s, shuffle 5.48 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 579 -> 436 MB; at 6 GB of input CPU 3144 -> 2495 s, shuffle 34.08 -> 18.45 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 609 -> 572 s, shuffle 4.83 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 474 -> 470 MB.

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import hash_key
 from tidemark.functions.sql import literal, literal_rows, named, stack, struct
 from tidemark.functions.times import by_end_of, utc_day
 from tidemark.model import ACCOUNT, EntitySpec, Satellite
@@ -29,12 +30,18 @@ def calendar_report(
 
     ``distinct`` names further counts of distinct values, each of one payload column.
     """
-    pointers = pit.where(calendar.contains("snapshotdate")).selectExpr(
-        "snapshotdate", spec.hash_key, spec.business_key, spec.load_time
+    # Hash keys don't compress, so only those that the business key cannot give back are shuffled.
+    key, derived = spec.hash_key, hash_key(spec.business_key)
+    pointers = (
+        pit.where(calendar.contains("snapshotdate"))
+        .select("snapshotdate", key, spec.business_key, spec.load_time)
+        .withColumn("_derivable", F.expr(f"{key} <=> {derived}"))
+        .withColumn(key, F.expr(f"if(_derivable, NULL, {key})"))
     )
     mart = weighted_mart(pointers, [log.showing(*by, *distinct.values()) for log in logs], spec)
+    mart = mart.withColumn(key, F.expr(f"if(_derivable, {derived}, {key})"))
     days = calendar.dimension(pit.sparkSession).withColumnRenamed("as_of", "snapshotdate")
-    return _count_by_period(mart, days, by, {"entity_count": spec.hash_key, **distinct})
+    return _count_by_period(mart, days, by, {"entity_count": key, **distinct})
 
 
 def _count_by_period(
