@@ -60,6 +60,16 @@ def test_view_shuffles_no_fingerprints_and_can_split_skewed_pointers(spark):
     assert not re.search(r"hashpartitioning\(_fingerprint#\w+, key#\w+, \d+\)", plan_of(joined))
 
 
+def test_view_finds_its_heavy_keys_once(spark, tiny_slices):
+    key = "get(array(0, 0, NULL, id), int(id % 4)) AS key"
+    sides = [f"SELECT {key}, id AS line{i} FROM range(0, 20, 1, 2)" for i in range(2)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = spark.sql(multiplying_query(spark, sides, ["key"]))
+        assert len(joined.collect()) == 10 * 10 + 5
+    final = plan_of(joined, "simple").partition("== Initial Plan ==")[0]
+    assert final.count("+- BroadcastExchange") == 1
+
+
 @pytest.mark.parametrize("scheduled", [range(0), range(64), range(150), range(5, 6_000, 7)])
 def test_sizes_by_date_equal_plain_counts(spark, scheduled):
     rows = spark.range(5_000).selectExpr(

@@ -80,6 +80,20 @@ def test_reopened_warehouse_serves_a_delivery_from_its_earlier_marts(spark, tmp_
         assert order == order.sort_by([(name, "ascending") for name in order.column_names])
 
 
+def test_cycle_seeks_unfit_rows_and_reads_its_calendar_once_for_both_tables(spark, warehouse):
+    store_logs(warehouse)
+    lines = spark.range(10_000).selectExpr("string(id) AS log_file_name")
+    warehouse.batches("game_logs").append(LOG.conform(lines))
+    unfit = [("x" * 101, None, None)] * 2
+    work = work_of(spark, partial(take_delivery, warehouse, [*unfit, (None, None, None)]))
+    # One pass sets rows aside, one plans the numbering and one fills each of the seven tables.
+    assert 0 <= work["rows_read"] - 9 * 10_000 < 2 * YEAR.days
+    for table in ("pit_daily", "snopit_daily"):
+        quarantined = warehouse.batches(f"{table}_quarantine").rows()
+        assert values(quarantined, *LOG.names[:3], "reason") == [(*unfit[0], "does_not_fit")] * 2
+        assert sizes(warehouse, table) == {RUN_DATE: len(SMALL_LOG) + 10_001}
+
+
 def test_stopped_cycle_neither_loses_nor_doubles_rows(spark):
     def read(home):
         logs = [home.batches(name).rows().count() for name in LOG_TABLES]

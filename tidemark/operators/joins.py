@@ -105,9 +105,11 @@ def multiplying_query(
     heavy = _heavy_keys_query(spark, [*sides][: len(queries)], bool(pointers))
     on = ", ".join(["_fingerprint", *keys])
 
+    # Both branches read the same columns of the heavy keys, so Spark works those out only once.
     light, *middle, last = (
-        f"""SELECT /*+ BROADCAST(heavy) */ * EXCEPT (_fingerprint)
-            FROM {name} LEFT ANTI JOIN heavy USING (_fingerprint)"""
+        f"""SELECT /*+ BROADCAST(heavy) */ * EXCEPT (_fingerprint, _dealt, _lanes)
+            FROM {name} LEFT JOIN heavy USING (_fingerprint)
+            WHERE _dealt IS NULL AND _lanes IS NULL"""
         for name in sides
     )
     for side in middle:

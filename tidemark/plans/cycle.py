@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tidemark.operators.calendar import Calendar, Schedule
 from tidemark.operators.summaries import sizes_by_date
 from tidemark.plans import journal, loads, vault
-from tidemark.plans.loads import PIT, SNOPIT, Family
+from tidemark.plans.loads import PIT, SNOPIT
 from tidemark.plans.publish import Marts
 from tidemark.session import together
 from tidemark.sources.inputs import LOG_TABLES, Inputs
@@ -50,7 +50,9 @@ def run_cycle(warehouse: Warehouse, delivery: DataFrame, run_date: date) -> None
     cycles.append_once(warehouse.spark.sql("SELECT now() AS delivered_at"), cycle_id)
     delivered = cycles.write_ids([cycle_id])[cycle_id]
 
-    def load(family: Family) -> None:
+    # The loads run in turn, so that the second can take over the rows that the first set aside.
+    families, log, rejected = (PIT, SNOPIT), logs[0].rows(), {}
+    for family in families:
         daily = family.table(warehouse)
         daily.settle()
         # Write ids sort by time, so a greater one is that of a snapshot taken after the delivery.
@@ -58,10 +60,12 @@ def run_cycle(warehouse: Warehouse, delivery: DataFrame, run_date: date) -> None
             journal.finish_if_stopped(warehouse, last_write)
         else:
             with journal.attempt(warehouse, daily.name, run_date) as attempt_id:
-                loads.append_snapshot(warehouse, family, logs[0].rows(), run_date, attempt_id)
-        loads.derive_subsets(warehouse, family, calendar)
+                rejected[family.gate] = loads.append_snapshot(
+                    warehouse, family, log, run_date, attempt_id, rejected.get(family.gate)
+                )
 
-    together(warehouse.spark, partial(load, PIT), partial(load, SNOPIT))
+    derive = partial(loads.derive_subsets, warehouse, calendar=calendar, is_stored=True)
+    together(warehouse.spark, *(partial(derive, family) for family in families))
 
 
 def snapshot_sizes(warehouse: Warehouse, day: date) -> DataFrame:

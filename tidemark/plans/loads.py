@@ -99,22 +99,40 @@ def stored_calendar(warehouse: Warehouse) -> Calendar | None:
 
 
 def append_snapshot(
-    warehouse: Warehouse, family: Family, log: DataFrame, day: date, write_id: str | None = None
-) -> None:
-    """Add a pointer per log row to the daily table, and quarantine the rows that do not fit."""
+    warehouse: Warehouse,
+    family: Family,
+    log: DataFrame,
+    day: date,
+    write_id: str | None = None,
+    rejected: DataFrame | None = None,
+) -> DataFrame:
+    """Add a pointer per log row to the daily table, and quarantine the rows that do not fit.
+
+    Returns those rows as stored. As ``rejected``, they spare another family with the same gate a
+    pass over the same log.
+    """
     daily = family.table(warehouse)
+    quarantine = quarantine_of(warehouse, daily.name)
+    if rejected is None:
+        rejected = family.gate.rejected(log)
     # The quarantine comes first and is replaced per date, so no stop can lose or double its rows.
-    quarantine_of(warehouse, daily.name).append(family.gate.rejected(log), f"run_{day}")
+    batch_id = quarantine.append(rejected, f"run_{day}")
     daily.append(family.snapshot(log, day), day, write_id)
+    return quarantine.rows([batch_id])
 
 
-def derive_subsets(warehouse: Warehouse, family: Family, calendar: Calendar) -> None:
+def derive_subsets(
+    warehouse: Warehouse, family: Family, calendar: Calendar, is_stored: bool = False
+) -> None:
     """Bring the family's weekly, monthly and current tables up to date with its daily table.
 
-    The dates come from the warehouse's stored calendar, or from ``calendar`` if it has none. A date
-    is copied only if its daily partition was written after the last copy.
+    The dates come from the warehouse's stored calendar, or from ``calendar`` if it has none. It is
+    not read again if ``calendar`` ``is_stored``. A date is copied only if its daily partition was
+    written after the last copy.
     """
-    daily, calendar = family.table(warehouse), stored_calendar(warehouse) or calendar
+    if not is_stored:
+        calendar = stored_calendar(warehouse) or calendar
+    daily = family.table(warehouse)
     daily.settle()
     stored = Schedule(daily.partitions())
     schedules = calendar.grains | {"current": stored.dates[-1:]}
